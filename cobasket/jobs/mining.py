@@ -22,6 +22,7 @@ from cobasket.sources.pair_files import (
     accepted_pairs,
     classify_lines,
     rejected_lines,
+    without_accepted_text,
     write_pairs_csv,
 )
 from cobasket.sources.reports import LIST_STYLE, TUPLE_STYLE, ReportStyle, write_report
@@ -170,9 +171,10 @@ def _mine_pair_file(
     style: ReportStyle,
     case: int = USER_BASKETS,
 ) -> DataFrame:
-    lines = classify_lines(read_lines(spark, input_path))
-    pairs, rejected = accepted_pairs(lines).toDF(*_ROLES[case]), rejected_lines(lines, "long")
     with scratch_scope(spark):
+        # The text is read and split once; the passes of mining read single columns of the result.
+        lines = materialize(without_accepted_text(classify_lines(read_lines(spark, input_path))))
+        pairs, rejected = accepted_pairs(lines).toDF(*_ROLES[case]), rejected_lines(lines, "long")
         stored, _ = concurrently(
             spark,
             lambda: publish(mine(pairs), output_path, style),

@@ -7,18 +7,19 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.filesystem import child, exists, list_names, write_text
-from cobasket.jobs.settings import pin_settings
+from cobasket.filesystem import child, list_names, write_text
+from cobasket.jobs.settings import fingerprint, pin_settings
 from cobasket.operators.candidates import candidate_threshold
 from cobasket.operators.mining import itemsets_by_size
 from cobasket.plans.scratch import scratch_scope
 from cobasket.sources.itemset_table import (
     CANDIDATES,
-    SECTIONS,
     in_sections,
     read_itemsets,
     write_itemsets,
+    write_size,
 )
+from cobasket.validation import require_at_least
 
 _ALL_SIZES = "all"
 
@@ -29,49 +30,37 @@ def mine_resumably(
     """Mine into the table ``itemsets`` of a store, up to size ``stop_after``, and return the table.
 
     A size is finished once it has a marker in ``_finished``. A later run keeps the finished sizes
-    without counting them again, and replaces whatever else it finds. It refuses a store that was
-    made with another support, chunk count or input.
+    without counting them again, and replaces an unfinished one. It refuses a store that was made
+    with another support, chunk count or input.
     """
     threshold = candidate_threshold(support, chunks)
+    if stop_after is not None:
+        require_at_least(1, stop_after=stop_after)
     spark = pairs.sparkSession
     table_path, markers_path = child(store_path, "itemsets"), child(store_path, "_finished")
-    pin_settings(spark, store_path, support=support, chunks=chunks, input=_fingerprint(pairs))
+    digest = fingerprint(pairs.select("basket", "item"))
+    pin_settings(spark, store_path, support=support, chunks=chunks, input=digest)
 
     def stored() -> DataFrame:
         return read_itemsets(spark, table_path, pairs.schema["item"].dataType.simpleString())
 
     markers = list_names(spark, markers_path)
     finished = list(takewhile(lambda size: str(size) in markers, count(1)))
-    if not finished:
-        _clear(pairs, table_path)
-    if _ALL_SIZES in markers or (stop_after is not None and stop_after <= len(finished)):
+    if not markers:
+        no_rows = pairs.limit(0).selectExpr("'' AS section", "0 AS k", "array(item) AS itemset")
+        write_itemsets(no_rows, table_path)
+    if _ALL_SIZES in markers or stop_after in finished:
         return stored()
 
     candidates = stored().where(F.col("section") == CANDIDATES)
     known = [candidates.where(F.col("k") == size) for size in finished]
     with scratch_scope(spark):
         for size, found in enumerate(itemsets_by_size(pairs, threshold, known), len(known) + 1):
-            for section in SECTIONS:
-                unfinished = child(table_path, f"section={section}", f"k={size}")
-                if exists(spark, unfinished):
-                    _clear(pairs, unfinished)
             flagged = found.withColumn("frequent", F.col("support") >= support)
-            write_itemsets(in_sections(flagged), table_path, mode="append")
+            write_size(in_sections(flagged), table_path, size)
             write_text(spark, child(markers_path, str(size)), "")
             if size == stop_after:
                 break
         else:
             write_text(spark, child(markers_path, _ALL_SIZES), "")
     return stored()
-
-
-def _clear(pairs: DataFrame, path: str) -> None:
-    """Replace what lies at ``path`` by a table without rows."""
-    nothing = pairs.limit(0).selectExpr("'' AS section", "0 AS k", "array(item) AS itemset")
-    write_itemsets(nothing, path)
-
-
-def _fingerprint(pairs: DataFrame) -> str:
-    """A digest of the pairs that does not depend on their order."""
-    total = F.sum(F.hash("basket", "item").cast("long"))
-    return "{}:{}".format(*pairs.agg(F.count("*"), total).first())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobasket.filesystem import child, exists, read_text, write_text
 
@@ -18,3 +19,9 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
         write_text(spark, path, json.dumps(settings, sort_keys=True))
     elif json.loads(recorded) != settings:
         raise ValueError(f"{folder} was made with other parameters: {recorded}, not {settings}")
+
+
+def fingerprint(frame: DataFrame) -> str:
+    """A digest of the rows that does not depend on their order, to pin as a setting."""
+    total = F.sum(F.hash(*frame.columns).cast("decimal(28, 0)"))
+    return "{}:{}".format(*frame.agg(F.count("*"), total).first())

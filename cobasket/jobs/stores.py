@@ -11,7 +11,7 @@ from cobasket.operators.baskets import basket_lists
 from cobasket.operators.containment import count_support
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.scratch import materialize, scratch_scope
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.skew import keys_above
 from cobasket.sources.versioned_table import VersionedTable, latest_by
 from cobasket.validation import require_at_least
 
@@ -29,7 +29,7 @@ class BasketStore:
         """Add the pairs not stored yet, and return the new version; ``None`` if there are none."""
         version = self.next_version()
         offered = pairs.select("basket", "item").distinct()
-        new = offered.join(self.table.read(), ["basket", "item"], "left_anti")
+        new = offered.join(self.table.read(matching=offered), ["basket", "item"], "left_anti")
         return version if self.table.commit_if_any(version, new) else None
 
     def baskets(self, since: int = 0) -> DataFrame:
@@ -116,10 +116,10 @@ class ItemsetStore:
         """
         members = self.baskets.table.read()
         if self.larger_than:
-            large = materialize(hot_keys(members, ["basket"], self.larger_than))
+            large = materialize(keys_above(members, ["basket"], self.larger_than))
             members = materialize(members.join(large, "basket", "left_semi"))
         if reflected is None:
             return members
         grown = materialize(members.where(F.col("version") > reflected).select("basket").distinct())
         items = materialize(members.join(grown, "basket", "left_semi").select("item").distinct())
-        return members.join(items, "item", "left_semi")
+        return materialize(members.join(items, "item", "left_semi"))

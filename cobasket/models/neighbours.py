@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cobasket.filesystem import child
 from cobasket.operators.baskets import item_supports, large_baskets
+from cobasket.operators.cooccurrence import in_both_directions
 from cobasket.operators.mining import frequent_pairs
-from cobasket.operators.similarity import in_both_directions
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.ranking import number_rows, top_per_group
 from cobasket.plans.scratch import materialize
@@ -62,7 +62,7 @@ class NeighbourModel:
         gives too few, the most popular items fill the list, scoring minus their rank.
         """
         require_at_least(1, limit=limit, min_basket_size=min_basket_size)
-        members = materialize(large_baskets(pairs, min_basket_size - 1))
+        members = large_baskets(pairs, min_basket_size - 1)
 
         def best(scored: DataFrame) -> DataFrame:
             top = top_per_group(scored, ["basket"], [F.desc("score"), "item"], limit)

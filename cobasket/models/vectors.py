@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.skew import keys_above
 from cobasket.validation import require_at_least
 
 # Directions with less than this share of the largest variance are noise, and are not blown up.
@@ -27,7 +27,7 @@ def item_vectors(
     require_at_least(1, dimensions=dimensions, min_support=min_support, steps=steps)
     axes = [f"x{axis}" for axis in range(dimensions)]
     members = materialize(pairs.select("basket", "item").distinct())
-    kept = materialize(hot_keys(members, ["item"], min_support - 1))
+    kept = materialize(keys_above(members, ["item"], min_support - 1))
     members = members.join(kept, "item", "left_semi")
 
     def mean_by(side: str, rows: DataFrame) -> DataFrame:

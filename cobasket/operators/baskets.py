@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import combinations
+from cobasket.plans.limits import ROWS_PER_KEY
 from cobasket.plans.ranking import number_rows
-from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.scratch import materialize, snapshot
+from cobasket.plans.skew import keys_above
 from cobasket.validation import require_at_least, require_share
 
 
@@ -62,19 +63,33 @@ def support_for_share(basket_count: int, share: float) -> int:
 
 
 def large_baskets(pairs: DataFrame, larger_than: int) -> DataFrame:
-    """The distinct pairs of the baskets with more than ``larger_than`` distinct items.
+    """The stored, distinct pairs of the baskets with more than ``larger_than`` distinct items.
 
     Each row carries its ``basket_size``. Raw row counts, which are cheap to pre-aggregate, rule
-    out most baskets before any pair is shuffled.
+    out most baskets before any pair is shuffled, and show which are too hot for one task.
     """
     require_at_least(0, larger_than=larger_than)
-
-    def over_the_limit(rows: DataFrame) -> DataFrame:
-        return materialize(hot_keys(rows, ["basket"], larger_than).toDF("basket", "basket_size"))
-
-    pairs = pairs.select("basket", "item")
-    members = materialize(pairs.join(over_the_limit(pairs), "basket", "left_semi").distinct())
-    return members.join(over_the_limit(members), "basket")
+    pairs, is_hot = pairs.select("basket", "item"), F.col("row_count") > ROWS_PER_KEY.of(pairs)
+    maybe_large = snapshot(keys_above(pairs, ["basket"], larger_than), hot=F.count_if(is_hot))
+
+    def measured_as_sets(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(maybe_large.frame, "basket", "left_semi")
+            .repartition("basket")
+            .groupBy("basket")
+            .agg(F.collect_set("item").alias("items"))
+            .where(F.size("items") > larger_than)
+            .selectExpr("basket", "items", "bigint(size(items)) AS basket_size")
+            .select("basket", F.explode("items").alias("item"), "basket_size")
+        )
+
+    if not maybe_large.metrics["hot"]:
+        return materialize(measured_as_sets(pairs))
+    hot = materialize(maybe_large.frame.where(is_hot))
+    members = materialize(pairs.join(hot, "basket", "left_semi").distinct())
+    sizes = materialize(keys_above(members, ["basket"], larger_than).toDF("basket", "basket_size"))
+    ordinary = measured_as_sets(pairs.join(hot, "basket", "left_anti"))
+    return materialize(ordinary.unionByName(members.join(sizes, "basket")))
 
 
 def basket_lists(pairs: DataFrame, *measures: Column) -> DataFrame:
@@ -89,12 +104,15 @@ def basket_lists(pairs: DataFrame, *measures: Column) -> DataFrame:
 
 def basket_positions(pairs: DataFrame) -> DataFrame:
     """``(basket, item, position, basket_size)``: sorted baskets of any width, an item per row."""
-    members = materialize(pairs.select("basket", "item").distinct())
-    return number_rows(members, ["basket"], ["item"]).withColumnRenamed("group_size", "basket_size")
+    numbered = number_rows(pairs.select("basket", "item"), ["basket"], ["item"])
+    return numbered.withColumnRenamed("group_size", "basket_size")
 
 
 def size_profile(pairs: DataFrame) -> DataFrame:
-    """Per basket size: its baskets, the larger ones, and the pairs and triples they hold."""
+    """Per basket size: its baskets, the larger ones, and the pairs and triples they hold.
+
+    A number of combinations too large for a long is null.
+    """
     histogram = basket_sizes(pairs).groupBy("basket_size").agg(F.count("*").alias("baskets"))
     # n pairs allow fewer than sqrt(2n) different sizes, so this window is small at any scale.
     this_or_larger = F.expr("sum(baskets) OVER (ORDER BY basket_size DESC)")
@@ -103,6 +121,6 @@ def size_profile(pairs: DataFrame) -> DataFrame:
         size,
         baskets,
         (this_or_larger - baskets).alias("larger_baskets"),
-        (baskets * combinations(size, 2)).cast("long").alias("pair_combinations"),
-        (baskets * combinations(size, 3)).cast("long").alias("triple_combinations"),
+        (baskets * combinations(size, 2)).try_cast("long").alias("pair_combinations"),
+        (baskets * combinations(size, 3)).try_cast("long").alias("triple_combinations"),
     )

@@ -1,7 +1,8 @@
 """Matching given itemsets against baskets.
 
-An itemset is only tried on the baskets that hold its rarest item. Its other items are then looked
-up by ``(basket, item)``, a key that neither a popular item nor a wide basket can skew.
+An itemset is only tried on the baskets that hold its rarest item. An ordinary basket is an array,
+in which the other items are found on the spot. In a wide basket they are looked up by
+``(basket, item)``, a key that neither a popular item nor a wide basket can skew.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import to_itemset
 from cobasket.operators.mining.codebook import Codebook, salt_count
+from cobasket.operators.mining.wide import find_wide
 from cobasket.plans.concurrency import concurrently
-from cobasket.plans.partitioning import shuffle_by
-from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import MAX_ROWS_PER_KEY, with_every_salt, with_one_salt
+from cobasket.plans.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from cobasket.plans.scratch import Snapshot, materialize, snapshot
+from cobasket.plans.skew import with_every_salt, with_one_salt
 
 
 def tidy_itemsets(frame: DataFrame, key: str, items: str) -> DataFrame:
@@ -23,60 +25,81 @@ def tidy_itemsets(frame: DataFrame, key: str, items: str) -> DataFrame:
     return tidy.select(key, F.size("itemset").alias("k"), "itemset").where(F.col("k") > 0)
 
 
+def count_support(pairs: DataFrame, itemsets: DataFrame, name: str = "support") -> DataFrame:
+    """Add to each row of ``itemsets`` the number of baskets that hold it, which may be 0."""
+    counts = holders(pairs, itemsets).groupBy("itemset").agg(F.count("*").alias(name))
+    return itemsets.join(counts, "itemset", "left").select(
+        *itemsets.columns, F.coalesce(name, F.lit(0)).alias(name)
+    )
+
+
 def holders(pairs: DataFrame, itemsets: DataFrame, time: str | None = None) -> DataFrame:
     """``(itemset, basket)`` for each distinct itemset and each basket that holds all of it.
 
-    Given a ``time`` column of the pairs, ``completed_at`` is the earliest time by which the basket
-    held the whole itemset.
+    Given a ``time`` column of the pairs, ``first_seen`` lists when the basket gained each item of
+    the itemset, and ``completed_at`` is the last of those times.
     """
-    probes, held = _match(pairs, itemsets, time)
-    return held.join(probes.select("probe", "itemset"), "probe").drop("probe")
 
+    def encode() -> tuple[Codebook, Snapshot]:
+        wanted = itemsets.select(F.explode("itemset").alias("item")).distinct()
+        codebook = Codebook.build(pairs, among=wanted)
+        size = F.expr("coalesce(sum(64 + 24 * size(codes) + octet_length(string(itemset))), 0)")
+        return codebook, snapshot(codebook.encode_itemsets(itemsets), bytes=size)
 
-def count_support(pairs: DataFrame, itemsets: DataFrame, name: str = "support") -> DataFrame:
-    """Add to each row of ``itemsets`` the number of baskets that hold it, which may be 0."""
-    probes, held = _match(pairs, itemsets, None)
-    counts = held.groupBy("probe").agg(F.count("*").alias(name)).join(probes, "probe")
-    return itemsets.join(counts.select("itemset", name), "itemset", "left").select(
-        *itemsets.columns, F.coalesce(name, F.lit(0)).alias(name)
-    )
+    (codebook, probes), wide = concurrently(pairs.sparkSession, encode, lambda: find_wide(pairs, []))
+    # Without a time column every pair counts as seen at the same moment.
+    visits = codebook.encode_pairs(pairs, (F.col(time) if time else F.lit(0)).alias("seen_at"))
+    columns = ["itemset", "basket"]
+    if time:
+        columns += ["first_seen", F.array_max("first_seen").alias("completed_at")]
 
+    if not wide.rows:
+        return _match_arrays(visits, probes, bool(time)).select(columns)
+    in_arrays = _match_arrays(visits.join(wide.frame, "basket", "left_anti"), probes, bool(time))
+    in_rows = _match_rows(visits.join(wide.frame, "basket", "left_semi"), probes)
+    return in_arrays.select(columns).unionByName(in_rows.select(columns))
 
-def _match(pairs: DataFrame, itemsets: DataFrame, time: str | None) -> tuple[DataFrame, DataFrame]:
-    """Number the distinct itemsets as ``probe``, and find the ``(probe, basket)`` matches."""
-    wanted = materialize(itemsets.select(F.explode("itemset").alias("item")).distinct())
-    codebook = Codebook.build(pairs.join(wanted, "item", "left_semi"), 1)
-    # Without a time column every pair counts as seen at the same moment.
-    timed = pairs.withColumn("seen_at", F.col(time) if time else F.lit(0))
-    probes, members = concurrently(
-        pairs.sparkSession,
-        lambda: materialize(
-            codebook.encode_itemsets(itemsets).withColumn("probe", F.monotonically_increasing_id())
-        ),
-        lambda: materialize(
-            shuffle_by(codebook.encode_pairs(timed, "seen_at"), "basket", "item")
-            .groupBy("basket", "item")
-            .agg(F.min("seen_at").alias("seen_at"))
-        ),
-    )
 
-    salts = salt_count("item", MAX_ROWS_PER_KEY)
-    by_rarest = probes.selectExpr(
-        "probe", "codes[0] AS item", "slice(codes, 2, size(codes)) AS others"
-    )
-    tried = with_one_salt(members, salts, "basket").join(
-        with_every_salt(by_rarest, salts), ["item", "salt"]
-    )
-    singles = tried.where(F.size("others") == 0).select("probe", "basket", "seen_at")
-    larger = (
-        tried.selectExpr(
-            "probe", "basket", "size(others) AS needed", "seen_at AS began", "explode(others) item"
+def _match_arrays(visits: DataFrame, probes: Snapshot, timed: bool) -> DataFrame:
+    """Try each probe on the part of a basket's sorted array that starts at its rarest item."""
+    by_basket = visits.repartition("basket").groupBy("basket")
+    if timed:
+        in_order = F.sort_array(F.collect_list(F.struct("item", "seen_at"))).alias("visits")
+        arrays = by_basket.agg(in_order).selectExpr(
+            "basket", "visits.item AS items", "visits.seen_at AS times"
         )
+    else:
+        arrays = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+    start = F.array_position("items", F.col("item")).cast("int")
+    suffixes = arrays.withColumn("item", F.explode(F.array_distinct("items"))).withColumns(
+        {name: F.slice(name, start, F.size("items")) for name in arrays.columns[1:]}
+    )
+    held = _with_probes(suffixes, probes).where("size(array_intersect(items, codes)) = size(codes)")
+    if not timed:
+        return held
+    first_seen = "transform(codes, code -> times[int(array_position(items, code)) - 1])"
+    return held.withColumn("first_seen", F.expr(first_seen))
+
+
+def _match_rows(visits: DataFrame, probes: Snapshot) -> DataFrame:
+    members = materialize(visits.groupBy("basket", "item").agg(F.min("seen_at").alias("seen_at")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seen_at")))
+    return (
+        _with_probes(members, probes)
+        .select("itemset", "basket", F.posexplode("codes").alias("place", "item"))
         .join(members, ["basket", "item"])
-        .groupBy("probe", "basket", "needed")
-        .agg(F.count("*").alias("found"), F.max(F.greatest("began", "seen_at")).alias("seen_at"))
-        .where(F.col("found") == F.col("needed"))
-        .select("probe", "basket", "seen_at")
+        .groupBy("itemset", "basket")
+        .agg(in_order["seen_at"].alias("first_seen"))
+        .where(F.size("first_seen") == F.size("itemset"))
     )
-    held = singles.unionByName(larger).withColumnRenamed("seen_at", "completed_at")
-    return probes, held if time else held.drop("completed_at")
+
+
+def _with_probes(members: DataFrame, probes: Snapshot) -> DataFrame:
+    """Join each ``(basket, item)`` to the probes whose rarest item it holds."""
+    by_rarest = probes.frame.withColumn("item", F.array_min("codes"))
+    if probes.metrics["bytes"] <= BROADCAST_BYTES.of(members):
+        return members.join(F.broadcast(by_rarest), "item")
+    salts = salt_count("item", ROWS_PER_KEY.of(members))
+    copies = with_every_salt(by_rarest, salts).hint("merge")
+    return with_one_salt(members, salts, "basket").join(copies, ["item", "salt"])

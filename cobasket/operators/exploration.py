@@ -27,7 +27,7 @@ def threshold_sweep(
     lowest = min(filter(None, filters), default=0)
     sizes = materialize(basket_sizes(pairs).where(F.col("basket_size") > lowest))
     filtered = (
-        pairs.join(sizes, "basket", "left")
+        materialize(pairs.select("basket", "item").join(sizes, "basket", "left"))
         .withColumn("size_filter", F.explode(F.lit(filters)))
         .where(F.coalesce("basket_size", F.lit(1)) > F.col("size_filter"))
     )
@@ -54,7 +54,7 @@ def anchored_itemsets(pairs: DataFrame, anchor, min_support: int) -> DataFrame:
     anchor = F.lit(anchor).cast(pairs.schema["item"].dataType)
     baskets = snapshot(pairs.where(F.col("item") == anchor).select("basket").distinct())
     others = pairs.where(F.col("item") != anchor).join(baskets.frame, "basket", "left_semi")
-    return frequent_itemsets(others, min_support).select(
+    return frequent_itemsets(materialize(others), min_support).select(
         (F.col("k") + 1).alias("k"),
         F.sort_array(F.array_append("itemset", anchor)).alias("itemset"),
         "support",

@@ -7,8 +7,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import MAX_ROWS_PER_KEY, hot_keys, pinned_join
+from cobasket.plans.skew import keys_above, pinned_join
 from cobasket.validation import require_at_least, require_share
 
 # Iterations chained in one plan before the lineage is cut.
@@ -27,7 +28,7 @@ def dense_core(pairs: DataFrame, larger_than: int, min_support: int) -> DataFram
     limits = {"basket": larger_than, "item": min_support - 1}
 
     def survivors(rows: DataFrame, side: str) -> Snapshot:
-        return snapshot(hot_keys(rows, [side], limits[side]), pairs=F.sum("row_count"))
+        return snapshot(keys_above(rows, [side], limits[side]), pairs=F.sum("row_count"))
 
     pairs = pairs.select("basket", "item")
     edges = snapshot(pairs.join(survivors(pairs, "basket").frame, "basket", "left_semi").distinct())
@@ -72,7 +73,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             unsettled=F.expr("count_if(least < node AND degree > 1)"),
         )
         if not nodes.metrics["unsettled"]:
-            return _with_group_sizes(nodes.frame.selectExpr("node AS item", "least AS component"))
+            members = nodes.frame.selectExpr("node AS item", "least AS label")
+            return _named_groups(members, "component")
 
         lifted = snapshot(
             ends.where("next > node")
@@ -90,72 +92,77 @@ def connected_components(links: DataFrame) -> DataFrame:
             table.discard()
 
 
-def page_rank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, max_degree: int = MAX_ROWS_PER_KEY
-) -> DataFrame:
-    """``(item, score)`` from ``(item, other, weight)`` edges given in both directions.
-
-    Items with more than ``max_degree`` edges are split over several tasks.
-    """
+def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """``(item, score)`` from undirected ``(item_a, item_b, weight)`` links."""
     require_at_least(0, iterations=iterations)
     require_share(damping=damping)
-    edges = materialize(edges.select("item", "other", "weight"))
-    nodes = snapshot(edges.groupBy("item").agg(F.sum("weight").alias("strength")))
+    nodes, edges = _numbered(links)
     uniform = 1 / max(nodes.rows, 1)
-    scores = nodes.frame.withColumn("score", F.lit(uniform))
-    received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    # The graph is symmetric, so the weights that arrive add up to the receiver's strength.
-    updated = [
-        F.sum("weight").alias("strength"),
-        ((1 - damping) * uniform + damping * received).alias("score"),
-    ]
-    with pinned_join(edges, "item", "other", max_degree) as along_edges:
+    shares = edges.selectExpr("node", "next", "weight / strength AS share")
+    scores = nodes.frame.select("node", F.lit(uniform).alias("score"))
+    score = ((1 - damping) * uniform + damping * F.expr("sum(score * share)")).alias("score")
+    with pinned_join(shares, "node", "next") as along_edges:
         for step in range(1, iterations + 1):
-            scores = along_edges(scores).groupBy(F.col("other").alias("item")).agg(*updated)
+            scores = along_edges(scores).groupBy(F.col("next").alias("node")).agg(score)
             if step % _STEPS_PER_TABLE == 0 or step == iterations:
                 scores = materialize(scores)
-    return scores.select("item", "score")
+    return nodes.frame.join(scores, "node").select("item", "score")
 
 
 def label_communities(
-    edges: DataFrame,
-    max_iterations: int = 20,
-    tolerance: float = 0.005,
-    max_degree: int = MAX_ROWS_PER_KEY,
+    links: DataFrame, max_iterations: int = 20, tolerance: float = 0.005
 ) -> DataFrame:
-    """``(item, community, size)`` from ``(item, other, weight)`` edges given in both directions.
+    """``(item, community, size)`` from undirected ``(item_a, item_b, weight)`` links.
 
     Weighted label propagation: each item takes the label with the most weight among its
-    neighbours. It also votes for its own label with the weight of its strongest edge, and ties go
+    neighbours. It also votes for its own label with the weight of its strongest link, and ties go
     to the least label, so two neighbours do not swap labels for ever. Stops once at most
     ``tolerance`` of the items change. The least item names its community.
     """
     require_at_least(1, max_iterations=max_iterations)
-    edges = materialize(edges.select("item", "other", "weight"))
-    own_votes = materialize(edges.groupBy("item").agg(F.max("weight").alias("weight")))
     # Whole-number votes add up the same in any order, which keeps ties reproducible.
-    votes = edges.unionByName(own_votes.withColumn("other", F.col("item"))).withColumn(
-        "weight", F.ceil(F.col("weight") * 1_000_000)
-    )
-    labels = own_votes.selectExpr("item", "item AS label")
-    with pinned_join(votes, "item", "other", max_degree) as along_edges:
+    nodes, edges = _numbered(links.withColumn("weight", F.ceil(F.col("weight") * 1e6)))
+    own_votes = nodes.frame.selectExpr("node", "node AS next", "strongest AS weight")
+    votes = own_votes.union(edges.select(own_votes.columns))
+    labels = nodes.frame.selectExpr("node", "node AS label")
+    with pinned_join(votes, "node", "next") as along_edges:
         for _ in range(max_iterations):
             elected = snapshot(
                 along_edges(labels)
-                .groupBy("other", "label")
-                .agg(F.expr("-sum(weight) AS rank"), F.expr("max(item = other) AS kept"))
-                .groupBy("other")
+                .groupBy("next", "label")
+                .agg(F.expr("-sum(weight) AS rank"), F.expr("max(node = next) AS kept"))
+                .groupBy("next")
                 .agg(F.min(F.struct("rank", "label", "kept")).alias("winner"))
-                .selectExpr("other AS item", "winner.label", "winner.kept"),
+                .selectExpr("next AS node", "winner.label", "winner.kept"),
                 changed=F.count_if(~F.col("kept")),
             )
-            labels = elected.frame.select("item", "label")
+            labels = elected.frame.select("node", "label")
             if elected.metrics["changed"] <= tolerance * elected.rows:
                 break
-    names = labels.groupBy("label").agg(F.min("item").alias("community"), F.count("*").alias("size"))
-    return labels.join(materialize(names), "label").select("item", "community", "size")
+    return _named_groups(materialize(nodes.frame.join(labels, "node")), "community")
+
+
+def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """Number the items in their order, so that the iterations join and shuffle plain longs.
+
+    Returns ``(item, node, strength, strongest)`` with the sum and the largest of each item's
+    weights, and ``(node, next, weight, strength)`` for both directions of each link.
+    """
+    ends = materialize(links.select("item_a", "item_b", "weight")).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "weight"
+    )
+    totals = ends.groupBy("item").agg(
+        F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
+    )
+    numbered = number_rows(materialize(totals), [], ["item"])
+    nodes = snapshot(numbered.selectExpr("item", "position AS node", "strength", "strongest"))
+    edges = ends.join(nodes.frame, "item").join(
+        nodes.frame.selectExpr("item AS other", "node AS next"), "other"
+    )
+    return nodes, materialize(edges.select("node", "next", "weight", "strength"))
 
 
-def _with_group_sizes(members: DataFrame) -> DataFrame:
-    sizes = materialize(members.groupBy("component").agg(F.count("*").alias("size")))
-    return members.join(sizes, "component").select("item", "component", "size")
+def _named_groups(members: DataFrame, name: str) -> DataFrame:
+    """``(item, name, size)`` from ``(item, label)``, naming each group after its least item."""
+    groups = members.groupBy("label").agg(F.min("item").alias(name), F.count("*").alias("size"))
+    return members.join(materialize(groups), "label").select("item", name, "size")

@@ -14,25 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.functions.utc import microseconds, time_cell
+from cobasket.plans.limits import CROWD
 from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.skew import keys_above
 from cobasket.validation import require_at_least
 
-MAX_CROWD = 64
 
-
-def lockstep_baskets(
-    pairs: DataFrame, time: str, window: timedelta, min_items: int, max_crowd: int = MAX_CROWD
-) -> DataFrame:
+def lockstep_baskets(pairs: DataFrame, time: str, window: timedelta, min_items: int) -> DataFrame:
     """``(basket_a, basket_b, items)`` for baskets that coincide at ``min_items`` or more items.
 
-    Two baskets coincide at an item if they visit it at most ``window`` apart. ``max_crowd`` only
-    decides how an item is handled; it never changes the result.
+    Two baskets coincide at an item if they visit it at most ``window`` apart.
     """
     require_at_least(1, min_items=min_items, window=microseconds(window))
-    active = materialize(hot_keys(pairs, ["basket"], min_items - 1))
+    active = materialize(keys_above(pairs, ["basket"], min_items - 1))
     instant = F.unix_micros(time)
     # Within a cell all visits coincide, and across two cells the nearest ones decide.
     visits = materialize(
@@ -41,7 +37,7 @@ def lockstep_baskets(
         .agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
     )
     crowded = snapshot(
-        hot_keys(visits, ["item", "cell"], max_crowd)
+        keys_above(visits, ["item", "cell"], CROWD.of(pairs))
         .groupBy("item")
         .agg(F.max("row_count").alias("crowd"))
     )
@@ -90,10 +86,7 @@ def _count_around_crowds(
         .groupBy("a", "b")
         .agg(F.count_if(F.col("crowd").isNull()).alias("items"))
     )
-    loads = materialize(
-        in_crowd.groupBy("basket").agg(F.count_distinct("item"), F.count("*").alias("visits"))
-        .toDF("basket", "crowded", "visits")
-    )
+    loads = materialize(in_crowd.groupBy("basket").agg(F.count_distinct("item"), F.count("*")))
     for side in "ab":
         met = met.join(loads.toDF(side, f"crowded_{side}", f"visits_{side}"), side, "left")
     hopeful = materialize(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.plans.limits import POPULAR_ITEM_ROWS
 from cobasket.plans.scratch import snapshot
 
 # A code's top bits hold log2 of the item's row count, which orders codes from rare to popular
@@ -21,38 +22,50 @@ def salt_count(code: Column | str, rows_per_salt: int) -> Column:
 
 @dataclass(frozen=True)
 class Codebook:
-    """A stored ``(item, code)`` table and its number of rows."""
+    """A stored ``(item, code)`` table of ``size`` rows.
+
+    Codes from ``popular_from`` up belong to popular items; ``rare_items`` counts the others.
+    """
 
     table: DataFrame
     size: int
+    popular_from: int
+    rare_items: int
 
     @classmethod
-    def build(cls, pairs: DataFrame, min_rows: int) -> Codebook:
-        """Code the items with at least ``min_rows`` rows.
+    def build(cls, pairs: DataFrame, min_rows: int = 1, among: DataFrame | None = None) -> Codebook:
+        """Code the items with at least ``min_rows`` rows; given ``among``, only its items.
 
         Rows are counted with their repeats: that bounds an item's support from above, and needs
         no shuffle of the pairs themselves.
         """
-        magnitude = F.shiftleft(F.floor(F.log2("count")), _MAGNITUDE_SHIFT)
+        counts = pairs.groupBy("item").count().where(F.col("count") >= min_rows)
+        if among is not None:
+            counts = counts.join(among, "item", "left_semi")
+        magnitude = F.shiftleft(F.length(F.bin("count")).cast("long") - 1, _MAGNITUDE_SHIFT)
+        popular_from = (POPULAR_ITEM_ROWS.of(pairs).bit_length() - 1) << _MAGNITUDE_SHIFT
         coded = snapshot(
-            pairs.groupBy("item")
-            .count()
-            .where(F.col("count") >= min_rows)
-            .select("item", (magnitude + F.monotonically_increasing_id()).alias("code"))
+            counts.select("item", (magnitude + F.monotonically_increasing_id()).alias("code")),
+            rare=F.count_if(F.col("code") < popular_from),
         )
-        return cls(coded.frame, coded.rows)
+        return cls(coded.frame, coded.rows, popular_from, coded.metrics["rare"])
 
-    def encode_pairs(self, pairs: DataFrame, *others: str) -> DataFrame:
+    def encode_pairs(self, pairs: DataFrame, *others: str | Column) -> DataFrame:
         """Replace each item by its code, dropping the items that have none."""
-        return pairs.join(self.table, "item").select("basket", F.col("code").alias("item"), *others)
+        return (
+            pairs.select("basket", "item", *others)
+            .join(self.table, "item")
+            .withColumn("item", F.col("code"))
+            .drop("code")
+        )
 
     def encode_itemsets(self, itemsets: DataFrame) -> DataFrame:
-        """``(itemset, codes)``, rarest code first, for each distinct itemset of coded items."""
+        """``(itemset, codes)``, in matching order, for each distinct itemset of coded items."""
         return (
             itemsets.select("itemset", F.explode("itemset").alias("item"))
             .join(self.table, "item")
             .groupBy("itemset")
-            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+            .agg(F.sort_array(F.collect_set(F.struct("item", "code")))["code"].alias("codes"))
             .where(F.size("codes") == F.size("itemset"))
         )
 

@@ -1,28 +1,36 @@
-"""Growing itemsets size by size, and the mining functions built on that loop."""
+"""Growing itemsets size by size, and the mining functions built on that loop.
+
+Each function reads its ``pairs`` three times, so store them first if they are costly to compute.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import count_baskets, support_for_share
-from cobasket.operators.mining.codebook import Codebook
-from cobasket.operators.mining.packing import MAX_WIDTH, PackedBaskets
-from cobasket.operators.mining.wide import find_wide
-from cobasket.plans.concurrency import concurrently
-from cobasket.plans.scratch import materialize, snapshot
+from cobasket.operators.mining.counting import (
+    count_items,
+    count_pairs,
+    count_subsets,
+    has_few_subsets,
+    sketch_pairs,
+)
+from cobasket.operators.mining.packing import PackedBaskets
+from cobasket.plans.scratch import Snapshot, materialize, snapshot
 from cobasket.validation import require_at_least
 
-# With so few items many baskets are equal, and merging them repays the extra shuffle.
-_DENSE_ITEM_COUNT = 64
-
 # The largest frequent-items sketch that Spark builds.
 _MAX_COUNTERS = 1_000_000
 
+# Picks, from the pairs counted in some baskets, those to extend.
+_Selection = Callable[[PackedBaskets, DataFrame], Snapshot]
+
 
 def frequent_itemsets(
     pairs: DataFrame,
@@ -31,12 +39,10 @@ def frequent_itemsets(
     by: Sequence[str] = (),
     min_size: int = 1,
     max_size: int | None = None,
-    max_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """``(*by, k, itemset, support)`` for every itemset that ``min_support`` baskets hold.
 
     Each combination of the ``by`` columns is mined on its own, all in the same passes.
-    ``max_width`` only decides how baskets are held; it never changes the result.
     """
     require_at_least(1, min_support=min_support, min_size=min_size)
     if max_size is not None:
@@ -44,11 +50,7 @@ def frequent_itemsets(
     if by:
         pairs = pairs.select(*(F.struct(*by, key).alias(key) for key in ("basket", "item")))
 
-    codebook, baskets = _encode(pairs, min_support, min_support, max_width)
-    parts = [_singles(baskets)]
-    if max_size != 1:
-        parts.extend(_grow(baskets, min_support, max_size))
-    itemsets = codebook.decode(_union(parts).where(F.size("codes") >= min_size))
+    itemsets = _mine(PackedBaskets.of(pairs, min_support), min_support, min_size, max_size)
     if not by:
         return itemsets
     groups = [F.col("itemset")[0][name].alias(name) for name in by]
@@ -61,16 +63,16 @@ def itemsets_by_share(pairs: DataFrame, min_share: float, max_size: int | None =
     return frequent_itemsets(pairs, min_support, max_size=max_size)
 
 
-def frequent_pairs(pairs: DataFrame, min_support: int, *, max_width: int = MAX_WIDTH) -> DataFrame:
+def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
     """The co-occurrence table ``(item_a, item_b, support, support_a, support_b)``.
 
     It has one row per two items that ``min_support`` baskets hold together, with
     ``item_a < item_b`` and each item's own support.
     """
     require_at_least(1, min_support=min_support)
-    codebook, baskets = _encode(pairs, min_support, min_support, max_width)
-    items = materialize(codebook.table.join(baskets.count_items(), "code"))
-    counts = baskets.count_pairs()
+    baskets = PackedBaskets.of(pairs, min_support)
+    items = materialize(baskets.codebook.table.join(count_items(baskets), "code"))
+    counts = count_pairs(baskets)
     for side in "ab":
         known = F.struct("item", "support").alias(f"known_{side}")
         counts = counts.join(items.select(F.col("code").alias(side), known), side)
@@ -88,24 +90,20 @@ def sketched_pairs(pairs: DataFrame, min_support: int, max_error: float) -> Data
     """The frequent 2-itemsets, with supports that are at most ``max_error`` too high.
 
     The pairs of frequent items run through a Misra-Gries sketch that is just large enough, so no
-    pair is shuffled. Where a sketch cannot help, they are counted exactly: when there are very few
-    items, when it would be too large, or when a wide basket must be looked up.
+    pair is shuffled. Where a sketch cannot help, they are counted exactly: when equal baskets were
+    merged, when a wide basket must be looked up, or when the sketch would be too large.
     """
     require_at_least(1, min_support=min_support)
-    codebook, baskets = _encode(pairs, min_support, min_support, MAX_WIDTH)
+    baskets = PackedBaskets.of(pairs, min_support)
     # The sketch errs by under 3 * pairs / counters, and hides counts below twice its error.
     counters = 8 + ceil(3 * baskets.arrays.metrics["pairs"] / min(max_error, min_support / 3))
-    if codebook.size <= _DENSE_ITEM_COUNT or counters > _MAX_COUNTERS or baskets.wide:
-        return codebook.decode(_as_codes(baskets, baskets.count_pairs()))
-    return codebook.decode(baskets.sketch_pairs(counters))
+    if not baskets.codebook.rare_items or baskets.wide or counters > _MAX_COUNTERS:
+        return _mine(baskets, min_support, min_size=2, max_size=2)
+    return baskets.codebook.decode(sketch_pairs(baskets, counters))
 
 
 def itemsets_by_size(
-    pairs: DataFrame,
-    min_support: int,
-    finished: Sequence[DataFrame] = (),
-    *,
-    max_width: int = MAX_WIDTH,
+    pairs: DataFrame, min_support: int, finished: Sequence[DataFrame] = ()
 ) -> Iterator[DataFrame]:
     """Yield the frequent itemsets one size at a time, up to the first size that has none.
 
@@ -113,48 +111,32 @@ def itemsets_by_size(
     are not counted again, and the first size yielded is the one after them.
     """
     require_at_least(1, min_support=min_support)
-    codebook, baskets = _encode(pairs, min_support, min_support, max_width)
-
-    def passes(baskets: PackedBaskets) -> Iterator[DataFrame]:
-        if not finished:
-            yield _singles(baskets)
-        for itemsets in finished[1:]:
-            known = codebook.encode_itemsets(itemsets).select(
-                F.slice("codes", 1, baskets.size - 2).alias("prefix"),
-                F.element_at("codes", -2).alias("a"),
-                F.element_at("codes", -1).alias("b"),
-            )
-            baskets = baskets.project(materialize(known))
-        yield from _grow(baskets, min_support)
-
-    for counts in passes(baskets):
-        found = snapshot(codebook.decode(counts), sizes=F.collect_set("k"))
+    baskets = PackedBaskets.of(pairs, min_support)
+    singles = [] if finished else [_singles(baskets)]
+    for itemsets in finished[1:]:
+        known = snapshot(_as_pairs(baskets, itemsets))
+        baskets = baskets.project(known.frame, known.rows)
+
+    for counts in chain(singles, _grow(baskets, min_support)):
+        found = snapshot(baskets.codebook.decode(counts), sizes=F.collect_set("k"))
         if not found.rows:
             return
         for size in sorted(found.metrics["sizes"]):
             yield found.frame.where(F.col("k") == size)
 
 
-def near_frequent_itemsets(
-    pairs: DataFrame, min_support: int, min_count: int, *, max_width: int = MAX_WIDTH
-) -> DataFrame:
+def near_frequent_itemsets(pairs: DataFrame, min_support: int, min_count: int) -> DataFrame:
     """The frequent itemsets, and the rarer ones down to ``min_count`` that were tried on the way.
 
     The latter include every such itemset whose subsets are all frequent.
     """
     require_at_least(1, min_count=min_count)
     require_at_least(min_count, min_support=min_support)
-    codebook, baskets = _encode(pairs, min_support, min_count, max_width)
-    return codebook.decode(_union([_singles(baskets), *_grow(baskets, min_support)]))
+    return _mine(PackedBaskets.of(pairs, min_support, min_count), min_support)
 
 
 def surviving_item_itemsets(
-    pairs: DataFrame,
-    min_support: int,
-    min_count: int,
-    *,
-    max_size: int | None = None,
-    max_width: int = MAX_WIDTH,
+    pairs: DataFrame, min_support: int, min_count: int, max_size: int | None = None
 ) -> DataFrame:
     """Itemsets of two or more items that reach ``min_count``, grown from surviving items only.
 
@@ -164,65 +146,60 @@ def surviving_item_itemsets(
     require_at_least(1, min_count=min_count)
     require_at_least(min_count, min_support=min_support)
 
-    def of_survivors(baskets: PackedBaskets, counts: DataFrame) -> DataFrame:
+    def of_survivors(baskets: PackedBaskets, counts: DataFrame) -> Snapshot:
         frequent = _as_codes(baskets, counts.where(F.col("support") >= min_support))
         survivors = frequent.select(F.explode("codes")).distinct()
         for side in "ab":
             counts = counts.join(survivors.toDF(side), side, "left_semi")
-        return materialize(counts)
-
-    codebook, baskets = _encode(pairs, min_support, min_count, max_width)
-    parts = [_singles(baskets)]
-    if max_size != 1:
-        parts.extend(_grow(baskets, min_support, max_size, of_survivors))
-    return codebook.decode(_union(parts).where(F.size("codes") > 1))
-
-
-def _encode(
-    pairs: DataFrame, min_support: int, min_count: int, max_width: int
-) -> tuple[Codebook, PackedBaskets]:
-    """Pack the items that may reach ``min_support``, for exact counts from ``min_count`` up."""
-    require_at_least(1, max_width=max_width)
-    codebook, wide = concurrently(
-        pairs.sparkSession,
-        lambda: Codebook.build(pairs, min_support),
-        lambda: find_wide(pairs, [], max_width),
-    )
-    rows = codebook.encode_pairs(pairs).withColumn("weight", F.lit(1).cast("long"))
-    dense = codebook.size <= _DENSE_ITEM_COUNT
-    return codebook, PackedBaskets.pack(rows, wide, 2, min_count, max_width, merge_equal=dense)
+        return snapshot(counts)
+
+    baskets = PackedBaskets.of(pairs, min_support, min_count)
+    return _mine(baskets, min_support, 2, max_size, of_survivors)
+
+
+def _mine(
+    baskets: PackedBaskets,
+    min_support: int,
+    min_size: int = 1,
+    max_size: int | None = None,
+    worth_growing: _Selection | None = None,
+) -> DataFrame:
+    passes = _grow(baskets, min_support, max_size, worth_growing)
+    counts = reduce(DataFrame.unionByName, passes, _singles(baskets))
+    return baskets.codebook.decode(counts.where(F.size("codes") >= min_size))
 
 
 def _grow(
     baskets: PackedBaskets,
     min_support: int,
     max_size: int | None = None,
-    worth_growing: Callable[[PackedBaskets, DataFrame], DataFrame] | None = None,
+    worth_growing: _Selection | None = None,
 ) -> Iterator[DataFrame]:
     """Yield ``(codes, support)`` pass by pass, starting at ``baskets.size``.
 
-    ``worth_growing`` picks the counted pairs to extend; by default those of ``min_support``.
+    Without ``worth_growing``, the pairs that reach ``min_support`` are extended.
     """
     is_frequent = F.col("support") >= min_support
-    while baskets.has_pairs:
+    while baskets.has_pairs and (max_size is None or baskets.size <= max_size):
         if baskets.size == max_size:
-            yield _as_codes(baskets, baskets.count_pairs())
+            yield _as_codes(baskets, count_pairs(baskets))
             return
-        if baskets.has_few_subsets:
-            yield baskets.count_subsets(max_size)
+        if has_few_subsets(baskets):
+            yield count_subsets(baskets, max_size)
             return
-        counts = snapshot(baskets.count_pairs(), frequent=F.count_if(is_frequent))
+        counts = snapshot(count_pairs(baskets), frequent=F.count_if(is_frequent))
         yield _as_codes(baskets, counts.frame)
         if counts.metrics["frequent"] < 2:
             return
         if worth_growing is None:
-            baskets = baskets.project(counts.frame.where(is_frequent))
+            baskets = baskets.project(counts.frame.where(is_frequent), counts.metrics["frequent"])
         else:
-            baskets = baskets.project(worth_growing(baskets, counts.frame))
+            chosen = worth_growing(baskets, counts.frame)
+            baskets = baskets.project(chosen.frame, chosen.rows)
 
 
 def _singles(baskets: PackedBaskets) -> DataFrame:
-    counts = baskets.count_items().where(F.col("support") >= baskets.min_count)
+    counts = count_items(baskets).where(F.col("support") >= baskets.min_count)
     return counts.select(F.array("code").alias("codes"), "support")
 
 
@@ -230,5 +207,11 @@ def _as_codes(baskets: PackedBaskets, counts: DataFrame) -> DataFrame:
     return counts.select(baskets.codes(F.array("a", "b")).alias("codes"), "support")
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _as_pairs(baskets: PackedBaskets, itemsets: DataFrame) -> DataFrame:
+    """Itemsets of ``baskets.size`` items as ``(prefix, a, b)``."""
+    codes = F.sort_array("codes")
+    return baskets.codebook.encode_itemsets(itemsets).select(
+        F.slice(codes, 1, baskets.size - 2).alias("prefix"),
+        F.element_at(codes, -2).alias("a"),
+        F.element_at(codes, -1).alias("b"),
+    )

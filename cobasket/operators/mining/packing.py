@@ -1,4 +1,10 @@
-"""Baskets packed for counting, and their projection on frequent pairs."""
+"""Baskets packed into sorted arrays of codes, and their projection on frequent pairs.
+
+An item's *tail* is the array of the later, more popular items of one basket. An itemset's *leader*
+is its rarest item. A rare leader has few baskets, so all its tails fit in one row, and whole tails
+can be shuffled instead of single pairs. A popular leader is only ever handled pair by pair, with
+partial aggregation, and its equal baskets merge into one weighted row.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.operators.mining.codebook import Codebook
 from cobasket.operators.mining.wide import WideBaskets, find_wide
-from cobasket.plans.partitioning import core_count, shuffle_by, spread
+from cobasket.plans.concurrency import concurrently
+from cobasket.plans.partitioning import lookup_side, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
-# The most items that one row holds. Wider baskets stay as one row per item.
-MAX_WIDTH = 2048
-
-# All remaining sizes are counted in one pass once that is cheaper than further passes: no array
-# is longer than this, and a core gets about this many more subsets than it would get pairs.
-_FINISH_WIDTH = 16
-_FINISH_ROWS_PER_CORE = 150_000
+# So many pairs inside tails cost about as much as one generated row.
+_PAIRS_PER_ROW = 10
 
 
 @dataclass(frozen=True)
@@ -26,155 +29,120 @@ class PackedBaskets:
 
     ``arrays`` holds ``(*scope, basket, weight, items)``, where ``weight`` counts the equal baskets
     merged into the row. From size 3 on, ``scope`` is the column ``prefix``: the itemset's other
-    items. Counts are exact for the itemsets that reach ``min_count``; no others are returned.
+    items. Counts are exact for the itemsets that reach ``min_count``.
     """
 
+    codebook: Codebook
     size: int
     min_count: int
-    max_width: int
     arrays: Snapshot
     wide: WideBaskets | None
 
     @classmethod
-    def pack(
-        cls,
-        rows: DataFrame,
-        wide: Snapshot | None,
-        size: int,
-        min_count: int,
-        max_width: int,
-        merge_equal: bool,
-    ) -> PackedBaskets:
-        """Pack ``(*scope, basket, weight, item)`` rows, given the ``wide`` baskets among them."""
-        scope = _scope(size)
-        wide_baskets = None
-        if wide is not None and wide.rows:
-            wide_baskets = WideBaskets.build(rows, wide, scope, min_count, max_width)
-            rows = rows.join(wide.frame, [*scope, "basket"], "left_anti")
-
-        arrays = (
-            shuffle_by(rows, *scope, "basket")
-            .groupBy(*scope, "basket", "weight")
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    def of(cls, pairs: DataFrame, min_support: int, min_count: int | None = None) -> PackedBaskets:
+        """Pack the items that may reach ``min_support``, which is also the default ``min_count``."""
+        min_count = min_count or min_support
+        codebook, wide_keys = concurrently(
+            pairs.sparkSession,
+            lambda: Codebook.build(pairs, min_support),
+            lambda: find_wide(pairs, []),
         )
-        width = F.size("items").cast("long")
-        if scope:
-            arrays = arrays.where(width > 1)
-        if merge_equal:
-            arrays = arrays.groupBy(*scope, "items").agg(F.sum("weight").alias("weight"))
-        stored = snapshot(
-            arrays.withColumn("basket", F.monotonically_increasing_id()),
-            pairs=F.coalesce(F.sum(width * (width - 1) / 2), F.lit(0.0)),
-            subsets=F.coalesce(F.sum(F.pow(F.lit(2), width)), F.lit(0.0)),
-            widest=F.coalesce(F.max(width), F.lit(0)),
-        )
-        return cls(size, min_count, max_width, stored, wide_baskets)
+        rows = codebook.encode_pairs(pairs).withColumn("weight", F.lit(1).cast("long"))
+        arrays, wide = _gather(rows, wide_keys, [], min_count)
+        if not codebook.rare_items:
+            arrays = arrays.groupBy("items").agg(F.sum("weight").alias("weight"))
+        return cls(codebook, 2, min_count, _store(arrays), wide)
 
     @property
     def scope(self) -> list[str]:
         """The columns that, with ``a`` and ``b``, identify an itemset."""
-        return _scope(self.size)
+        return ["prefix"] if self.size > 2 else []
 
     @property
     def has_pairs(self) -> bool:
         """Whether any basket may still hold two items."""
         return self.wide is not None or self.arrays.metrics["pairs"] > 0
 
-    @property
-    def has_few_subsets(self) -> bool:
-        """Whether :meth:`count_subsets` is cheaper than going on size by size."""
-        measured = self.arrays.metrics
-        allowance = _FINISH_ROWS_PER_CORE * core_count(self.arrays.frame.sparkSession)
-        return (
-            self.wide is None
-            and measured["widest"] <= _FINISH_WIDTH
-            and measured["subsets"] <= 2 * measured["pairs"] + allowance
-        )
-
     def codes(self, last_items: Column) -> Column:
         """The whole itemset that ends in the array ``last_items``."""
         return F.concat(*self.scope, last_items)
 
-    def count_items(self) -> DataFrame:
-        """``(code, support)`` for every item of baskets that have not been projected yet."""
-        rows = self.arrays.frame.select(F.explode("items").alias("code"), "weight")
-        if self.wide is not None:
-            rows = rows.union(self.wide.members.select("item", F.lit(1)))
-        return rows.groupBy("code").agg(F.sum("weight").alias("support"))
-
-    def count_pairs(self) -> DataFrame:
-        """``(*scope, a, b, support)`` for the pairs that reach ``min_count``."""
-        key = [*self.scope, "a", "b"]
-
-        def total(occurrences: DataFrame, at_least: int) -> DataFrame:
-            counts = occurrences.groupBy(*key).agg(F.sum("weight").alias("support"))
-            return counts.where(F.col("support") >= at_least)
-
-        if self.wide is None or self.wide.slack == 0:
-            return total(self._proposed_pairs(), self.min_count)
-        hopeful = materialize(total(self._proposed_pairs(), self.min_count - self.wide.slack))
-        deferred = self.wide.deferred_pairs(hopeful).select(*key, "weight")
-        return total(deferred.union(hopeful.select(*key, "support")), self.min_count)
-
-    def sketch_pairs(self, counters: int) -> DataFrame:
-        """``(codes, support)`` from a frequent-items sketch that tracks about ``counters`` pairs.
-
-        Only for unmerged arrays at size 2. A support may be too high, but is never too low.
-        """
-        tracked = f"approx_top_k(concat(a, ',', b), {counters}, {counters}) AS tracked"
+    def tails(self, min_length: int = 1) -> DataFrame:
+        """``(*scope, basket, weight, a, tail)`` for the arrays' tails of some length."""
+        work = self.arrays.metrics["pairs"] / _PAIRS_PER_ROW
+        tail = "slice(items, place + 2, size(items)) AS tail"
         return (
-            self._array_pairs()
-            .selectExpr(tracked)
-            .select(F.inline("tracked"))
-            .selectExpr("CAST(split(item, ',') AS array<long>) AS codes", "count AS support")
-            .where(F.col("support") >= self.min_count)
+            spread(self.arrays.frame, work, "basket")
+            .selectExpr("*", "posexplode(items) AS (place, a)")
+            .where(f"place + {min_length} < size(items)")
+            .selectExpr(*self.scope, "basket", "weight", "a", tail)
         )
 
-    def count_subsets(self, max_size: int | None) -> DataFrame:
-        """``(codes, support)`` for this size and all larger ones; see :attr:`has_few_subsets`."""
-        most = _FINISH_WIDTH if max_size is None else max_size - self.size + 2
-        chosen = F.expr("filter(items, (item, place) -> getbit(mask, place) = 1)")
-        return (
-            spread(self.arrays.frame, self.arrays.metrics["subsets"], "basket")
-            .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(items)) - 1))"))
-            .where(F.bit_count("mask").between(2, most))
-            .groupBy(self.codes(chosen).alias("codes"))
-            .agg(F.sum("weight").alias("support"))
-            .where(F.col("support") >= self.min_count)
+    def split_bounded(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``(*scope, a)`` has few enough partners for one row, and the others.
+
+        The former have a rare leader, and all their partners come from tails of bounded length.
+        """
+        leader = F.col("prefix")[0] if self.scope else F.col("a")
+        is_rare = leader < self.codebook.popular_from
+        bounded, others = rows.where(is_rare), rows.where(~is_rare)
+        if self.wide is None or self.wide.tiles is None:
+            return bounded, others
+        key, tiled = [*self.scope, "a"], self.wide.tiles.items
+        others = others.unionByName(bounded.join(tiled, key, "left_semi"))
+        return bounded.join(tiled, key, "left_anti"), others
+
+    def project(self, pairs: DataFrame, pair_count: int) -> PackedBaskets:
+        """The baskets for the next size: per ``a``, each basket's ``b`` among the stored ``pairs``."""
+        key, prefix = [*self.scope, "a"], self.codes(F.array("a")).alias("prefix")
+        bounded_tails, other_tails = self.split_bounded(self.tails(min_length=2))
+        bounded_pairs, other_pairs = self.split_bounded(pairs)
+
+        partners = bounded_pairs.groupBy(*key).agg(F.collect_list("b").alias("partners"))
+        most_bytes = pair_count * 8 * (self.size + 8)
+        trimmed = bounded_tails.join(
+            lookup_side(partners.where("size(partners) > 1"), most_bytes), key
+        ).select(prefix, "weight", F.array_intersect("tail", "partners").alias("items"))
+
+        columns = [prefix, "basket", "weight", F.col("b").alias("item")]
+        rows = pairs_in(other_tails).join(other_pairs, [*key, "b"], "left_semi").select(columns)
+        wide_keys = None
+        if self.wide is not None:
+            wide_rows = materialize(self.wide.occurrences(pairs).select(columns))
+            wide_keys = find_wide(wide_rows, ["prefix"])
+            rows = rows.unionByName(wide_rows)
+        regrouped, wide = _gather(rows, wide_keys, ["prefix"], self.min_count)
+        unless_popular = F.when(F.col("prefix")[0] < self.codebook.popular_from, F.col("basket"))
+        merged = regrouped.groupBy("prefix", "items", unless_popular).agg(
+            F.sum("weight").alias("weight")
         )
 
-    def project(self, pairs: DataFrame) -> PackedBaskets:
-        """The baskets for the next size: per ``a``, each basket's ``b`` among the given pairs."""
-        key = [*self.scope, "a", "b"]
+        arrays = trimmed.unionByName(merged.select(trimmed.columns)).where("size(items) > 1")
+        return PackedBaskets(self.codebook, self.size + 1, self.min_count, _store(arrays), wide)
 
-        def rows_of(occurrences: DataFrame) -> DataFrame:
-            prefix = self.codes(F.array("a")).alias("prefix")
-            return occurrences.select(prefix, "basket", "weight", F.col("b").alias("item"))
 
-        rows = rows_of(self._array_pairs().join(pairs, key, "left_semi"))
-        still_wide = None
-        if self.wide is not None:
-            found = self.wide.deferred_pairs(pairs)
-            if (proposed := self.wide.proposed_pairs()) is not None:
-                found = found.unionByName(proposed.join(pairs, key, "left_semi"))
-            wide_rows = materialize(rows_of(found))
-            still_wide = find_wide(wide_rows, ["prefix"], self.max_width)
-            rows = rows.unionByName(wide_rows)
-        return self.pack(rows, still_wide, self.size + 1, self.min_count, self.max_width, True)
+def pairs_in(tails: DataFrame) -> DataFrame:
+    """One row per item ``b`` of each ``tail``."""
+    return tails.withColumn("b", F.explode("tail")).drop("tail")
 
-    def _array_pairs(self) -> DataFrame:
-        return (
-            spread(self.arrays.frame, self.arrays.metrics["pairs"], "basket")
-            .selectExpr("*", "posexplode(items) AS (place, a)")
-            .selectExpr("*", "explode(slice(items, place + 2, size(items))) AS b")
-            .select(*self.scope, "basket", "weight", "a", "b")
-        )
 
-    def _proposed_pairs(self) -> DataFrame:
-        from_tiles = self.wide and self.wide.proposed_pairs()
-        pairs = self._array_pairs()
-        return pairs if from_tiles is None else pairs.unionByName(from_tiles)
+def _gather(
+    rows: DataFrame, wide_keys: Snapshot | None, scope: list[str], min_count: int
+) -> tuple[DataFrame, WideBaskets | None]:
+    """Turn ``(*scope, basket, weight, item)`` rows into arrays, except those of wide baskets."""
+    key, wide = [*scope, "basket"], None
+    if wide_keys is not None and wide_keys.rows:
+        wide = WideBaskets.build(rows, wide_keys, scope, min_count)
+        rows = rows.join(wide_keys.frame, key, "left_anti")
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    return rows.repartition(*key).groupBy(*key, "weight").agg(items), wide
 
 
-def _scope(size: int) -> list[str]:
-    return ["prefix"] if size > 2 else []
+def _store(arrays: DataFrame) -> Snapshot:
+    """Write the arrays under fresh basket numbers, measuring the work that they hold."""
+    return snapshot(
+        arrays.withColumn("basket", F.monotonically_increasing_id()),
+        pairs=F.expr("coalesce(sum(size(items) / 2 * (size(items) - 1)), 0)"),
+        subsets=F.expr("coalesce(sum(pow(2, size(items))), 0)"),
+        widest=F.expr("coalesce(max(size(items)), 0)"),
+    )

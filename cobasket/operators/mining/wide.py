@@ -16,25 +16,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.plans.limits import BASKET_WIDTH
 from cobasket.plans.partitioning import spread
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.skew import keys_above
 
 # Every deferred basket lowers by one the count from which a pair needs looking up.
 MAX_DEFERRED = 16
 
 
-def find_wide(rows: DataFrame, scope: list[str], max_width: int) -> Snapshot:
-    """The baskets of more than ``max_width`` rows, with negative ids that no array basket has."""
+def find_wide(rows: DataFrame, scope: list[str]) -> Snapshot:
+    """The wide baskets with their ``width``, and a negative ``wide_id`` that no array has."""
     return snapshot(
-        hot_keys(rows, [*scope, "basket"], max_width)
+        keys_above(rows, [*scope, "basket"], BASKET_WIDTH.of(rows))
         .withColumnRenamed("row_count", "width")
         .withColumn("wide_id", -1 - F.monotonically_increasing_id())
     )
 
 
-def deferred_occurrences(wanted: DataFrame, members: DataFrame, scope: list[str]) -> DataFrame:
+def look_up_deferred(wanted: DataFrame, members: DataFrame, scope: list[str]) -> DataFrame:
     """``(*scope, basket, weight, a, b)`` where a ``wanted`` pair occurs with an item deferred.
 
     ``members`` holds the wide baskets as ``(*scope, basket, item, deferred)``.
@@ -52,6 +53,59 @@ def deferred_occurrences(wanted: DataFrame, members: DataFrame, scope: list[str]
     return found.withColumn("weight", F.lit(1).cast("long"))
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """One row per basket and two of its blocks ``low <= high``, holding the items of both.
+
+    ``items`` lists the distinct ``(*scope, a)`` that occur in any tile.
+    """
+
+    scope: list[str]
+    table: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def build(cls, members: DataFrame, scope: list[str]) -> Tiles:
+        """Cut up the baskets of distinct ``(*scope, basket, item)`` rows."""
+        basket, block_size = [*scope, "basket"], max(1, BASKET_WIDTH.of(members) // 2)
+        block_counts = materialize(
+            members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        )
+        blocks = snapshot(
+            members.join(block_counts, basket)
+            .groupBy(*basket, "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+            .agg(F.collect_list("item").alias("items")),
+            copied=F.expr("sum(blocks * size(items))"),
+        )
+        tiles = snapshot(
+            spread(blocks.frame, blocks.metrics["copied"], *basket, "block")
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+            .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+            .groupBy(*basket, "low", "high")
+            .agg(
+                F.expr("max(if(block = low, items, NULL)) AS low_items"),
+                F.expr("max(if(block = high, items, NULL)) AS high_items"),
+            ),
+            pairs=F.expr("sum(1L * size(low_items) * size(high_items))"),
+        )
+        return cls(
+            scope,
+            spread(tiles.frame, tiles.metrics["pairs"], *basket, "low", "high"),
+            materialize(members.selectExpr(*scope, "item AS a").distinct()),
+        )
+
+    def occurrences(self) -> DataFrame:
+        """``(*scope, basket, weight, a, b)`` for the pairs in the tiles."""
+        return (
+            self.table.withColumn("x", F.explode("low_items"))
+            .withColumn("y", F.explode("high_items"))
+            .where("low < high OR x < y")
+            .selectExpr(
+                *self.scope, "basket", "1L AS weight", "least(x, y) AS a", "greatest(x, y) AS b"
+            )
+        )
+
+
 @dataclass(frozen=True)
 class WideBaskets:
     """Wide baskets as ``(*scope, basket, item, deferred)`` rows, and the tiles of the undeferred.
@@ -61,12 +115,12 @@ class WideBaskets:
 
     scope: list[str]
     members: DataFrame
-    tiles: DataFrame | None
+    tiles: Tiles | None
     slack: int
 
     @classmethod
     def build(
-        cls, rows: DataFrame, wide: Snapshot, scope: list[str], min_count: int, max_width: int
+        cls, rows: DataFrame, wide: Snapshot, scope: list[str], min_count: int
     ) -> WideBaskets:
         """Prepare the ``wide`` baskets among ``rows`` for exact counts from ``min_count`` up."""
         slack = min(min_count - 1, MAX_DEFERRED, wide.rows)
@@ -88,54 +142,17 @@ class WideBaskets:
         )
         tiles = None
         if marked.metrics["undeferred"]:
-            tiles = _tiles(marked.frame.where(~F.col("deferred")), scope, max(1, max_width // 2))
+            tiles = Tiles.build(marked.frame.where(~F.col("deferred")), scope)
         return cls(scope, marked.frame, tiles, slack)
 
-    def proposed_pairs(self) -> DataFrame | None:
-        """``(*scope, basket, weight, a, b)`` for the pairs with neither item deferred."""
-        if self.tiles is None:
-            return None
-        return (
-            self.tiles.withColumn("x", F.explode("left"))
-            .withColumn("y", F.explode("right"))
-            .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
-            .select(
-                *self.scope,
-                "basket",
-                F.lit(1).cast("long").alias("weight"),
-                F.least("x", "y").alias("a"),
-                F.greatest("x", "y").alias("b"),
-            )
-        )
-
-    def deferred_pairs(self, wanted: DataFrame) -> DataFrame:
-        """The same columns for the occurrences of ``wanted`` pairs that were not proposed."""
-        return deferred_occurrences(wanted, self.members, self.scope)
-
+    def deferred_occurrences(self, wanted: DataFrame) -> DataFrame:
+        """``(*scope, basket, weight, a, b)`` for the ``wanted`` pairs outside the tiles."""
+        return look_up_deferred(wanted, self.members, self.scope)
 
-def _tiles(members: DataFrame, scope: list[str], block_size: int) -> DataFrame:
-    """One row per basket and two of its blocks ``low <= high``, with their items."""
-    basket = [*scope, "basket"]
-    block_counts = materialize(
-        members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    )
-    blocks = materialize(
-        members.join(block_counts, basket)
-        .groupBy(*basket, "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    block, items = F.col("block"), F.col("items")
-    tiles = snapshot(
-        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy(
-            *basket,
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        )
-        .agg(
-            F.max(F.when(block <= F.col("partner"), items)).alias("left"),
-            F.max(F.when(block >= F.col("partner"), items)).alias("right"),
-        ),
-        pairs=F.sum(F.size("left").cast("long") * F.size("right")),
-    )
-    return spread(tiles.frame, tiles.metrics["pairs"], *basket, "low", "high")
+    def occurrences(self, wanted: DataFrame) -> DataFrame:
+        """The same columns for every occurrence of a ``wanted`` pair in a wide basket."""
+        found = self.deferred_occurrences(wanted)
+        if self.tiles is None:
+            return found
+        key = [*self.scope, "a", "b"]
+        return found.unionByName(self.tiles.occurrences().join(wanted, key, "left_semi"))

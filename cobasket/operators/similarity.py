@@ -1,4 +1,7 @@
-"""Jaccard similarity between baskets. Transpose the pairs to compare items instead."""
+"""Jaccard similarity between baskets. Transpose the pairs to compare items instead.
+
+Of two baskets under comparison, ``x`` is the one with fewer items and ``y`` the other.
+"""
 
 from __future__ import annotations
 
@@ -10,173 +13,160 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import jaccard
 from cobasket.operators.baskets import large_baskets
-from cobasket.operators.mining import frequent_pairs
-from cobasket.operators.mining.codebook import Codebook, salt_count
-from cobasket.plans.ranking import number_rows, top_per_group
+from cobasket.operators.mining.codebook import Codebook
+from cobasket.plans.limits import CROWD, POPULAR_ITEM_ROWS
+from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import hot_keys, with_every_salt, with_one_salt
-from cobasket.validation import require_at_least, require_share
+from cobasket.plans.skew import Salting, keys_above
+from cobasket.validation import require_share
 
-# Two baskets must share this many of their rarest items before they are compared in full.
+# Two baskets must share up to this many of their rarest items before they are compared in full.
 _EARLY_MATCHES = 4
-_BASKETS_PER_SALT = 2_000
-
-_HASHES_PER_BAND = 2
-MAX_BUCKET_SIZE = 256
-
-
-def cooccurrence_links(pairs: DataFrame, min_support: int) -> DataFrame:
-    """The frequent pairs with their ``jaccard``: baskets holding both over those holding either."""
-    overlap = jaccard(F.col("support"), F.col("support_a"), F.col("support_b"))
-    return frequent_pairs(pairs, min_support).withColumn("jaccard", overlap)
-
-
-def in_both_directions(links: DataFrame) -> DataFrame:
-    """Each link twice, seen from its ``item`` (with ``item_support``) towards the ``other``."""
-
-    def seen_from(near: str, far: str) -> Column:
-        return F.struct(
-            F.col(f"item_{near}").alias("item"),
-            F.col(f"support_{near}").alias("item_support"),
-            F.col(f"item_{far}").alias("other"),
-        )
-
-    ends = F.inline(F.array(seen_from("a", "b"), seen_from("b", "a")))
-    return links.select(ends, "*").drop("item_a", "item_b", "support_a", "support_b")
 
+_HASHES_PER_BAND = 3
 
-def related_items(pairs: DataFrame, min_support: int, limit: int) -> DataFrame:
-    """``(item, position, other, support, jaccard)``: each item's ``limit`` closest partners."""
-    require_at_least(1, limit=limit)
-    partners = in_both_directions(cooccurrence_links(pairs, min_support))
-    best = top_per_group(partners, ["item"], [F.desc("jaccard"), "other"], limit)
-    return best.select("item", "position", "other", "support", "jaccard")
+_CANDIDATE = ["x", "size_x", "y", "size_y"]
 
 
 def similar_baskets(pairs: DataFrame, min_jaccard: float, larger_than: int = 0) -> DataFrame:
     """``(basket_a, basket_b, shared, jaccard)`` for all baskets at least ``min_jaccard`` alike.
 
     Exact, by prefix filtering: with items ordered from rare to popular, similar baskets share some
-    of their first ones. Popular items come too late to bring any two baskets together.
+    of their first ones. Popular items come too late to bring any two baskets together, unless
+    both consist mostly of them.
     """
     require_share(min_jaccard=min_jaccard)
-    members = large_baskets(pairs, larger_than)
-    return _verified(members, _prefix_candidates(members, min_jaccard), min_jaccard)
+    members, bound = large_baskets(pairs, larger_than), Fraction(str(min_jaccard))
+    return _verified(members, _prefix_candidates(members, bound), bound)
 
 
 def approx_similar_baskets(
-    pairs: DataFrame,
-    min_jaccard: float,
-    larger_than: int = 0,
-    miss_rate: float = 0.001,
-    max_bucket_size: int = MAX_BUCKET_SIZE,
+    pairs: DataFrame, min_jaccard: float, larger_than: int = 0, miss_rate: float = 0.002
 ) -> DataFrame:
     """Like :func:`similar_baskets` by MinHash, missing a pair with chance at most ``miss_rate``.
 
-    Every returned pair is verified. Baskets in a bucket of more than ``max_bucket_size`` are not
-    paired up there, but go through the exact prefix filter.
+    Every returned pair is verified. The baskets of a crowded bucket are not paired up there, but
+    go through the exact prefix filter.
     """
     require_share(min_jaccard=min_jaccard, miss_rate=miss_rate)
-    members = large_baskets(pairs, larger_than)
-    band_misses = 1 - min_jaccard**_HASHES_PER_BAND
-    bands = max(1, ceil(log(miss_rate) / log(band_misses))) if band_misses else 1
-
-    def band_hash(band: int) -> str:
-        minima = (f"min(xxhash64({band}, {row}, item))" for row in range(_HASHES_PER_BAND))
-        return f"xxhash64({', '.join(minima)})"
-
-    signature = F.expr(f"array({', '.join(map(band_hash, range(bands)))})")
-    buckets = materialize(
-        members.withColumn("item", F.xxhash64("item"))
-        .groupBy("basket", "basket_size")
-        .agg(signature.alias("signature"))
-        .select("basket", "basket_size", F.explode("signature").alias("bucket"))
-    )
-    crowded = snapshot(hot_keys(buckets, ["bucket"], max_bucket_size))
+    members, bound = large_baskets(pairs, larger_than), Fraction(str(min_jaccard))
+    buckets = materialize(_buckets(members, min_jaccard, miss_rate))
+    crowded = snapshot(keys_above(buckets, ["bucket"], CROWD.of(pairs)))
     small = buckets.join(crowded.frame, "bucket", "left_anti") if crowded.rows else buckets
     candidates = (
-        _side(small, "smaller", "bucket")
-        .join(_side(small, "larger", "bucket"), "bucket")
-        .where(_sizes_allow(min_jaccard))
-        .select("smaller", "larger")
+        _side(small, "x", "bucket")
+        .join(_side(small, "y", "bucket"), "bucket")
+        .where(_sizes_allow(bound))
+        .select(_CANDIDATE)
     )
     if crowded.rows:
         in_crowd = buckets.join(crowded.frame, "bucket", "left_semi").select("basket").distinct()
-        crowd = members.join(materialize(in_crowd), "basket", "left_semi")
-        candidates = candidates.unionByName(_prefix_candidates(crowd, min_jaccard))
-    return _verified(members, candidates.distinct(), min_jaccard)
-
-
-def _side(rows: DataFrame, name: str, *others: str | Column) -> DataFrame:
-    return rows.select(F.struct("basket_size", "basket").alias(name), *others)
-
-
-def _least_overlap(total_size: Column, min_jaccard: float) -> Column:
-    """The items that two baskets whose sizes sum to ``total_size`` must share, computed exactly."""
-    bound = Fraction(str(min_jaccard))
-    return _ceil_times(total_size, bound / (1 + bound))
-
-
-def _ceil_times(value: Column, factor: Fraction) -> Column:
-    scaled = value * factor.numerator + (factor.denominator - 1)
-    return F.call_function("div", scaled, F.lit(factor.denominator))
-
+        crowd = materialize(members.join(materialize(in_crowd), "basket", "left_semi"))
+        candidates = candidates.unionByName(_prefix_candidates(crowd, bound))
+    return _verified(members, candidates.distinct(), bound)
 
-def _needed(min_jaccard: float) -> Column:
-    return _least_overlap(F.col("smaller.basket_size") + F.col("larger.basket_size"), min_jaccard)
 
+def _buckets(members: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """``(basket, basket_size, bucket)``, one row per band of the basket's MinHash signature."""
+    # A low similarity needs short bands, or it would take very many of them.
+    hashes = max(n for n in range(1, _HASHES_PER_BAND + 1) if n == 1 or min_jaccard**n >= 0.1)
+    band_misses = 1 - min_jaccard**hashes
+    bands = max(1, ceil(log(miss_rate) / log(band_misses))) if band_misses else 1
+    minima = [F.min(F.xxhash64("band", F.lit(n), "item")) for n in range(hashes)]
+    return (
+        members.withColumn("item", F.xxhash64("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("basket", "basket_size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
 
-def _sizes_allow(min_jaccard: float) -> Column:
-    ordered = F.col("smaller") < F.col("larger")
-    return ordered & (F.col("smaller.basket_size") >= _needed(min_jaccard))
 
+def _prefix_candidates(members: DataFrame, bound: Fraction) -> DataFrame:
+    """The baskets whose first shared items come early enough.
 
-def _prefix_candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """``(smaller, larger)`` for the baskets whose first shared items come early enough."""
-    coded = Codebook.build(members, 1).encode_pairs(members)
-    ranked = number_rows(coded, ["basket"], ["item"]).withColumnRenamed("group_size", "basket_size")
-    # A shared item counts as early if the overlap could be reached with ``_EARLY_MATCHES`` matches
-    # up to it, and all items after it. The first ``_EARLY_MATCHES`` shared items always are.
-    size, reach = F.col("basket_size"), F.col("reach")
+    If two baskets share ``needed`` items, at least ``needed - n`` follow the ``n``-th of them. So
+    an item's ``reach``, the items after it plus the matches it may stand for, must be ``needed``
+    or more. A popular item only stands for the first match, which keeps it out of most prefixes.
+    """
+    codebook = Codebook.build(members)
+    coded = materialize(codebook.encode_pairs(members, "basket_size"))
+    popular, size, alike = F.col("popular"), F.col("basket_size"), F.col("group_size")
+    ranked = number_rows(
+        coded.withColumn("popular", F.col("item") >= codebook.popular_from),
+        ["basket", "popular"],
+        ["item"],
+    )
+    reach = F.when(popular, alike + 1).otherwise(size + _EARLY_MATCHES) - F.col("position")
+    popular_items = F.when(popular, alike).otherwise(size - alike)
     early = materialize(
-        ranked.withColumn("reach", size - F.col("position") + _EARLY_MATCHES).where(
-            reach >= _ceil_times(size, Fraction(str(min_jaccard)))
+        ranked.where(reach >= _ceil_times(size, bound)).select(
+            "basket", size, "item", reach.alias("reach"), popular_items.alias("popular_items")
         )
     )
-    salts = salt_count("item", _BASKETS_PER_SALT)
-    as_smaller = with_every_salt(early.where(reach >= _least_overlap(2 * size, min_jaccard)), salts)
-    as_larger = with_one_salt(early, salts, "basket")
-    needed = _needed(min_jaccard)
+
+    salting = Salting.measure(early, "item", POPULAR_ITEM_ROWS.of(members))
+    as_smaller = early.where(F.col("reach") >= _least_overlap(2 * size, bound))
+    x, y = (
+        _side(rows, name, *salting.keys, f"reach AS reach_{name}", f"popular_items AS popular_{name}")
+        for name, rows in [
+            ("x", salting.replicate(as_smaller)),
+            ("y", salting.scatter(early, "basket")),
+        ]
+    )
+    rare_matches = _needed(bound) - F.least("popular_x", "popular_y")
     return (
-        _side(as_larger, "larger", "item", "salt", "reach")
-        .join(_side(as_smaller, "smaller", "item", "salt", reach.alias("other")), ["item", "salt"])
-        .where((F.least("reach", "other") >= needed) & _sizes_allow(min_jaccard))
-        .groupBy("smaller", "larger")
+        y.join(x.hint("merge"), salting.keys)
+        .where((F.least("reach_x", "reach_y") >= _needed(bound)) & _sizes_allow(bound))
+        .groupBy(*_CANDIDATE, F.least(rare_matches, F.lit(_EARLY_MATCHES)).alias("certain"))
         .count()
-        .where(F.col("count") >= F.least(needed, F.lit(_EARLY_MATCHES)))
-        .drop("count")
+        .where("count >= certain")
+        .select(_CANDIDATE)
     )
 
 
-def _verified(members: DataFrame, candidates: DataFrame, min_jaccard: float) -> DataFrame:
+def _verified(members: DataFrame, candidates: DataFrame, bound: Fraction) -> DataFrame:
     """Look up each item of the smaller basket in the larger one."""
-    items = members.select("basket", "item")
-    shared = F.col("shared")
+    candidates, shared = materialize(candidates), F.col("shared")
+
+    def items_of(name: str) -> DataFrame:
+        return members.selectExpr(f"basket AS {name}", "item")
+
     return (
-        materialize(candidates)
-        .withColumn("basket", F.col("smaller.basket"))
-        .join(items, "basket")
-        .withColumn("basket", F.col("larger.basket"))
-        .join(items, ["basket", "item"], "left_semi")
-        .groupBy("smaller", "larger")
+        candidates.join(items_of("x"), "x")
+        .join(items_of("y").join(candidates, "y", "left_semi"), ["y", "item"], "left_semi")
+        .groupBy(_CANDIDATE)
         .agg(F.count("*").alias("shared"))
-        .where(shared >= _needed(min_jaccard))
+        .where(shared >= _needed(bound))
         .select(
-            F.least("smaller.basket", "larger.basket").alias("basket_a"),
-            F.greatest("smaller.basket", "larger.basket").alias("basket_b"),
+            F.least("x", "y").alias("basket_a"),
+            F.greatest("x", "y").alias("basket_b"),
             shared,
-            jaccard(shared, F.col("smaller.basket_size"), F.col("larger.basket_size")).alias(
-                "jaccard"
-            ),
+            jaccard(shared, F.col("size_x"), F.col("size_y")).alias("jaccard"),
         )
     )
+
+
+def _side(rows: DataFrame, name: str, *others: str) -> DataFrame:
+    return rows.selectExpr(f"basket AS {name}", f"basket_size AS size_{name}", *others)
+
+
+def _sizes_allow(bound: Fraction) -> Column:
+    in_order = F.expr("size_x < size_y OR (size_x = size_y AND x < y)")
+    return in_order & (F.col("size_x") >= _needed(bound))
+
+
+def _needed(bound: Fraction) -> Column:
+    return _least_overlap(F.col("size_x") + F.col("size_y"), bound)
+
+
+def _least_overlap(total_size: Column, bound: Fraction) -> Column:
+    """The items that two baskets whose sizes sum to ``total_size`` must share."""
+    return _ceil_times(total_size, bound / (1 + bound))
+
+
+def _ceil_times(value: Column, factor: Fraction) -> Column:
+    """``value * factor`` rounded up, in whole numbers so that no rounding error loses a pair."""
+    exact = value if factor.denominator < 2**20 else value.cast("decimal(19, 0)")
+    scaled = exact * factor.numerator + (factor.denominator - 1)
+    return F.call_function("div", scaled, F.lit(factor.denominator))

@@ -11,8 +11,8 @@ from cobasket.functions.utc import microseconds, period_start, time_cell, utc_da
 from cobasket.operators.candidates import mine_each_chunk
 from cobasket.operators.containment import holders
 from cobasket.operators.mining import frequent_itemsets
-from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import MAX_ROWS_PER_KEY, hot_keys
+from cobasket.plans.scratch import materialize
+from cobasket.plans.skew import split_hot
 from cobasket.validation import require_at_least
 
 
@@ -29,13 +29,11 @@ def chain_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return opened.withColumn("trip", F.max("trip").over(in_order))
 
 
-def assign_trips(
-    pairs: DataFrame, time: str, gap: timedelta, max_rows: int = MAX_ROWS_PER_KEY
-) -> DataFrame:
+def assign_trips(pairs: DataFrame, time: str, gap: timedelta) -> DataFrame:
     """Add ``trip``, the time at which each row's trip began; a pause over ``gap`` ends a trip.
 
-    A basket of more than ``max_rows`` rows is first reduced to one span per ``gap`` of the
-    calendar, within which no trip can end, so no task has to sort all of it.
+    A hot basket is first reduced to one span per ``gap`` of the calendar, within which no trip
+    can end, so no task has to sort all of it.
     """
     require_at_least(1, gap=microseconds(gap))
     columns = [*pairs.columns, "trip"]
@@ -44,16 +42,15 @@ def assign_trips(
         spans = rows.withColumns({"started_at": F.col(time), "ended_at": F.col(time)})
         return chain_spans(spans, gap).select(columns)
 
-    busy = snapshot(hot_keys(pairs, ["basket"], max_rows))
-    if not busy.rows:
-        return row_by_row(pairs)
-    celled = pairs.join(busy.frame, "basket", "left_semi").withColumn("cell", time_cell(time, gap))
+    ordinary, hot = split_hot(pairs, ["basket"])
+    if hot is None:
+        return row_by_row(ordinary)
+    celled = hot.withColumn("cell", time_cell(time, gap))
     cells = celled.groupBy("basket", "cell").agg(
         F.min(time).alias("started_at"), F.max(time).alias("ended_at")
     )
     cell_by_cell = celled.join(materialize(chain_spans(cells, gap)), ["basket", "cell"])
-    ordinary = row_by_row(pairs.join(busy.frame, "basket", "left_anti"))
-    return ordinary.unionByName(cell_by_cell.select(columns))
+    return row_by_row(ordinary).unionByName(cell_by_cell.select(columns))
 
 
 def latest_values(pairs: DataFrame, time: str, value: str) -> DataFrame:
@@ -121,18 +118,11 @@ def first_visit_sequences(pairs: DataFrame, time: str, min_support: int) -> Data
     equal. So the frequent itemsets are mined first, and their baskets are counted by order.
     """
     itemsets = materialize(frequent_itemsets(pairs, min_support, min_size=2))
-    items = materialize(itemsets.select(F.explode("itemset").alias("item")).distinct())
-    first_visits = materialize(
-        pairs.join(items, "item", "left_semi").groupBy("basket", "item").agg(F.min(time).alias("at"))
-    )
+    route = F.sort_array(F.arrays_zip("first_seen", "itemset"))["itemset"]
     return (
-        holders(first_visits, itemsets)
-        .withColumn("item", F.explode("itemset"))
-        .join(first_visits, ["basket", "item"])
-        .groupBy("itemset", "basket")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "item"))).alias("visits"))
-        .where(F.size(F.array_distinct("visits.at")) == F.size("visits"))
-        .groupBy(F.size("visits").alias("k"), F.col("visits.item").alias("route"))
+        holders(pairs, itemsets, time)
+        .where(F.size(F.array_distinct("first_seen")) == F.size("itemset"))
+        .groupBy(F.size("itemset").alias("k"), route.alias("route"))
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )

@@ -1,12 +1,15 @@
-"""Partition counts for steps whose cost Spark cannot tell from the size of their input."""
+"""Partition counts and join sides for steps whose cost Spark cannot tell from their input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cobasket.plans.limits import BROADCAST_BYTES
 
 # The range of generated rows that makes a task worth starting, yet quick to run again.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 20_000_000
+MAX_ROWS_PER_TASK = 10_000_000
 
 
 def core_count(spark: SparkSession) -> int:
@@ -14,18 +17,31 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` at full width, which adaptive execution will not narrow."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(configured, *keys)
+def task_count(spark: SparkSession, generated_rows: float) -> int:
+    """How many tasks should share a step that will yield ``generated_rows`` rows."""
+    rows = int(generated_rows)
+    return max(1, min(core_count(spark), rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
 
 
 def spread(table: DataFrame, generated_rows: float, *keys: str) -> DataFrame:
     """Partition a stored table for an ``explode`` that will yield ``generated_rows`` rows."""
-    cores = core_count(table.sparkSession)
-    rows = int(generated_rows)
-    tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
-    if tasks <= min(cores, len(table.inputFiles())):
+    spark = table.sparkSession
+    tasks = task_count(spark, generated_rows)
+    if tasks <= core_count(spark) and tasks <= 2 * len(table.inputFiles()):
         return table
     return table.repartition(tasks, *keys)
+
+
+def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` at full width, which adaptive execution will not narrow."""
+    conf = frame.sparkSession.conf
+    adaptive_width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(adaptive_width or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def lookup_side(frame: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Have a join broadcast ``frame`` if its measured size allows, and shuffle both sides if not.
+
+    Spark does not expect an ``explode`` to add rows, and might broadcast the exploded side.
+    """
+    return F.broadcast(frame) if size_in_bytes <= BROADCAST_BYTES.of(frame) else frame.hint("merge")

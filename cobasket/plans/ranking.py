@@ -1,4 +1,4 @@
-"""Row numbers and top-n lists that never bring a whole group to one task."""
+"""Row numbers and top-n lists that never bring a hot group to one task."""
 
 from __future__ import annotations
 
@@ -8,57 +8,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobasket.plans.scratch import materialize
+from cobasket.plans.skew import split_hot
 
+Order = Sequence[str | Column]
 
-def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add ``position`` (from 1, following ``order``) and ``group_size`` within each group.
 
-    The rows are range-partitioned, so a large group is sorted in many slices at once. Only one
-    summary row per slice and group passes through a window, to find where each slice starts.
-    ``order`` must tell the rows of a group apart, and ``by`` must hold no nulls.
+def number_rows(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The distinct rows with their ``position`` (from 1, following ``order``) and ``group_size``.
+
+    ``order`` must tell the rows of a group apart, and ``by`` must hold no nulls. ``frame`` is
+    read more than once.
+    """
+    ordinary, hot = split_hot(frame, by)
+    group = Window.partitionBy(*by)
+    together = ordinary.repartition(*by) if by else ordinary.repartition(1)
+    numbered = together.distinct().select(
+        *frame.columns,
+        F.row_number().over(group.orderBy(*order)).cast("long").alias("position"),
+        F.count("*").over(group).alias("group_size"),
+    )
+    if hot is None:
+        return numbered
+    return numbered.unionByName(_number_in_slices(hot.distinct(), by, order))
+
+
+def _number_in_slices(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Range-partition the rows, so that a large group is sorted in many slices at once.
+
+    Only one summary row per slice and group passes through a window, to find where each starts.
     """
     sliced = materialize(
         frame.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by).orderBy("_slice")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_before = F.sum("_rows").over(group) - F.col("_rows")
-    offsets = (
+    group = Window.partitionBy(*by)
+    rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
+    offsets = materialize(
         sliced.groupBy("_slice", *by)
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
         .select(
             "_slice",
             *by,
             (rows_before - F.col("_first") + 1).alias("_offset"),
-            F.sum("_rows").over(whole_group).alias("group_size"),
+            F.sum("_rows").over(group).alias("group_size"),
         )
     )
     position = (F.col("_row") + F.col("_offset")).alias("position")
     return sliced.join(offsets, ["_slice", *by]).select(*frame.columns, position, "group_size")
 
 
-def top_per_group(
-    frame: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int
-) -> DataFrame:
+def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Keep each group's first ``limit`` rows, with their ``position`` from 1.
 
-    Spark trims each group before the shuffle, but only up to a configured limit. Longer lists
-    are numbered by slices instead.
+    ``order`` must tell the rows of a group apart. Spark trims each group before the shuffle, but
+    only up to a configured limit. Longer lists go through :func:`number_rows` instead.
     """
     trimmed_up_to = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if limit <= int(trimmed_up_to):
         window = Window.partitionBy(*by).orderBy(*order)
         numbered = frame.withColumn("position", F.row_number().over(window))
     else:
-        numbered = number_rows(frame, by, order).drop("group_size")
-    return numbered.where(F.col("position") <= limit).withColumn(
-        "position", F.col("position").cast("int")
-    )
+        numbered = number_rows(materialize(frame), by, order).drop("group_size")
+    position = F.col("position")
+    return numbered.where(position <= limit).withColumn("position", position.cast("int"))
 
 
-def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
+def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows, with their ``position`` from 1. Only those reach the window."""
     first = frame.orderBy(*order).limit(limit)
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))

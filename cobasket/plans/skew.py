@@ -1,24 +1,34 @@
-"""Finding hot keys, and joins that split them."""
+"""Finding hot keys, setting them apart, and joins that split them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.plans.limits import ROWS_PER_KEY
 from cobasket.plans.partitioning import shuffle_by
-from cobasket.plans.scratch import snapshot
+from cobasket.plans.scratch import Snapshot, snapshot
 
-# A key with more rows than this is split over several tasks.
-MAX_ROWS_PER_KEY = 50_000
 
-
-def hot_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """``(*keys, row_count)`` for the keys with more than ``max_rows`` rows."""
+def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``(*keys, row_count)`` for the keys with more than ``rows`` rows."""
     counts = frame.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > max_rows)
+    return counts.where(F.col("row_count") > rows)
+
+
+def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys if there are any."""
+    hot = snapshot(keys_above(frame, keys, ROWS_PER_KEY.of(frame)))
+    if not hot.rows:
+        return frame, None
+    if not keys:
+        return frame.limit(0), frame
+    keys = list(keys)
+    return frame.join(hot.frame, keys, "left_anti"), frame.join(hot.frame, keys, "left_semi")
 
 
 def with_one_salt(frame: DataFrame, salts: Column, spread_by: str) -> DataFrame:
@@ -31,27 +41,56 @@ def with_every_salt(frame: DataFrame, salts: Column) -> DataFrame:
     return frame.withColumn("salt", F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Splits the ``hubs`` of a join on ``key`` into shares of about ``max_rows`` rows.
+
+    Join a scattered side and a replicated side on :attr:`keys`. Without hubs neither is changed.
+    """
+
+    key: str
+    max_rows: int
+    hubs: Snapshot
+
+    @classmethod
+    def measure(cls, frame: DataFrame, key: str, max_rows: int) -> Salting:
+        """Find the hubs of the side that will be scattered."""
+        return cls(key, max_rows, snapshot(keys_above(frame, [key], max_rows)))
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns to join on."""
+        return [self.key, "salt"] if self.hubs.rows else [self.key]
+
+    def scatter(self, frame: DataFrame, spread_by: str) -> DataFrame:
+        """Put each row of a hub in one share, chosen by the column ``spread_by``."""
+        return self._salted(frame, lambda rows, salts: with_one_salt(rows, salts, spread_by))
+
+    def replicate(self, frame: DataFrame) -> DataFrame:
+        """Copy each row of a hub to all its shares."""
+        return self._salted(frame, with_every_salt)
+
+    def _salted(self, frame: DataFrame, add: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+        if not self.hubs.rows:
+            return frame
+        salts = F.ceil(F.coalesce("row_count", F.lit(1)) / self.max_rows)
+        return add(frame.join(self.hubs.frame, self.key, "left"), salts).drop("row_count")
+
+
 @contextmanager
 def pinned_join(
-    table: DataFrame, key: str, spread_by: str, max_rows: int = MAX_ROWS_PER_KEY
+    table: DataFrame, key: str, spread_by: str
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins one value per ``key`` to the stored ``table``, again and again.
 
     The table is partitioned and cached once, with its hot keys salted, so each join shuffles only
     the values. A lost cache block is read from the stored table again.
     """
-    hubs = snapshot(hot_keys(table, [key], max_rows))
-    salts = F.ceil(F.coalesce("row_count", F.lit(1)) / max_rows)
-    keys = [key]
-    if hubs.rows:
-        keys.append("salt")
-        table = with_one_salt(table.join(hubs.frame, key, "left"), salts, spread_by)
-    pinned = shuffle_by(table.drop("row_count"), *keys).persist()
+    salting = Salting.measure(table, key, ROWS_PER_KEY.of(table))
+    pinned = shuffle_by(salting.scatter(table, spread_by), *salting.keys).persist()
 
     def join(values: DataFrame) -> DataFrame:
-        if hubs.rows:
-            values = with_every_salt(values.join(hubs.frame, key, "left"), salts)
-        return pinned.join(values.hint("shuffle_hash"), keys)
+        return pinned.join(salting.replicate(values).hint("shuffle_hash"), salting.keys)
 
     try:
         yield join

@@ -76,7 +76,7 @@ PROMO_PART_ITEMSETS_SQL = itemsets_of(
 def itemsets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's frequent itemsets, from one run instead of one extraction per state."""
     pairs = with_states(user_pairs(spark, data_dir), table(spark, data_dir, "businesses"))
-    return flat(frequent_itemsets(pairs, SUPPORT, by=["state"]))
+    return flat(frequent_itemsets(materialize(pairs), SUPPORT, by=["state"]))
 
 
 _STATE_PAIRS = f"""

@@ -6,8 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cobasket.operators.cooccurrence import related_items
 from cobasket.operators.lockstep import lockstep_baskets
-from cobasket.operators.similarity import approx_similar_baskets, related_items, similar_baskets
+from cobasket.operators.similarity import approx_similar_baskets, similar_baskets
 from cobasket.queries.common import CANDIDATE_SUPPORT, business_pairs, user_pairs
 from cobasket.queries.sql import DATED_REVIEWS, REVIEWS, links_of, members_of
 

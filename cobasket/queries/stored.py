@@ -68,7 +68,7 @@ def mine_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last support is above the number of baskets, so that nothing is frequent.
     """
-    large = materialize(large_baskets(user_pairs(spark, data_dir), SIZE_FILTER))
+    large = large_baskets(user_pairs(spark, data_dir), SIZE_FILTER)
     output = scratch_path(spark, "reruns")
 
     def run(number: int, support: int) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.filesystem import child
+from cobasket.plans.concurrency import concurrently
+
 # The two sections of a result, in the order in which reports list them.
 CANDIDATES = "Candidates"
 FREQUENT = "Frequent Itemsets"
@@ -31,10 +36,20 @@ def section_totals(sections: DataFrame) -> DataFrame:
     return sections.agg(F.array(*map(totals, SECTIONS)).alias("totals")).select(F.inline("totals"))
 
 
-def write_itemsets(sections: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the table. Overwriting also removes the sizes that the new result lacks."""
+def write_itemsets(sections: DataFrame, path: str) -> None:
+    """Replace the whole table, including the sizes that the new result lacks."""
     writer = sections.write.partitionBy("section", "k").option("partitionOverwriteMode", "static")
-    writer.parquet(str(path), mode=mode)
+    writer.parquet(str(path), mode="overwrite")
+
+
+def write_size(sections: DataFrame, path: str, size: int) -> None:
+    """Replace both sections of one size by ``sections``, leaving the other sizes as they are."""
+
+    def write(section: str) -> None:
+        rows = sections.where(F.col("section") == section).select("itemset", "support")
+        rows.write.parquet(child(path, f"section={section}", f"k={size}"), mode="overwrite")
+
+    concurrently(sections.sparkSession, *(partial(write, section) for section in SECTIONS))
 
 
 def read_itemsets(spark: SparkSession, path: str, item_type: str = "string") -> DataFrame:

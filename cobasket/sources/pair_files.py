@@ -26,22 +26,25 @@ def classify_lines(lines: DataFrame, header_suffix: str = HEADER_SUFFIX) -> Data
     which are taken as they are: spaces and quotes are ordinary, and an id may be empty.
     """
     line = F.col("line")
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    first, last = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
+    between = F.octet_length(line) - F.octet_length(first) - F.octet_length(last)
     status = (
         F.when(line.endswith(header_suffix), "header")
-        .when(commas == 1, "pair")
-        .when(commas > 1, "long")
+        .when(between == 1, "pair")
+        .when(line.contains(","), "long")
         .otherwise("short")
     )
     is_pair = F.col("status") == "pair"
     return lines.withColumn("status", status).withColumns(
-        {
-            "user_id": F.when(is_pair, F.substring_index(line, ",", 1)),
-            "business_id": F.when(is_pair, F.substring_index(line, ",", -1)),
-        }
+        {"user_id": F.when(is_pair, first), "business_id": F.when(is_pair, last)}
     )
 
 
+def without_accepted_text(classified: DataFrame) -> DataFrame:
+    """Keep ``line`` only where it is no pair, so that the rows are cheap to store."""
+    return classified.withColumn("line", F.when(F.col("status") != "pair", F.col("line")))
+
+
 def accepted_pairs(classified: DataFrame) -> DataFrame:
     """``(user_id, business_id)`` of the lines that are pairs, repeats kept."""
     return classified.where(F.col("status") == "pair").select(*PAIR_COLUMNS)

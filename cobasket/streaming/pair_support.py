@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.jobs.settings import pin_settings
-from cobasket.operators.mining.packing import MAX_WIDTH
-from cobasket.operators.mining.wide import MAX_DEFERRED, deferred_occurrences
+from cobasket.operators.mining.wide import MAX_DEFERRED, look_up_deferred
+from cobasket.plans.limits import BASKET_WIDTH
 from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import hot_keys, with_every_salt, with_one_salt
+from cobasket.plans.skew import Salting
 from cobasket.sources.versioned_table import combined_by
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
@@ -21,19 +21,16 @@ class PairSupportStream(StreamJob):
     """Keeps ``(item_a, item_b, support)`` current for the pairs that reach ``min_support``.
 
     A batch pairs only its new memberships with the rest of their baskets, and stores what that
-    adds to each count. Once a basket has more than ``max_width`` items, a new item is *deferred*
-    instead of paired. Each item defers fewer than ``min_support / 2`` baskets, so every frequent
-    pair has a stored count, to which :meth:`result` adds the deferred baskets by lookup.
+    adds to each count. Once a basket is wide, a new item is *deferred* instead of paired. Each
+    item defers fewer than ``min_support / 2`` baskets, so every frequent pair has a stored count,
+    to which :meth:`result` adds the deferred baskets by lookup.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, min_support: int, max_width: int = MAX_WIDTH
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
         super().__init__(spark, path)
-        require_at_least(1, min_support=min_support, max_width=max_width)
+        require_at_least(1, min_support=min_support)
         pin_settings(spark, path, min_support=min_support)
         self.min_support = min_support
-        self.max_width = max_width
         self._max_deferred = min((min_support - 1) // 2, MAX_DEFERRED)
         self.members = self._table("members", "basket string, item string, deferred boolean")
         self.counts = self._table(
@@ -41,57 +38,57 @@ class PairSupportStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = self.members.read(before=version)
         offered = batch.select("basket", "item")
-        wide = snapshot(hot_keys(known.select(*offered.columns).union(offered), ["basket"], self.max_width))
+        baskets = offered.select("basket")
+        known = materialize(self.members.read(before=version, matching=baskets.distinct()))
+        salting = Salting.measure(
+            known.select("basket").union(baskets), "basket", BASKET_WIDTH.of(batch)
+        )
         new = offered.distinct().join(known, ["basket", "item"], "left_anti")
-        self.members.commit(version, self._mark_deferred(new, known, wide))
-        self.counts.commit(version, self._added_counts(version, wide))
+        self.members.commit(version, self._mark_deferred(new, version, salting.hubs))
+        self.counts.commit(version, _added_counts(self.members.changes(version), known, salting))
 
     def result(self) -> DataFrame:
-        counts = self.counts.read().drop("version")
-        members = self.members.read()
+        counts, members = self.counts.read().drop("version"), self.members.read()
         deferring = snapshot(members.where("deferred").select("basket").distinct())
         if deferring.rows:
             slack = min(2 * self._max_deferred, deferring.rows)
             hopeful = materialize(counts.where(F.col("support") >= self.min_support - slack))
             wide = materialize(members.join(deferring.frame, "basket", "left_semi"))
             counts = (
-                hopeful.union(deferred_occurrences(hopeful, wide, []).select("a", "b", "weight"))
+                hopeful.union(look_up_deferred(hopeful, wide, []).select("a", "b", "weight"))
                 .groupBy("a", "b")
                 .agg(F.sum("support").alias("support"))
             )
-        return counts.where(F.col("support") >= self.min_support).toDF("item_a", "item_b", "support")
+        frequent = counts.where(F.col("support") >= self.min_support)
+        return frequent.toDF("item_a", "item_b", "support")
 
-    def _mark_deferred(self, new: DataFrame, known: DataFrame, wide: Snapshot) -> DataFrame:
+    def _mark_deferred(self, new: DataFrame, version: int, wide: Snapshot) -> DataFrame:
+        """Defer each item's widest new baskets, as far as its allowance still goes."""
         if not wide.rows:
             return new.withColumn("deferred", F.lit(False))
         new = materialize(new)
-        used = known.where("deferred").groupBy("item").agg(F.count("*").alias("used"))
-        widest_first = [F.desc("row_count"), "basket"]
+        used = self.members.read(before=version).where("deferred").groupBy("item").count()
+        in_wide, widest_first = new.join(wide.frame, "basket"), [F.desc("row_count"), "basket"]
         chosen = (
-            top_per_group(new.join(wide.frame, "basket"), ["item"], widest_first, self._max_deferred)
+            top_per_group(in_wide, ["item"], widest_first, self._max_deferred)
             .join(used, "item", "left")
-            .where(F.col("position") + F.coalesce("used", F.lit(0)) <= self._max_deferred)
+            .where(F.col("position") + F.coalesce("count", F.lit(0)) <= self._max_deferred)
             .select("basket", "item", F.lit(True).alias("deferred"))
         )
         return new.join(chosen, ["basket", "item"], "left").fillna({"deferred": False})
 
-    def _added_counts(self, version: int, wide: Snapshot) -> DataFrame:
-        """Pair the new items with the others, in shares of about ``max_width`` of a basket."""
-        salts = F.ceil(F.coalesce("row_count", F.lit(1)) / self.max_width)
-
-        def paired(members: DataFrame) -> DataFrame:
-            return members.where("NOT deferred").join(wide.frame, "basket", "left")
 
-        arrivals = with_every_salt(paired(self.members.changes(version)), salts)
-        partners = with_one_salt(paired(self.members.read()), salts, "item").select(
-            "basket", "salt", F.col("item").alias("partner"), (F.col("version") < version).alias("old")
-        )
-        return (
-            shuffle_by(arrivals.select("basket", "salt", "item"), "basket", "salt")
-            .join(partners.hint("merge"), ["basket", "salt"])
-            .where("old OR partner < item")
-            .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-            .agg(F.count("*").alias("support"))
-        )
+def _added_counts(new: DataFrame, known: DataFrame, salting: Salting) -> DataFrame:
+    """Pair each new item with the older items of its basket, and with the lesser new ones."""
+    arrivals = salting.replicate(new.where("NOT deferred"))
+    partners = salting.scatter(known.unionByName(new).where("NOT deferred"), "item").selectExpr(
+        *salting.keys, "item AS partner", "version AS partner_version"
+    )
+    return (
+        shuffle_by(arrivals, *salting.keys)
+        .join(partners.hint("merge"), salting.keys)
+        .where("partner_version < version OR partner < item")
+        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+        .agg(F.count("*").alias("support"))
+    )

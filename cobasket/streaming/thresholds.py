@@ -13,7 +13,7 @@ from cobasket.jobs.settings import pin_settings
 from cobasket.operators.containment import holders
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import hot_keys
+from cobasket.plans.skew import keys_above
 from cobasket.sources.versioned_table import combined_by, latest_by
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
@@ -25,10 +25,11 @@ def _earliest_visits(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("basket", "item").agg(F.min("loaded_at").alias("loaded_at"))
 
 
-def _nth_arrivals(rows: DataFrame, key: str, time: str, n: int) -> DataFrame:
-    """``(key, row_count, time)`` for the keys with ``n`` or more rows, at the ``n``-th time."""
-    nth = top_per_group(rows.select(key, time), [key], [time], n).where(F.col("position") == n)
-    return hot_keys(rows, [key], n - 1).join(nth, key).select(key, "row_count", time)
+def _nth_arrivals(rows: DataFrame, key: str, member: str, time: str, n: int) -> DataFrame:
+    """``(key, row_count, time)`` for the keys with ``n`` or more members, at the ``n``-th time."""
+    earliest = top_per_group(rows.select(key, member, time), [key], [time, member], n)
+    nth = earliest.where(F.col("position") == n)
+    return keys_above(rows, [key], n - 1).join(nth, key).select(key, "row_count", time)
 
 
 class LargeBasketStream(StreamJob):
@@ -54,7 +55,7 @@ class LargeBasketStream(StreamJob):
             .select("basket")
         )
         members = materialize(self.visits.read(matching=maybe_large))
-        large = _nth_arrivals(members, "basket", "loaded_at", self.larger_than + 1)
+        large = _nth_arrivals(members, "basket", "item", "loaded_at", self.larger_than + 1)
         self.large.commit(version, large.toDF("basket", "basket_size", "crossed_at"))
 
     def result(self) -> DataFrame:
@@ -93,7 +94,7 @@ class WatchlistAlertStream(StreamJob):
 
         itemsets = materialize(self.completions.changes(version).select("itemset").distinct())
         completions = materialize(self.completions.read(matching=itemsets))
-        alerts = _nth_arrivals(completions, "itemset", "completed_at", self.min_support)
+        alerts = _nth_arrivals(completions, "itemset", "basket", "completed_at", self.min_support)
         self.alerts.commit(
             version,
             self.watched.join(alerts, "itemset").selectExpr(
