@@ -2,10 +2,10 @@
 
 1. ``codebook`` drops the items that are too rare and numbers the rest, rarest first.
 2. ``packing`` turns each ordinary basket into a short array of those numbers.
-3. Counting pairs in the arrays gives the 2-itemsets. The baskets are then *projected*: for each
-   item, a basket keeps only the later items that form a frequent pair with it. Pairs in the
+3. ``counting`` the pairs in the arrays gives the 2-itemsets. The baskets are then *projected*: for
+   each item, a basket keeps only the later items that form a frequent pair with it. Pairs in the
    projected baskets are the 3-itemsets, and so on (``growth``). Popular items come last, so they
-   start almost no projections, and equal projections merge into one weighted row.
+   start almost no projections.
 4. ``wide`` handles baskets too wide for an array, without pairing up all their items.
 
 Only a few totals per pass leave the executors.
