@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobasket.filesystem import child
 from cobasket.operators.baskets import as_pairs, large_baskets
@@ -18,13 +19,7 @@ from cobasket.operators.listings import reviews_in_state
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.scratch import materialize, scratch_scope
 from cobasket.sources.itemset_table import in_sections, read_itemsets, write_itemsets
-from cobasket.sources.pair_files import (
-    accepted_pairs,
-    classify_lines,
-    rejected_lines,
-    without_accepted_text,
-    write_pairs_csv,
-)
+from cobasket.sources.pair_files import PAIR_COLUMNS, classify_lines, write_pairs_csv
 from cobasket.sources.reports import LIST_STYLE, TUPLE_STYLE, ReportStyle, write_report
 from cobasket.sources.text import read_lines
 from cobasket.validation import require_at_least, require_one_of
@@ -32,8 +27,8 @@ from cobasket.validation import require_at_least, require_one_of
 USER_BASKETS = 1
 BUSINESS_BASKETS = 2
 
-# The names that a pair file's two fields take in each case.
-_ROLES = {USER_BASKETS: ("basket", "item"), BUSINESS_BASKETS: ("item", "basket")}
+# Which of a pair file's two fields is the basket, and which the item.
+_ROLES = {USER_BASKETS: ("user_id", "business_id"), BUSINESS_BASKETS: ("business_id", "user_id")}
 
 
 def mine_baskets(
@@ -171,10 +166,13 @@ def _mine_pair_file(
     style: ReportStyle,
     case: int = USER_BASKETS,
 ) -> DataFrame:
+    too_long = F.when(F.col("status") == "long", F.struct("file", "line")).alias("too_long")
     with scratch_scope(spark):
         # The text is read and split once; the passes of mining read single columns of the result.
-        lines = materialize(without_accepted_text(classify_lines(read_lines(spark, input_path))))
-        pairs, rejected = accepted_pairs(lines).toDF(*_ROLES[case]), rejected_lines(lines, "long")
+        classified = classify_lines(read_lines(spark, input_path))
+        lines = materialize(classified.select(*PAIR_COLUMNS, too_long))
+        pairs = as_pairs(lines, *_ROLES[case])
+        rejected = lines.select("too_long.*").where(F.col("line").isNotNull())
         stored, _ = concurrently(
             spark,
             lambda: publish(mine(pairs), output_path, style),

@@ -89,15 +89,15 @@ def _count_by_sorting(tails: DataFrame, key: list[str], at_least: int) -> DataFr
     """Sort all tails of a ``key`` into one array, in which a partner's run is its support.
 
     A run of ``n`` equal codes has ``n - skip`` whose code recurs ``skip`` places on. Only those
-    become rows, so the many rare pairs are never hashed or shuffled.
+    are counted, so the many rare pairs are never hashed or shuffled.
     """
     skip = at_least - 1
-    recurring = f"filter(partners, (b, place) -> get(partners, place + {skip}) = b)"
     return (
         tails.repartition(*key)
         .groupBy(*key)
         .agg(F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners"))
-        .selectExpr(*key, f"explode({recurring}) AS b")
+        .selectExpr("*", "posexplode(partners) AS (place, b)")
+        .where(f"get(partners, place + {skip}) = b")
         .groupBy(*key, "b")
         .agg((F.count("*") + skip).alias("support"))
     )

@@ -96,7 +96,8 @@ def sketched_pairs(pairs: DataFrame, min_support: int, max_error: float) -> Data
     require_at_least(1, min_support=min_support)
     baskets = PackedBaskets.of(pairs, min_support)
     # The sketch errs by under 3 * pairs / counters, and hides counts below twice its error.
-    counters = 8 + ceil(3 * baskets.arrays.metrics["pairs"] / min(max_error, min_support / 3))
+    error_below = max(1, min(max_error, min_support / 3))
+    counters = 8 + ceil(3 * baskets.arrays.metrics["pairs"] / error_below)
     if not baskets.codebook.rare_items or baskets.wide or counters > _MAX_COUNTERS:
         return _mine(baskets, min_support, min_size=2, max_size=2)
     return baskets.codebook.decode(sketch_pairs(baskets, counters))

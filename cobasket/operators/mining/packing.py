@@ -73,6 +73,8 @@ class PackedBaskets:
         tail = "slice(items, place + 2, size(items)) AS tail"
         return (
             spread(self.arrays.frame, work, "basket")
+            # Parquet forgets that no code is null. Once Spark knows again, it sorts them unboxed.
+            .withColumn("items", F.array_compact("items"))
             .selectExpr("*", "posexplode(items) AS (place, a)")
             .where(f"place + {min_length} < size(items)")
             .selectExpr(*self.scope, "basket", "weight", "a", tail)

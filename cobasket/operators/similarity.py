@@ -20,9 +20,6 @@ from cobasket.plans.scratch import materialize, snapshot
 from cobasket.plans.skew import Salting, keys_above
 from cobasket.validation import require_share
 
-# Two baskets must share up to this many of their rarest items before they are compared in full.
-_EARLY_MATCHES = 4
-
 _HASHES_PER_BAND = 3
 
 _CANDIDATE = ["x", "size_x", "y", "size_y"]
@@ -85,46 +82,52 @@ def _buckets(members: DataFrame, min_jaccard: float, miss_rate: float) -> DataFr
 def _prefix_candidates(members: DataFrame, bound: Fraction) -> DataFrame:
     """The baskets whose first shared items come early enough.
 
-    If two baskets share ``needed`` items, at least ``needed - n`` follow the ``n``-th of them. So
-    an item's ``reach``, the items after it plus the matches it may stand for, must be ``needed``
-    or more. A popular item only stands for the first match, which keeps it out of most prefixes.
+    If two baskets share ``needed`` items, at least ``needed - n`` items come ``after`` the ``n``-th
+    of them. Rare items are joined for the first few matches, which must all be found. Popular
+    items are joined only where they could be the very first, which keeps them out of most prefixes.
     """
-    codebook = Codebook.build(members)
-    coded = materialize(codebook.encode_pairs(members, "basket_size"))
-    popular, size, alike = F.col("popular"), F.col("basket_size"), F.col("group_size")
-    ranked = number_rows(
-        coded.withColumn("popular", F.col("item") >= codebook.popular_from),
-        ["basket", "popular"],
-        ["item"],
-    )
-    reach = F.when(popular, alike + 1).otherwise(size + _EARLY_MATCHES) - F.col("position")
-    popular_items = F.when(popular, alike).otherwise(size - alike)
-    early = materialize(
-        ranked.where(reach >= _ceil_times(size, bound)).select(
-            "basket", size, "item", reach.alias("reach"), popular_items.alias("popular_items")
-        )
-    )
-
+    size, after = F.col("basket_size"), F.col("after")
+    lookahead = F.when(F.col("is_popular"), 1).otherwise(_early_matches(size))
+    ranked = _rare_to_popular(members).withColumn("lookahead", lookahead)
+    early = materialize(ranked.where(after + lookahead >= _ceil_times(size, bound)))
     salting = Salting.measure(early, "item", POPULAR_ITEM_ROWS.of(members))
-    as_smaller = early.where(F.col("reach") >= _least_overlap(2 * size, bound))
-    x, y = (
-        _side(rows, name, *salting.keys, f"reach AS reach_{name}", f"popular_items AS popular_{name}")
-        for name, rows in [
-            ("x", salting.replicate(as_smaller)),
-            ("y", salting.scatter(early, "basket")),
-        ]
-    )
+
+    def side(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        renamed = [f"{column} AS {column}_{name}" for column in ("after", "popular")]
+        return _side(rows, name, *salting.keys, *renamed, *others)
+
+    as_smaller = early.where(after + lookahead >= _least_overlap(2 * size, bound))
     rare_matches = _needed(bound) - F.least("popular_x", "popular_y")
+    certain = F.least(rare_matches, _early_matches(F.col("size_x")))
     return (
-        y.join(x.hint("merge"), salting.keys)
-        .where((F.least("reach_x", "reach_y") >= _needed(bound)) & _sizes_allow(bound))
-        .groupBy(*_CANDIDATE, F.least(rare_matches, F.lit(_EARLY_MATCHES)).alias("certain"))
+        side(salting.scatter(early, "basket"), "y")
+        .join(side(salting.replicate(as_smaller), "x", "lookahead").hint("merge"), salting.keys)
+        .where(_sizes_allow(bound))
+        .where(F.least("after_x", "after_y") + F.col("lookahead") >= _needed(bound))
+        .groupBy(*_CANDIDATE, certain.alias("certain"))
         .count()
         .where("count >= certain")
         .select(_CANDIDATE)
     )
 
 
+def _early_matches(size: Column) -> Column:
+    """How many of their rarest items two baskets must share before they are compared in full."""
+    return 3 + F.shiftright(size, 3)
+
+
+def _rare_to_popular(members: DataFrame) -> DataFrame:
+    """Code the items, adding how many come ``after`` each and how many of all are ``popular``."""
+    codebook = Codebook.build(members)
+    coded = materialize(codebook.encode_pairs(members, "basket_size"))
+    marked = coded.withColumn("is_popular", F.col("item") >= codebook.popular_from)
+    return number_rows(marked, ["basket", "is_popular"], ["item"]).selectExpr(
+        *marked.columns,
+        "if(is_popular, group_size, basket_size) - position AS after",
+        "if(is_popular, group_size, basket_size - group_size) AS popular",
+    )
+
+
 def _verified(members: DataFrame, candidates: DataFrame, bound: Fraction) -> DataFrame:
     """Look up each item of the smaller basket in the larger one."""
     candidates, shared = materialize(candidates), F.col("shared")

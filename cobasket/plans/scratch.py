@@ -92,7 +92,8 @@ class Snapshot:
 
 
 def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    # Dictionaries of ids are slow to build, and make a table look smaller than it is in memory.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

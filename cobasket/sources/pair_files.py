@@ -26,23 +26,18 @@ def classify_lines(lines: DataFrame, header_suffix: str = HEADER_SUFFIX) -> Data
     which are taken as they are: spaces and quotes are ordinary, and an id may be empty.
     """
     line = F.col("line")
-    first, last = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
-    between = F.octet_length(line) - F.octet_length(first) - F.octet_length(last)
+    ends = lines.withColumns(
+        {"user_id": F.substring_index(line, ",", 1), "business_id": F.substring_index(line, ",", -1)}
+    )
+    between = F.octet_length(line) - F.octet_length("user_id") - F.octet_length("business_id")
     status = (
         F.when(line.endswith(header_suffix), "header")
         .when(between == 1, "pair")
         .when(line.contains(","), "long")
         .otherwise("short")
     )
-    is_pair = F.col("status") == "pair"
-    return lines.withColumn("status", status).withColumns(
-        {"user_id": F.when(is_pair, first), "business_id": F.when(is_pair, last)}
-    )
-
-
-def without_accepted_text(classified: DataFrame) -> DataFrame:
-    """Keep ``line`` only where it is no pair, so that the rows are cheap to store."""
-    return classified.withColumn("line", F.when(F.col("status") != "pair", F.col("line")))
+    ids = [F.when(F.col("status") == "pair", F.col(name)).alias(name) for name in PAIR_COLUMNS]
+    return ends.withColumn("status", status).select(*lines.columns, "status", *ids)
 
 
 def accepted_pairs(classified: DataFrame) -> DataFrame:

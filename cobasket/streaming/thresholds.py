@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.jobs.settings import pin_settings
+from cobasket.jobs.settings import fingerprint, pin_settings
 from cobasket.operators.containment import holders
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize
@@ -66,16 +66,18 @@ class WatchlistAlertStream(StreamJob):
     """Keeps ``(itemset_id, support, reached_at)`` for the watched sets that reach ``min_support``.
 
     ``watched`` is a static table of ``(itemset_id, itemset)``. Only visits to its items are stored,
-    so it must stay the same for the life of the output folder.
+    so an output folder that was started with other sets is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, watched: DataFrame, min_support: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, watched: DataFrame, min_support: int
+    ) -> None:
         super().__init__(spark, path)
         require_at_least(1, min_support=min_support)
-        pin_settings(spark, path, min_support=min_support)
         self.min_support = min_support
         self.watched = materialize(watched.select("itemset_id", "itemset"))
-        self._items = materialize(self.watched.select(F.explode("itemset").alias("item")).distinct())
+        pin_settings(spark, path, min_support=min_support, watched=fingerprint(self.watched))
+        self._items = materialize(self.watched.selectExpr("explode(itemset) AS item").distinct())
         self.visits = self._table("visits", _VISITS, combined_by(F.min, "basket", "item"))
         self.completions = self._table(
             "completions",
