@@ -19,6 +19,15 @@ from pyspark.sql.types import (
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_line"
 
+# The kind of JSON value behind each of Spark's type names. All other types are numbers.
+_KINDS = {
+    "VOID": "null",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _whole_object(line: Column, object_type: DataType) -> Column:
     """Parse the line as ``object_type``; null unless all of it is exactly one object.
@@ -48,15 +57,13 @@ def object_fields(line: Column, names: Sequence[str]) -> Column:
 
 
 def field_kinds(line: Column) -> Column:
-    """The distinct ``(field, kind)`` of the top-level fields; null if the line is no JSON object."""
+    """The distinct top-level ``(field, kind)``; null if the line is no JSON object."""
 
     def described(entry: Column) -> Column:
         value_type = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
-        kind = F.create_map(
-            *map(F.lit, ["VOID", "null", "STRING", "string", "BOOLEAN", "boolean"]),
-            *map(F.lit, ["ARRAY", "array", "OBJECT", "object"]),
-        )[F.substring_index(value_type, "<", 1)]
-        return F.struct(entry["key"].alias("field"), F.coalesce(kind, F.lit("number")).alias("kind"))
+        kinds = F.map_from_arrays(F.lit([*_KINDS]), F.lit([*_KINDS.values()]))
+        kind = F.coalesce(kinds[F.substring_index(value_type, "<", 1)], F.lit("number"))
+        return F.struct(entry["key"].alias("field"), kind.alias("kind"))
 
     values = _whole_object(line, MapType(StringType(), VariantType()))
     return F.array_distinct(F.transform(F.map_entries(values), described))

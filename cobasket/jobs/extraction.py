@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.filesystem import child
-from cobasket.operators.listings import reviews_in_state
+from cobasket.operators.listings import listed_in, reviews_of
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.scratch import materialize, scratch_scope
 from cobasket.sources.json_lines import parse_objects, without_parsed_text
@@ -41,14 +41,14 @@ def extract_state_pairs(
         unreadable = both.where("NOT is_object").select("file", "line")
         concurrently(
             spark,
-            lambda: write_pairs_csv(reviews_in_state(reviews, businesses, state), pairs_path),
+            lambda: write_pairs_csv(reviews_of(reviews, listed_in(businesses, state)), pairs_path),
             lambda: unreadable.write.parquet(child(output_path, "quarantine"), mode="overwrite"),
         )
     return read_pairs_csv(spark, pairs_path)
 
 
 def audit_pair_lines(lines: DataFrame, output_path: str) -> DataFrame:
-    """Sort raw lines into the tables ``pairs`` and ``quarantine``, and return every line's status."""
+    """Sort raw lines into the tables ``pairs`` and ``quarantine``, returning each line's status."""
     classified = classify_lines(lines)
     accepted, rejected = accepted_pairs(classified), rejected_lines(classified, "short", "long")
     concurrently(

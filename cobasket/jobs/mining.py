@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cobasket.filesystem import child
 from cobasket.operators.baskets import as_pairs, large_baskets
 from cobasket.operators.candidates import PRUNING_RULES, candidate_itemsets, verify_candidates
-from cobasket.operators.listings import reviews_in_state
+from cobasket.operators.listings import listed_in, reviews_of
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.scratch import materialize, scratch_scope
 from cobasket.sources.itemset_table import in_sections, read_itemsets, write_itemsets
@@ -131,7 +131,7 @@ def mine_state_reviews(
     spark = reviews.sparkSession
     with scratch_scope(spark):
         ids = reviews.select("user_id", "business_id")
-        extracted = materialize(reviews_in_state(ids, businesses, state))
+        extracted = materialize(reviews_of(ids, listed_in(businesses, state)))
 
         def mine() -> DataFrame:
             large = large_baskets(as_pairs(extracted, "user_id", "business_id"), size_filter)

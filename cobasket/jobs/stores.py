@@ -96,7 +96,7 @@ class ItemsetStore:
         return self._itemsets.read(before).drop("version")
 
     def changes_since(self, version: int) -> DataFrame:
-        """The itemsets with their exact ``old_support`` before ``version``, and ``newly_frequent``."""
+        """Add the exact ``old_support`` before ``version``, and ``newly_frequent``."""
         earlier = self.itemsets(version).selectExpr("itemset", "support AS old_support")
         compared = materialize(self.itemsets().join(earlier, "itemset", "left"))
         is_new = F.col("old_support").isNull()

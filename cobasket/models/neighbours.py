@@ -21,7 +21,7 @@ _RANKS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """For each item, the ``(item, other, weight)`` it best predicts, and its popularity ``rank``."""
+    """Per item, the ``(item, other, weight)`` that it best predicts, and its ``(item, rank)``."""
 
     neighbours: DataFrame
     popularity: DataFrame
@@ -53,7 +53,8 @@ class NeighbourModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourModel:
         """Read a saved model."""
-        return cls(*(spark.read.parquet(child(path, name)) for name in ("neighbours", "popularity")))
+        neighbours = spark.read.parquet(child(path, "neighbours"))
+        return cls(neighbours, spark.read.parquet(child(path, "popularity")))
 
     def recommend(self, pairs: DataFrame, limit: int, min_basket_size: int = 1) -> DataFrame:
         """``(basket, position, item, score)``: ``limit`` items that each basket lacks.
@@ -77,7 +78,7 @@ class NeighbourModel:
             )
         )
         complete = predicted.where(F.col("position") == limit).select("basket")
-        short = members.select("basket", "basket_size").distinct().join(complete, "basket", "left_anti")
+        short = members.drop("item").distinct().join(complete, "basket", "left_anti")
         partial = predicted.join(complete, "basket", "left_anti").drop("position")
         fillers = (
             self._most_popular(short, limit)
@@ -90,9 +91,10 @@ class NeighbourModel:
     def _most_popular(self, baskets: DataFrame, limit: int) -> DataFrame:
         """Per basket, so many of the most popular items that ``limit`` of them lie outside it."""
         last = F.col("basket_size") + limit
+        block_starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))
         block_end = F.least(last, F.col("block_start") + _RANKS_PER_ROW - 1)
         return (
-            baskets.withColumn("block_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+            baskets.withColumn("block_start", F.explode(block_starts))
             .withColumn("rank", F.explode(F.sequence("block_start", block_end)))
             .join(self.popularity, "rank")
             .select("basket", "item", (-F.col("rank")).cast("double").alias("score"))

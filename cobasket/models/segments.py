@@ -75,5 +75,5 @@ def _cluster(profiles: DataFrame, segments: int, seed: int, max_axes: int) -> Da
         .groupBy("basket")
         .agg(F.expr(f"array({', '.join(coordinates)}) AS features"))
     ).withColumn("features", array_to_vector("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("basket", "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).select("basket", "segment")

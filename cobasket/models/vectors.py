@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import keys_above
 from cobasket.validation import require_at_least
 
 # Directions with less than this share of the largest variance are noise, and are not blown up.
@@ -27,18 +26,17 @@ def item_vectors(
     require_at_least(1, dimensions=dimensions, min_support=min_support, steps=steps)
     axes = [f"x{axis}" for axis in range(dimensions)]
     members = materialize(pairs.select("basket", "item").distinct())
-    kept = materialize(keys_above(members, ["item"], min_support - 1))
-    members = members.join(kept, "item", "left_semi")
 
-    def mean_by(side: str, rows: DataFrame) -> DataFrame:
+    def mean_by(side: str, rows: DataFrame, at_least: int = 1) -> DataFrame:
         means = [F.expr(f"avg({axis}) AS {axis}") for axis in axes]
-        return materialize(rows.groupBy(side).agg(F.count("*").alias("support"), *means))
+        averaged = rows.groupBy(side).agg(F.count("*").alias("support"), *means)
+        return materialize(averaged.where(F.col("support") >= at_least))
 
     start = [f"hash({seed}, '{axis}', basket) / pow(2, 31) AS {axis}" for axis in axes]
-    items = mean_by("item", members.selectExpr("item", *start))
+    items = mean_by("item", members.selectExpr("item", *start), min_support)
     for _ in range(steps):
         baskets = mean_by("basket", members.join(items, "item"))
-        items = mean_by("item", members.join(baskets, "basket"))
+        items = mean_by("item", members.join(baskets, "basket"), min_support)
 
     vectors = items.select("item", "support", F.array(*axes).alias("vector"))
     spread_out = vectors.withColumn("vector", _whitening(vectors, dimensions))
@@ -72,4 +70,5 @@ def _unit_length(vector: Column, dimensions: int) -> Column:
     """Scale to length 1. A vector of zeros has no direction, and gets the first axis."""
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
     first_axis = F.lit([1.0] + [0.0] * (dimensions - 1))
-    return F.when(length > 0, F.transform(vector, lambda value: value / length)).otherwise(first_axis)
+    scaled = F.transform(vector, lambda value: value / length)
+    return F.when(length > 0, scaled).otherwise(first_axis)

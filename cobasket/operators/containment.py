@@ -46,7 +46,8 @@ def holders(pairs: DataFrame, itemsets: DataFrame, time: str | None = None) -> D
         size = F.expr("coalesce(sum(64 + 24 * size(codes) + octet_length(string(itemset))), 0)")
         return codebook, snapshot(codebook.encode_itemsets(itemsets), bytes=size)
 
-    (codebook, probes), wide = concurrently(pairs.sparkSession, encode, lambda: find_wide(pairs, []))
+    spark = pairs.sparkSession
+    (codebook, probes), wide = concurrently(spark, encode, lambda: find_wide(pairs, []))
     # Without a time column every pair counts as seen at the same moment.
     visits = codebook.encode_pairs(pairs, (F.col(time) if time else F.lit(0)).alias("seen_at"))
     columns = ["itemset", "basket"]

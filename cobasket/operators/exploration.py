@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import basket_sizes, item_supports
-from cobasket.operators.containment import holders
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.ranking import top_per_group, top_rows
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
@@ -109,63 +108,3 @@ def _top_pairs(pairs: DataFrame, limit: int) -> Snapshot:
     members = pairs.select("basket", "item").distinct()
     once = pairs_from(materialize(top_per_group(members, ["basket"], ["item"], limit + 1)), 1)
     return best_of(best.frame.unionByName(once.join(best.frame, "itemset", "left_anti")))
-
-
-def covering_itemsets(
-    pairs: DataFrame, itemsets: DataFrame, picks: int, shortlist: int = 256
-) -> DataFrame:
-    """Greedily pick the itemsets that cover the most pairs: ``(pick, k, itemset, support, gain)``.
-
-    An itemset covers its items in the baskets that hold all of it. Ties go to the smaller itemset,
-    then by items. No gain exceeds ``k * support``, so the picks are made among the ``shortlist``
-    itemsets where that is highest, and the list grows until no outsider could have been picked.
-    """
-    require_at_least(1, picks=picks, shortlist=shortlist)
-    eligible = snapshot(itemsets.withColumn("reach", F.col("k") * F.col("support")))
-    while True:
-        listed = snapshot(
-            top_rows(
-                eligible.frame.orderBy(F.desc("reach"), "k", "itemset").limit(shortlist),
-                ["k", "itemset"],
-                shortlist,
-            ),
-            lowest_reach=F.min("reach"),
-        )
-        gains = _greedy_gains(pairs, listed.frame, picks)
-        last_gain = min(gains.values()) if len(gains) == picks else 0
-        if listed.rows == eligible.rows or last_gain > listed.metrics["lowest_reach"]:
-            break
-        shortlist *= 8
-
-    pick = F.array_position(F.lit(list(gains)).cast("array<int>"), F.col("position")).cast("int")
-    gain = F.try_element_at(F.lit(list(gains.values())).cast("array<long>"), F.col("pick"))
-    picked = listed.frame.withColumn("pick", pick).where(F.col("pick") > 0)
-    return picked.select("pick", "k", "itemset", "support", gain.alias("gain"))
-
-
-def _greedy_gains(pairs: DataFrame, listed: DataFrame, picks: int) -> dict[int, int]:
-    """The gain of each picked ``position``, in the order of picking."""
-    # Pairs that the same itemsets cover are interchangeable, so the picks work on their counts.
-    regions = materialize(
-        holders(pairs, listed)
-        .join(listed, "itemset")
-        .select("position", "basket", F.explode("itemset").alias("item"))
-        .groupBy("basket", "item")
-        .agg(F.sort_array(F.collect_list("position")).alias("covered_by"))
-        .groupBy("covered_by")
-        .count()
-    )
-    gains: dict[int, int] = {}
-    while len(gains) < picks:
-        best = (
-            regions.select(F.explode("covered_by").alias("position"), "count")
-            .groupBy("position")
-            .agg(F.sum("count").alias("gain"))
-            .orderBy(F.desc("gain"), "position")
-            .first()
-        )
-        if best is None:
-            break
-        gains[best["position"]] = best["gain"]
-        regions = regions.where(~F.array_contains("covered_by", best["position"]))
-    return gains

@@ -31,7 +31,7 @@ def dense_core(pairs: DataFrame, larger_than: int, min_support: int) -> DataFram
         return snapshot(keys_above(rows, [side], limits[side]), pairs=F.sum("row_count"))
 
     pairs = pairs.select("basket", "item")
-    edges = snapshot(pairs.join(survivors(pairs, "basket").frame, "basket", "left_semi").distinct())
+    edges = snapshot(pairs.distinct().join(survivors(pairs, "basket").frame, "basket", "left_semi"))
     alive = {"item": survivors(edges.frame, "item")}
     for side, other in cycle([("basket", "item"), ("item", "basket")]):
         live = edges.frame.join(alive[other].frame, other, "left_semi")
@@ -116,8 +116,8 @@ def label_communities(
 
     Weighted label propagation: each item takes the label with the most weight among its
     neighbours. It also votes for its own label with the weight of its strongest link, and ties go
-    to the least label, so two neighbours do not swap labels for ever. Stops once at most
-    ``tolerance`` of the items change. The least item names its community.
+    to the label that began at the stronger item, so two neighbours do not swap labels for ever.
+    Stops once at most ``tolerance`` of the items change. The least item names its community.
     """
     require_at_least(1, max_iterations=max_iterations)
     # Whole-number votes add up the same in any order, which keeps ties reproducible.
@@ -143,7 +143,7 @@ def label_communities(
 
 
 def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Number the items in their order, so that the iterations join and shuffle plain longs.
+    """Number the items, strongest first, so that the iterations join and shuffle plain longs.
 
     Returns ``(item, node, strength, strongest)`` with the sum and the largest of each item's
     weights, and ``(node, next, weight, strength)`` for both directions of each link.
@@ -154,7 +154,7 @@ def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:
     totals = ends.groupBy("item").agg(
         F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
     )
-    numbered = number_rows(materialize(totals), [], ["item"])
+    numbered = number_rows(materialize(totals), [], [F.desc("strength"), "item"])
     nodes = snapshot(numbered.selectExpr("item", "position AS node", "strength", "strongest"))
     edges = ends.join(nodes.frame, "item").join(
         nodes.frame.selectExpr("item AS other", "node AS next"), "other"

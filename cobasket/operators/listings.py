@@ -12,15 +12,19 @@ def _has_both_ids() -> Column:
     return F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
 
 
-def reviews_in_state(reviews: DataFrame, businesses: DataFrame, state: str) -> DataFrame:
-    """The reviews with both ids whose business has a listing in exactly ``state``, repeats kept."""
-    listed = businesses.where(F.col("state") == state).select("business_id")
+def listed_in(businesses: DataFrame, state: str) -> DataFrame:
+    """The stored, distinct ``business_id`` of the listings in exactly ``state``."""
+    return materialize(businesses.where(F.col("state") == state).select("business_id").distinct())
+
+
+def reviews_of(reviews: DataFrame, listed: DataFrame) -> DataFrame:
+    """The reviews with both ids whose business is ``listed``, repeats kept."""
     kept = reviews.where(_has_both_ids()).join(listed, "business_id", "left_semi")
     return kept.select(*reviews.columns)
 
 
 def audit_extraction(reviews: DataFrame, businesses: DataFrame, state: str) -> DataFrame:
-    """``(outcome, review_rows, user_count, business_count)`` for :func:`reviews_in_state`.
+    """``(outcome, review_rows, user_count, business_count)`` for extracting ``state``.
 
     A review is ``kept``, or left out for a ``null_id``, an ``other_state`` or an
     ``unknown_business``.

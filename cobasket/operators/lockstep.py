@@ -32,9 +32,9 @@ def lockstep_baskets(pairs: DataFrame, time: str, window: timedelta, min_items:
     instant = F.unix_micros(time)
     # Within a cell all visits coincide, and across two cells the nearest ones decide.
     visits = materialize(
-        pairs.join(active, "basket", "left_semi")
-        .groupBy("basket", "item", time_cell(time, window).alias("cell"))
+        pairs.groupBy("basket", "item", time_cell(time, window).alias("cell"))
         .agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
+        .join(active, "basket", "left_semi")
     )
     crowded = snapshot(
         keys_above(visits, ["item", "cell"], CROWD.of(pairs))

@@ -50,6 +50,15 @@ class Codebook:
         )
         return cls(coded.frame, coded.rows, popular_from, coded.metrics["rare"])
 
+    def is_rare_leader(self, code: Column, size: int) -> Column:
+        """Whether ``code``, the rarest of an itemset of ``size`` items, is not popular.
+
+        Where the answer is the same for all, it is a literal, so Spark drops the unused branch.
+        """
+        if not self.rare_items or self.size - self.rare_items < size:
+            return F.lit(self.rare_items > 0)
+        return code < self.popular_from
+
     def encode_pairs(self, pairs: DataFrame, *others: str | Column) -> DataFrame:
         """Replace each item by its code, dropping the items that have none."""
         return (

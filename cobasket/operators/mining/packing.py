@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from cobasket.operators.mining.codebook import Codebook
 from cobasket.operators.mining.wide import WideBaskets, find_wide
 from cobasket.plans.concurrency import concurrently
+from cobasket.plans.limits import BASKET_WIDTH
 from cobasket.plans.partitioning import lookup_side, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
 # So many pairs inside tails cost about as much as one generated row.
 _PAIRS_PER_ROW = 10
 
+_ROW_OVERHEAD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class PackedBaskets:
@@ -40,7 +43,7 @@ class PackedBaskets:
 
     @classmethod
     def of(cls, pairs: DataFrame, min_support: int, min_count: int | None = None) -> PackedBaskets:
-        """Pack the items that may reach ``min_support``, which is also the default ``min_count``."""
+        """Pack the items that may reach ``min_support``, the default for ``min_count`` too."""
         min_count = min_count or min_support
         codebook, wide_keys = concurrently(
             pairs.sparkSession,
@@ -48,6 +51,9 @@ class PackedBaskets:
             lambda: find_wide(pairs, []),
         )
         rows = codebook.encode_pairs(pairs).withColumn("weight", F.lit(1).cast("long"))
+        if wide_keys.rows and codebook.size <= BASKET_WIDTH.of(pairs):
+            # With so few items left, only repeats can make a basket wide.
+            rows, wide_keys = rows.distinct(), None
         arrays, wide = _gather(rows, wide_keys, [], min_count)
         if not codebook.rare_items:
             arrays = arrays.groupBy("items").agg(F.sum("weight").alias("weight"))
@@ -86,7 +92,7 @@ class PackedBaskets:
         The former have a rare leader, and all their partners come from tails of bounded length.
         """
         leader = F.col("prefix")[0] if self.scope else F.col("a")
-        is_rare = leader < self.codebook.popular_from
+        is_rare = self.codebook.is_rare_leader(leader, self.size)
         bounded, others = rows.where(is_rare), rows.where(~is_rare)
         if self.wide is None or self.wide.tiles is None:
             return bounded, others
@@ -95,33 +101,42 @@ class PackedBaskets:
         return bounded.join(tiled, key, "left_anti"), others
 
     def project(self, pairs: DataFrame, pair_count: int) -> PackedBaskets:
-        """The baskets for the next size: per ``a``, each basket's ``b`` among the stored ``pairs``."""
-        key, prefix = [*self.scope, "a"], self.codes(F.array("a")).alias("prefix")
+        """The next size's baskets: per ``a``, each basket's ``b`` among the stored ``pairs``."""
         bounded_tails, other_tails = self.split_bounded(self.tails(min_length=2))
         bounded_pairs, other_pairs = self.split_bounded(pairs)
-
-        partners = bounded_pairs.groupBy(*key).agg(F.collect_list("b").alias("partners"))
-        most_bytes = pair_count * 8 * (self.size + 8)
-        trimmed = bounded_tails.join(
-            lookup_side(partners.where("size(partners) > 1"), most_bytes), key
-        ).select(prefix, "weight", F.array_intersect("tail", "partners").alias("items"))
-
-        columns = [prefix, "basket", "weight", F.col("b").alias("item")]
-        rows = pairs_in(other_tails).join(other_pairs, [*key, "b"], "left_semi").select(columns)
-        wide_keys = None
-        if self.wide is not None:
-            wide_rows = materialize(self.wide.occurrences(pairs).select(columns))
-            wide_keys = find_wide(wide_rows, ["prefix"])
-            rows = rows.unionByName(wide_rows)
-        regrouped, wide = _gather(rows, wide_keys, ["prefix"], self.min_count)
-        unless_popular = F.when(F.col("prefix")[0] < self.codebook.popular_from, F.col("basket"))
-        merged = regrouped.groupBy("prefix", "items", unless_popular).agg(
-            F.sum("weight").alias("weight")
-        )
-
-        arrays = trimmed.unionByName(merged.select(trimmed.columns)).where("size(items) > 1")
+        trimmed = self._trim(bounded_tails, bounded_pairs, pair_count)
+        kept = pairs_in(other_tails).join(other_pairs, [*self.scope, "a", "b"], "left_semi")
+        regrouped, wide = self._regroup(kept, self.wide and self.wide.occurrences(pairs))
+        arrays = trimmed.unionByName(regrouped).where("size(items) > 1")
         return PackedBaskets(self.codebook, self.size + 1, self.min_count, _store(arrays), wide)
 
+    def _next_prefix(self) -> Column:
+        return self.codes(F.array("a")).alias("prefix")
+
+    def _trim(self, tails: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
+        """``(prefix, weight, items)``: each tail cut down to the partners of its ``a``."""
+        key = [*self.scope, "a"]
+        partners = pairs.groupBy(*key).agg(F.collect_list("b").alias("partners"))
+        most_bytes = pair_count * (8 * self.size + _ROW_OVERHEAD_BYTES)
+        growing = lookup_side(partners.where("size(partners) > 1"), most_bytes)
+        items = F.array_intersect("tail", "partners").alias("items")
+        return tails.join(growing, key).select(self._next_prefix(), "weight", items)
+
+    def _regroup(
+        self, from_arrays: DataFrame, from_wide: DataFrame | None
+    ) -> tuple[DataFrame, WideBaskets | None]:
+        """``(prefix, weight, items)`` from occurrences of pairs, and the baskets still wide."""
+        columns = [self._next_prefix(), "basket", "weight", F.col("b").alias("item")]
+        rows, wide_keys = from_arrays.select(columns), None
+        if from_wide is not None:
+            wide_rows = materialize(from_wide.select(columns))
+            rows, wide_keys = rows.unionByName(wide_rows), find_wide(wide_rows, ["prefix"])
+        arrays, wide = _gather(rows, wide_keys, ["prefix"], self.min_count)
+        # Counting by sorting knows no weights, so a rare leader's equal baskets stay apart.
+        apart = F.when(F.col("prefix")[0] < self.codebook.popular_from, F.col("basket"))
+        merged = arrays.groupBy("prefix", "items", apart).agg(F.sum("weight").alias("weight"))
+        return merged.select("prefix", "weight", "items"), wide
+
 
 def pairs_in(tails: DataFrame) -> DataFrame:
     """One row per item ``b`` of each ``tail``."""

@@ -125,8 +125,10 @@ class WideBaskets:
         """Prepare the ``wide`` baskets among ``rows`` for exact counts from ``min_count`` up."""
         slack = min(min_count - 1, MAX_DEFERRED, wide.rows)
         key = [*scope, "basket", "item"]
+        # Unlike an inner join, the semi join is pushed below the joins that made the rows.
         members = materialize(
-            rows.join(wide.frame, [*scope, "basket"])
+            rows.join(wide.frame, [*scope, "basket"], "left_semi")
+            .join(wide.frame, [*scope, "basket"])
             .select(*scope, F.col("wide_id").alias("basket"), "item", "width")
             .distinct()
         )

@@ -29,14 +29,14 @@ def association_rules(pairs: DataFrame, min_support: int, min_confidence: float)
         lambda: count_baskets(pairs),
     )
     antecedents = frequent.selectExpr("itemset AS subset", "support AS antecedent_support")
-    consequents = frequent.where("k = 1").selectExpr("itemset[0] AS item", "support AS item_support")
+    singles = frequent.where("k = 1").selectExpr("itemset[0] AS item", "support AS item_support")
     item_share = F.try_divide("item_support", F.lit(basket_count))
     return (
         with_subsets(frequent)
         .join(antecedents, "subset")
         .withColumn("confidence", F.col("support") / F.col("antecedent_support"))
         .where(F.col("confidence") >= min_confidence)
-        .join(consequents, "item")
+        .join(singles, "item")
         .select(
             F.col("subset").alias("antecedent"),
             F.col("item").alias("consequent"),
@@ -50,7 +50,7 @@ def association_rules(pairs: DataFrame, min_support: int, min_confidence: float)
 def recommend_by_rules(pairs: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
     """``(basket, position, item, confidence)``: the best consequents that each basket lacks."""
     require_at_least(1, limit=limit)
-    rules = materialize(rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence"))
+    rules = materialize(rules.withColumnsRenamed({"antecedent": "itemset", "consequent": "item"}))
     suggested = (
         holders(pairs, rules)
         .join(rules, "itemset")

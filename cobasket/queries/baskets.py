@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import comma_joined
 from cobasket.jobs.stores import BasketStore
-from cobasket.operators.baskets import (
-    basket_lists,
-    basket_positions,
-    pairs_from_lists,
-    size_profile,
-)
+from cobasket.operators.baskets import basket_lists, basket_positions, size_profile
 from cobasket.plans.scratch import scratch_path
-from cobasket.queries.common import SIZE_FILTER, business_pairs, table, user_pairs
+from cobasket.queries.common import SIZE_FILTER, business_pairs, uploaded_pairs, user_pairs
 from cobasket.queries.sql import REVIEWS, members_of
 
 
@@ -72,7 +67,7 @@ def basket_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BasketStore(spark, scratch_path(spark, "basket-store"))
     store.upsert(user_pairs(spark, data_dir))
     first_upload = store.next_version()
-    uploads = pairs_from_lists(table(spark, data_dir, "basket_uploads"), "basket_id", "business_ids")
+    uploads = uploaded_pairs(spark, data_dir)
     store.upsert(uploads)
     store.upsert(uploads)
     return store.baskets(since=first_upload).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobasket.filesystem import child
 from cobasket.functions.itemsets import comma_joined
-from cobasket.operators.baskets import as_pairs
+from cobasket.operators.baskets import as_pairs, pairs_from_lists
 from cobasket.operators.candidates import candidate_threshold
 from cobasket.operators.containment import tidy_itemsets
 
@@ -40,6 +40,11 @@ def business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_pairs(table(spark, data_dir, "reviews"), "business_id", "user_id")
 
 
+def uploaded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that an app uploaded as lists, as pairs."""
+    return pairs_from_lists(table(spark, data_dir, "basket_uploads"), "basket_id", "business_ids")
+
+
 def past_and_later_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The user pairs loaded before the cutoff, and all others."""
     pairs, is_past = user_pairs(spark, data_dir, "loaded_at"), F.col("loaded_at") < CUTOFF

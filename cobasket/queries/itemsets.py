@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import as_pairs, large_baskets, pairs_from_lists
+from cobasket.operators.baskets import as_pairs, large_baskets
 from cobasket.operators.listings import with_categories, with_states
 from cobasket.operators.mining import frequent_itemsets, itemsets_by_share
 from cobasket.operators.temporal import latest_values
 from cobasket.plans.scratch import materialize
-from cobasket.queries.common import LOW_SUPPORT, SUPPORT, flat, table, user_pairs
+from cobasket.queries.common import LOW_SUPPORT, SUPPORT, flat, table, uploaded_pairs, user_pairs
 from cobasket.queries.sql import DATED_REVIEWS, REVIEWS, itemsets_of, members_of, with_itemsets
 
 _BASKET_COUNT = "(SELECT count(DISTINCT basket) FROM members)"
@@ -18,9 +18,7 @@ _BASKET_COUNT = "(SELECT count(DISTINCT basket) FROM members)"
 
 def array_basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itemsets in ten or more of the baskets that an app uploaded as untidy lists."""
-    uploads = table(spark, data_dir, "basket_uploads")
-    pairs = pairs_from_lists(uploads, "basket_id", "business_ids")
-    return flat(frequent_itemsets(pairs, min_support=10))
+    return flat(frequent_itemsets(uploaded_pairs(spark, data_dir), min_support=10))
 
 
 ARRAY_BASKET_ITEMSETS_SQL = itemsets_of(

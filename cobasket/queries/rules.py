@@ -58,7 +58,7 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_RECOMMENDATIONS_SQL = f"""
     {with_itemsets(REVIEWS, SUPPORT)}, {_RULES}, {_EXPOSURES}
     SELECT basket AS user_id,
-           (row_number() OVER (PARTITION BY basket ORDER BY best DESC, consequent))::INT AS position,
+           row_number() OVER (PARTITION BY basket ORDER BY best DESC, consequent)::INT AS position,
            consequent AS business_id, best AS confidence
     FROM (SELECT basket, consequent, max(confidence) AS best FROM exposures GROUP BY ALL)
     QUALIFY position <= 5

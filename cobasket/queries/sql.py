@@ -73,7 +73,7 @@ def itemsets_of(pairs: str, support: int | str, **options: str | int) -> str:
 
 
 def screened(items: str, key: str, is_frequent: str) -> str:
-    """Per ``key`` of rows with ``k`` and ``items``: ``frequent_subsets`` and ``surviving_items``."""
+    """``frequent_subsets`` and ``surviving_items`` for each ``(key, k, items)`` of a table."""
     return f"""
         SELECT {key}, k, items, count(f.subset)::INT AS frequent_subsets,
                count(s.survivor)::INT AS surviving_items

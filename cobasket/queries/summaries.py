@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.operators import borders, exploration
+from cobasket.operators import borders, covering, exploration
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.queries.common import CANDIDATE_SUPPORT, LOW_SUPPORT, SUPPORT, flat, user_pairs
 from cobasket.queries.sql import REVIEWS, members_of, screened, with_itemsets
@@ -47,7 +47,8 @@ _HUNDREDTH_PAIR = """coalesce((
 """
 TOP_ITEMSETS_SQL = f"""
     {with_itemsets(REVIEWS, _HUNDREDTH_PAIR)}
-    SELECT (row_number() OVER (ORDER BY support DESC, k, items))::INT AS position, k, itemset, support
+    SELECT (row_number() OVER (ORDER BY support DESC, k, items))::INT AS position,
+           k, itemset, support
     FROM itemsets WHERE k > 1 QUALIFY position <= 100
 """
 
@@ -111,4 +112,4 @@ def covering_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten frequent itemsets that, picked in turn, explain the most visits not yet explained."""
     pairs = user_pairs(spark, data_dir)
     eligible = frequent_itemsets(pairs, SUPPORT, min_size=2)
-    return flat(exploration.covering_itemsets(pairs, eligible, picks=10))
+    return flat(covering.covering_itemsets(pairs, eligible, picks=10))

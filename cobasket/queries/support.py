@@ -60,9 +60,8 @@ PAIR_SUPPORT_SQL = f"""
 def triple_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every three businesses that ten users share, a support too low for mining all sizes."""
     triples = frequent_itemsets(user_pairs(spark, data_dir), min_support=10, min_size=3, max_size=3)
-    return triples.selectExpr(
-        "itemset[0] AS business_a", "itemset[1] AS business_b", "itemset[2] AS business_c", "support"
-    )
+    businesses = [f"itemset[{place}] AS business_{name}" for place, name in enumerate("abc")]
+    return triples.selectExpr(*businesses, "support")
 
 
 TRIPLE_SUPPORT_SQL = f"""
@@ -75,7 +74,7 @@ TRIPLE_SUPPORT_SQL = f"""
 def given_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support of each watched set, 0 if no basket holds it, and whether it is frequent."""
     counted = count_support(user_pairs(spark, data_dir), watchlist(spark, data_dir))
-    return counted.select("itemset_id", "k", "support", (F.col("support") >= SUPPORT).alias("frequent"))
+    return counted.drop("itemset").withColumn("frequent", F.col("support") >= SUPPORT)
 
 
 GIVEN_ITEMSET_SUPPORT_SQL = f"""

@@ -113,7 +113,8 @@ def watchlist_monthly_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WATCHLIST_MONTHLY_SUPPORT_SQL = f"""
-    SELECT *, (sum(new_users) OVER (PARTITION BY itemset_id ORDER BY month_start))::BIGINT AS support
+    SELECT *,
+           (sum(new_users) OVER (PARTITION BY itemset_id ORDER BY month_start))::BIGINT AS support
     FROM (SELECT itemset_id, date_trunc('month', completed_at)::DATE AS month_start,
                  count(*) AS new_users
           FROM ({completions_of(DATED_REVIEWS, "utc_time")}) GROUP BY ALL)

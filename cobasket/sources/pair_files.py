@@ -26,9 +26,8 @@ def classify_lines(lines: DataFrame, header_suffix: str = HEADER_SUFFIX) -> Data
     which are taken as they are: spaces and quotes are ordinary, and an id may be empty.
     """
     line = F.col("line")
-    ends = lines.withColumns(
-        {"user_id": F.substring_index(line, ",", 1), "business_id": F.substring_index(line, ",", -1)}
-    )
+    first, last = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
+    ends = lines.withColumns({"user_id": first, "business_id": last})
     between = F.octet_length(line) - F.octet_length("user_id") - F.octet_length("business_id")
     status = (
         F.when(line.endswith(header_suffix), "header")

@@ -1,4 +1,4 @@
-"""A Parquet table that is updated by adding its changes, so an update costs only what it changes."""
+"""A Parquet table that is updated by adding its changes, so no update rewrites all of it."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ class VersionedTable:
         return self._open(self._folders(before))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; given ``matching``, only for its keys."""
+        """The rows now or ``before`` a version; given ``matching``, only those with its keys."""
         log = self.log(before)
         if matching is not None:
             log = log.join(matching, matching.columns, "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.jobs.settings import pin_settings
-from cobasket.operators.listings import reviews_in_state
+from cobasket.operators.listings import listed_in, reviews_of
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.scratch import materialize
 from cobasket.sources.json_lines import parse_objects, without_parsed_text
@@ -21,8 +21,7 @@ class StatePairStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame, state: str) -> None:
         super().__init__(spark, path)
         pin_settings(spark, path, state=state)
-        self.businesses = businesses
-        self.state = state
+        self.listed = listed_in(businesses, state)
         self.pairs = self._table("pairs", "line_id long, user_id string, business_id string")
         self.quarantine = self._table("quarantine", "line_id long, line string")
 
@@ -31,8 +30,7 @@ class StatePairStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         parsed = materialize(batch)
-        reviews = parsed.select("line_id", "user_id", "business_id")
-        kept = reviews_in_state(reviews, self.businesses, self.state)
+        kept = reviews_of(parsed.select("line_id", "user_id", "business_id"), self.listed)
         unreadable = parsed.where("NOT is_object").select("line_id", "line")
         concurrently(
             self.spark,

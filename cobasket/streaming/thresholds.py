@@ -33,7 +33,7 @@ def _nth_arrivals(rows: DataFrame, key: str, member: str, time: str, n: int) ->
 
 
 class LargeBasketStream(StreamJob):
-    """Keeps ``(basket, basket_size, crossed_at)`` for baskets of more than ``larger_than`` items."""
+    """Keeps ``(basket, basket_size, crossed_at)`` for baskets above ``larger_than`` items."""
 
     def __init__(self, spark: SparkSession, path: str, larger_than: int) -> None:
         super().__init__(spark, path)

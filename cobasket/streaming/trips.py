@@ -51,7 +51,7 @@ class TripStream(StreamJob):
         spans = arrived.withColumn("is_new", F.lit(True)).union(
             stored.select(*arrived.columns, F.lit(False))
         )
-        absorbed = F.when(~F.col("is_new") & (F.col("started_at") > F.col("trip")), F.col("started_at"))
+        absorbed = F.expr("CASE WHEN NOT is_new AND started_at > trip THEN started_at END")
         changed = (
             chain_spans(spans, self.gap)
             .groupBy("basket", "trip")

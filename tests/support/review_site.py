@@ -30,7 +30,7 @@ LANDMARKS = {"10": 0.6, "9": 0.35, "": 0.2, "𠮷": 0.1}
 # Outings that so many of the first town's users make, visiting these businesses in this order.
 OUTINGS = [(56, ["tour-d", "tour-b", "tour-c", "tour-a"]), (29, ["crawl-b", "crawl-a"])]
 
-BROKEN_JSON = ["", "null", "[1]", '"x"', '{"user_id": "u", "business_id": "10"', "{} {}", "{'a': 1}"]
+BROKEN_JSON = ["", "null", "[1]", '"x"', '{"user_id": "", "business_id": "9"', "{} {}", "{'a': 1}"]
 DIRTY_LINES = ["user_id,business_id", "", "lonely", "u2,", ",b", "u3,shop_id", 'u4,"q"', "u5,a,b"]
 
 
@@ -59,7 +59,8 @@ class ReviewSite:
         lists = [outing for _, outing in OUTINGS] + [["9", "10", "9", None], ["10"], ["", "10"]]
         lists += [None, [], [None], ["nowhere", "10"], ["10", "9"], ["tour-a", "crawl-a", "10"]]
         uploaders = [None, "", "AZ-user-1", *(f"app-{number}" for number in range(40))]
-        parts = [(n, rng.choice([*"ABCDE", "", None]), "PROMO" if n % 4 else None) for n in range(60)]
+        brands = [*"ABCDE", "", None]
+        parts = [(n, rng.choice(brands), "PROMO" if n % 4 else None) for n in range(60)]
         return {
             "reviews": reviews.append_column("review_id", [[n // 2 for n in range(len(reviews))]]),
             "businesses": businesses,
@@ -139,4 +140,4 @@ def _lines(lines: list[str]) -> pa.Table:
 
 
 def _json_lines(records: pa.Table, odd_record: dict) -> pa.Table:
-    return _lines(BROKEN_JSON + [json.dumps(record) for record in [*records.to_pylist(), odd_record]])
+    return _lines([*BROKEN_JSON, *map(json.dumps, [*records.to_pylist(), odd_record])])

@@ -19,7 +19,8 @@ def multiples(spark):
 
 def test_small_item_supports_are_exact(spark, site, site_dir):
     found = keyed(queries.approx_item_support(spark, site_dir), "business_id", "estimate")
-    assert found == {item: len(users) for item, users in brute_force.transpose(site.baskets).items()}
+    users = brute_force.transpose(site.baskets)
+    assert found == {item: len(users[item]) for item in users}
 
 
 def test_large_item_supports_are_close(multiples):
@@ -30,7 +31,8 @@ def test_large_item_supports_are_close(multiples):
 def test_small_itemset_supports_are_exact(spark, site, site_dir):
     lists = site.tables()["watch_itemsets"]["business_ids"].to_pylist()
     sets = {number: set(items or []) - {None} for number, items in enumerate(lists)}
-    assert keyed(queries.approx_itemset_support(spark, site_dir), "itemset_id", "k", "estimate") == {
+    estimated = queries.approx_itemset_support(spark, site_dir)
+    assert keyed(estimated, "itemset_id", "k", "estimate") == {
         number: (len(items), len(brute_force.holders(site.baskets, items)))
         for number, items in sets.items()
         if items
@@ -80,7 +82,8 @@ def test_a_sample_is_repeatable_and_close(spark):
     assert found.keys() >= {key for key, n in true.items() if n >= 1.25 * threshold}
     assert all(true[key] >= 0.5 * threshold for key in found)
     assert found == pytest.approx({key: true[key] for key in found}, rel=0.2)
-    assert found == keyed(estimates.sampled_itemsets(pairs.repartition(3), 0.1), "itemset", "estimate")
+    again = estimates.sampled_itemsets(pairs.repartition(3), 0.1)
+    assert keyed(again, "itemset", "estimate") == found
 
 
 def test_quantiles_are_within_their_rank_error(spark, site, site_dir):

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from cobasket.operators import borders, exploration, rules
+from cobasket.operators import borders, covering, exploration, rules
 from cobasket.queries import summaries
 from tests.support import brute_force
 from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows, skewed_baskets, supports
@@ -37,7 +37,7 @@ def test_top_itemsets(spark, baskets, limit):
 def test_a_short_list_grows_until_the_picks_are_certain(spark):
     known = {key: n for key, n in brute_force.frequent(GOLDEN, 2).items() if len(key) > 1}
     pairs, itemsets = pairs_of(spark, GOLDEN), itemset_table(spark, known)
-    picked = exploration.covering_itemsets(pairs, itemsets, picks=10, shortlist=3)
+    picked = covering.covering_itemsets(pairs, itemsets, picks=10, shortlist=3)
     expected = brute_force.greedy_cover(GOLDEN, known, 10)
     assert keyed(picked, "pick", "itemset", "gain") == dict(enumerate(expected, 1))
 

@@ -54,7 +54,8 @@ def test_extraction_keeps_one_states_reviews_and_replaces_its_output(spark, tmp_
 
 
 def test_the_line_audit_stores_pairs_and_rejects(spark, output):
-    extraction.audit_pair_lines(frame(spark, zip(["u,a", "x", ",,", "a_id"]), "line string"), output)
+    lines = frame(spark, zip(["u,a", "x", ",,", "a_id"]), "line string")
+    extraction.audit_pair_lines(lines, output)
     assert stored_rows(spark, output / "pairs") == Counter([("u", "a")])
     assert stored_rows(spark, output / "quarantine") == Counter([("x", "short"), (",,", "long")])
 

@@ -17,6 +17,8 @@ from cobasket.plans.limits import BASKET_WIDTH, FINISH_ROWS_PER_CORE, POPULAR_IT
 from tests.support import brute_force, frames
 from tests.support.frames import GOLDEN, ODD_IDS, frame, pairs_of, rows, skewed_baskets, supports
 
+ANY_BASKETS = st.lists(st.text("abcdefg", max_size=9), max_size=10)
+
 
 def test_golden_baskets(spark):
     found = supports(frequent_itemsets(pairs_of(spark, GOLDEN), 3))
@@ -48,6 +50,12 @@ def test_equal_baskets_of_popular_items_are_merged(spark):
         assert supports(frequent_itemsets(pairs, 6)) == brute_force.frequent(baskets, 6)
 
 
+def test_a_basket_of_repeats_is_not_wide(spark):
+    pairs = pairs_of(spark, GOLDEN | {"busy": "ef" * 3000})
+    assert PackedBaskets.of(pairs, 6).wide is None
+    assert supports(frequent_itemsets(pairs, 6, min_size=2)) == {("e", "f"): 6}
+
+
 def test_a_huge_basket_is_looked_up_instead_of_paired(spark):
     numbers = spark.range(60_000)
     couples = numbers.selectExpr("id div 2 AS basket", "id AS item")
@@ -57,10 +65,7 @@ def test_a_huge_basket_is_looked_up_instead_of_paired(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
-@given(
-    groups=st.lists(st.lists(st.text("abcdefg", max_size=9), max_size=10), min_size=15, max_size=30),
-    min_support=st.integers(1, 3),
-)
+@given(groups=st.lists(ANY_BASKETS, min_size=15, max_size=30), min_support=st.integers(1, 3))
 def test_groups_are_mined_apart(session, groups, min_support):
     values = [
         (group, basket, item)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cobasket.jobs.stores import BasketStore, ItemsetStore
 from cobasket.sources.versioned_table import VersionedTable, combined_by
 from tests.support import brute_force
-from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows, supports
+from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows
 
 COUNTS = "key string, total long"
 

@@ -79,7 +79,7 @@ def test_pair_support(spark, limits, output, visits):
 
 def test_large_baskets(spark, output, visits):
     first = first_loads(visits)
-    times = {user: sorted(first[user, item] for item in {*items}) for user, items in BASKETS.items()}
+    times = {user: sorted(first[user, item] for item in set(BASKETS[user])) for user in BASKETS}
     assert rows(feed(LargeBasketStream(spark, output, 3), visits)) == Counter(
         (user, len(loads), loads[3]) for user, loads in times.items() if len(loads) > 3
     )
@@ -145,6 +145,7 @@ def test_frequent_itemsets_are_published_after_each_file(spark, tmp_path, output
         run_then_replay(job, stream_lines(spark, inbox))
 
         arrived += [visit for visit in batch if "," not in visit[1]]
-        large = {user: items for user, items in brute_force.group(arrived).items() if len(items) > 2}
+        baskets = brute_force.group(arrived)
+        large = {user: items for user, items in baskets.items() if len(items) > 2}
         assert supports(job.result()) == brute_force.frequent(large, 4)
     assert job.quarantine.read().count() == len(visits) - len(arrived) > 0

@@ -37,7 +37,8 @@ def test_the_latest_value_wins_and_ties_go_to_the_highest(spark):
 
 def test_windows_follow_utc_quarters_and_let_visits_expire(spark):
     pairs = timed(spark, [("u", "a", -1), ("u", "b", 0), ("u", "c", YEAR - 1)])
-    assert rows(temporal.rolling_itemsets(pairs, "time", 1, 4), "quarter_start", "itemset") == Counter(
+    found = temporal.rolling_itemsets(pairs, "time", min_support=1, quarters=4)
+    assert rows(found, "quarter_start", "itemset") == Counter(
         (start, tuple(itemset))
         for start, itemsets in [
             (date(2022, 10, 1), ["a"]),
