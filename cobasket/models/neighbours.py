@@ -1,4 +1,4 @@
-"""Item-to-item recommendations (after Deshpande and Karypis, 2004)."""
+"""Item-to-item recommendations by nearest neighbours (after Deshpande and Karypis, 2004)."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.filesystem import child
 from cobasket.operators.baskets import item_supports, large_baskets
 from cobasket.operators.cooccurrence import in_both_directions
 from cobasket.operators.mining import frequent_pairs
-from cobasket.plans.concurrency import concurrently
+from cobasket.plans.limits import ROWS_PER_KEY
+from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import number_rows, top_per_group
 from cobasket.plans.scratch import materialize
 from cobasket.validation import require_at_least
@@ -21,10 +21,12 @@ _RANKS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """Per item, the ``(item, other, weight)`` that it best predicts, and its ``(item, rank)``."""
+    """A table of ``(item, rank, neighbours)``, where ``rank`` numbers the items by popularity.
 
-    neighbours: DataFrame
-    popularity: DataFrame
+    ``neighbours`` lists the ``(rank, weight)`` of the items that the item predicts best.
+    """
+
+    items: DataFrame
 
     @classmethod
     def fit(
@@ -35,67 +37,75 @@ class NeighbourModel:
         ``shrinkage`` adds imaginary baskets without it, so that rare items promise less.
         """
         require_at_least(1, neighbours=neighbours)
-        links, ranked = concurrently(
-            pairs.sparkSession,
-            lambda: frequent_pairs(pairs, min_support),
-            lambda: number_rows(materialize(item_supports(pairs)), [], [F.desc("support"), "item"]),
+        ranked = number_rows(materialize(item_supports(pairs)), [], [F.desc("support"), "item"])
+        ranks = materialize(ranked.selectExpr("item", "position AS rank"))
+        by_rank = materialize(pairs.join(ranks, "item").selectExpr("basket", "rank AS item"))
+
+        weight = (F.col("support") / (F.col("item_support") + shrinkage)).alias("weight")
+        links = in_both_directions(frequent_pairs(by_rank, min_support))
+        nearest = top_per_group(
+            links.select("item", "other", weight), ["item"], [F.desc("weight"), "other"], neighbours
+        )
+        lists = nearest.groupBy(F.col("item").alias("rank")).agg(
+            F.collect_list(F.struct(F.col("other").alias("rank"), "weight")).alias("neighbours")
         )
-        weight = F.col("support") / (F.col("item_support") + shrinkage)
-        weighted = in_both_directions(links).select("item", "other", weight.alias("weight"))
-        best = top_per_group(weighted, ["item"], [F.desc("weight"), "other"], neighbours)
-        return cls(best.drop("position"), ranked.selectExpr("item", "position AS rank"))
+        return cls(ranks.join(lists, "rank", "left"))
 
     def save(self, path: str) -> None:
         """Write the model to a folder, replacing an earlier one."""
-        self.neighbours.write.parquet(child(path, "neighbours"), mode="overwrite")
-        self.popularity.write.parquet(child(path, "popularity"), mode="overwrite")
+        self.items.write.parquet(str(path), mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourModel:
         """Read a saved model."""
-        neighbours = spark.read.parquet(child(path, "neighbours"))
-        return cls(neighbours, spark.read.parquet(child(path, "popularity")))
+        return cls(spark.read.parquet(str(path)))
 
     def recommend(self, pairs: DataFrame, limit: int, min_basket_size: int = 1) -> DataFrame:
         """``(basket, position, item, score)``: ``limit`` items that each basket lacks.
 
         An item scores the sum of its weights as a neighbour of the basket's items. Where that
-        gives too few, the most popular items fill the list, scoring minus their rank.
+        gives too few, the most popular items fill the list with a score of 0.
         """
         require_at_least(1, limit=limit, min_basket_size=min_basket_size)
         members = large_baskets(pairs, min_basket_size - 1)
+        known = members.join(self.items, "item")
+
+        # An ordinary basket is scored in one place, so its many votes need no shuffle.
+        is_hot = F.col("basket_size") > ROWS_PER_KEY.of(pairs)
+        ordinary, hot = shuffle_by(known.where(~is_hot), "basket"), known.where(is_hot)
+        predicted = materialize(_elect(_votes(ordinary), limit).union(_elect(_votes(hot), limit)))
 
-        def best(scored: DataFrame) -> DataFrame:
-            top = top_per_group(scored, ["basket"], [F.desc("score"), "item"], limit)
-            return top.select("basket", "position", "item", "score")
-
-        predicted = materialize(
-            best(
-                members.join(self.neighbours, "item")
-                .groupBy("basket", F.col("other").alias("item"))
-                .agg(F.round(F.sum("weight"), 9).alias("score"))
-                .join(members, ["basket", "item"], "left_anti")
-            )
-        )
         complete = predicted.where(F.col("position") == limit).select("basket")
-        short = members.drop("item").distinct().join(complete, "basket", "left_anti")
-        partial = predicted.join(complete, "basket", "left_anti").drop("position")
-        fillers = (
-            self._most_popular(short, limit)
-            .join(members, ["basket", "item"], "left_anti")
-            .join(partial, ["basket", "item"], "left_anti")
-        )
-        filled = best(partial.unionByName(fillers))
-        return predicted.join(complete, "basket", "left_semi").unionByName(filled)
-
-    def _most_popular(self, baskets: DataFrame, limit: int) -> DataFrame:
-        """Per basket, so many of the most popular items that ``limit`` of them lie outside it."""
-        last = F.col("basket_size") + limit
-        block_starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))
-        block_end = F.least(last, F.col("block_start") + _RANKS_PER_ROW - 1)
+        short = materialize(members.join(complete, "basket", "left_anti"))
+        filled = _elect(_votes(short.join(self.items, "item")).union(_fillers(short, limit)), limit)
         return (
-            baskets.withColumn("block_start", F.explode(block_starts))
-            .withColumn("rank", F.explode(F.sequence("block_start", block_end)))
-            .join(self.popularity, "rank")
-            .select("basket", "item", (-F.col("rank")).cast("double").alias("score"))
+            predicted.join(complete, "basket", "left_semi")
+            .unionByName(filled)
+            .join(self.items.select("rank", "item"), "rank")
+            .select("basket", "position", "item", "score")
         )
+
+
+def _votes(known: DataFrame) -> DataFrame:
+    """``(basket, rank, weight)``: each item of a basket backs its neighbours and vetoes itself."""
+    veto = "array(struct(rank, double('-inf') AS weight))"
+    return known.selectExpr("basket", f"inline(coalesce(concat(neighbours, {veto}), {veto}))")
+
+
+def _fillers(members: DataFrame, limit: int) -> DataFrame:
+    """Empty votes for so many of the most popular items that ``limit`` lie outside the basket."""
+    last = f"basket_size + {limit}"
+    return (
+        members.select("basket", "basket_size")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_ROW})) AS block_start")
+        .selectExpr("*", f"least({last}, block_start + {_RANKS_PER_ROW} - 1) AS block_end")
+        .selectExpr("basket", "explode(sequence(block_start, block_end)) AS rank", "0D AS weight")
+    )
+
+
+def _elect(votes: DataFrame, limit: int) -> DataFrame:
+    """``(basket, rank, score, position)`` for each basket's best items without a veto."""
+    # Single precision hides the rounding that depends on the order of the votes.
+    scores = votes.groupBy("basket", "rank").agg(F.expr("double(float(sum(weight))) AS score"))
+    return top_per_group(scores.where("score >= 0"), ["basket"], [F.desc("score"), "rank"], limit)

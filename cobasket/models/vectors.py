@@ -28,9 +28,11 @@ def item_vectors(
     members = materialize(pairs.select("basket", "item").distinct())
 
     def mean_by(side: str, rows: DataFrame, at_least: int = 1) -> DataFrame:
-        means = [F.expr(f"avg({axis}) AS {axis}") for axis in axes]
-        averaged = rows.groupBy(side).agg(F.count("*").alias("support"), *means)
-        return materialize(averaged.where(F.col("support") >= at_least))
+        return materialize(
+            rows.groupBy(side)
+            .agg(F.expr("count(*) AS support"), *(F.expr(f"sum({x}) / count(*) {x}") for x in axes))
+            .where(F.col("support") >= at_least)
+        )
 
     start = [f"hash({seed}, '{axis}', basket) / pow(2, 31) AS {axis}" for axis in axes]
     items = mean_by("item", members.selectExpr("item", *start), min_support)
@@ -38,37 +40,34 @@ def item_vectors(
         baskets = mean_by("basket", members.join(items, "item"))
         items = mean_by("item", members.join(baskets, "basket"), min_support)
 
-    vectors = items.select("item", "support", F.array(*axes).alias("vector"))
-    spread_out = vectors.withColumn("vector", _whitening(vectors, dimensions))
-    return spread_out.withColumn("vector", _unit_length(F.col("vector"), dimensions))
+    # A vector of zeros has no direction, and gets the first axis.
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    unit = [f"if(length > 0, {axis} / length, {int(axis == axes[0])})" for axis in axes]
+    return (
+        _whitened(items, axes)
+        .withColumn("length", F.expr(length))
+        .selectExpr("item", "support", f"array({', '.join(unit)}) AS vector")
+    )
 
 
-def _whitening(vectors: DataFrame, dimensions: int) -> Column:
-    """The expression that centres ``vector`` and evens out its variance in all directions."""
+def _whitened(items: DataFrame, axes: list[str]) -> DataFrame:
+    """Centre the columns ``axes``, and even out their variance in all directions."""
     moments = (
-        vectors.select("vector", F.posexplode("vector").alias("row", "value"))
+        items.select(*axes, F.posexplode(F.array(*axes)).alias("row", "value"))
         .groupBy("row")
-        .agg(F.avg("value"), *(F.expr(f"avg(value * vector[{n}])") for n in range(dimensions)))
+        .agg(F.avg("value"), *(F.expr(f"avg(value * {axis})") for axis in axes))
         .collect()
     )
     if not moments:
-        return F.col("vector")
+        return items
     table = np.array(sorted(moments))
-    mean = table[:, 1]
-    variances, directions = np.linalg.eigh(table[:, 2:] - np.outer(mean, mean))
+    means = table[:, 1]
+    variances, directions = np.linalg.eigh(table[:, 2:] - np.outer(means, means))
     floor = max(variances[-1] * _VARIANCE_FLOOR, np.finfo(float).eps)
     weights = directions / np.sqrt(np.maximum(variances, floor))
 
-    def coordinate(column: np.ndarray) -> str:
-        terms = (f"(vector[{n}] - {mean[n]:.17e}) * {column[n]:.17e}" for n in range(dimensions))
-        return " + ".join(terms)
-
-    return F.expr(f"array({', '.join(map(coordinate, weights.T))})")
-
+    def coordinate(column: np.ndarray) -> Column:
+        terms = zip(axes, means, column, strict=True)
+        return F.expr(" + ".join(f"({x} - {mean:.17e}) * {by:.17e}" for x, mean, by in terms))
 
-def _unit_length(vector: Column, dimensions: int) -> Column:
-    """Scale to length 1. A vector of zeros has no direction, and gets the first axis."""
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
-    first_axis = F.lit([1.0] + [0.0] * (dimensions - 1))
-    scaled = F.transform(vector, lambda value: value / length)
-    return F.when(length > 0, scaled).otherwise(first_axis)
+    return items.withColumns(dict(zip(axes, map(coordinate, weights.T), strict=True)))

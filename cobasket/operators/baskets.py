@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import combinations
 from cobasket.plans.limits import ROWS_PER_KEY
+from cobasket.plans.partitioning import collect_by
 from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import materialize, snapshot
 from cobasket.plans.skew import keys_above
@@ -73,11 +74,9 @@ def large_baskets(pairs: DataFrame, larger_than: int) -> DataFrame:
     maybe_large = snapshot(keys_above(pairs, ["basket"], larger_than), hot=F.count_if(is_hot))
 
     def measured_as_sets(rows: DataFrame) -> DataFrame:
+        rows = rows.join(maybe_large.frame, "basket", "left_semi")
         return (
-            rows.join(maybe_large.frame, "basket", "left_semi")
-            .repartition("basket")
-            .groupBy("basket")
-            .agg(F.collect_set("item").alias("items"))
+            collect_by(rows, ["basket"], F.collect_set("item").alias("items"))
             .where(F.size("items") > larger_than)
             .selectExpr("basket", "items", "bigint(size(items)) AS basket_size")
             .select("basket", F.explode("items").alias("item"), "basket_size")

@@ -15,6 +15,7 @@ from cobasket.operators.mining.codebook import Codebook, salt_count
 from cobasket.operators.mining.wide import find_wide
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from cobasket.plans.partitioning import collect_by
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 from cobasket.plans.skew import with_every_salt, with_one_salt
 
@@ -63,14 +64,13 @@ def holders(pairs: DataFrame, itemsets: DataFrame, time: str | None = None) -> D
 
 def _match_arrays(visits: DataFrame, probes: Snapshot, timed: bool) -> DataFrame:
     """Try each probe on the part of a basket's sorted array that starts at its rarest item."""
-    by_basket = visits.repartition("basket").groupBy("basket")
     if timed:
         in_order = F.sort_array(F.collect_list(F.struct("item", "seen_at"))).alias("visits")
-        arrays = by_basket.agg(in_order).selectExpr(
+        arrays = collect_by(visits, ["basket"], in_order).selectExpr(
             "basket", "visits.item AS items", "visits.seen_at AS times"
         )
     else:
-        arrays = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
+        arrays = collect_by(visits, ["basket"], F.sort_array(F.collect_set("item")).alias("items"))
 
     start = F.array_position("items", F.col("item")).cast("int")
     suffixes = arrays.withColumn("item", F.explode(F.array_distinct("items"))).withColumns(

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import basket_sizes, item_supports
+from cobasket.operators.baskets import item_supports, large_baskets
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.ranking import top_per_group, top_rows
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
@@ -22,14 +22,13 @@ def threshold_sweep(
     for size_filter in size_filters:
         require_at_least(0, size_filter=size_filter)
     filters, supports = sorted(set(size_filters)), sorted(set(supports))
-    # Every basket passes a filter of 0, so only the sizes above the next filter need looking up.
-    lowest = min(filter(None, filters), default=0)
-    sizes = materialize(basket_sizes(pairs).where(F.col("basket_size") > lowest))
-    filtered = (
-        materialize(pairs.select("basket", "item").join(sizes, "basket", "left"))
-        .withColumn("size_filter", F.explode(F.lit(filters)))
-        .where(F.coalesce("basket_size", F.lit(1)) > F.col("size_filter"))
-    )
+    # Every basket passes a filter of 0, so only those above the next filter need measuring.
+    filtered = pairs.select("basket", "item", F.lit(0).alias("size_filter"))
+    filtered = filtered.where(F.lit(0 in filters))
+    if stricter := [size_filter for size_filter in filters if size_filter > 0]:
+        measured = large_baskets(pairs, stricter[0])
+        copies = measured.withColumn("size_filter", F.explode(F.lit(stricter)))
+        filtered = filtered.union(copies.where("basket_size > size_filter").drop("basket_size"))
     return (
         frequent_itemsets(filtered, supports[0], by=["size_filter"])
         .withColumn("min_support", F.explode(F.lit(supports).cast("array<long>")))

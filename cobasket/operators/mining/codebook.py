@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.plans.limits import POPULAR_ITEM_ROWS
+from cobasket.plans.partitioning import collect_by
 from cobasket.plans.scratch import snapshot
 
 # A code's top bits hold log2 of the item's row count, which orders codes from rare to popular
@@ -80,10 +81,7 @@ class Codebook:
 
     def decode(self, counts: DataFrame) -> DataFrame:
         """Turn ``(codes, support)`` rows into itemsets."""
-        return (
-            counts.select("codes", "support", F.explode("codes").alias("code"))
-            .join(self.table, "code")
-            .groupBy("codes", "support")
-            .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
-            .select(F.size("codes").alias("k"), "itemset", "support")
-        )
+        items = counts.withColumn("code", F.explode("codes")).join(self.table, "code")
+        itemset = F.sort_array(F.collect_list("item")).alias("itemset")
+        decoded = collect_by(items, ["codes", "support"], itemset)
+        return decoded.select(F.size("codes").alias("k"), "itemset", "support")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cobasket.operators.mining.packing import PackedBaskets, pairs_in
 from cobasket.plans.limits import FINISH_ROWS_PER_CORE
-from cobasket.plans.partitioning import core_count, task_count
+from cobasket.plans.partitioning import collect_by, core_count, task_count
 from cobasket.plans.scratch import materialize
 
 # The subsets of longer arrays are never listed.
@@ -93,9 +93,7 @@ def _count_by_sorting(tails: DataFrame, key: list[str], at_least: int) -> DataFr
     """
     skip = at_least - 1
     return (
-        tails.repartition(*key)
-        .groupBy(*key)
-        .agg(F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners"))
+        collect_by(tails, key, F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners"))
         .selectExpr("*", "posexplode(partners) AS (place, b)")
         .where(f"get(partners, place + {skip}) = b")
         .groupBy(*key, "b")

@@ -17,7 +17,7 @@ from cobasket.operators.mining.codebook import Codebook
 from cobasket.operators.mining.wide import WideBaskets, find_wide
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.limits import BASKET_WIDTH
-from cobasket.plans.partitioning import lookup_side, spread
+from cobasket.plans.partitioning import collect_by, lookup_side, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
 # So many pairs inside tails cost about as much as one generated row.
@@ -152,7 +152,7 @@ def _gather(
         wide = WideBaskets.build(rows, wide_keys, scope, min_count)
         rows = rows.join(wide_keys.frame, key, "left_anti")
     items = F.sort_array(F.collect_set("item")).alias("items")
-    return rows.repartition(*key).groupBy(*key, "weight").agg(items), wide
+    return collect_by(rows, key, F.max("weight").alias("weight"), items), wide
 
 
 def _store(arrays: DataFrame) -> Snapshot:

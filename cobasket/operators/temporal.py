@@ -119,10 +119,10 @@ def first_visit_sequences(pairs: DataFrame, time: str, min_support: int) -> Data
     """
     itemsets = materialize(frequent_itemsets(pairs, min_support, min_size=2))
     route = F.sort_array(F.arrays_zip("first_seen", "itemset"))["itemset"]
+    no_equal_times = F.size(F.array_distinct("first_seen")) == F.size("itemset")
     return (
         holders(pairs, itemsets, time)
-        .where(F.size(F.array_distinct("first_seen")) == F.size("itemset"))
         .groupBy(F.size("itemset").alias("k"), route.alias("route"))
-        .agg(F.count("*").alias("support"))
+        .agg(F.count_if(no_equal_times).alias("support"))
         .where(F.col("support") >= min_support)
     )

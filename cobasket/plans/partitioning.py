@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.plans.limits import BROADCAST_BYTES
@@ -39,6 +39,16 @@ def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(adaptive_width or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def collect_by(frame: DataFrame, keys: list[str], *collected: Column) -> DataFrame:
+    """``(*keys, *collected)`` for aggregates that gather each group, which must be bounded.
+
+    Gathering shrinks nothing, so the rows are shuffled first. Spark then sorts them by key, and a
+    leading hash lets it compare longs instead of arrays or structs.
+    """
+    leading_hash = F.xxhash64(*keys).alias("_hash")
+    return frame.repartition(*keys).groupBy(leading_hash, *keys).agg(*collected).drop("_hash")
+
+
 def lookup_side(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     """Have a join broadcast ``frame`` if its measured size allows, and shuffle both sides if not.
 

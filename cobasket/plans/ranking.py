@@ -20,12 +20,13 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     read more than once.
     """
     ordinary, hot = split_hot(frame, by)
-    group = Window.partitionBy(*by)
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     together = ordinary.repartition(*by) if by else ordinary.repartition(1)
     numbered = together.distinct().select(
         *frame.columns,
-        F.row_number().over(group.orderBy(*order)).cast("long").alias("position"),
-        F.count("*").over(group).alias("group_size"),
+        F.row_number().over(in_order).cast("long").alias("position"),
+        F.count("*").over(whole_group).alias("group_size"),
     )
     if hot is None:
         return numbered

@@ -1,5 +1,6 @@
 """Scratch tables, the helpers for hot keys, and the shape of the mining plans."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -87,6 +88,13 @@ def test_plans_stay_in_the_jvm_and_read_only_the_ids(spark, site_dir, plans_of,
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(business_id)]" in plans
 
 
+def test_packing_and_counting_rare_pairs_shuffle_once_each(spark, plans_of):
+    plans = plans_of(lambda: count_pairs(PackedBaskets.of(pairs_of(spark, GOLDEN), 2)))
+    # The other two are the pre-aggregated row counts of items and of baskets.
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)#", plans)
+    assert sorted(shuffled_by) == ["a", "basket", "basket", "item"]
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, tight_limits, plans_of):
     def project():
         baskets = PackedBaskets.of(pairs_of(spark, GOLDEN), 2)
