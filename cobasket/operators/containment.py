@@ -55,29 +55,32 @@ def holders(pairs: DataFrame, itemsets: DataFrame, time: str | None = None) -> D
     if time:
         columns += ["first_seen", F.array_max("first_seen").alias("completed_at")]
 
+    narrow = visits.join(wide.frame, "basket", "left_anti") if wide.rows else visits
+    held = _match_arrays(_as_arrays(narrow, codebook.pair_rows, bool(time)), probes).select(columns)
     if not wide.rows:
-        return _match_arrays(visits, probes, bool(time)).select(columns)
-    in_arrays = _match_arrays(visits.join(wide.frame, "basket", "left_anti"), probes, bool(time))
-    in_rows = _match_rows(visits.join(wide.frame, "basket", "left_semi"), probes)
-    return in_arrays.select(columns).unionByName(in_rows.select(columns))
-
-
-def _match_arrays(visits: DataFrame, probes: Snapshot, timed: bool) -> DataFrame:
-    """Try each probe on the part of a basket's sorted array that starts at its rarest item."""
-    if timed:
-        in_order = F.sort_array(F.collect_list(F.struct("item", "seen_at"))).alias("visits")
-        arrays = collect_by(visits, ["basket"], in_order).selectExpr(
-            "basket", "visits.item AS items", "visits.seen_at AS times"
-        )
-    else:
-        arrays = collect_by(visits, ["basket"], F.sort_array(F.collect_set("item")).alias("items"))
+        return held
+    in_wide = _match_rows(visits.join(wide.frame, "basket", "left_semi"), probes)
+    return held.unionByName(in_wide.select(columns))
+
+
+def _as_arrays(visits: DataFrame, rows: int, timed: bool) -> DataFrame:
+    """``(basket, items)`` with sorted items; if ``timed``, with their repeats and ``times``."""
+    if not timed:
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        return collect_by(visits, ["basket"], items, rows=rows)
+    in_order = F.sort_array(F.collect_list(F.struct("item", "seen_at"))).alias("visits")
+    gathered = collect_by(visits, ["basket"], in_order, rows=rows)
+    return gathered.selectExpr("basket", "visits.item AS items", "visits.seen_at AS times")
+
 
+def _match_arrays(arrays: DataFrame, probes: Snapshot) -> DataFrame:
+    """Try each probe on the part of a basket's array that starts at the probe's rarest item."""
     start = F.array_position("items", F.col("item")).cast("int")
     suffixes = arrays.withColumn("item", F.explode(F.array_distinct("items"))).withColumns(
         {name: F.slice(name, start, F.size("items")) for name in arrays.columns[1:]}
     )
     held = _with_probes(suffixes, probes).where("size(array_intersect(items, codes)) = size(codes)")
-    if not timed:
+    if "times" not in arrays.columns:
         return held
     first_seen = "transform(codes, code -> times[int(array_position(items, code)) - 1])"
     return held.withColumn("first_seen", F.expr(first_seen))

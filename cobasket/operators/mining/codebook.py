@@ -23,7 +23,7 @@ def salt_count(code: Column | str, rows_per_salt: int) -> Column:
 
 @dataclass(frozen=True)
 class Codebook:
-    """A stored ``(item, code)`` table of ``size`` rows.
+    """A stored ``(item, code)`` table of ``size`` items, which occur in ``pair_rows`` rows.
 
     Codes from ``popular_from`` up belong to popular items; ``rare_items`` counts the others.
     """
@@ -31,6 +31,7 @@ class Codebook:
     table: DataFrame
     size: int
     popular_from: int
+    pair_rows: int
     rare_items: int
 
     @classmethod
@@ -46,17 +47,23 @@ class Codebook:
         magnitude = F.shiftleft(F.length(F.bin("count")).cast("long") - 1, _MAGNITUDE_SHIFT)
         popular_from = (POPULAR_ITEM_ROWS.of(pairs).bit_length() - 1) << _MAGNITUDE_SHIFT
         coded = snapshot(
-            counts.select("item", (magnitude + F.monotonically_increasing_id()).alias("code")),
-            rare=F.count_if(F.col("code") < popular_from),
+            counts.withColumn("code", magnitude + F.monotonically_increasing_id()),
+            pair_rows=F.expr("coalesce(sum(count), 0)"),
+            rare_items=F.expr(f"count_if(code < {popular_from})"),
         )
-        return cls(coded.frame, coded.rows, popular_from, coded.metrics["rare"])
+        return cls(coded.frame.drop("count"), coded.rows, popular_from, **coded.metrics)
+
+    @property
+    def popular_items(self) -> int:
+        """The number of popular items."""
+        return self.size - self.rare_items
 
     def is_rare_leader(self, code: Column, size: int) -> Column:
         """Whether ``code``, the rarest of an itemset of ``size`` items, is not popular.
 
         Where the answer is the same for all, it is a literal, so Spark drops the unused branch.
         """
-        if not self.rare_items or self.size - self.rare_items < size:
+        if not self.rare_items or self.popular_items < size:
             return F.lit(self.rare_items > 0)
         return code < self.popular_from
 

@@ -49,10 +49,11 @@ def count_subsets(baskets: PackedBaskets, max_size: int | None) -> DataFrame:
     arrays, key = baskets.arrays.frame, [*baskets.scope, "items"]
     most = _FINISH_WIDTH if max_size is None else max_size - baskets.size + 2
     chosen = F.expr("filter(items, (item, place) -> getbit(mask, place) = 1)")
+    tasks = task_count(arrays.sparkSession, baskets.arrays.metrics["subsets"])
     subsets = (
-        arrays.repartition(task_count(arrays.sparkSession, baskets.arrays.metrics["subsets"]), *key)
-        .groupBy(*key)
+        arrays.groupBy(*key)
         .agg(F.sum("weight").alias("weight"))
+        .repartition(tasks, *key)
         .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(items)) - 1))"))
         .where(F.bit_count("mask").between(2, most))
         .withColumn("codes", baskets.codes(chosen))
@@ -82,18 +83,19 @@ def _count_undeferred(baskets: PackedBaskets, at_least: int) -> DataFrame:
     if baskets.wide is not None and baskets.wide.tiles is not None:
         occurrences = occurrences.unionByName(baskets.wide.tiles.occurrences())
     summed = _sum_weights(occurrences, [*key, "b"], at_least)
-    return _count_by_sorting(bounded, key, at_least).unionByName(summed)
+    return _count_by_sorting(bounded, key, at_least, baskets.tail_work).unionByName(summed)
 
 
-def _count_by_sorting(tails: DataFrame, key: list[str], at_least: int) -> DataFrame:
+def _count_by_sorting(tails: DataFrame, key: list[str], at_least: int, work: float) -> DataFrame:
     """Sort all tails of a ``key`` into one array, in which a partner's run is its support.
 
     A run of ``n`` equal codes has ``n - skip`` whose code recurs ``skip`` places on. Only those
     are counted, so the many rare pairs are never hashed or shuffled.
     """
     skip = at_least - 1
+    partners = F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners")
     return (
-        collect_by(tails, key, F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners"))
+        collect_by(tails, key, partners, rows=work)
         .selectExpr("*", "posexplode(partners) AS (place, b)")
         .where(f"get(partners, place + {skip}) = b")
         .groupBy(*key, "b")

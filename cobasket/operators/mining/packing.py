@@ -2,8 +2,8 @@
 
 An item's *tail* is the array of the later, more popular items of one basket. An itemset's *leader*
 is its rarest item. A rare leader has few baskets, so all its tails fit in one row, and whole tails
-can be shuffled instead of single pairs. A popular leader is only ever handled pair by pair, with
-partial aggregation, and its equal baskets merge into one weighted row.
+can be shuffled instead of single pairs. A popular leader's tails are never brought together: they
+are counted pair by pair, with partial aggregation.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from cobasket.operators.mining.codebook import Codebook
 from cobasket.operators.mining.wide import WideBaskets, find_wide
 from cobasket.plans.concurrency import concurrently
-from cobasket.plans.limits import BASKET_WIDTH
-from cobasket.plans.partitioning import collect_by, lookup_side, spread
+from cobasket.plans.limits import BASKET_WIDTH, BROADCAST_BYTES
+from cobasket.plans.partitioning import collect_by, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
-# So many pairs inside tails cost about as much as one generated row.
+# So many pairs inside tails cost about as much as one row.
 _PAIRS_PER_ROW = 10
 
+# A popular leader has only popular partners. So many are still a list to check every tail against.
+_FEW_POPULAR_ITEMS = 256
+
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -30,9 +33,10 @@ _ROW_OVERHEAD_BYTES = 64
 class PackedBaskets:
     """Baskets of item codes, in which a pair ``a < b`` stands for an itemset of ``size`` items.
 
-    ``arrays`` holds ``(*scope, basket, weight, items)``, where ``weight`` counts the equal baskets
-    merged into the row. From size 3 on, ``scope`` is the column ``prefix``: the itemset's other
-    items. Counts are exact for the itemsets that reach ``min_count``.
+    ``arrays`` holds ``(*scope, basket, weight, items)``. From size 3 on, ``scope`` is the column
+    ``prefix``: the itemset's other items. ``weight`` is 1 unless all items are popular. Many
+    baskets are then equal, and it counts those that were merged into the row. Counts are exact for
+    the itemsets that reach ``min_count``.
     """
 
     codebook: Codebook
@@ -54,10 +58,8 @@ class PackedBaskets:
         if wide_keys.rows and codebook.size <= BASKET_WIDTH.of(pairs):
             # With so few items left, only repeats can make a basket wide.
             rows, wide_keys = rows.distinct(), None
-        arrays, wide = _gather(rows, wide_keys, [], min_count)
-        if not codebook.rare_items:
-            arrays = arrays.groupBy("items").agg(F.sum("weight").alias("weight"))
-        return cls(codebook, 2, min_count, _store(arrays), wide)
+        arrays, wide = _gather(rows, wide_keys, [], min_count, codebook.pair_rows)
+        return cls(codebook, 2, min_count, _store(arrays, [], codebook), wide)
 
     @property
     def scope(self) -> list[str]:
@@ -69,16 +71,20 @@ class PackedBaskets:
         """Whether any basket may still hold two items."""
         return self.wide is not None or self.arrays.metrics["pairs"] > 0
 
+    @property
+    def tail_work(self) -> float:
+        """The cost of all tails, as a number of ordinary rows."""
+        return self.arrays.metrics["tails"] + self.arrays.metrics["pairs"] / _PAIRS_PER_ROW
+
     def codes(self, last_items: Column) -> Column:
         """The whole itemset that ends in the array ``last_items``."""
         return F.concat(*self.scope, last_items)
 
     def tails(self, min_length: int = 1) -> DataFrame:
         """``(*scope, basket, weight, a, tail)`` for the arrays' tails of some length."""
-        work = self.arrays.metrics["pairs"] / _PAIRS_PER_ROW
         tail = "slice(items, place + 2, size(items)) AS tail"
         return (
-            spread(self.arrays.frame, work, "basket")
+            spread(self.arrays.frame, self.tail_work, "basket")
             # Parquet forgets that no code is null. Once Spark knows again, it sorts them unboxed.
             .withColumn("items", F.array_compact("items"))
             .selectExpr("*", "posexplode(items) AS (place, a)")
@@ -86,14 +92,16 @@ class PackedBaskets:
             .selectExpr(*self.scope, "basket", "weight", "a", tail)
         )
 
-    def split_bounded(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split_bounded(
+        self, rows: DataFrame, any_leader: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``(*scope, a)`` has few enough partners for one row, and the others.
 
-        The former have a rare leader, and all their partners come from tails of bounded length.
+        The former have a rare leader, unless ``any_leader`` will do, and occur in no tile.
         """
         leader = F.col("prefix")[0] if self.scope else F.col("a")
-        is_rare = self.codebook.is_rare_leader(leader, self.size)
-        bounded, others = rows.where(is_rare), rows.where(~is_rare)
+        fits = F.lit(True) if any_leader else self.codebook.is_rare_leader(leader, self.size)
+        bounded, others = rows.where(fits), rows.where(~fits)
         if self.wide is None or self.wide.tiles is None:
             return bounded, others
         key, tiled = [*self.scope, "a"], self.wide.tiles.items
@@ -102,40 +110,41 @@ class PackedBaskets:
 
     def project(self, pairs: DataFrame, pair_count: int) -> PackedBaskets:
         """The next size's baskets: per ``a``, each basket's ``b`` among the stored ``pairs``."""
-        bounded_tails, other_tails = self.split_bounded(self.tails(min_length=2))
-        bounded_pairs, other_pairs = self.split_bounded(pairs)
-        trimmed = self._trim(bounded_tails, bounded_pairs, pair_count)
+        most_bytes = pair_count * (8 * self.size + _ROW_OVERHEAD_BYTES)
+        broadcast = most_bytes <= BROADCAST_BYTES.of(pairs)
+        any_leader = broadcast and self.codebook.popular_items <= _FEW_POPULAR_ITEMS
+        bounded_tails, other_tails = self.split_bounded(self.tails(min_length=2), any_leader)
+        bounded_pairs, other_pairs = self.split_bounded(pairs, any_leader)
+
         kept = pairs_in(other_tails).join(other_pairs, [*self.scope, "a", "b"], "left_semi")
         regrouped, wide = self._regroup(kept, self.wide and self.wide.occurrences(pairs))
-        arrays = trimmed.unionByName(regrouped).where("size(items) > 1")
-        return PackedBaskets(self.codebook, self.size + 1, self.min_count, _store(arrays), wide)
+        trimmed = self._trim(bounded_tails, bounded_pairs, broadcast)
+        arrays = trimmed.unionByName(regrouped.drop("basket")).where("size(items) > 1")
+        stored = _store(arrays, ["prefix"], self.codebook)
+        return PackedBaskets(self.codebook, self.size + 1, self.min_count, stored, wide)
 
     def _next_prefix(self) -> Column:
         return self.codes(F.array("a")).alias("prefix")
 
-    def _trim(self, tails: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
+    def _trim(self, tails: DataFrame, pairs: DataFrame, broadcast: bool) -> DataFrame:
         """``(prefix, weight, items)``: each tail cut down to the partners of its ``a``."""
         key = [*self.scope, "a"]
         partners = pairs.groupBy(*key).agg(F.collect_list("b").alias("partners"))
-        most_bytes = pair_count * (8 * self.size + _ROW_OVERHEAD_BYTES)
-        growing = lookup_side(partners.where("size(partners) > 1"), most_bytes)
+        # Spark does not expect an explode to add rows. Unguided, it might broadcast the tails.
+        growing = partners.where("size(partners) > 1").hint("broadcast" if broadcast else "merge")
         items = F.array_intersect("tail", "partners").alias("items")
         return tails.join(growing, key).select(self._next_prefix(), "weight", items)
 
     def _regroup(
         self, from_arrays: DataFrame, from_wide: DataFrame | None
     ) -> tuple[DataFrame, WideBaskets | None]:
-        """``(prefix, weight, items)`` from occurrences of pairs, and the baskets still wide."""
+        """The arrays that single occurrences of pairs make up, and the baskets still wide."""
         columns = [self._next_prefix(), "basket", "weight", F.col("b").alias("item")]
         rows, wide_keys = from_arrays.select(columns), None
         if from_wide is not None:
             wide_rows = materialize(from_wide.select(columns))
             rows, wide_keys = rows.unionByName(wide_rows), find_wide(wide_rows, ["prefix"])
-        arrays, wide = _gather(rows, wide_keys, ["prefix"], self.min_count)
-        # Counting by sorting knows no weights, so a rare leader's equal baskets stay apart.
-        apart = F.when(F.col("prefix")[0] < self.codebook.popular_from, F.col("basket"))
-        merged = arrays.groupBy("prefix", "items", apart).agg(F.sum("weight").alias("weight"))
-        return merged.select("prefix", "weight", "items"), wide
+        return _gather(rows, wide_keys, ["prefix"], self.min_count)
 
 
 def pairs_in(tails: DataFrame) -> DataFrame:
@@ -144,7 +153,11 @@ def pairs_in(tails: DataFrame) -> DataFrame:
 
 
 def _gather(
-    rows: DataFrame, wide_keys: Snapshot | None, scope: list[str], min_count: int
+    rows: DataFrame,
+    wide_keys: Snapshot | None,
+    scope: list[str],
+    min_count: int,
+    row_count: int | None = None,
 ) -> tuple[DataFrame, WideBaskets | None]:
     """Turn ``(*scope, basket, weight, item)`` rows into arrays, except those of wide baskets."""
     key, wide = [*scope, "basket"], None
@@ -152,13 +165,16 @@ def _gather(
         wide = WideBaskets.build(rows, wide_keys, scope, min_count)
         rows = rows.join(wide_keys.frame, key, "left_anti")
     items = F.sort_array(F.collect_set("item")).alias("items")
-    return collect_by(rows, key, F.max("weight").alias("weight"), items), wide
+    return collect_by(rows, key, F.max("weight").alias("weight"), items, rows=row_count), wide
 
 
-def _store(arrays: DataFrame) -> Snapshot:
+def _store(arrays: DataFrame, scope: list[str], codebook: Codebook) -> Snapshot:
     """Write the arrays under fresh basket numbers, measuring the work that they hold."""
+    if not codebook.rare_items:
+        arrays = arrays.groupBy(*scope, "items").agg(F.sum("weight").alias("weight"))
     return snapshot(
         arrays.withColumn("basket", F.monotonically_increasing_id()),
+        tails=F.expr("coalesce(sum(size(items) - 1), 0)"),
         pairs=F.expr("coalesce(sum(size(items) / 2 * (size(items) - 1)), 0)"),
         subsets=F.expr("coalesce(sum(pow(2, size(items))), 0)"),
         widest=F.expr("coalesce(max(size(items)), 0)"),

@@ -43,4 +43,4 @@ CROWD = Limit("spark.cobasket.maxCrowd", 64)
 BROADCAST_BYTES = Limit("spark.cobasket.maxBroadcastBytes", 64 * 2**20)
 
 # Mining counts all remaining sizes in one pass once that gives a core only so many extra rows.
-FINISH_ROWS_PER_CORE = Limit("spark.cobasket.finishRowsPerCore", 300_000)
+FINISH_ROWS_PER_CORE = Limit("spark.cobasket.finishRowsPerCore", 150_000)

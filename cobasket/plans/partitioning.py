@@ -1,15 +1,13 @@
-"""Partition counts and join sides for steps whose cost Spark cannot tell from their input."""
+"""Partition counts for steps whose cost Spark cannot tell from the size of their input."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.plans.limits import BROADCAST_BYTES
-
 # The range of generated rows that makes a task worth starting, yet quick to run again.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 10_000_000
+MAX_ROWS_PER_TASK = 5_000_000
 
 
 def core_count(spark: SparkSession) -> int:
@@ -39,19 +37,14 @@ def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(adaptive_width or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def collect_by(frame: DataFrame, keys: list[str], *collected: Column) -> DataFrame:
+def collect_by(
+    frame: DataFrame, keys: list[str], *collected: Column, rows: float | None = None
+) -> DataFrame:
     """``(*keys, *collected)`` for aggregates that gather each group, which must be bounded.
 
-    Gathering shrinks nothing, so the rows are shuffled first. Spark then sorts them by key, and a
-    leading hash lets it compare longs instead of arrays or structs.
-    """
-    leading_hash = F.xxhash64(*keys).alias("_hash")
-    return frame.repartition(*keys).groupBy(leading_hash, *keys).agg(*collected).drop("_hash")
-
-
-def lookup_side(frame: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Have a join broadcast ``frame`` if its measured size allows, and shuffle both sides if not.
-
-    Spark does not expect an ``explode`` to add rows, and might broadcast the exploded side.
+    Gathering shrinks nothing, so the frame is shuffled first, to as many tasks as its ``rows`` ask
+    for if they are known. Spark then sorts by key, and a leading hash lets it compare longs.
     """
-    return F.broadcast(frame) if size_in_bytes <= BROADCAST_BYTES.of(frame) else frame.hint("merge")
+    width = [] if rows is None else [task_count(frame.sparkSession, rows)]
+    groups = frame.repartition(*width, *keys).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(*collected).drop("_hash")

@@ -13,14 +13,17 @@ CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# On one machine most stages are short, so the fixed cost of a task matters most.
+# On one machine most stages are short, so the fixed cost of a task matters most, and even small
+# inputs should reach all cores.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -89,7 +89,8 @@ def test_plans_stay_in_the_jvm_and_read_only_the_ids(spark, site_dir, plans_of,
 
 
 def test_packing_and_counting_rare_pairs_shuffle_once_each(spark, plans_of):
-    plans = plans_of(lambda: count_pairs(PackedBaskets.of(pairs_of(spark, GOLDEN), 2)))
+    pairs = spark.range(100_000).selectExpr("id div 4 AS basket", "id % 1000 AS item")
+    plans = plans_of(lambda: count_pairs(PackedBaskets.of(pairs, 2)))
     # The other two are the pre-aggregated row counts of items and of baskets.
     shuffled_by = re.findall(r"hashpartitioning\((\w+)#", plans)
     assert sorted(shuffled_by) == ["a", "basket", "basket", "item"]
