@@ -21,29 +21,31 @@ def association_rules(pairs: DataFrame, min_support: int, min_confidence: float)
     ``support`` is that of the whole itemset, ``confidence`` its share of the antecedent's baskets,
     and ``lift`` the confidence over the share of all baskets that hold the consequent.
     """
-    require_at_least(1, min_support=min_support)
     require_share(min_confidence=min_confidence)
-    frequent, basket_count = concurrently(
-        pairs.sparkSession,
-        lambda: materialize(frequent_itemsets(pairs, min_support)),
-        lambda: count_baskets(pairs),
-    )
-    antecedents = frequent.selectExpr("itemset AS subset", "support AS antecedent_support")
-    singles = frequent.where("k = 1").selectExpr("itemset[0] AS item", "support AS item_support")
-    item_share = F.try_divide("item_support", F.lit(basket_count))
+    confident = _all_rules(pairs, min_support).where(F.col("confidence") >= min_confidence)
+    return confident.withColumn("lift", F.col("confidence") / F.col("base_rate")).drop("base_rate")
+
+
+def productive_rules(
+    pairs: DataFrame, min_support: int, min_confidence: float, min_improvement: float
+) -> DataFrame:
+    """``(antecedent, consequent, support, confidence, improvement)`` for rules without idle items.
+
+    ``improvement`` is the least confidence lost by dropping one item from the antecedent (after
+    Webb, 2006). An empty antecedent predicts the consequent's share of all baskets.
+    """
+    require_share(min_confidence=min_confidence, min_improvement=min_improvement)
+    rules = materialize(_all_rules(pairs, min_support))
+    simpler = rules.selectExpr("antecedent AS subset", "consequent", "confidence AS without")
+    best_without = F.max(F.coalesce("without", "base_rate"))
     return (
-        with_subsets(frequent)
-        .join(antecedents, "subset")
-        .withColumn("confidence", F.col("support") / F.col("antecedent_support"))
-        .where(F.col("confidence") >= min_confidence)
-        .join(singles, "item")
-        .select(
-            F.col("subset").alias("antecedent"),
-            F.col("item").alias("consequent"),
-            "support",
-            "confidence",
-            (F.col("confidence") / item_share).alias("lift"),
-        )
+        rules.where(F.col("confidence") >= min_confidence)
+        .withColumn("dropped", F.explode("antecedent"))
+        .withColumn("subset", F.array_remove("antecedent", F.col("dropped")))
+        .join(simpler, ["subset", "consequent"], "left")
+        .groupBy("antecedent", "consequent", "support", "confidence")
+        .agg((F.col("confidence") - best_without).alias("improvement"))
+        .where(F.col("improvement") >= min_improvement)
     )
 
 
@@ -91,3 +93,27 @@ def evaluate_rules(rules: DataFrame, training: DataFrame, later: DataFrame) -> D
         .fillna({"converted": 0})
         .withColumn("hit_rate", F.try_divide("converted", "exposed"))
     )
+
+
+def _all_rules(pairs: DataFrame, min_support: int) -> DataFrame:
+    """Every split of a frequent itemset, with the consequent's ``base_rate`` among all baskets."""
+    require_at_least(1, min_support=min_support)
+    frequent, basket_count = concurrently(
+        pairs.sparkSession,
+        lambda: materialize(frequent_itemsets(pairs, min_support)),
+        lambda: count_baskets(pairs),
+    )
+    antecedents = frequent.selectExpr("itemset AS subset", "support AS antecedent_support")
+    singles = frequent.where("k = 1").selectExpr("itemset[0] AS item", "support AS item_support")
+    return (
+        with_subsets(frequent)
+        .join(antecedents, "subset")
+        .join(singles, "item")
+        .select(
+            F.col("subset").alias("antecedent"),
+            F.col("item").alias("consequent"),
+            "support",
+            (F.col("support") / F.col("antecedent_support")).alias("confidence"),
+            F.try_divide("item_support", F.lit(basket_count)).alias("base_rate"),
+        )
+    )

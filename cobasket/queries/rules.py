@@ -16,6 +16,7 @@ from cobasket.queries.common import (
 from cobasket.queries.sql import REVIEWS, with_itemsets
 
 MIN_CONFIDENCE = 0.5
+MIN_IMPROVEMENT = 0.05
 
 _RULES = f"""
     rules AS MATERIALIZED (
@@ -47,6 +48,32 @@ ASSOCIATION_RULES_SQL = f"""
 """
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules to which every business of the antecedent adds five points of confidence.
+
+    This leaves out the many rules that only restate a shorter one, or a landmark's popularity.
+    """
+    pairs = user_pairs(spark, data_dir)
+    found = rules.productive_rules(pairs, SUPPORT, MIN_CONFIDENCE, MIN_IMPROVEMENT)
+    return flat(found, "antecedent")
+
+
+PRODUCTIVE_RULES_SQL = f"""
+    {with_itemsets(REVIEWS, SUPPORT)}, {_RULES},
+    supports AS (SELECT items, support FROM itemsets
+                 UNION ALL SELECT [], count(DISTINCT basket) FROM members),
+    shortened AS (SELECT *, list_filter(items, lambda other: other <> dropped) AS subset
+                  FROM (SELECT *, unnest(items) AS dropped FROM rules))
+    SELECT antecedent, consequent, r.support, confidence,
+           confidence - max(whole.support / rest.support) AS improvement
+    FROM shortened r
+    JOIN supports rest ON rest.items = subset
+    JOIN supports whole ON whole.items = list_sort(list_append(subset, consequent))
+    GROUP BY r.items, antecedent, consequent, r.support, confidence
+    HAVING improvement >= {MIN_IMPROVEMENT}
+"""
+
+
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five new businesses per user, from the rules that the user's basket triggers."""
     pairs = user_pairs(spark, data_dir)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cobasket.operators.cooccurrence import related_items
+from cobasket.operators import cooccurrence
 from cobasket.operators.lockstep import lockstep_baskets
 from cobasket.operators.similarity import approx_similar_baskets, similar_baskets
 from cobasket.queries.common import CANDIDATE_SUPPORT, business_pairs, user_pairs
@@ -15,7 +15,7 @@ from cobasket.queries.sql import DATED_REVIEWS, REVIEWS, links_of, members_of
 
 def related_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business, the ten whose users overlap most with its own, given five shared users."""
-    related = related_items(user_pairs(spark, data_dir), min_support=5, limit=10)
+    related = cooccurrence.related_items(user_pairs(spark, data_dir), min_support=5, limit=10)
     return related.toDF("business_id", "position", "related_id", "support", "jaccard")
 
 
@@ -27,6 +27,33 @@ RELATED_BUSINESSES_SQL = f"""
 """
 
 
+def significant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of businesses that share far more users than their popularity explains.
+
+    Chance gives a score of 30 less than once in ten million pairs.
+    """
+    found = cooccurrence.significant_pairs(user_pairs(spark, data_dir), min_support=5, min_score=30)
+    return found.withColumnsRenamed({"item_a": "business_a", "item_b": "business_b"})
+
+
+SIGNIFICANT_PAIRS_SQL = f"""
+    WITH totals AS MATERIALIZED (
+        SELECT item, count(DISTINCT basket) AS users,
+               (SELECT count(DISTINCT basket) FROM ({REVIEWS})) AS n
+        FROM ({REVIEWS}) GROUP BY item),
+    margins AS (
+        SELECT a, b, support, p.users AS x, q.users AS y, p.n FROM ({links_of(REVIEWS, 5)})
+        JOIN totals p ON p.item = a JOIN totals q ON q.item = b WHERE a < b),
+    cells AS (
+        SELECT *, unnest([support, x - support, y - support, n - x - y + support]) AS observed,
+               unnest([x * y, x * (n - y), (n - x) * y, (n - x) * (n - y)]) / n AS by_chance
+        FROM margins)
+    SELECT a AS business_a, b AS business_b, support, x * y / n AS expected,
+           2 * sum(observed * ln(observed / by_chance)) AS score
+    FROM cells WHERE observed > 0 GROUP BY ALL HAVING support > expected AND score >= 30
+"""
+
+
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users with more than ten businesses whose baskets are at least half alike."""
     similar = similar_baskets(user_pairs(spark, data_dir), min_jaccard=0.5, larger_than=10)
