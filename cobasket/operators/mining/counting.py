@@ -24,13 +24,13 @@ def count_items(baskets: PackedBaskets) -> DataFrame:
 
 def count_pairs(baskets: PackedBaskets) -> DataFrame:
     """``(*scope, a, b, support)`` for the pairs that reach ``min_count``."""
-    wide = baskets.wide
-    if wide is None or wide.slack == 0:
-        return _count_undeferred(baskets, baskets.min_count)
+    if baskets.wide is None:
+        return _count_undeferred(baskets)
     key = [*baskets.scope, "a", "b"]
-    hopeful = materialize(_count_undeferred(baskets, baskets.min_count - wide.slack))
-    deferred = wide.deferred_occurrences(hopeful).select(*key, "weight")
-    return _sum_weights(deferred.union(hopeful.select(*key, "support")), key, baskets.min_count)
+    hopeful = materialize(_count_undeferred(baskets))
+    deferred = baskets.wide.deferred_occurrences(hopeful).select(*key, "weight")
+    counts = _sum_weights(deferred.union(hopeful.select(*key, "support")), key)
+    return counts.where(F.col("support") >= baskets.min_count)
 
 
 def has_few_subsets(baskets: PackedBaskets) -> bool:
@@ -58,7 +58,7 @@ def count_subsets(baskets: PackedBaskets, max_size: int | None) -> DataFrame:
         .where(F.bit_count("mask").between(2, most))
         .withColumn("codes", baskets.codes(chosen))
     )
-    return _sum_weights(subsets, ["codes"], baskets.min_count)
+    return _sum_weights(subsets, ["codes"]).where(F.col("support") >= baskets.min_count)
 
 
 def sketch_pairs(baskets: PackedBaskets, counters: int) -> DataFrame:
@@ -75,34 +75,45 @@ def sketch_pairs(baskets: PackedBaskets, counters: int) -> DataFrame:
     )
 
 
-def _count_undeferred(baskets: PackedBaskets, at_least: int) -> DataFrame:
-    """Count the pairs in the arrays and in the tiles of wide baskets."""
-    key = [*baskets.scope, "a"]
+def _count_undeferred(baskets: PackedBaskets) -> DataFrame:
+    """Count the pairs in arrays and tiles, keeping those that deferred baskets may complete."""
     bounded, others = baskets.split_bounded(baskets.tails())
-    occurrences = pairs_in(others)
-    if baskets.wide is not None and baskets.wide.tiles is not None:
-        occurrences = occurrences.unionByName(baskets.wide.tiles.occurrences())
-    summed = _sum_weights(occurrences, [*key, "b"], at_least)
-    return _count_by_sorting(bounded, key, at_least, baskets.tail_work).unionByName(summed)
+    return _count_by_sorting(baskets, bounded).unionByName(_count_by_summing(baskets, others))
 
 
-def _count_by_sorting(tails: DataFrame, key: list[str], at_least: int, work: float) -> DataFrame:
-    """Sort all tails of a ``key`` into one array, in which a partner's run is its support.
+def _count_by_sorting(baskets: PackedBaskets, tails: DataFrame) -> DataFrame:
+    """Sort all tails of each ``a`` into one array, in which a partner's run is its support.
 
     A run of ``n`` equal codes has ``n - skip`` whose code recurs ``skip`` places on. Only those
     are counted, so the many rare pairs are never hashed or shuffled.
     """
-    skip = at_least - 1
+    key, skip = [*baskets.scope, "a"], F.lit(baskets.min_count - 1)
+    if baskets.wide is not None:
+        tails = tails.unionByName(baskets.wide.per_item, allowMissingColumns=True)
+        skip = F.greatest(skip - F.coalesce(F.max("wide_count"), F.lit(0)), F.lit(0))
     partners = F.sort_array(F.flatten(F.collect_list("tail"))).alias("partners")
     return (
-        collect_by(tails, key, partners, rows=work)
+        collect_by(tails, key, partners, skip.alias("skip"), rows=baskets.tail_work)
         .selectExpr("*", "posexplode(partners) AS (place, b)")
-        .where(f"get(partners, place + {skip}) = b")
+        .where("get(partners, try_cast(place + skip AS int)) = b")
         .groupBy(*key, "b")
-        .agg((F.count("*") + skip).alias("support"))
+        .agg((F.count("*") + F.max("skip")).alias("support"))
+    )
+
+
+def _count_by_summing(baskets: PackedBaskets, tails: DataFrame) -> DataFrame:
+    key, wide, occurrences = [*baskets.scope, "a"], baskets.wide, pairs_in(tails)
+    if wide is None:
+        return _sum_weights(occurrences, [*key, "b"]).where(F.col("support") >= baskets.min_count)
+    if wide.tiles is not None:
+        occurrences = occurrences.unionByName(wide.tiles.occurrences())
+    return (
+        _sum_weights(occurrences, [*key, "b"])
+        .join(wide.per_item, key, "left")
+        .where(f"support + coalesce(wide_count, 0) >= {baskets.min_count}")
+        .drop("wide_count")
     )
 
 
-def _sum_weights(occurrences: DataFrame, key: list[str], at_least: int) -> DataFrame:
-    counts = occurrences.groupBy(*key).agg(F.sum("weight").alias("support"))
-    return counts.where(F.col("support") >= at_least)
+def _sum_weights(occurrences: DataFrame, key: list[str]) -> DataFrame:
+    return occurrences.groupBy(*key).agg(F.sum("weight").alias("support"))

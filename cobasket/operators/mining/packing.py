@@ -104,7 +104,8 @@ class PackedBaskets:
         bounded, others = rows.where(fits), rows.where(~fits)
         if self.wide is None or self.wide.tiles is None:
             return bounded, others
-        key, tiled = [*self.scope, "a"], self.wide.tiles.items
+        key = [*self.scope, "a"]
+        tiled = self.wide.per_item.where(F.col("wide_count") >= self.min_count)
         others = others.unionByName(bounded.join(tiled, key, "left_semi"))
         return bounded.join(tiled, key, "left_anti"), others
 

@@ -1,12 +1,12 @@
 """Exact pair counts for baskets that are too wide to hold in one row.
 
 A pair in ``s`` baskets is in at least one that is not among the ``s - 1`` widest baskets of
-either item: its narrowest. So each item may *defer* its widest baskets. Deferred memberships
-propose no pairs. They are only looked up for the pairs that other baskets proposed, which makes a
-basket of millions of items cost a join instead of a square.
+either item: its narrowest. So each item may *defer* that many of its wide baskets. Deferred
+memberships propose no pairs. They are only looked up for the pairs that other baskets proposed,
+which makes a basket of millions of items cost a join instead of a square.
 
-What remains of a wide basket is cut into blocks, and each two blocks form a tile of bounded size
-that any task can work on.
+Only an item that wide baskets alone make frequent has memberships left. These are cut into blocks,
+and each two blocks of a basket form a tile of bounded size that any task can work on.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 from cobasket.plans.skew import keys_above
 
-# Every deferred basket lowers by one the count from which a pair needs looking up.
-MAX_DEFERRED = 16
-
 
 def find_wide(rows: DataFrame, scope: list[str]) -> Snapshot:
     """The wide baskets with their ``width``, and a negative ``wide_id`` that no array has."""
@@ -55,14 +52,10 @@ def look_up_deferred(wanted: DataFrame, members: DataFrame, scope: list[str]) ->
 
 @dataclass(frozen=True)
 class Tiles:
-    """One row per basket and two of its blocks ``low <= high``, holding the items of both.
-
-    ``items`` lists the distinct ``(*scope, a)`` that occur in any tile.
-    """
+    """One row per basket and two of its blocks ``low <= high``, holding the items of both."""
 
     scope: list[str]
     table: DataFrame
-    items: DataFrame
 
     @classmethod
     def build(cls, members: DataFrame, scope: list[str]) -> Tiles:
@@ -88,11 +81,7 @@ class Tiles:
             ),
             pairs=F.expr("sum(1L * size(low_items) * size(high_items))"),
         )
-        return cls(
-            scope,
-            spread(tiles.frame, tiles.metrics["pairs"], *basket, "low", "high"),
-            materialize(members.selectExpr(*scope, "item AS a").distinct()),
-        )
+        return cls(scope, spread(tiles.frame, tiles.metrics["pairs"], *basket, "low", "high"))
 
     def occurrences(self) -> DataFrame:
         """``(*scope, basket, weight, a, b)`` for the pairs in the tiles."""
@@ -110,20 +99,19 @@ class Tiles:
 class WideBaskets:
     """Wide baskets as ``(*scope, basket, item, deferred)`` rows, and the tiles of the undeferred.
 
-    No pair has more than ``slack`` of its support in baskets where an item of it is deferred.
+    ``per_item`` holds ``(*scope, a, wide_count)``: how many of them each item is in.
     """
 
     scope: list[str]
     members: DataFrame
+    per_item: DataFrame
     tiles: Tiles | None
-    slack: int
 
     @classmethod
     def build(
         cls, rows: DataFrame, wide: Snapshot, scope: list[str], min_count: int
     ) -> WideBaskets:
         """Prepare the ``wide`` baskets among ``rows`` for exact counts from ``min_count`` up."""
-        slack = min(min_count - 1, MAX_DEFERRED, wide.rows)
         key = [*scope, "basket", "item"]
         # Unlike an inner join, the semi join is pushed below the joins that made the rows.
         members = materialize(
@@ -132,20 +120,19 @@ class WideBaskets:
             .select(*scope, F.col("wide_id").alias("basket"), "item", "width")
             .distinct()
         )
-        if slack == wide.rows:
-            return cls(scope, members.select(*key, F.lit(True).alias("deferred")), None, slack)
+        per_item = snapshot(
+            members.groupBy(*scope, F.col("item").alias("a")).agg(F.count("*").alias("wide_count")),
+            tiled=F.count_if(F.col("wide_count") >= min_count),
+        )
+        if not per_item.metrics["tiled"]:
+            return cls(scope, members.selectExpr(*key, "true AS deferred"), per_item.frame, None)
 
-        widest = top_per_group(members, [*scope, "item"], [F.desc("width"), "basket"], slack)
-        marked = snapshot(
-            members.join(widest.drop("width"), key, "left").select(
-                *key, F.col("position").isNotNull().alias("deferred")
-            ),
-            undeferred=F.count_if(~F.col("deferred")),
+        widest_first = [F.desc("width"), "basket"]
+        widest = top_per_group(members, [*scope, "item"], widest_first, min_count - 1)
+        marked = materialize(
+            members.join(widest, key, "left").selectExpr(*key, "position IS NOT NULL AS deferred")
         )
-        tiles = None
-        if marked.metrics["undeferred"]:
-            tiles = Tiles.build(marked.frame.where(~F.col("deferred")), scope)
-        return cls(scope, marked.frame, tiles, slack)
+        return cls(scope, marked, per_item.frame, Tiles.build(marked.where("NOT deferred"), scope))
 
     def deferred_occurrences(self, wanted: DataFrame) -> DataFrame:
         """``(*scope, basket, weight, a, b)`` for the ``wanted`` pairs outside the tiles."""

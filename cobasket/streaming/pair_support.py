@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.jobs.settings import pin_settings
-from cobasket.operators.mining.wide import MAX_DEFERRED, look_up_deferred
+from cobasket.operators.mining.wide import look_up_deferred
 from cobasket.plans.limits import BASKET_WIDTH
 from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import top_per_group
@@ -31,7 +31,7 @@ class PairSupportStream(StreamJob):
         require_at_least(1, min_support=min_support)
         pin_settings(spark, path, min_support=min_support)
         self.min_support = min_support
-        self._max_deferred = min((min_support - 1) // 2, MAX_DEFERRED)
+        self._max_deferred = (min_support - 1) // 2
         self.members = self._table("members", "basket string, item string, deferred boolean")
         self.counts = self._table(
             "counts", "a string, b string, support long", combined_by(F.sum, "a", "b")

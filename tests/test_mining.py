@@ -64,6 +64,14 @@ def test_a_huge_basket_is_looked_up_instead_of_paired(spark):
     assert rows(totals) == Counter([(1, 2, 60_000), (2, 2, 30_000)])
 
 
+def test_wide_baskets_too_few_for_the_support_are_never_paired(spark):
+    numbers = spark.range(20_000)
+    couples = numbers.selectExpr("id div 2 AS basket", "id AS item")
+    pairs = couples.union(numbers.selectExpr("explode(sequence(-29, -1))", "id"))
+    totals = frequent_itemsets(pairs, 30).groupBy("k", "support").count()
+    assert rows(totals) == Counter([(1, 30, 20_000), (2, 30, 10_000)])
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(groups=st.lists(ANY_BASKETS, min_size=15, max_size=30), min_support=st.integers(1, 3))
 def test_groups_are_mined_apart(session, groups, min_support):
