@@ -17,7 +17,7 @@ from cobasket.plans.concurrency import concurrently
 from cobasket.plans.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from cobasket.plans.partitioning import collect_by
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import with_every_salt, with_one_salt
+from cobasket.plans.skew import split_off, with_every_salt, with_one_salt
 
 
 def tidy_itemsets(frame: DataFrame, key: str, items: str) -> DataFrame:
@@ -50,17 +50,19 @@ def holders(pairs: DataFrame, itemsets: DataFrame, time: str | None = None) -> D
     spark = pairs.sparkSession
     (codebook, probes), wide = concurrently(spark, encode, lambda: find_wide(pairs, []))
     # Without a time column every pair counts as seen at the same moment.
-    visits = codebook.encode_pairs(pairs, (F.col(time) if time else F.lit(0)).alias("seen_at"))
+    visits = pairs.select("basket", "item", (F.col(time) if time else F.lit(0)).alias("seen_at"))
+    narrow_visits, wide_visits = split_off(visits, ["basket"], wide)
     columns = ["itemset", "basket"]
     if time:
         columns += ["first_seen", F.array_max("first_seen").alias("completed_at")]
 
-    narrow = visits.join(wide.frame, "basket", "left_anti") if wide.rows else visits
-    held = _match_arrays(_as_arrays(narrow, codebook.pair_rows, bool(time)), probes).select(columns)
-    if not wide.rows:
+    coded = codebook.encode_pairs(narrow_visits, "seen_at")
+    held = _match_arrays(_as_arrays(coded, codebook.pair_rows, bool(time)), probes).select(columns)
+    if wide_visits is None:
         return held
-    in_wide = _match_rows(visits.join(wide.frame, "basket", "left_semi"), probes)
-    return held.unionByName(in_wide.select(columns))
+    first_visits = wide_visits.groupBy("basket", "item").agg(F.min("seen_at").alias("seen_at"))
+    members = materialize(codebook.encode_pairs(first_visits, "seen_at"))
+    return held.unionByName(_match_rows(members, probes).select(columns))
 
 
 def _as_arrays(visits: DataFrame, rows: int, timed: bool) -> DataFrame:
@@ -86,8 +88,8 @@ def _match_arrays(arrays: DataFrame, probes: Snapshot) -> DataFrame:
     return held.withColumn("first_seen", F.expr(first_seen))
 
 
-def _match_rows(visits: DataFrame, probes: Snapshot) -> DataFrame:
-    members = materialize(visits.groupBy("basket", "item").agg(F.min("seen_at").alias("seen_at")))
+def _match_rows(members: DataFrame, probes: Snapshot) -> DataFrame:
+    """Look up each item of a probe among the distinct ``(basket, item, seen_at)`` rows."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "seen_at")))
     return (
         _with_probes(members, probes)

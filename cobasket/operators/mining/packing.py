@@ -19,6 +19,7 @@ from cobasket.plans.concurrency import concurrently
 from cobasket.plans.limits import BASKET_WIDTH, BROADCAST_BYTES
 from cobasket.plans.partitioning import collect_by, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
+from cobasket.plans.skew import split_off
 
 # So many pairs inside tails cost about as much as one row.
 _PAIRS_PER_ROW = 10
@@ -54,11 +55,16 @@ class PackedBaskets:
             lambda: Codebook.build(pairs, min_support),
             lambda: find_wide(pairs, []),
         )
-        rows = codebook.encode_pairs(pairs).withColumn("weight", F.lit(1).cast("long"))
-        if wide_keys.rows and codebook.size <= BASKET_WIDTH.of(pairs):
-            # With so few items left, only repeats can make a basket wide.
-            rows, wide_keys = rows.distinct(), None
-        arrays, wide = _gather(rows, wide_keys, [], min_count, codebook.pair_rows)
+        narrow_pairs, wide_pairs = split_off(pairs.select("basket", "item"), ["basket"], wide_keys)
+        rows, wide = codebook.encode_pairs(narrow_pairs), None
+        if wide_pairs is not None:
+            wide_rows = codebook.encode_pairs(wide_pairs.distinct())
+            if codebook.size > BASKET_WIDTH.of(pairs):
+                wide = WideBaskets.build(wide_rows, wide_keys, [], min_count)
+            else:
+                # With so few items left, no basket is wide once its repeats are gone.
+                rows = rows.unionByName(wide_rows)
+        arrays = _gather(rows.selectExpr("*", "1L AS weight"), [], codebook.pair_rows)
         return cls(codebook, 2, min_count, _store(arrays, [], codebook), wide)
 
     @property
@@ -141,11 +147,15 @@ class PackedBaskets:
     ) -> tuple[DataFrame, WideBaskets | None]:
         """The arrays that single occurrences of pairs make up, and the baskets still wide."""
         columns = [self._next_prefix(), "basket", "weight", F.col("b").alias("item")]
-        rows, wide_keys = from_arrays.select(columns), None
+        rows, wide = from_arrays.select(columns), None
         if from_wide is not None:
-            wide_rows = materialize(from_wide.select(columns))
-            rows, wide_keys = rows.unionByName(wide_rows), find_wide(wide_rows, ["prefix"])
-        return _gather(rows, wide_keys, ["prefix"], self.min_count)
+            was_wide = materialize(from_wide.select(columns))
+            wide_keys = find_wide(was_wide, ["prefix"])
+            now_narrow, still_wide = split_off(was_wide, ["prefix", "basket"], wide_keys)
+            rows = rows.unionByName(now_narrow)
+            if still_wide is not None:
+                wide = WideBaskets.build(still_wide, wide_keys, ["prefix"], self.min_count)
+        return _gather(rows, ["prefix"]), wide
 
 
 def pairs_in(tails: DataFrame) -> DataFrame:
@@ -153,20 +163,11 @@ def pairs_in(tails: DataFrame) -> DataFrame:
     return tails.withColumn("b", F.explode("tail")).drop("tail")
 
 
-def _gather(
-    rows: DataFrame,
-    wide_keys: Snapshot | None,
-    scope: list[str],
-    min_count: int,
-    row_count: int | None = None,
-) -> tuple[DataFrame, WideBaskets | None]:
-    """Turn ``(*scope, basket, weight, item)`` rows into arrays, except those of wide baskets."""
-    key, wide = [*scope, "basket"], None
-    if wide_keys is not None and wide_keys.rows:
-        wide = WideBaskets.build(rows, wide_keys, scope, min_count)
-        rows = rows.join(wide_keys.frame, key, "left_anti")
+def _gather(rows: DataFrame, scope: list[str], row_count: int | None = None) -> DataFrame:
+    """Turn the ``(*scope, basket, weight, item)`` rows of narrow baskets into sorted arrays."""
     items = F.sort_array(F.collect_set("item")).alias("items")
-    return collect_by(rows, key, F.max("weight").alias("weight"), items, rows=row_count), wide
+    weight = F.max("weight").alias("weight")
+    return collect_by(rows, [*scope, "basket"], weight, items, rows=row_count)
 
 
 def _store(arrays: DataFrame, scope: list[str], codebook: Codebook) -> Snapshot:

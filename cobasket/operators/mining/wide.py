@@ -111,15 +111,10 @@ class WideBaskets:
     def build(
         cls, rows: DataFrame, wide: Snapshot, scope: list[str], min_count: int
     ) -> WideBaskets:
-        """Prepare the ``wide`` baskets among ``rows`` for exact counts from ``min_count`` up."""
+        """Prepare the ``wide`` baskets' distinct ``rows`` for counts from ``min_count`` up."""
         key = [*scope, "basket", "item"]
-        # Unlike an inner join, the semi join is pushed below the joins that made the rows.
-        members = materialize(
-            rows.join(wide.frame, [*scope, "basket"], "left_semi")
-            .join(wide.frame, [*scope, "basket"])
-            .select(*scope, F.col("wide_id").alias("basket"), "item", "width")
-            .distinct()
-        )
+        described = rows.join(wide.frame, [*scope, "basket"])
+        members = materialize(described.selectExpr(*scope, "wide_id AS basket", "item", "width"))
         per_item = snapshot(
             members.groupBy(*scope, F.col("item").alias("a")).agg(F.count("*").alias("wide_count")),
             tiled=F.count_if(F.col("wide_count") >= min_count),

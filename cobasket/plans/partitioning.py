@@ -30,11 +30,15 @@ def spread(table: DataFrame, generated_rows: float, *keys: str) -> DataFrame:
     return table.repartition(tasks, *keys)
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition by ``keys`` at full width, which adaptive execution will not narrow."""
-    conf = frame.sparkSession.conf
-    adaptive_width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(adaptive_width or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(full_width(frame.sparkSession), *keys)
 
 
 def collect_by(

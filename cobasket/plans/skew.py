@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.plans.limits import ROWS_PER_KEY
-from cobasket.plans.partitioning import shuffle_by
+from cobasket.plans.partitioning import core_count, full_width, task_count
 from cobasket.plans.scratch import Snapshot, snapshot
 
 
@@ -20,15 +20,21 @@ def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     return counts.where(F.col("row_count") > rows)
 
 
-def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary keys, and those of the hot keys if there are any."""
-    hot = snapshot(keys_above(frame, keys, ROWS_PER_KEY.of(frame)))
-    if not hot.rows:
+def split_off(
+    frame: DataFrame, keys: Sequence[str], listed: Snapshot
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key is not ``listed``, and the others if any key is."""
+    if not listed.rows:
         return frame, None
     if not keys:
         return frame.limit(0), frame
     keys = list(keys)
-    return frame.join(hot.frame, keys, "left_anti"), frame.join(hot.frame, keys, "left_semi")
+    return frame.join(listed.frame, keys, "left_anti"), frame.join(listed.frame, keys, "left_semi")
+
+
+def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys if there are any."""
+    return split_off(frame, keys, snapshot(keys_above(frame, keys, ROWS_PER_KEY.of(frame))))
 
 
 def with_one_salt(frame: DataFrame, salts: Column, spread_by: str) -> DataFrame:
@@ -86,11 +92,16 @@ def pinned_join(
     The table is partitioned and cached once, with its hot keys salted, so each join shuffles only
     the values. A lost cache block is read from the stored table again.
     """
-    salting = Salting.measure(table, key, ROWS_PER_KEY.of(table))
-    pinned = shuffle_by(salting.scatter(table, spread_by), *salting.keys).persist()
+    spark, salting = table.sparkSession, Salting.measure(table, key, ROWS_PER_KEY.of(table))
+    width = min(full_width(spark), max(core_count(spark), task_count(spark, table.count())))
+    pinned = salting.scatter(table, spread_by).repartition(width, *salting.keys).persist()
 
     def join(values: DataFrame) -> DataFrame:
-        return pinned.join(salting.replicate(values).hint("shuffle_hash"), salting.keys)
+        values = salting.replicate(values)
+        if width < full_width(spark):
+            # Otherwise Spark would bring the table up to the width of the values.
+            values = values.repartition(width, *salting.keys)
+        return pinned.join(values.hint("shuffle_hash"), salting.keys)
 
     try:
         yield join

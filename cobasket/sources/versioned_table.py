@@ -11,6 +11,8 @@ from cobasket.filesystem import child, list_names, write_text
 
 Fold = Callable[[DataFrame], DataFrame]
 
+_CHANGES, _BASE = "changes=", "base="
+
 
 def combined_by(combine: Callable[[str], Column], *keys: str) -> Fold:
     """A fold that aggregates each key's changes, column by column, with ``combine``."""
@@ -29,12 +31,14 @@ def latest_by(*keys: str) -> Fold:
 
 
 class VersionedTable:
-    """One folder of changed rows per version, which ``fold`` combines into the current rows.
+    """One folder of changed rows per version. There must be one writer at a time.
 
     A version counts once its marker in ``_commits`` exists, and never changes afterwards, so
-    readers see all of an update or none. Every ``compact_every`` versions the current rows are
-    written as a ``base``. Folders older than the last two bases are no longer read, and are left
-    for the table's owner to expire. There must be one writer at a time.
+    :meth:`read` sees all of an update or none.
+
+    Without a ``fold`` rows are only appended, and the table is also a plain Parquet dataset. With
+    one, it combines the changes into the current rows, which are written as a ``base`` every
+    ``compact_every`` versions. Folders before the last two bases are left for the owner to expire.
     """
 
     def __init__(
@@ -42,7 +46,7 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        fold: Fold = lambda log: log,
+        fold: Fold | None = None,
         compact_every: int = 32,
     ) -> None:
         self.spark = spark
@@ -53,7 +57,7 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The last committed version, if any."""
-        return max(self._committed("changes"), default=None)
+        return max(self._committed(_CHANGES), default=None)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Add ``version``. Committing the latest version again, as after a crash, has no effect."""
@@ -77,30 +81,33 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` added."""
-        return self._open([_name("changes", version)])
+        return self._open([f"{_CHANGES}{version}"])
 
     def log(self, before: int | None = None) -> DataFrame:
         """The unfolded rows of all versions, or of those ``before`` one."""
         return self._open(self._folders(before))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or ``before`` a version; given ``matching``, only those with its keys."""
+        """The rows now or ``before`` a version; given ``matching``, only those with its keys.
+
+        One task may then fold all rows of such a key. Join afterwards where a key may be hot.
+        """
         log = self.log(before)
         if matching is not None:
             log = log.join(matching, matching.columns, "left_semi")
-        return self._fold(log)
+        return log if self._fold is None else self._fold(log)
 
     def _committed(self, kind: str) -> list[int]:
         names = list_names(self.spark, child(self.path, "_commits"))
-        return [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(kind)]
+        return [int(name.removeprefix(kind)) for name in names if name.startswith(kind)]
 
     def _folders(self, before: int | None) -> list[str]:
         def visible(kind: str) -> list[int]:
             return [n for n in self._committed(kind) if before is None or n < before]
 
-        base = max(visible("base"), default=-1)
-        folders = [_name("changes", version) for version in visible("changes") if version > base]
-        return folders if base < 0 else [_name("base", base), *folders]
+        base = max(visible(_BASE), default=-1)
+        folders = [f"{_CHANGES}{version}" for version in visible(_CHANGES) if version > base]
+        return folders if base < 0 else [f"{_BASE}{base}", *folders]
 
     def _open(self, folders: list[str]) -> DataFrame:
         paths = [child(self.path, folder) for folder in folders]
@@ -108,15 +115,10 @@ class VersionedTable:
 
     def _write_changes(self, version: int, changes: DataFrame) -> None:
         rows = changes.withColumn("version", F.lit(version).cast("long"))
-        rows.write.parquet(child(self.path, _name("changes", version)), mode="overwrite")
+        rows.write.parquet(child(self.path, f"{_CHANGES}{version}"), mode="overwrite")
 
     def _publish(self, version: int) -> None:
-        write_text(self.spark, child(self.path, "_commits", _name("changes", version)), "")
-        if len(self._folders(None)) > self._compact_every:
-            base = _name("base", version)
-            self.read().write.parquet(child(self.path, base), mode="overwrite")
-            write_text(self.spark, child(self.path, "_commits", base), "")
-
-
-def _name(kind: str, version: int) -> str:
-    return f"{kind}-{version:010d}"
+        write_text(self.spark, child(self.path, "_commits", f"{_CHANGES}{version}"), "")
+        if self._fold is not None and len(self._folders(None)) > self._compact_every:
+            self.read().write.parquet(child(self.path, f"{_BASE}{version}"), mode="overwrite")
+            write_text(self.spark, child(self.path, "_commits", f"{_BASE}{version}"), "")

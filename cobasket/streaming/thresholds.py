@@ -54,7 +54,7 @@ class LargeBasketStream(StreamJob):
             .where((F.col("logged") > self.larger_than) & (F.col("version") == version))
             .select("basket")
         )
-        members = materialize(self.visits.read(matching=maybe_large))
+        members = materialize(self.visits.read().join(maybe_large, "basket", "left_semi"))
         large = _nth_arrivals(members, "basket", "item", "loaded_at", self.larger_than + 1)
         self.large.commit(version, large.toDF("basket", "basket_size", "crossed_at"))
 
@@ -95,7 +95,7 @@ class WatchlistAlertStream(StreamJob):
         self.completions.commit(version, holders(visits, self.watched, "loaded_at"))
 
         itemsets = materialize(self.completions.changes(version).select("itemset").distinct())
-        completions = materialize(self.completions.read(matching=itemsets))
+        completions = materialize(self.completions.read().join(itemsets, "itemset", "left_semi"))
         alerts = _nth_arrivals(completions, "itemset", "basket", "completed_at", self.min_support)
         self.alerts.commit(
             version,

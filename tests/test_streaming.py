@@ -131,6 +131,7 @@ def test_state_pairs(spark, output):
     job = StatePairStream(spark, output, businesses, "NV")
     pairs = feed(job, list(enumerate(lines)), "line_id long, line string")
     assert rows(pairs) == Counter([(0, "", "a"), (1, "", "a")])
+    assert rows(spark.read.parquet(job.pairs.path), *pairs.columns) == rows(pairs)
     assert rows(job.quarantine.read(), "line_id", "line") == Counter([(4, kept[:-1])])
 
 
