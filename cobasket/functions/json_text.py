@@ -6,27 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_line"
 
-# The kind of JSON value behind each of Spark's type names. All other types are numbers.
-_KINDS = {
-    "VOID": "null",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The kind of a value by its first character, once strings are tagged. All others are numbers.
+_KINDS = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def _whole_object(line: Column, object_type: DataType) -> Column:
@@ -57,13 +45,18 @@ def object_fields(line: Column, names: Sequence[str]) -> Column:
 
 
 def field_kinds(line: Column) -> Column:
-    """The distinct top-level ``(field, kind)``; null if the line is no JSON object."""
+    """The distinct top-level ``(field, kind)``; null if the line is no JSON object.
+
+    Read as text, ``"1"`` and ``1`` look alike. So every string, names included, is first tagged
+    with a leading ``s``.
+    """
+    kinds = F.map_from_arrays(F.lit([*_KINDS]), F.lit([*_KINDS.values()]))
 
     def described(entry: Column) -> Column:
-        value_type = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
-        kinds = F.map_from_arrays(F.lit([*_KINDS]), F.lit([*_KINDS.values()]))
-        kind = F.coalesce(kinds[F.substring_index(value_type, "<", 1)], F.lit("number"))
-        return F.struct(entry["key"].alias("field"), kind.alias("kind"))
+        first = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
+        kind = F.coalesce(kinds[first], F.lit("number"))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
 
-    values = _whole_object(line, MapType(StringType(), VariantType()))
+    tagged = F.regexp_replace(line, _STRING_LITERAL, '"s$1"')
+    values = _whole_object(tagged, MapType(StringType(), StringType()))
     return F.array_distinct(F.transform(F.map_entries(values), described))

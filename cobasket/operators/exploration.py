@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import count
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,13 @@ def threshold_sweep(
     )
 
 
-def most_popular_item(pairs: DataFrame):
+def most_popular_item(pairs: DataFrame) -> Any:
     """The item in the most baskets, the smallest among equals; ``None`` without baskets."""
     top = item_supports(pairs).orderBy(F.desc("support"), "item").first()
-    return top and top["item"]
+    return None if top is None else top["item"]
 
 
-def anchored_itemsets(pairs: DataFrame, anchor, min_support: int) -> DataFrame:
+def anchored_itemsets(pairs: DataFrame, anchor: Any, min_support: int) -> DataFrame:
     """The frequent itemsets that hold ``anchor`` and something else.
 
     Only the anchor's baskets are mined. ``anchor_share`` is the share of them with the itemset.
@@ -69,6 +70,7 @@ def top_itemsets(pairs: DataFrame, limit: int) -> DataFrame:
     require_at_least(1, limit=limit)
     best = _top_pairs(pairs, limit)
     contenders = best.frame
+    # With one item more, an itemset and its subsets of two or more would overfill the list.
     max_size = next(k for k in count(2) if 2 ** (k + 1) - k - 2 > limit)
     if max_size > 2:
         items = materialize(best.frame.select(F.explode("itemset").alias("item")).distinct())

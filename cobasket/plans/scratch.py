@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 
 from cobasket.filesystem import child, locate
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # Dictionaries of ids are slow to build, and make a table look smaller than it is in memory.
+    "parquet.enable.dictionary": False,
+}
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -92,8 +98,7 @@ class Snapshot:
 
 
 def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
-    # Dictionaries of ids are slow to build, and make a table look smaller than it is in memory.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

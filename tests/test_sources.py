@@ -82,14 +82,15 @@ def test_only_whole_objects_are_parsed(spark):
 def test_fields_are_profiled_by_kind(spark):
     lines = ['{"a": "1", "b": 1.5e3, "c": {"d": 1}}', '{"a": 1, "A": [], "": null}', "{}"]
     lines += ['{"\\u0061": "x", "b": false}', '{"b": 123456789012345678901234567890123456789012}']
+    lines += ['{"c": {"d": 1, "d": 2}}', json.dumps({"a": '\\":' * 50_000})]
     profile = field_profile(frame(spark, zip(lines + NOT_OBJECTS), "line string"))
     assert {(field, kind): count for field, kind, count in rows(profile)} == {
-        ("a", "string"): 2,
+        ("a", "string"): 3,
         ("a", "number"): 1,
         ("A", "array"): 1,
         ("b", "number"): 2,
         ("b", "boolean"): 1,
-        ("c", "object"): 1,
+        ("c", "object"): 2,
         ("", "null"): 1,
         ("", "invalid"): len(NOT_OBJECTS),
     }
