@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # The range of generated rows that makes a task worth starting, yet quick to run again.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 5_000_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+# Beyond this many tasks per core, spilling costs less than a shuffle of ever smaller blocks.
+MAX_TASKS_PER_CORE = 16
 
 
 def core_count(spark: SparkSession) -> int:
@@ -15,10 +18,17 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, generated_rows: float) -> int:
     """How many tasks should share a step that will yield ``generated_rows`` rows."""
-    rows = int(generated_rows)
-    return max(1, min(core_count(spark), rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
+    rows, cores = int(generated_rows), core_count(spark)
+    wanted = max(1, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
+    return min(wanted, max(full_width(spark), MAX_TASKS_PER_CORE * cores))
 
 
 def spread(table: DataFrame, generated_rows: float, *keys: str) -> DataFrame:
@@ -30,12 +40,6 @@ def spread(table: DataFrame, generated_rows: float, *keys: str) -> DataFrame:
     return table.repartition(tasks, *keys)
 
 
-def full_width(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shuffle_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition by ``keys`` at full width, which adaptive execution will not narrow."""
     return frame.repartition(full_width(frame.sparkSession), *keys)

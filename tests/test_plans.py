@@ -13,6 +13,7 @@ from cobasket.operators.mining.counting import count_pairs
 from cobasket.operators.mining.packing import PackedBaskets
 from cobasket.plans import scratch
 from cobasket.plans.limits import ROWS_PER_KEY
+from cobasket.plans.partitioning import task_count
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.skew import Salting
 from cobasket.queries.catalog import QUERIES
@@ -64,6 +65,12 @@ def test_a_senseless_limit_is_rejected(spark):
         ROWS_PER_KEY.of(spark.range(1))
 
 
+def test_task_counts_follow_the_rows_within_what_the_cluster_can_shuffle(spark):
+    assert [task_count(spark, size) for size in (0, 1e6, 2e7, 1e13)] == [1, 4, 10, 64]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 5000}):
+        assert task_count(spark, 1e13) == 5000
+
+
 def test_salting_splits_a_hub_and_keeps_the_join_whole(spark):
     facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     salting = Salting.measure(facts, "key", 100)
