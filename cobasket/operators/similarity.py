@@ -17,7 +17,7 @@ from cobasket.operators.mining.codebook import Codebook
 from cobasket.plans.limits import CROWD, POPULAR_ITEM_ROWS
 from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import Salting, keys_above
+from cobasket.plans.skew import Salting, keys_above, split_off
 from cobasket.validation import require_share
 
 _HASHES_PER_BAND = 3
@@ -49,16 +49,16 @@ def approx_similar_baskets(
     members, bound = large_baskets(pairs, larger_than), Fraction(str(min_jaccard))
     buckets = materialize(_buckets(members, min_jaccard, miss_rate))
     crowded = snapshot(keys_above(buckets, ["bucket"], CROWD.of(pairs)))
-    small = buckets.join(crowded.frame, "bucket", "left_anti") if crowded.rows else buckets
+    small, in_crowd = split_off(buckets, ["bucket"], crowded)
     candidates = (
         _side(small, "x", "bucket")
         .join(_side(small, "y", "bucket"), "bucket")
         .where(_sizes_allow(bound))
         .select(_CANDIDATE)
     )
-    if crowded.rows:
-        in_crowd = buckets.join(crowded.frame, "bucket", "left_semi").select("basket").distinct()
-        crowd = materialize(members.join(materialize(in_crowd), "basket", "left_semi"))
+    if in_crowd is not None:
+        baskets = materialize(in_crowd.select("basket").distinct())
+        crowd = materialize(members.join(baskets, "basket", "left_semi"))
         candidates = candidates.unionByName(_prefix_candidates(crowd, bound))
     return _verified(members, candidates.distinct(), bound)
 

@@ -110,6 +110,9 @@ class VersionedTable:
         return folders if base < 0 else [f"{_BASE}{base}", *folders]
 
     def _open(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], self._schema).limit(0)
         paths = [child(self.path, folder) for folder in folders]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
