@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,8 @@ _MAX_MODEL_BYTES = 64 * 2**20
 _MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-_CACHE_ENTRIES = 2**18
+# Remembered steps are forgotten once there are more than this.
+_MAX_REMEMBERED = 2**19
 
 
 def share_model(spark: SparkSession, path: str | None) -> Broadcast:
@@ -44,6 +46,19 @@ def load_model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
+class _Memo(dict):
+    """Computes a missing value on first use. A hit costs only a dictionary lookup."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str):
+        value = self[key] = self._compute(key)
+        return value
+
+
 class PieceModel:
     """A unigram or BPE vocabulary without user-defined symbols, whose pieces stay within a word.
 
@@ -79,9 +94,8 @@ class PieceModel:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._beginnings = {piece[: end + 1] for piece in self._ids for end in range(len(piece))}
         has_ranks = all(score.is_integer() for score in self._scores.values())
-        cached = lru_cache(_CACHE_ENTRIES)
-        self._step_score = cached(self._merge_step if has_ranks else self._unigram_step)
-        self._endings = cached(self._find_endings)
+        self._step_score = self._merge_step if has_ranks else self._unigram_step
+        self._forget()
 
     def marked_words(self, texts: pa.Array) -> Tokens:
         """Normalise the texts as the model prescribes, and cut them before each run of spaces."""
@@ -102,29 +116,33 @@ class PieceModel:
         Sorted words are the depth-first order of their trie. ``lattice`` is the stack of that walk,
         with the forward score and last piece of each prefix, so a shared prefix is scored once.
         """
-        endings, step_score = self._endings, self._step_score
-        lattice, previous = [(0.0, "", "")], ""
+        lattice, previous = [(0.0, "", self._moves[""])], ""
         for word in words:
+            if self._remembered > _MAX_REMEMBERED:
+                self._forget()
+                lattice, previous = [(0.0, "", self._moves[""])], ""
             shared = 0
-            for ours, theirs in zip(word, previous, strict=False):
+            for ours, theirs in zip(word, previous):
                 if ours != theirs:
                     break
                 shared += 1
             del lattice[shared + 1 :]
-            open_piece = lattice[-1][2]
+            moves = lattice[-1][2]
             for character in word[shared:]:
-                open_piece, pieces = endings(open_piece + character)
+                moves, endings = moves[character]
                 best_score, best_piece = -math.inf, character
-                for piece in pieces:
-                    score, before, _ = lattice[-len(piece)]
-                    score += step_score(before, piece)
+                for start, piece, step_scores in endings:
+                    score, before, _ = lattice[start]
+                    score += step_scores[before]
                     if score > best_score:
                         best_score, best_piece = score, piece
-                lattice.append((best_score, best_piece, open_piece))
+                        if score == 0:
+                            break
+                lattice.append((best_score, best_piece, moves))
             previous = word
             yield self._backtrack(lattice)
 
-    def _backtrack(self, lattice: list[tuple[float, str, str]]) -> list[int]:
+    def _backtrack(self, lattice: list[tuple[float, str, _Memo]]) -> list[int]:
         ids, end = [], len(lattice) - 1
         while end:
             piece = lattice[end][1]
@@ -138,16 +156,31 @@ class PieceModel:
         ids.reverse()
         return ids
 
-    def _find_endings(self, text: str) -> tuple[str, list[str]]:
-        """The longest end of ``text`` that may grow into a piece, and the pieces that end it."""
-        ends = [text[start:] for start in range(len(text))]
-        open_piece = next((end for end in ends if end in self._beginnings), "")
-        return open_piece, [end for end in ends if end in self._ids or len(end) == 1]
+    def _forget(self) -> None:
+        """Empty ``_moves[open_piece][character]`` and ``_step_scores[piece][piece_before]``."""
+
+        def counted(compute: Callable, first: str, second: str):
+            self._remembered += 1
+            return compute(first, second)
+
+        self._remembered = 0
+        self._moves = _Memo(lambda first: _Memo(partial(counted, self._move, first)))
+        self._step_scores = _Memo(lambda first: _Memo(partial(counted, self._step_score, first)))
+
+    def _move(self, open_piece: str, character: str) -> tuple[_Memo, list[tuple[int, str, _Memo]]]:
+        """Read a character after the longest end of the text that could still grow into a piece.
+
+        Returns the moves from there, and each piece that ends there with how far back it starts.
+        """
+        ends = [sys.intern(open_piece[start:] + character) for start in range(len(open_piece) + 1)]
+        moves = self._moves[next((end for end in ends if end in self._beginnings), "")]
+        pieces = [end for end in ends if end in self._ids or len(end) == 1]
+        return moves, [(-len(piece), piece, self._step_scores[piece]) for piece in pieces]
 
-    def _unigram_step(self, before: str, piece: str) -> float:
+    def _unigram_step(self, piece: str, before: str) -> float:
         return self._scores.get(piece, self._unknown_score)
 
-    def _merge_step(self, before: str, piece: str) -> float:
+    def _merge_step(self, piece: str, before: str) -> float:
         symbols = list(before + piece)
         while len(symbols) > 1:
             pairs = map(str.__add__, symbols, symbols[1:])
