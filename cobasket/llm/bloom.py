@@ -2,7 +2,7 @@
 
 A key seen ``c`` times has the level ``1 + floor(log2 c)`` and is entered once for each level up to
 that. Reading probes level after level until one is missing. The answer is never too low, and is too
-high by ``d`` levels with a probability of about ``0.012 ** d``.
+high by ``d`` levels with a probability of about ``0.012 ** d`` at ten bits per entry.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import numpy as np
 
 from cobasket.llm.tokens import combine
 
-_BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 10
+
 _HASHES = 4
 _MAX_LEVEL = 63
 
@@ -29,10 +30,12 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
     return middles[levels]
 
 
-def build_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
+def build_segment(
+    keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY
+) -> bytes:
     """The bits of a segment, sized so that its error rate is the same however much it holds."""
     levels = levels_of(counts)
-    bits = np.zeros(64 * (1 + int(levels.sum()) * _BITS_PER_ENTRY // 64), bool)
+    bits = np.zeros(64 * (1 + int(levels.sum()) * bits_per_entry // 64), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         entries = combine(keys, level).view(np.uint64)

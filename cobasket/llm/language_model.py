@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.batches import flat_map, with_fields
-from cobasket.llm.bloom import LogFrequencyFilter, build_segment, typical_counts
+from cobasket.llm.bloom import BITS_PER_ENTRY, LogFrequencyFilter, build_segment, typical_counts
 from cobasket.llm.documents import row_key, store, whole_text
 from cobasket.llm.tokens import Tokens, as_lists, combine, offsets_of, split_words
 from cobasket.llm.weights import sum_token_weights
@@ -78,13 +78,15 @@ class LanguageModel:
     smoothing: Smoothing
 
 
-def train_language_model(docs: DataFrame, order: int = 2, strength: float = 200.0) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 2, strength: float = 200.0, bits_per_entry: int = BITS_PER_ENTRY
+) -> LanguageModel:
     """Count every n-gram of every text, up to ``order`` tokens; none is pruned.
 
     Counts are summed per block before the shuffle, so a very common n-gram adds one entry per block
     to its segment. Repeated rows count again. Without rows, every token has probability 1.
     """
-    require_at_least(1, order=order)
+    require_at_least(1, order=order, bits_per_entry=bits_per_entry)
     if strength <= 0:
         raise ValueError(f"strength must be above 0, not {strength!r}")
     size = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
@@ -97,7 +99,7 @@ def train_language_model(docs: DataFrame, order: int = 2, strength: float = 200.
     )
     table = store(
         counted.groupBy("segment").applyInArrow(
-            _fill_segment,
+            lambda rows: _fill_segment(rows, bits_per_entry),
             "segment long, size long, bits binary, keys array<long>, counts array<long>",
         ),
         size=F.sum("size"),
@@ -247,8 +249,8 @@ def _count_ngrams(order: int, segments: int, texts: pa.Array) -> dict:
     }
 
 
-def _fill_segment(rows: pa.Table) -> pa.Table:
-    bits = build_segment(*_summed(rows))
+def _fill_segment(rows: pa.Table, bits_per_entry: int) -> pa.Table:
+    bits = build_segment(*_summed(rows), bits_per_entry)
     keys, counts = _summed(rows.filter(rows["is_word"]))
     return pa.table(
         {
