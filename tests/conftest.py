@@ -57,8 +57,10 @@ def tight_limits(spark):
 
 
 @pytest.fixture(scope="session")
-def given_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def given_dirs() -> list[Path]:
+    """The smallest tables in ``TEST_DATA_DIR``. Without it, tests use only those they make up."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    return [Path(folder, "sf0.001")] if folder else []
 
 
 @pytest.fixture(scope="session")

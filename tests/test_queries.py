@@ -14,8 +14,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
-def test_query_equals_its_sql(spark, name, site_dir, given_tables, empty_dir):
-    folders = site_dir, given_tables / "sf0.001", empty_dir
+def test_query_equals_its_sql(spark, name, site_dir, given_dirs, empty_dir):
+    folders = site_dir, *given_dirs, empty_dir
     site_rows, *_ = assert_matches_sql(spark, QUERIES[name], STATEMENTS[name], *folders)
     assert site_rows > 0
 
