@@ -27,12 +27,15 @@ Kernel = Callable[..., Mapping[str, Any]]
 
 BLOCK_SIZE = 2 * 2**20
 
+# A batch on its way to a worker is held several times over, outside the executor's heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def with_fields(
     frame: DataFrame, kernel: Kernel, schema: str, *inputs: Column, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Add the columns of ``schema``, from a kernel that returns one row for each row it gets."""
-    share_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -52,7 +55,7 @@ def flat_map(
     frame: DataFrame, kernel: Kernel, schema: str, *inputs: Column, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The rows of ``schema`` that a kernel makes, any number for each block."""
-    share_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -64,8 +67,13 @@ def flat_map(
     return frame.select(*_numbered(inputs)).mapInArrow(run, fields)
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small unless the user chose a size, and let local workers import this package.
+
+    The workers of a cluster get the package by ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
@@ -82,3 +90,4 @@ def _blocks(columns: Sequence[pa.Array], block_size: int) -> Iterator[list[pa.Ar
     block_of_row = (np.cumsum(sizes) - sizes) // block_size
     for start, end in pairwise(np.flatnonzero(np.diff(block_of_row, prepend=-1, append=-1))):
         yield [column[start:end] for column in columns]
+    pa.default_memory_pool().release_unused()

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.batches import share_package
+from cobasket.llm.batches import prepare_workers
 from cobasket.validation import require_one_of
 
 _BITS = 64
@@ -89,7 +89,7 @@ def hamming_links(values: DataFrame, distance: int, probe_cost: float = PROBE_CO
     ``probe_cost`` steers the search and never changes the result.
     """
     require_one_of(range(16), distance=distance)
-    share_package(values.sparkSession)
+    prepare_workers(values.sparkSession)
     total = values.count()
     parts = partition_count(total, distance, probe_cost)
     masks = group_correlated_bits(_bits_set_together(values), total, parts)
