@@ -23,7 +23,7 @@ def row_key() -> Column:
 
     Rows that agree in id and text share a key, as they also share every result.
     """
-    return F.struct("doc_id", F.hash(whole_text()).alias("text_hash")).alias("row_key")
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
 
 
 def unused_name() -> str:
@@ -40,12 +40,13 @@ def store(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it.
 
     Spark otherwise keeps shuffle files until a garbage collection, so that a job of several steps
-    would need local disk for all of them at once.
+    would need local disk for all of them at once. A session that has its own setting keeps it.
     """
     conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
+    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return snapshot(frame, **metrics)
     conf.set(_SHUFFLE_CLEANUP, True)
     try:
         return snapshot(frame, **metrics)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        conf.unset(_SHUFFLE_CLEANUP)

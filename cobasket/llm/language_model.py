@@ -186,7 +186,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .agg(F.collect_list("key").alias("wanted"))
         .join(model.table, "segment", "left")
     )
-    levels = store(flat_map(requests, _probe, "key long, level byte", F.col("wanted"), F.col("bits")))
+    inputs = F.col("wanted"), F.col("bits")
+    levels = store(flat_map(requests, _probe, "key long, level byte", *inputs))
     wanted.discard()
     gathered = (
         ngrams.join(levels.frame, "key")
@@ -219,7 +220,8 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     Column ``n`` holds the key of the ``n + 1`` tokens that end there, or 0 where there are fewer.
     """
     tokens = _tokenize(texts)
-    lengths, hashes = tokens.counts + 1, np.insert(tokens.hashes, tokens.offsets[:-1], tokens.keys[-1])
+    lengths, boundary = tokens.counts + 1, tokens.keys[-1]
+    hashes = np.insert(tokens.hashes, tokens.offsets[:-1], boundary)
     _, places = _owners_and_places(lengths)
     columns = [hashes]
     for longer in range(1, order):

@@ -56,10 +56,11 @@ def scan_licenses(
     require_at_least(1, token_words=token_words)
     if templates is None:
         templates = standard_notices(docs.sparkSession)
+    notice = F.struct("block", "label", "containment")
     notices = (
         _matching_blocks(docs, templates, containment, token_words)
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("block", "label", "containment"))).alias("notices"))
+        .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )
     words, places = F.col("words"), F.col("places")
     no_places = F.array().cast("array<struct<place long, label string>>")
@@ -99,7 +100,8 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
         return F.when(reduce(operator.and_, equal), found)
 
     has_words = reduce(operator.and_, [F.array_contains(words, word) for word in phrase])
-    return F.when(has_words, F.array_compact(F.transform(words, place_if_found))).otherwise(F.array())
+    places = F.array_compact(F.transform(words, place_if_found))
+    return F.when(has_words, places).otherwise(F.array())
 
 
 def _tokens(rows: DataFrame, width: int) -> DataFrame:

@@ -88,7 +88,14 @@ class Policy:
 BASE_POLICY = Policy(1, hard=("too_short", "repeated_phrases"))
 STANDARD_POLICY = Policy(
     2,
-    hard=(*BASE_POLICY.hard, "many_symbols", "repeated_lines", "few_letters", "shouting", "abusive"),
+    hard=(
+        *BASE_POLICY.hard,
+        "many_symbols",
+        "repeated_lines",
+        "few_letters",
+        "shouting",
+        "abusive",
+    ),
     soft=("odd_word_length", "unfinished_lines", "too_long"),
 )
 

@@ -74,15 +74,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(\.html|/)?$", 1).try_cast("long")
-    labels = table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
-    return judge_urls(pages, pages.withColumn("doc_id", shown).join(labels, "doc_id"), URL_RULES)
+    labelled = pages.withColumn("doc_id", shown).join(table(spark, data_dir, "labels"), "doc_id")
+    outcomes = labelled.select(pages["url"], F.expr("quality = 0 OR toxic = 1 AS bad"))
+    return judge_urls(pages, outcomes, URL_RULES)
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdict.
 
-    Where a document fails a single rule, ``only_failure`` names it, and ``n_regained`` says how many
-    documents the corpus would gain without that rule.
+    Where a document fails a single rule, ``only_failure`` names it, and ``n_regained`` says how
+    many documents the corpus would gain without that rule.
     """
     ledger = store(quality.build_ledger(_documents(spark, data_dir)).drop("text")).frame
     # One row per rule, of which there are at most 63.
@@ -142,7 +143,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or carries a notice of."""
     scanned = scan_licenses(_documents(spark, data_dir)).drop("notices")
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     is 0. A shorter text is one shingle, and a null or empty one has the fingerprint 0.
     """
     require_at_least(1, shingle_words=shingle_words)
-    return with_fields(docs, partial(_fingerprints, shingle_words), "fingerprint long", whole_text())
+    kernel = partial(_fingerprints, shingle_words)
+    return with_fields(docs, kernel, "fingerprint long", whole_text())
 
 
 def near_duplicate_groups(
@@ -43,7 +44,7 @@ def near_duplicate_groups(
     their own texts, and other columns are ignored.
     """
     groups = _with_keepers(docs, shingle_words, max_distance)
-    return groups.select("row_key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    return groups.selectExpr("row_key.doc_id", "fingerprint", "keeper.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -64,16 +65,18 @@ def drop_near_duplicates(
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``(fingerprint, row_key, keeper)``, the last being the key of the group's first row."""
-    rows = store(with_fingerprints(docs.select(row_key(), "text"), shingle_words).drop("text")).frame
+    keyed = docs.select(row_key(), "text")
+    rows = store(with_fingerprints(keyed, shingle_words).drop("text")).frame
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
     distinct = store(
         rows.groupBy(F.col("fingerprint").alias("value")).agg(F.min(precedence).alias("first"))
     ).frame
     links = hamming_links(distinct.select("value"), max_distance).toDF("item_a", "item_b")
     components = store(connected_components(links).withColumnRenamed("item", "value")).frame
-    firsts = components.join(distinct, "value").groupBy("component").agg(F.min("first").alias("least"))
-    keepers = distinct.join(components.join(store(firsts).frame, "component"), "value", "left").select(
-        F.col("value").alias("fingerprint"), F.coalesce("least", "first")["row_key"].alias("keeper")
+    linked = components.join(distinct, "value")
+    firsts = store(linked.groupBy("component").agg(F.min("first").alias("least"))).frame
+    keepers = distinct.join(components.join(firsts, "component"), "value", "left").selectExpr(
+        "value AS fingerprint", "coalesce(least, first).row_key AS keeper"
     )
     return rows.join(store(keepers).frame, "fingerprint")
 

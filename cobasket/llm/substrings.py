@@ -113,7 +113,8 @@ def _nonbranching_paths(passages: DataFrame, window: int) -> Snapshot:
 def _repeated_spans(paths: DataFrame) -> Snapshot:
     """``(row_key, spans)`` for the paths whose words stand in two places or more."""
     verified = store(_seen_twice(paths, "digest", F.size("starts")))
-    places = paths.join(verified.frame, "digest", "left_semi").withColumn("start", F.explode("starts"))
+    repeated = paths.join(verified.frame, "digest", "left_semi")
+    places = repeated.withColumn("start", F.explode("starts"))
     spans = store(_spans_by_row(places.withColumn("end", F.col("start") + F.col("length"))))
     verified.discard()
     return spans

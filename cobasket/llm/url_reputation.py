@@ -80,8 +80,9 @@ def judge_urls(
     if not 0.5 <= confidence < 1:
         raise ValueError(f"confidence must be at least 0.5 and below 1, not {confidence!r}")
     url = F.col("url").cast("string")
-    parsed = store(pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path")))
-    labelled = outcomes.select(url_host(url).alias("host"), F.col("bad").cast("int"))
+    host, path = url_host(url).alias("host"), url_path(url).alias("path")
+    parsed = store(pages.select("page_id", host, path))
+    labelled = outcomes.select(host, F.col("bad").cast("int"))
     hosts = store(_reputations(parsed.frame.select("host").distinct(), labelled, suffixes)).frame
 
     salting = Salting.measure(parsed.frame, "host", ROWS_PER_KEY.of(pages))
@@ -107,20 +108,21 @@ def beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
     var_a, var_b = 1 / (9 * alpha), 1 / (9 * beta)
     mean_a, mean_b = 1 - var_a, 1 - var_b
     spread = F.greatest(mean_a**2 * var_b + mean_b**2 * var_a - z * z * var_a * var_b, F.lit(0.0))
-    root = F.greatest(mean_a**2 - z * z * var_a, F.lit(0.0)) / (mean_a * mean_b + z * F.sqrt(spread))
-    return 1 - beta / (alpha * root**3 + beta)
+    root = (mean_a**2 - z * z * var_a) / (mean_a * mean_b + z * F.sqrt(spread))
+    return 1 - beta / (alpha * F.greatest(root, F.lit(0.0)) ** 3 + beta)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
+    fit_type = "struct<rule string, verdict string>"
     fits = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
             & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(fit_type),
         )
         for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r.verdict), reverse=True)
     ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule string, verdict string>"))
+    return F.coalesce(*fits, F.lit(None).cast(fit_type))
 
 
 def _with_levels(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:

@@ -30,7 +30,8 @@ def numbered(name, count):
 
 def test_odd_rows_and_a_passage_in_many_documents(spark):
     passage = prose(77, 60)
-    docs = odd_rows() + [(n, f"{prose(n, 50)} {passage}\n{prose(n + 99, 9)}") for n in range(30, 70)]
+    docs = odd_rows()
+    docs += [(n, f"{prose(n, 50)} {passage}\n{prose(n + 99, 9)}") for n in range(30, 70)]
     found = remove_repeated_spans(documents(spark, docs))
     assert rows(found, *COLUMNS) == Counter(brute_force(docs, 35))
 
