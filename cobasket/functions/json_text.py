@@ -13,6 +13,14 @@ _END = "_end_of_line"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Everything since the last match, strings skipped whole, and then a valid numeral.
+_NEXT_NUMERAL = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+# Starts a numeral that travels through the parser as a string. No real text has it.
+_NUMERAL_TAG = "numeral-7c1f0b9e4d2a4e6f8b35a90d61c7e248:"
+
 # The kind of a value by its first character, once strings are tagged. All others are numbers.
 _KINDS = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
@@ -38,10 +46,18 @@ def _whole_object(line: Column, object_type: DataType) -> Column:
 def object_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the named top-level fields as text; null if the line is no JSON object.
 
-    Strings are unescaped, other values become their JSON text, and a missing field is null.
+    Strings are unescaped, other values become their JSON text, and a missing field is null. The
+    parser would print ``1.50`` as ``1.5``, so numerals are quoted for it and stay as written.
     """
+
+    def restored(record: Column) -> Column:
+        numeral = f'"?{_NUMERAL_TAG}([^"]*)"?'
+        values = [F.regexp_replace(record[name], numeral, "$1").alias(name) for name in names]
+        return F.when(record.isNotNull(), F.struct(*values))
+
     fields = [StructField(name, StringType()) for name in [*names, _END]]
-    return _whole_object(line, StructType(fields))
+    quoted = F.regexp_replace(line, _NEXT_NUMERAL, f'$1"{_NUMERAL_TAG}$2"')
+    return F.transform(F.array(_whole_object(quoted, StructType(fields))), restored)[0]
 
 
 def field_kinds(line: Column) -> Column:

@@ -79,6 +79,16 @@ def test_only_whole_objects_are_parsed(spark):
     }
 
 
+def test_numerals_stay_as_they_are_written(spark):
+    values = ["1.50", "1e3", "-0", "1E400", "12345678901234567890.5", '[1.0,{"2.50":-1e-2}]']
+    lines = {f'{{"a\\" 1,": 2.0, "id": {value} , "b": "3"}}': (True, value) for value in values}
+    broken = ["01", "1.", ".5", "-", "+1", "1e", "1 2", "true1", "{1: 2}", "{1}"]
+    lines |= {f'{{"id": {value}}}': (False, None) for value in broken}
+    lines[json.dumps({"many": ["a", 1] * 20_000, "id": 0.5})] = (True, "0.5")
+    parsed = parse_objects(frame(spark, zip(lines), "line string"), "id")
+    assert keyed(parsed, "line", "is_object", "id") == lines
+
+
 def test_fields_are_profiled_by_kind(spark):
     lines = ['{"a": "1", "b": 1.5e3, "c": {"d": 1}}', '{"a": 1, "A": [], "": null}', "{}"]
     lines += ['{"\\u0061": "x", "b": false}', '{"b": 123456789012345678901234567890123456789012}']
