@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.mining import near_frequent_itemsets
+from cobasket.operators.containment import count_support
+from cobasket.operators.mining import closure_candidates, near_frequent_itemsets
 from cobasket.plans.scratch import materialize
 
 
@@ -18,6 +19,30 @@ def with_subsets(itemsets: DataFrame) -> DataFrame:
     )
 
 
+def mine_closed(pairs: DataFrame, min_support: int) -> DataFrame:
+    """The closed frequent itemsets, mined without listing the others."""
+    return _uncontained(closure_candidates(pairs, min_support), "support")
+
+
+def mine_maximal(pairs: DataFrame, min_support: int) -> DataFrame:
+    """The maximal frequent itemsets, mined without listing the others."""
+    return _uncontained(closure_candidates(pairs, min_support))
+
+
+def _uncontained(candidates: DataFrame, *equal: str) -> DataFrame:
+    """The candidates that lie within no other one with the same ``equal`` columns.
+
+    Each is counted against all of them as baskets, and must be held by itself alone.
+    """
+    tagged = materialize(candidates).withColumnsRenamed({"itemset": "basket"})
+    tagged = tagged.withColumn(
+        "itemset", F.transform("basket", lambda item: F.struct(item.alias("item"), *equal))
+    )
+    members = tagged.select("basket", F.explode("itemset").alias("item"))
+    alone = count_support(members, tagged, "holders").where("holders = 1")
+    return alone.selectExpr("k", "basket AS itemset", "support")
+
+
 def closed_itemsets(frequent: DataFrame) -> DataFrame:
     """The itemsets of a complete mining result that have no superset of equal support."""
     return _without_superset(frequent, "support")

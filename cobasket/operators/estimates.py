@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import basket_sizes, count_baskets, support_for_share
 from cobasket.operators.mining import frequent_itemsets, sketched_pairs
+from cobasket.plans.limits import BROADCAST_BYTES
+from cobasket.plans.partitioning import shuffle_by
+from cobasket.plans.skew import Salting
 from cobasket.validation import require_at_least, require_share
 
 # A sample is sized so that an itemset on the threshold is expected this often in it. The standard
@@ -19,6 +22,8 @@ _EXPECTED_IN_SAMPLE = 250
 _SAMPLE_LENIENCY = 0.9
 _SAMPLE_SLOTS = 2**40
 
+_SUMMARY_BYTES = 64 * 2**10
+
 
 def approx_item_supports(pairs: DataFrame, log2_registers: int = 13) -> DataFrame:
     """``(item, estimate, sketch)``: distinct baskets by HyperLogLog, in one aggregation.
@@ -41,10 +46,7 @@ def item_summaries(pairs: DataFrame, log2_entries: int = 12) -> DataFrame:
 def estimate_support(summaries: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Add to ``itemsets`` an ``estimate`` of their support, from :func:`item_summaries` alone."""
     estimates = (
-        itemsets.select("itemset")
-        .distinct()
-        .withColumn("item", F.explode("itemset"))
-        .join(summaries, "item")
+        _with_summaries(itemsets, summaries)
         .groupBy("itemset")
         .agg(F.count("*").alias("known"), F.theta_intersection_agg("sketch").alias("shared"))
         .where(F.col("known") == F.size("itemset"))
@@ -55,6 +57,19 @@ def estimate_support(summaries: DataFrame, itemsets: DataFrame) -> DataFrame:
     )
 
 
+def _with_summaries(itemsets: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each distinct itemset once per item, with that item's ``sketch``.
+
+    The join copies a large sketch to many small rows, which adaptive execution cannot foresee. So
+    an item in many itemsets is split into shares whose copies are no larger than a broadcast.
+    """
+    members = itemsets.select("itemset").distinct().withColumn("item", F.explode("itemset"))
+    copies = max(1, BROADCAST_BYTES.of(members) // _SUMMARY_BYTES)
+    salting = Salting.measure(members, "item", copies)
+    shares = shuffle_by(salting.scatter(members, "itemset"), *salting.keys)
+    return shares.join(salting.replicate(summaries).hint("merge"), salting.keys)
+
+
 def approx_size_quantiles(
     pairs: DataFrame, per_milles: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:

@@ -12,6 +12,7 @@ Only a few totals per pass leave the executors.
 """
 
 from cobasket.operators.mining.growth import (
+    closure_candidates,
     frequent_itemsets,
     frequent_pairs,
     itemsets_by_share,
@@ -22,6 +23,7 @@ from cobasket.operators.mining.growth import (
 )
 
 __all__ = [
+    "closure_candidates",
     "frequent_itemsets",
     "frequent_pairs",
     "itemsets_by_share",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.mining.packing import PackedBaskets, pairs_in
-from cobasket.plans.limits import FINISH_ROWS_PER_CORE
+from cobasket.operators.mining.wide import Tiles
+from cobasket.plans.limits import FINISH_ROWS_PER_CORE, SKETCH_COUNTERS
 from cobasket.plans.partitioning import collect_by, core_count, task_count
 from cobasket.plans.scratch import materialize
 
@@ -61,14 +64,30 @@ def count_subsets(baskets: PackedBaskets, max_size: int | None) -> DataFrame:
     return _sum_weights(subsets, ["codes"]).where(F.col("support") >= baskets.min_count)
 
 
-def sketch_pairs(baskets: PackedBaskets, counters: int) -> DataFrame:
-    """``(codes, support)`` from a frequent-items sketch that tracks about ``counters`` pairs.
+def sketch_pairs(baskets: PackedBaskets, error_below: float) -> DataFrame:
+    """``(codes, support)`` from frequent-items sketches, too high by less than ``error_below``.
 
-    Only for unmerged arrays at size 2. A support may be too high, but is never too low.
+    Only for unmerged baskets at size 2. One sketch is filled where the pairs arise. If it would be
+    too large, the pairs are dealt by hash to several, each with twice the room for its share.
     """
+    occurrences = pairs_in(baskets.tails()).select("a", "b")
+    total = baskets.arrays.metrics["pairs"]
+    if baskets.wide is not None and not baskets.wide.members.isEmpty():
+        tiles = Tiles.build(baskets.wide.members, [])
+        occurrences = occurrences.union(tiles.occurrences().select("a", "b"))
+        total += tiles.most_pairs
+
+    # A sketch errs by under 3 * pairs / counters.
+    counters, limit = 8 + ceil(3 * total / error_below), SKETCH_COUNTERS.of(occurrences)
+    shards = 1 if counters <= limit else ceil(2 * counters / limit)
+    size = min(counters, limit)
+    dealt = occurrences.selectExpr(
+        "concat(a, ',', b) AS pair", f"pmod(xxhash64(a, b), {shards}) AS shard"
+    )
     return (
-        pairs_in(baskets.tails())
-        .selectExpr(f"approx_top_k(concat(a, ',', b), {counters}, {counters}) AS tracked")
+        (dealt if shards == 1 else dealt.repartition(shards, "shard"))
+        .groupBy("shard")
+        .agg(F.expr(f"approx_top_k(pair, {size}, {size}) AS tracked"))
         .select(F.inline("tracked"))
         .selectExpr("CAST(split(item, ',') AS array<long>) AS codes", "count AS support")
         .where(F.col("support") >= baskets.min_count)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import chain
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,6 @@ from cobasket.operators.mining.packing import PackedBaskets
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 from cobasket.validation import require_at_least
 
-# The largest frequent-items sketch that Spark builds.
-_MAX_COUNTERS = 1_000_000
-
 # Picks, from the pairs counted in some baskets, those to extend.
 _Selection = Callable[[PackedBaskets, DataFrame], Snapshot]
 
@@ -89,18 +85,56 @@ def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
 def sketched_pairs(pairs: DataFrame, min_support: int, max_error: float) -> DataFrame:
     """The frequent 2-itemsets, with supports that are at most ``max_error`` too high.
 
-    The pairs of frequent items run through a Misra-Gries sketch that is just large enough, so no
-    pair is shuffled. Where a sketch cannot help, they are counted exactly: when equal baskets were
-    merged, when a wide basket must be looked up, or when the sketch would be too large.
+    The pairs of frequent items run through Misra-Gries sketches that are just large enough, so no
+    pair gets a count of its own.
     """
     require_at_least(1, min_support=min_support)
-    baskets = PackedBaskets.of(pairs, min_support)
-    # The sketch errs by under 3 * pairs / counters, and hides counts below twice its error.
+    # A sketch takes no weights, so equal baskets stay apart.
+    baskets = PackedBaskets.of(pairs, min_support, merge_equal=False)
+    # A sketch hides counts below twice its error.
     error_below = max(1, min(max_error, min_support / 3))
-    counters = 8 + ceil(3 * baskets.arrays.metrics["pairs"] / error_below)
-    if not baskets.codebook.rare_items or baskets.wide or counters > _MAX_COUNTERS:
-        return _mine(baskets, min_support, min_size=2, max_size=2)
-    return baskets.codebook.decode(sketch_pairs(baskets, counters))
+    return baskets.codebook.decode(sketch_pairs(baskets, error_below))
+
+
+def closure_candidates(pairs: DataFrame, min_support: int) -> DataFrame:
+    """Frequent itemsets among which are all the closed ones, without listing their subsets.
+
+    Two rules cut the search (Zaki and Hsiao, 2002). A later item that all baskets of a prefix hold
+    is *absorbed*: it joins everything that grows from the prefix, instead of doubling it. And a
+    prefix is given up if all its baskets hold an earlier item, as nothing that grows from it could
+    be closed.
+    """
+    require_at_least(1, min_support=min_support)
+    baskets = PackedBaskets.of(pairs, min_support)
+    found = [materialize(_singles(baskets))]
+    absorbed = found[0].selectExpr("codes AS stem", "codes[0] AS b").limit(0)
+    while baskets.has_pairs:
+        if has_few_subsets(baskets):
+            found.append(count_subsets(baskets, None))
+            break
+        counts = count_pairs(baskets)
+        for side in "ab":
+            stems = found[-1].toDF(f"stem_{side}", f"support_{side}")
+            counts = counts.join(stems, baskets.codes(F.array(side)) == F.col(f"stem_{side}"))
+        counts = materialize(counts)
+        given_up = counts.where("support = support_b").selectExpr("stem_b AS stem_a").distinct()
+        live = counts.join(given_up, "stem_a", "left_anti")
+        absorbed = absorbed.union(live.where("support = support_a").select("stem_a", "b"))
+        growing = live.where("support < support_a").select(*baskets.scope, "a", "b", "support")
+        growing = snapshot(growing)
+        found.append(_as_codes(baskets, growing.frame))
+        if growing.rows < 2:
+            break
+        baskets = baskets.project(growing.frame, growing.rows)
+
+    completed = (
+        reduce(DataFrame.unionByName, found)
+        .withColumn("stem", F.expr("explode(transform(codes, (_, n) -> slice(codes, 1, n + 1)))"))
+        .join(materialize(absorbed), "stem", "left")
+        .groupBy("codes", "support")
+        .agg(F.collect_list("b").alias("absorbed"))
+    )
+    return baskets.codebook.decode(completed.selectExpr("codes || absorbed AS codes", "support"))
 
 
 def itemsets_by_size(

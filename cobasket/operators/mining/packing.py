@@ -47,7 +47,13 @@ class PackedBaskets:
     wide: WideBaskets | None
 
     @classmethod
-    def of(cls, pairs: DataFrame, min_support: int, min_count: int | None = None) -> PackedBaskets:
+    def of(
+        cls,
+        pairs: DataFrame,
+        min_support: int,
+        min_count: int | None = None,
+        merge_equal: bool = True,
+    ) -> PackedBaskets:
         """Pack the items that may reach ``min_support``, the default for ``min_count`` too."""
         min_count = min_count or min_support
         codebook, wide_keys = concurrently(
@@ -65,7 +71,8 @@ class PackedBaskets:
                 # With so few items left, no basket is wide once its repeats are gone.
                 rows = rows.unionByName(wide_rows)
         arrays = _gather(rows.selectExpr("*", "1L AS weight"), [], codebook.pair_rows)
-        return cls(codebook, 2, min_count, _store(arrays, [], codebook), wide)
+        stored = _store(arrays, [], merge_equal and not codebook.rare_items)
+        return cls(codebook, 2, min_count, stored, wide)
 
     @property
     def scope(self) -> list[str]:
@@ -127,7 +134,7 @@ class PackedBaskets:
         regrouped, wide = self._regroup(kept, self.wide and self.wide.occurrences(pairs))
         trimmed = self._trim(bounded_tails, bounded_pairs, broadcast)
         arrays = trimmed.unionByName(regrouped.drop("basket")).where("size(items) > 1")
-        stored = _store(arrays, ["prefix"], self.codebook)
+        stored = _store(arrays, ["prefix"], not self.codebook.rare_items)
         return PackedBaskets(self.codebook, self.size + 1, self.min_count, stored, wide)
 
     def _next_prefix(self) -> Column:
@@ -170,9 +177,9 @@ def _gather(rows: DataFrame, scope: list[str], row_count: int | None = None) ->
     return collect_by(rows, [*scope, "basket"], weight, items, rows=row_count)
 
 
-def _store(arrays: DataFrame, scope: list[str], codebook: Codebook) -> Snapshot:
+def _store(arrays: DataFrame, scope: list[str], merge_equal: bool) -> Snapshot:
     """Write the arrays under fresh basket numbers, measuring the work that they hold."""
-    if not codebook.rare_items:
+    if merge_equal:
         arrays = arrays.groupBy(*scope, "items").agg(F.sum("weight").alias("weight"))
     return snapshot(
         arrays.withColumn("basket", F.monotonically_increasing_id()),

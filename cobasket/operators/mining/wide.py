@@ -56,6 +56,7 @@ class Tiles:
 
     scope: list[str]
     table: DataFrame
+    most_pairs: int
 
     @classmethod
     def build(cls, members: DataFrame, scope: list[str]) -> Tiles:
@@ -81,7 +82,8 @@ class Tiles:
             ),
             pairs=F.expr("sum(1L * size(low_items) * size(high_items))"),
         )
-        return cls(scope, spread(tiles.frame, tiles.metrics["pairs"], *basket, "low", "high"))
+        most_pairs = tiles.metrics["pairs"]
+        return cls(scope, spread(tiles.frame, most_pairs, *basket, "low", "high"), most_pairs)
 
     def occurrences(self) -> DataFrame:
         """``(*scope, basket, weight, a, b)`` for the pairs in the tiles."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.validation import require_at_least
 
@@ -21,7 +21,11 @@ class Limit:
 
     def of(self, frame: DataFrame) -> int:
         """The value in the session that ``frame`` belongs to."""
-        value = int(frame.sparkSession.conf.get(self.setting, str(self.default)))
+        return self.in_session(frame.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        value = int(spark.conf.get(self.setting, str(self.default)))
         require_at_least(1, **{self.setting: value})
         return value
 
@@ -42,5 +46,11 @@ CROWD = Limit("spark.cobasket.maxCrowd", 64)
 # The largest measured size at which a table is broadcast to a side that an explode has grown.
 BROADCAST_BYTES = Limit("spark.cobasket.maxBroadcastBytes", 64 * 2**20)
 
+# The most counters in one frequent-items sketch. Pairs that need more are dealt over several.
+SKETCH_COUNTERS = Limit("spark.cobasket.maxSketchCounters", 1_000_000)
+
+# Into how many folders a new store is split by key. An update reads only those that it touches.
+STORE_BUCKETS = Limit("spark.cobasket.storeBuckets", 8)
+
 # Mining counts all remaining sizes in one pass once that gives a core only so many extra rows.
 FINISH_ROWS_PER_CORE = Limit("spark.cobasket.finishRowsPerCore", 150_000)

@@ -70,8 +70,7 @@ ANCHORED_ITEMSETS_SQL = f"""
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that no superset equals in support; all other supports follow from them."""
-    mined = frequent_itemsets(user_pairs(spark, data_dir), CANDIDATE_SUPPORT)
-    return flat(borders.closed_itemsets(mined))
+    return flat(borders.mine_closed(user_pairs(spark, data_dir), CANDIDATE_SUPPORT))
 
 
 CLOSED_ITEMSETS_SQL = f"""
@@ -82,7 +81,7 @@ CLOSED_ITEMSETS_SQL = f"""
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets that no other frequent itemset contains."""
-    return flat(borders.maximal_itemsets(frequent_itemsets(user_pairs(spark, data_dir), SUPPORT)))
+    return flat(borders.mine_maximal(user_pairs(spark, data_dir), SUPPORT))
 
 
 MAXIMAL_ITEMSETS_SQL = f"""

@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cobasket.operators import estimates
+from cobasket.plans.limits import SKETCH_COUNTERS
 from cobasket.queries import estimates as queries
 from tests.support import brute_force
-from tests.support.frames import frame, keyed, pairs_of, rows
+from tests.support.frames import frame, keyed, pairs_of, rows, settings
 
 
 @pytest.fixture
@@ -65,6 +67,26 @@ def test_a_full_sketch_misses_no_heavy_pair(spark):
     assert 200 <= estimate <= 250
 
 
+@pytest.mark.parametrize("counters", [1000, SKETCH_COUNTERS.default])
+def test_popular_items_and_a_wide_basket_are_sketched_too(spark, tight_limits, counters):
+    rng, items = random.Random(0), [f"i{number}" for number in range(100)]
+    baskets = {f"u{n}": rng.sample(items, 5) for n in range(3000)}
+    baskets |= {f"same{n}": ["", "x"] for n in range(120)} | {"wide": [*items, "", "x"]}
+    with settings(spark, {SKETCH_COUNTERS.setting: counters}):
+        found = estimates.heavy_pairs(pairs_of(spark, baskets), 0.03, 0.01)
+    assert "approx_top_k" in found._jdf.queryExecution().optimizedPlan().toString()
+    [(a, b, estimate)] = rows(found)
+    assert (a, b) == ("", "x")
+    assert 121 <= estimate <= 121 + 0.01 * len(baskets)
+
+
+def test_the_summary_of_a_hub_is_copied_by_several_tasks(spark, tight_limits):
+    summaries = estimates.item_summaries(pairs_of(spark, {"u": ["hub"]}))
+    watched = frame(spark, [(["hub", f"i{n}"],) for n in range(40)], "itemset array<string>")
+    tasks = rows(estimates._with_summaries(watched, summaries).select(F.spark_partition_id()))
+    assert tasks.total() == 40 > max(tasks.values())
+
+
 def test_few_baskets_are_not_sampled(spark, site, site_dir):
     found = keyed(queries.sampled_itemsets(spark, site_dir), "itemset", "estimate")
     assert found == {",".join(key): n for key, n in brute_force.frequent(site.baskets, 50).items()}

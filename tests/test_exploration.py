@@ -59,6 +59,24 @@ def test_closed_and_maximal_itemsets(spark):
     assert supports(maximal) == {key: n for key, n in known.items() if not above[key]}
 
 
+def test_closed_and_maximal_itemsets_are_mined_directly(spark, limits):
+    baskets = skewed_baskets() | GOLDEN
+    known = brute_force.frequent(baskets, 4)
+    above = {key: [n for other, n in known.items() if set(key) < set(other)] for key in known}
+    closed = borders.mine_closed(pairs_of(spark, baskets), 4)
+    maximal = borders.mine_maximal(pairs_of(spark, baskets), 4)
+    assert supports(closed) == {key: n for key, n in known.items() if n not in above[key]}
+    assert supports(maximal) == {key: n for key, n in known.items() if not above[key]}
+
+
+def test_the_subsets_of_a_large_closed_itemset_are_never_listed(spark):
+    items = tuple(f"i{number:02}" for number in range(40))
+    group = {f"u{number}": items for number in range(50)}
+    assert supports(borders.mine_closed(pairs_of(spark, group), 25)) == {items: 50}
+    passers_by = {f"v{item}": [item] for item in items}
+    assert supports(borders.mine_maximal(pairs_of(spark, group | passers_by), 50)) == {items: 50}
+
+
 def test_negative_border(spark, limits):
     baskets = skewed_baskets()
     known = brute_force.frequent(baskets, 1, max_size=5)
