@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from cobasket.functions.utc import microseconds, period_start, time_cell, utc_da
 from cobasket.operators.candidates import mine_each_chunk
 from cobasket.operators.containment import holders
 from cobasket.operators.mining import frequent_itemsets
-from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import split_hot
+from cobasket.plans.limits import BASKET_WIDTH
+from cobasket.plans.partitioning import shuffle_by
+from cobasket.plans.scratch import materialize, snapshot
+from cobasket.plans.skew import keys_above, split_hot, split_off
 from cobasket.validation import require_at_least
 
 
@@ -114,15 +117,51 @@ def monthly_support(pairs: DataFrame, time: str, itemsets: DataFrame) -> DataFra
 def first_visit_sequences(pairs: DataFrame, time: str, min_support: int) -> DataFrame:
     """``(k, route, support)`` for the orders in which many baskets first gained two or more items.
 
-    A basket that holds an itemset follows at most one order of it, and none if two times are
-    equal. So the frequent itemsets are mined first, and their baskets are counted by order.
+    Equal times are in no order. Routes grow one stop at a time, and only from routes that are
+    frequent in their order, so items that many baskets share in different orders cost little.
     """
-    itemsets = materialize(frequent_itemsets(pairs, min_support, min_size=2))
-    route = F.sort_array(F.arrays_zip("first_seen", "itemset"))["itemset"]
-    no_equal_times = F.size(F.array_distinct("first_seen")) == F.size("itemset")
-    return (
-        holders(pairs, itemsets, time)
-        .groupBy(F.size("itemset").alias("k"), route.alias("route"))
-        .agg(F.count_if(no_equal_times).alias("support"))
-        .where(F.col("support") >= min_support)
+    twos = materialize(frequent_itemsets(pairs, min_support, min_size=2, max_size=2))
+    route = F.sort_array(F.arrays_zip("first_seen", "itemset"))["itemset"].alias("route")
+    in_order = holders(pairs, twos, time).where("first_seen[0] <> first_seen[1]")
+    followed, found = materialize(in_order.select("basket", route)), []
+    while True:
+        frequent = snapshot(keys_above(followed, ["route"], min_support - 1))
+        found.append(frequent.frame)
+        if frequent.rows < 2:
+            routes = reduce(DataFrame.union, found)
+            return routes.selectExpr("size(route) AS k", "route", "row_count AS support")
+        kept = materialize(followed.join(frequent.frame, "route", "left_semi"))
+        followed = _longer_routes(kept, min_support)
+
+
+def _longer_routes(followed: DataFrame, min_support: int) -> DataFrame:
+    """``(basket, route)`` with one more stop, complete for every route that is frequent.
+
+    A basket follows a route exactly if it follows it without the first and without the last stop.
+    """
+    ends = followed.selectExpr(
+        "basket",
+        """stack(2, slice(route, 2, size(route)), false, route[0],
+                    slice(route, 1, size(route) - 1), true, element_at(route, -1)
+           ) AS (middle, is_last, stop)""",
+    )
+    key = ["middle", "basket"]
+    wide = snapshot(keys_above(ends, key, BASKET_WIDTH.of(ends)).select("middle").distinct())
+    ordinary, crowded = split_off(ends, ["middle"], wide)
+    firsts = ordinary.where("NOT is_last").selectExpr(*key, "stop AS first_stop")
+    longer = (
+        shuffle_by(firsts, *key)
+        .join(ordinary.where("is_last").hint("merge"), key)
+        .selectExpr("basket", "array(first_stop) || middle || array(stop) AS route")
+    )
+    if crowded is None:
+        return longer
+
+    # Where a basket has too many ends to pair up, the miner finds the pairs that are frequent.
+    members = materialize(
+        crowded.select(F.struct(*key).alias("basket"), F.expr("(is_last, middle, stop) AS item"))
     )
+    twos = frequent_itemsets(members, min_support, min_size=2, max_size=2)
+    both_ends = materialize(twos.where("itemset[0].is_last <> itemset[1].is_last"))
+    route = "array(itemset[0].stop) || basket.middle || array(itemset[1].stop)"
+    return longer.union(holders(members, both_ends).selectExpr("basket.basket", route))

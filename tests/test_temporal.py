@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations, pairwise
 
 from cobasket.operators import temporal
 from tests.support import brute_force
@@ -68,3 +69,34 @@ def test_sequences_go_by_first_visits_and_equal_times_have_no_order(spark):
     pairs = timed(spark, [(user, *stop) for user in "uv" for stop in stops])
     routes = keyed(temporal.first_visit_sequences(pairs, "time", 2), "route", "support")
     assert routes == dict.fromkeys(map(tuple, "ca cb cd ad bd cad cbd".split()), 2)
+
+
+def frequent_routes(times, min_support, longest):
+    followed = Counter(
+        route
+        for seen in times.values()
+        for length in range(2, longest + 1)
+        for route in combinations(sorted(seen, key=seen.get), length)
+        if all(seen[first] < seen[second] for first, second in pairwise(route))
+    )
+    return {route: support for route, support in followed.items() if support >= min_support}
+
+
+def mined_routes(spark, times, min_support):
+    pairs = timed(spark, [(user, *stop) for user, seen in times.items() for stop in seen.items()])
+    return keyed(temporal.first_visit_sequences(pairs, "time", min_support), "route", "support")
+
+
+def test_sequences_equal_brute_force(spark, limits):
+    rng = random.Random(0)
+    times = {
+        f"u{user}": {item: n + rng.randrange(9) for n, item in enumerate("abcdefghi")}
+        for user in range(12)
+    }
+    assert mined_routes(spark, times, 7) == frequent_routes(times, 7, 9)
+
+
+def test_many_shared_items_in_random_orders_give_few_sequences(spark):
+    rng, items = random.Random(0), [f"i{number}" for number in range(40)]
+    times = {f"u{n}": dict(zip(rng.sample(items, 40), range(40), strict=True)) for n in range(50)}
+    assert mined_routes(spark, times, 25) == frequent_routes(times, 25, 3)
