@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,37 +109,71 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return nodes.frame.join(scores, "node").select("item", "score")
 
 
-def label_communities(
-    links: DataFrame, max_iterations: int = 20, tolerance: float = 0.005
-) -> DataFrame:
+def label_communities(links: DataFrame) -> DataFrame:
     """``(item, community, size)`` from undirected ``(item_a, item_b, weight)`` links.
 
-    Weighted label propagation: each item takes the label with the most weight among its
-    neighbours. It also votes for its own label with the weight of its strongest link, and ties go
-    to the label that began at the stronger item, so two neighbours do not swap labels for ever.
-    Stops once at most ``tolerance`` of the items change. The least item names its community.
+    Weighted label propagation, until no item wants another label. An item wants the label with the
+    most weight among its neighbours. It also votes for its own with the weight of its strongest
+    link, and ties go to the label that began at the stronger item.
+
+    Neighbours that moved at once could undo each other's gain for ever. So in each step the items
+    are put in a random order, and one moves only if it gains whatever those before it do. The
+    weight inside communities then rises with every step. The least item names its community.
     """
-    require_at_least(1, max_iterations=max_iterations)
     # Whole-number votes add up the same in any order, which keeps ties reproducible.
-    nodes, edges = _numbered(links.withColumn("weight", F.ceil(F.col("weight") * 1e6)))
+    weight = F.greatest(F.ceil(F.col("weight") * 1e6), F.lit(1))
+    nodes, edges = _numbered(links.where("item_a <> item_b").withColumn("weight", weight))
     own_votes = nodes.frame.selectExpr("node", "node AS next", "strongest AS weight")
     votes = own_votes.union(edges.select(own_votes.columns))
-    labels = nodes.frame.selectExpr("node", "node AS label")
+    labels, wishes = nodes.frame.selectExpr("node", "node AS label"), None
     with pinned_join(votes, "node", "next") as along_edges:
-        for _ in range(max_iterations):
-            elected = snapshot(
-                along_edges(labels)
-                .groupBy("next", "label")
-                .agg(F.expr("-sum(weight) AS rank"), F.expr("max(node = next) AS kept"))
-                .groupBy("next")
-                .agg(F.min(F.struct("rank", "label", "kept")).alias("winner"))
-                .selectExpr("next AS node", "winner.label", "winner.kept"),
-                changed=F.count_if(~F.col("kept")),
-            )
-            labels = elected.frame.select("node", "label")
-            if elected.metrics["changed"] <= tolerance * elected.rows:
+        for step in count():
+            superseded = wishes
+            wishes = snapshot(_wishes(along_edges(labels)), open=F.expr("count_if(wish <> label)"))
+            if superseded is not None:
+                superseded.discard()
+            if not wishes.metrics["open"]:
                 break
-    return _named_groups(materialize(nodes.frame.join(labels, "node")), "community")
+            movers = along_edges(wishes.frame.where("wish <> label"))
+            labels = _grant_safe_wishes(wishes.frame, movers, step)
+    return _named_groups(materialize(nodes.frame.join(wishes.frame, "node")), "community")
+
+
+def _wishes(votes: DataFrame) -> DataFrame:
+    """``(node, label, wish, gain)``, the gain being in the weight of like-labelled neighbours."""
+    return (
+        votes.groupBy("next", "label")
+        .agg(
+            F.expr("-sum(weight) AS rank"),
+            F.expr("sum(if(node = next, 0, weight)) AS pull"),
+            F.expr("max(node = next) AS is_own"),
+        )
+        .groupBy("next")
+        .agg(
+            F.expr("min((rank, label, pull)) AS best"),
+            F.expr("max(if(is_own, (label, pull), NULL)) AS own"),
+        )
+        .selectExpr(
+            "next AS node", "own.label", "best.label AS wish", "best.pull - own.pull AS gain"
+        )
+    )
+
+
+def _grant_safe_wishes(wishes: DataFrame, movers: DataFrame, step: int) -> DataFrame:
+    """The next ``(node, label)``. ``movers`` has each open wish once per neighbour ``next``.
+
+    A neighbour that comes earlier lowers a gain if it leaves the wished label or joins the own one.
+    """
+    earlier = movers.where(f"xxhash64({step}, node) < xxhash64({step}, next)")
+    open_wishes = wishes.where("wish <> label")
+    risks = (
+        earlier.selectExpr("next AS node", "weight", "label AS leaves", "wish AS joins")
+        .join(open_wishes, "node")
+        .groupBy("node")
+        .agg(F.expr("sum(weight * (int(leaves = wish) + int(joins = label))) AS risk"))
+    )
+    granted = "if(gain > coalesce(risk, 0), wish, label) AS label"
+    return wishes.join(risks, "node", "left").selectExpr("node", granted)
 
 
 def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:

@@ -53,6 +53,19 @@ def test_weakly_linked_cliques_stay_apart(spark, limits):
     }
 
 
+def test_communities_end_stable_on_a_long_chain_and_a_two_sided_graph(spark):
+    rng = random.Random(0)
+    links = [(f"c{n:02}", f"c{n + 1:02}", 1.0) for n in range(70)]
+    links += [(f"l{a}", f"r{b}", rng.choice([1.0, 2.0])) for a in range(6) for b in range(6)]
+    community = keyed(label_communities(frame(spark, links, LINKS)), "item", "community")
+    for item, own in community.items():
+        ends = [(a if b == item else b, weight) for a, b, weight in links if item in (a, b)]
+        votes = Counter({own: max(weight for _, weight in ends)})
+        for other, weight in ends:
+            votes[community[other]] += weight
+        assert votes[own] == max(votes.values())
+
+
 def test_landmarks_do_not_merge_towns_into_one_community(spark, site_dir):
     community = keyed(business_communities(spark, site_dir), "business_id", "community_id")
     first, second = ({community[f"{town}-{n}"] for n in range(36)} for town in ("AZ", "nv"))
