@@ -5,16 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cobasket.plans.ranking import top_rows
-from cobasket.plans.scratch import materialize, snapshot
-from cobasket.validation import require_at_least
+from cobasket.plans.ranking import number_rows
+from cobasket.plans.scratch import materialize, scratch_path, snapshot
+from cobasket.validation import require_at_least, require_share
 
-# Clustering gives the most common categories an axis each. Any others share these axes by hash.
-MAX_AXES = 512
+# Distances that differ by less than this are equal but for rounding.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -36,44 +37,77 @@ def category_profiles(labelled: DataFrame) -> DataFrame:
 
 
 def find_segments(
-    profiles: DataFrame, segments: int, seed: int = 0, max_axes: int = MAX_AXES
+    profiles: DataFrame, segments: int, seed: int = 0, settled_share: float = 0.99
 ) -> Segments:
-    """Cluster the profiles. Means and distances are exact over all categories."""
+    """Cluster the profiles, each category on an axis of its own.
+
+    The result is checked: for at least ``settled_share`` of the baskets, no other segment's mean is
+    nearer. Until that holds, baskets move to their nearest mean, which lowers the sum of distances.
+    """
     require_at_least(2, segments=segments)
-    assigned = materialize(_cluster(profiles, segments, seed, max_axes))
-    shares = profiles.join(assigned, "basket")
-    means = materialize(
-        shares.groupBy("segment", "category")
-        .agg(F.sum("share").alias("share"))
-        .join(assigned.groupBy("segment").count(), "segment")
-        .selectExpr("segment", "category", "share / count AS share")
-    )
+    require_share(settled_share=settled_share)
+    profiles = materialize(profiles)
+    assigned = materialize(_cluster(profiles, segments, seed))
+    while True:
+        means = materialize(
+            profiles.join(assigned, "basket")
+            .groupBy("segment", "category")
+            .agg(F.sum("share").alias("share"))
+            .join(assigned.groupBy("segment").count(), "segment")
+            .selectExpr("segment", "category", "share / count AS share")
+        )
+        measured = _with_distances(profiles, assigned, means)
+        members = snapshot(measured, settled=F.expr("count_if(nearest = segment)"))
+        if members.metrics["settled"] >= settled_share * members.rows:
+            return Segments(members.frame.drop("nearest"), means)
+        assigned = members.frame.selectExpr("basket", "nearest AS segment")
+
+
+def _with_distances(profiles: DataFrame, assigned: DataFrame, means: DataFrame) -> DataFrame:
+    """``(basket, segment, distance, nearest)``. A basket's own segment wins a tie for nearest."""
     # |x - m|^2 = |m|^2 + the sum of x * (x - 2m) over the categories that the basket has.
-    norms = means.groupBy("segment").agg(F.expr("sum(share * share) AS norm"))
-    members = (
-        shares.join(means.withColumnRenamed("share", "mean"), ["segment", "category"])
-        .groupBy("basket", "segment")
-        .agg(F.expr("sum(share * (share - 2 * mean)) AS offset"))
-        .join(norms, "segment")
-        .selectExpr("basket", "segment", "greatest(norm + offset, 0D) AS distance")
+    norms = dict(means.groupBy("segment").agg(F.expr("sum(share * share)")).collect()) or {0: 0.0}
+    share, by_category = F.col("share"), means.groupBy("category").pivot("segment", [*norms])
+    distances = [
+        (norm + F.sum(share * (share - 2 * F.zeroifnull(str(segment)))))
+        for segment, norm in norms.items()
+    ]
+    own = F.map_from_arrays(F.lit([*norms]), "distances")[F.col("segment")]
+    best = F.array_min(F.arrays_zip("distances", F.lit([*norms]).alias("segment")))
+    nearest = F.when(best["distances"] < own - _ROUNDING, best["segment"])
+    return (
+        profiles.join(by_category.sum("share"), "category")
+        .groupBy("basket")
+        .agg(F.array(*distances).alias("distances"))
+        .join(assigned, "basket")
+        .select(
+            "basket",
+            "segment",
+            F.greatest(own, F.lit(0.0)).alias("distance"),
+            F.coalesce(nearest, "segment").alias("nearest"),
+        )
     )
-    return Segments(members, means)
 
 
-def _cluster(profiles: DataFrame, segments: int, seed: int, max_axes: int) -> DataFrame:
-    """``(basket, segment)``"""
-    by_use = profiles.groupBy("category").count()
-    common = snapshot(top_rows(by_use, [F.desc("count"), "category"], max_axes))
-    if not common.rows:
+def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """A first ``(basket, segment)``, from MLlib's k-means on sparse vectors."""
+    spark = profiles.sparkSession
+    categories = materialize(profiles.select("category").distinct())
+    axes = snapshot(number_rows(categories, [], ["category"]))
+    if not axes.rows:
         return profiles.selectExpr("basket", "0 AS segment")
 
-    axis = F.coalesce(F.col("position") - 1, F.pmod(F.hash("category"), F.lit(common.rows)))
-    coordinates = [f"sum(if(axis = {n}, share, 0))" for n in range(common.rows)]
-    vectors = materialize(
-        profiles.join(common.frame, "category", "left")
-        .withColumn("axis", axis)
+    # SQL cannot make a sparse vector, but a struct of its fields is read back from Parquet as one.
+    path = scratch_path(spark, "vectors")
+    fields = f"0Y AS type, {axes.rows} AS size, entries.axis AS indices, entries.share AS values"
+    (
+        profiles.join(axes.frame, "category")
         .groupBy("basket")
-        .agg(F.expr(f"array({', '.join(coordinates)}) AS features"))
-    ).withColumn("features", array_to_vector("features"))
+        .agg(F.expr("sort_array(collect_list((int(position - 1) AS axis, share))) AS entries"))
+        .selectExpr("basket", f"struct({fields}) AS features")
+        .write.parquet(path)
+    )
+    schema = StructType([profiles.schema["basket"]]).add("features", VectorUDT())
+    vectors = spark.read.schema(schema).parquet(path)
     k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select("basket", "segment")

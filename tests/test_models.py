@@ -105,3 +105,22 @@ def test_fewer_profiles_than_segments(spark):
     members = keyed(found.members, "basket", "segment", "distance")
     assert members["u"] == members["v"] != members["w"]
     assert [distance for _, distance in members.values()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("poor_start", [False, True])
+def test_segments_settle_among_very_many_categories(spark, monkeypatch, poor_start):
+    rng, profiles = np.random.default_rng(0), np.zeros((160, 1200))
+    for user, profile in enumerate(profiles):
+        profile[150 * (user % 8) + rng.choice(150, 120, replace=False)] = 1 / 120
+    values = [(int(user), f"c{axis}", 1 / 120) for user, axis in np.argwhere(profiles)]
+    if poor_start:
+        start = spark.range(160).selectExpr("id AS basket", "int((id + id DIV 100) % 8) AS segment")
+        monkeypatch.setattr("cobasket.models.segments._cluster", lambda *_: start)
+
+    found = find_segments(frame(spark, values, "basket long, category string, share double"), 8)
+    _, segments, distances = map(np.array, zip(*sorted(rows(found.members)), strict=True))
+    used = np.unique(segments)
+    means = np.array([profiles[segments == segment].mean(axis=0) for segment in used])
+    to_means = ((profiles[:, None] - means) ** 2).sum(axis=2)
+    assert np.mean(used[to_means.argmin(axis=1)] == segments) >= 0.95
+    assert distances.sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
