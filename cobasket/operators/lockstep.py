@@ -1,9 +1,10 @@
 """Baskets that keep gaining the same items at about the same time.
 
 Visits are matched within time cells as long as the window. A *crowded* item, with very many
-visitors in one cell, would pair them all up. So each basket leaves out its most crowded items, one
-fewer than a result must share. Any two baskets in the result still meet at the least crowded item
-they share, and crowded items are then looked up for the baskets that met.
+visitors in one cell, would pair them all up. So each basket leaves out its most crowded items, two
+fewer than a result must share. Two baskets in the result then meet at an item without a crowd, or
+at the two least crowded items that they share. So in crowds they are matched on two visits at once,
+which few baskets have in common by chance. Crowded items are then looked up for those that met.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.functions.utc import microseconds, time_cell
-from cobasket.plans.limits import CROWD
+from cobasket.plans.limits import BASKET_WIDTH, CROWD
 from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import keys_above
+from cobasket.plans.skew import Salting, keys_above, split_off
 from cobasket.validation import require_at_least
 
 
@@ -73,18 +74,72 @@ def _meetings(visits: DataFrame, window: timedelta) -> DataFrame:
     return _distinct_meetings(matches.where((F.col("a") != F.col("b")) & _within(window)))
 
 
+def _meetings_in_crowds(in_crowd: DataFrame, window: timedelta, min_items: int) -> DataFrame:
+    """``(a, b)``, with repeats, including all that coincide at ``min_items`` crowded items."""
+    if min_items == 1:
+        return _single_meetings(in_crowd, in_crowd, window)
+    crowded_items = in_crowd.select("basket", "item", "crowd").distinct()
+    left_out = top_per_group(crowded_items, ["basket"], [F.desc("crowd"), "item"], min_items - 2)
+    kept = materialize(in_crowd.join(left_out, ["basket", "item"], "left_anti"))
+    # A basket with very many visits has too many twos of them, and is matched visit by visit.
+    busy_baskets = snapshot(keys_above(kept, ["basket"], CROWD.of(kept)))
+    ordinary, busy = split_off(kept, ["basket"], busy_baskets)
+    met = _double_meetings(ordinary, window)
+    return met if busy is None else met.union(_single_meetings(busy, kept, window))
+
+
+def _single_meetings(some: DataFrame, everyone: DataFrame, window: timedelta) -> DataFrame:
+    def keyed(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("key", F.struct("item", "cell")).drop("item", "cell")
+
+    probes = keyed(_in_cells(_side(some, "a"), -1, 0, 1))
+    matches = _join_in_tiles(probes, keyed(_side(everyone, "b")))
+    coinciding = matches.where((F.col("a") != F.col("b")) & _within(window))
+    return coinciding.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _double_meetings(visits: DataFrame, window: timedelta) -> DataFrame:
+    """``(a, b)`` with ``a < b``, for each two visits to different items at which they coincide."""
+    visit = F.struct("item", "cell", "first", "last")
+    twos = (
+        visits.groupBy("basket")
+        .agg(F.collect_list(visit).alias("visits"))
+        .withColumn("x", F.explode("visits"))
+        .withColumn("y", F.explode("visits"))
+        .where("x.item < y.item")
+    )
+    probes = twos.withColumn("shift", F.explode(F.lit(list(range(9))))).selectExpr(
+        "basket AS a",
+        "x AS x_a",
+        "y AS y_a",
+        "xxhash64(x.item, x.cell + shift % 3 - 1, y.item, y.cell + shift DIV 3 - 1) AS key",
+    )
+    listed = twos.selectExpr(
+        "basket AS b", "x", "y", "xxhash64(x.item, x.cell, y.item, y.cell) AS key"
+    )
+    gaps = [f"{stop}_a.first - {stop}.last, {stop}.first - {stop}_a.last" for stop in "xy"]
+    coincide = f"a < b AND greatest({', '.join(gaps)}) <= {microseconds(window)}"
+    return _join_in_tiles(probes, listed).where(coincide).select("a", "b")
+
+
+def _join_in_tiles(probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join on ``key``, spreading the baskets ``b`` of a key that is still hot over many tasks."""
+    salting = Salting.measure(listed, "key", max(1, BASKET_WIDTH.of(listed) // 2))
+    tiles = shuffle_by(salting.scatter(listed, "b"), *salting.keys)
+    return salting.replicate(probes).join(tiles.hint("merge"), salting.keys)
+
+
 def _count_around_crowds(
     visits: DataFrame, crowded: DataFrame, window: timedelta, min_items: int
 ) -> DataFrame:
     """``(a, b, items)``, exact wherever it reaches ``min_items``."""
     in_crowd = materialize(visits.join(crowded, "item"))
-    crowded_items = in_crowd.select("basket", "item", "crowd").distinct()
-    left_out = top_per_group(crowded_items, ["basket"], [F.desc("crowd"), "item"], min_items - 1)
+    quiet = _meetings(visits.join(crowded, "item", "left_anti"), window)
     met = (
-        _meetings(visits.join(materialize(left_out), ["basket", "item"], "left_anti"), window)
-        .join(crowded, "item", "left")
+        quiet.selectExpr("a", "b", "1 AS items")
+        .union(_meetings_in_crowds(in_crowd, window, min_items).selectExpr("a", "b", "0"))
         .groupBy("a", "b")
-        .agg(F.count_if(F.col("crowd").isNull()).alias("items"))
+        .agg(F.sum("items").alias("items"))
     )
     loads = materialize(in_crowd.groupBy("basket").agg(F.count_distinct("item"), F.count("*")))
     for side in "ab":

@@ -6,7 +6,9 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from cobasket.operators import lockstep
 from cobasket.operators.lockstep import lockstep_baskets
 from cobasket.operators.similarity import approx_similar_baskets, similar_baskets
 from cobasket.queries.similarity import approx_similar_businesses
@@ -53,7 +55,7 @@ def test_businesses_with_the_same_users_are_found(spark, site, site_dir):
     assert overlaps(approx_similar_businesses(spark, site_dir)) == expected != {}
 
 
-@pytest.mark.parametrize("min_items", [1, 3])
+@pytest.mark.parametrize("min_items", [1, 2, 3])
 def test_lockstep(spark, limits, min_items):
     rng, window = random.Random(0), timedelta(hours=24)
     visits = [
@@ -68,3 +70,25 @@ def test_lockstep(spark, limits, min_items):
     pairs = frame(spark, visits, "basket string, item string, time timestamp")
     expected = Counter((*two, len(items)) for two, items in met.items() if len(items) >= min_items)
     assert rows(lockstep_baskets(pairs, "time", window, min_items)) == expected != Counter()
+
+
+def test_a_crowd_at_eight_items_forms_few_candidates(spark, monkeypatch):
+    moment = "timestamp_seconds(pmod(xxhash64(id % 7999, item), 30 * 86400) + id) AS time"
+    users = spark.range(8000).withColumn("item", F.explode(F.lit(list(range(8)))))
+    candidates, search = [], lockstep._meetings_in_crowds
+
+    def spy(*arguments):
+        candidates.append(search(*arguments))
+        return candidates[0]
+
+    monkeypatch.setattr(lockstep, "_meetings_in_crowds", spy)
+    pairs = users.selectExpr("id AS basket", "item", moment)
+    assert rows(lockstep_baskets(pairs, "time", timedelta(hours=24), 8)) == Counter([(0, 7999, 8)])
+    # About 2.1 million pairs of these users coincide at any one item.
+    assert candidates[0].count() < 210_000
+
+
+def test_a_hot_cell_is_paired_up_by_several_tasks(spark, tight_limits):
+    probes, listed = (spark.range(30).selectExpr(f"id AS {side}", "id DIV 99 key") for side in "ab")
+    tasks = rows(lockstep._join_in_tiles(probes, listed).select(F.spark_partition_id()))
+    assert tasks.total() == 900 > max(tasks.values())
