@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobasket.filesystem import child
 from cobasket.jobs.settings import pin_settings
 from cobasket.operators.baskets import basket_lists
-from cobasket.operators.containment import count_support
+from cobasket.operators.containment import count_support, holders
 from cobasket.operators.mining import frequent_itemsets
-from cobasket.plans.scratch import materialize, scratch_scope
-from cobasket.plans.skew import keys_above
+from cobasket.plans.concurrency import concurrently
+from cobasket.plans.ranking import top_per_group
+from cobasket.plans.scratch import Snapshot, materialize, scratch_scope, snapshot
 from cobasket.sources.versioned_table import VersionedTable, latest_by
 from cobasket.validation import require_at_least
 
@@ -23,13 +24,13 @@ class BasketStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "string") -> None:
-        self.table = VersionedTable(spark, path, f"basket {id_type}, item {id_type}")
+        self.table = VersionedTable(spark, path, f"basket {id_type}, item {id_type}", key="basket")
 
     def upsert(self, pairs: DataFrame) -> int | None:
         """Add the pairs not stored yet, and return the new version; ``None`` if there are none."""
         version = self.next_version()
         offered = pairs.select("basket", "item").distinct()
-        new = offered.join(self.table.read(matching=offered), ["basket", "item"], "left_anti")
+        new = offered.join(self.table.log(near=pairs), ["basket", "item"], "left_anti")
         return version if self.table.commit_if_any(version, new) else None
 
     def baskets(self, since: int = 0) -> DataFrame:
@@ -54,7 +55,8 @@ class ItemsetStore:
     """A :class:`BasketStore` together with the frequent itemsets of its baskets.
 
     Only baskets of more than ``larger_than`` items count. Supports never fall, so an update only
-    adds itemsets or raises their support.
+    adds itemsets or raises their support. A stored itemset gains the grown baskets that now hold
+    it. Other baskets are mined only where they could share a new itemset with a grown one.
     """
 
     def __init__(
@@ -71,6 +73,10 @@ class ItemsetStore:
         self.min_support = min_support
         self.larger_than = larger_than
         self.baskets = BasketStore(spark, child(path, "baskets"), id_type)
+        # The memberships of the baskets that count once more, to be looked up by item.
+        self._by_item = VersionedTable(
+            spark, child(path, "by-item"), f"basket {id_type}, item {id_type}", key="item"
+        )
         self._itemsets = VersionedTable(
             spark,
             child(path, "itemsets"),
@@ -88,8 +94,12 @@ class ItemsetStore:
         latest, reflected = self.baskets.table.latest_version(), self._itemsets.latest_version()
         if latest != reflected:
             with scratch_scope(pairs.sparkSession):
-                affected = self._affected_pairs(reflected)
-                self._itemsets.commit(latest, frequent_itemsets(affected, self.min_support))
+                grown = self._grown_baskets(0 if reflected is None else reflected + 1)
+                self._by_item.commit(latest, grown.where("is_new").select("basket", "item"))
+                if reflected is None:
+                    self._itemsets.commit(latest, frequent_itemsets(grown, self.min_support))
+                else:
+                    self._itemsets.commit(latest, self._changed_itemsets(grown))
 
     def itemsets(self, before: int | None = None) -> DataFrame:
         """``(k, itemset, support)`` now, or as they were ``before`` a version of the baskets."""
@@ -109,17 +119,71 @@ class ItemsetStore:
             .withColumn("newly_frequent", F.col("old_support") < self.min_support)
         )
 
-    def _affected_pairs(self, reflected: int | None) -> DataFrame:
-        """The counting baskets, cut down to the items of those that grew after ``reflected``.
+    def _grown_baskets(self, since: int) -> DataFrame:
+        """``(basket, item, is_new)`` for the counting baskets that grew from version ``since`` on.
+
+        All memberships are new in a basket that did not count before.
+        """
+        table, is_old = self.baskets.table, F.col("version") < since
+        members = table.log(near=table.changes(since))
+        sizes = members.groupBy("basket").agg(
+            F.count("*").alias("size"), F.count_if(is_old).alias("old_size")
+        )
+        grown = materialize(sizes.where(f"size > greatest(old_size, {self.larger_than})"))
+        is_new = (~is_old | (F.col("old_size") <= self.larger_than)).alias("is_new")
+        return materialize(members.join(grown, "basket").select("basket", "item", is_new))
+
+    def _changed_itemsets(self, grown: DataFrame) -> DataFrame:
+        """The frequent itemsets whose support the ``grown`` baskets have raised.
 
-        An itemset's support can only have changed if a grown basket holds all of it.
+        Each has a new item. One that is not stored yet also has an anchor, so mining needs only the
+        baskets that hold both.
         """
-        members = self.baskets.table.read()
-        if self.larger_than:
-            large = materialize(keys_above(members, ["basket"], self.larger_than))
-            members = materialize(members.join(large, "basket", "left_semi"))
-        if reflected is None:
-            return members
-        grown = materialize(members.where(F.col("version") > reflected).select("basket").distinct())
-        items = materialize(members.join(grown, "basket", "left_semi").select("item").distinct())
-        return materialize(members.join(items, "item", "left_semi"))
+        stored, members = concurrently(
+            grown.sparkSession,
+            lambda: snapshot(self.itemsets(), largest=F.expr("coalesce(max(k), 0)")),
+            lambda: materialize(self._by_item.read(matching=grown.select("item").distinct())),
+        )
+        roles = materialize(_item_roles(grown, members, stored))
+        baskets = materialize(_with_both_roles(members, roles, "basket").where("has_both"))
+        mined = frequent_itemsets(
+            materialize(members.join(baskets, "basket", "left_semi")), self.min_support
+        )
+
+        # The stored itemsets that lack either are seen only in part by that run.
+        parts = stored.frame.withColumn("item", F.explode("itemset"))
+        unmined = _with_both_roles(parts, roles, *mined.columns).where("items = k AND NOT has_both")
+        unmined = snapshot(unmined.select(mined.columns))
+        changed = mined.join(stored.frame, mined.columns, "left_anti")
+        if not unmined.rows:
+            return changed
+        gained = holders(grown, unmined.frame, "is_new").where("array_contains(first_seen, true)")
+        raised = unmined.frame.join(gained.groupBy("itemset").count(), "itemset")
+        changed = changed.join(unmined.frame, ["k", "itemset"], "left_anti")
+        return changed.union(raised.selectExpr("k", "itemset", "support + count"))
+
+
+def _item_roles(grown: DataFrame, members: DataFrame, stored: Snapshot) -> DataFrame:
+    """``(item, is_new, is_anchor)`` for the items of the ``grown`` baskets.
+
+    Take a basket's items from the most popular down, for as long as they form a stored itemset. The
+    others are its *anchors*: any part of the basket that is not stored has one of them.
+    """
+    ranked = grown.join(materialize(members.groupBy("item").count()), "item")
+    popular_first = [F.desc("count"), "item"]
+    leading = top_per_group(ranked, ["basket"], popular_first, stored.metrics["largest"])
+    so_far = F.collect_list("item").over(Window.partitionBy("basket").orderBy("position"))
+    prefixes = leading.withColumn("itemset", F.sort_array(so_far))
+    covered = prefixes.join(stored.frame, "itemset", "left_semi")
+    return (
+        grown.selectExpr("item", "is_new", "1 AS uncovered")
+        .union(covered.selectExpr("item", "is_new", "-1"))
+        .groupBy("item")
+        .agg(F.bool_or("is_new").alias("is_new"), (F.sum("uncovered") > 0).alias("is_anchor"))
+    )
+
+
+def _with_both_roles(rows: DataFrame, roles: DataFrame, *keys: str) -> DataFrame:
+    """Per key, how many of its ``items`` have roles, and if it has a new one and an anchor."""
+    has_both = (F.bool_or("is_new") & F.bool_or("is_anchor")).alias("has_both")
+    return rows.join(roles, "item").groupBy(*keys).agg(F.count("*").alias("items"), has_both)

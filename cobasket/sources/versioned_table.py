@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.filesystem import child, list_names, write_text
+from cobasket.filesystem import child
+from cobasket.sources.buckets import TableFolder
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_CHANGES, _BASE = "changes=", "base="
+
+class _Part(NamedTuple):
+    """A folder that holds the changes of ``version`` or, as a base, all rows up to it."""
+
+    folder: str
+    version: int
+    is_base: bool
 
 
 def combined_by(combine: Callable[[str], Column], *keys: str) -> Fold:
@@ -30,15 +39,15 @@ def latest_by(*keys: str) -> Fold:
     return combined_by(lambda name: F.max_by(name, "version"), *keys)
 
 
-class VersionedTable:
+class VersionedTable(TableFolder):
     """One folder of changed rows per version. There must be one writer at a time.
 
-    A version counts once its marker in ``_commits`` exists, and never changes afterwards, so
-    :meth:`read` sees all of an update or none.
+    A version counts once the table's state lists it, so :meth:`read` sees all of an update or none.
 
-    Without a ``fold`` rows are only appended, and the table is also a plain Parquet dataset. With
-    one, it combines the changes into the current rows, which are written as a ``base`` every
-    ``compact_every`` versions. Folders before the last two bases are left for the owner to expire.
+    A ``fold`` combines the changes into the current rows. With a ``key``, a reader can ask for just
+    the buckets of the keys that it needs. With either, all rows are written as a base every
+    ``compact_every`` versions, and the folders before the last two bases are used again, so their
+    number is bounded. With neither, rows are only appended and form a plain Parquet dataset.
     """
 
     def __init__(
@@ -48,16 +57,15 @@ class VersionedTable:
         schema: str,
         fold: Fold | None = None,
         compact_every: int = 32,
+        key: str | None = None,
     ) -> None:
-        self.spark = spark
-        self.path = str(path)
-        self._schema = f"{schema}, version long"
+        super().__init__(spark, path, f"{schema}, version long", key)
         self._fold = fold
         self._compact_every = compact_every
 
     def latest_version(self) -> int | None:
         """The last committed version, if any."""
-        return max(self._committed(_CHANGES), default=None)
+        return max((part.version for part in self._parts()), default=None)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Add ``version``. Committing the latest version again, as after a crash, has no effect."""
@@ -68,60 +76,66 @@ class VersionedTable:
             # A stream saves its state only when its batch is computed, so compute it anyway.
             changes.write.format("noop").mode("overwrite").save()
             return
-        self._write_changes(version, changes)
-        self._publish(version)
+        self._publish(self._write_changes(version, changes))
 
     def commit_if_any(self, version: int, changes: DataFrame) -> bool:
         """Add the new ``version`` unless ``changes`` is empty, and tell whether it was added."""
-        observation = Observation()
-        self._write_changes(version, changes.observe(observation, F.count("*").alias("rows")))
-        if observation.get["rows"]:
-            self._publish(version)
-        return observation.get["rows"] > 0
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that ``version`` added."""
-        return self._open([f"{_CHANGES}{version}"])
-
-    def log(self, before: int | None = None) -> DataFrame:
-        """The unfolded rows of all versions, or of those ``before`` one."""
-        return self._open(self._folders(before))
+        part = self._write_changes(version, changes)
+        has_rows = not self._open([part.folder]).isEmpty()
+        if has_rows:
+            self._publish(part)
+        return has_rows
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows that the versions from ``since`` on added."""
+        parts = [part for part in self._parts() if part.version >= since]
+        # A base is needed only if it comes first, in place of changes that have expired.
+        folders = [part.folder for part in parts if part is parts[0] or not part.is_base]
+        return self._open(folders).where(F.col("version") >= since)
+
+    def log(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The unfolded rows of all versions or those ``before`` one, in all buckets or some.
+
+        Given ``near``, only the buckets that its keys fall in are read.
+        """
+        parts, buckets = self._parts(), self._buckets_of(near)
+        if before is not None and self._fold is None:
+            return self._open(_since_last_base(parts), buckets).where(F.col("version") < before)
+        if before is not None and parts and parts[0].is_base and parts[0].version >= before:
+            raise ValueError(f"{self.path} no longer has the versions before {before}")
+        earlier = [part for part in parts if before is None or part.version < before]
+        return self._open(_since_last_base(earlier), buckets)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or ``before`` a version; given ``matching``, only those with its keys.
-
-        One task may then fold all rows of such a key. Join afterwards where a key may be hot.
-        """
-        log = self.log(before)
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
-        return log if self._fold is None else self._fold(log)
-
-    def _committed(self, kind: str) -> list[int]:
-        names = list_names(self.spark, child(self.path, "_commits"))
-        return [int(name.removeprefix(kind)) for name in names if name.startswith(kind)]
-
-    def _folders(self, before: int | None) -> list[str]:
-        def visible(kind: str) -> list[int]:
-            return [n for n in self._committed(kind) if before is None or n < before]
-
-        base = max(visible(_BASE), default=-1)
-        folders = [f"{_CHANGES}{version}" for version in visible(_CHANGES) if version > base]
-        return folders if base < 0 else [f"{_BASE}{base}", *folders]
-
-    def _open(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        paths = [child(self.path, folder) for folder in folders]
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _write_changes(self, version: int, changes: DataFrame) -> None:
+        """The rows now or ``before`` a version; given ``matching``, only those with its keys."""
+        log = self.log(before, near=matching)
+        rows = log if self._fold is None else self._fold(log)
+        if matching is None:
+            return rows
+        return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._state().get("parts", [])]
+
+    def _write(self, rows: DataFrame, version: int, is_base: bool) -> _Part:
+        used = {part.folder for part in self._parts()}
+        folder = next(name for n in count() if (name := f"part={n}") not in used)
+        self._writer(rows).parquet(child(self.path, folder))
+        return _Part(folder, version, is_base)
+
+    def _write_changes(self, version: int, changes: DataFrame) -> _Part:
         rows = changes.withColumn("version", F.lit(version).cast("long"))
-        rows.write.parquet(child(self.path, f"{_CHANGES}{version}"), mode="overwrite")
+        return self._write(rows, version, is_base=False)
+
+    def _publish(self, written: _Part) -> None:
+        parts = [*self._parts(), written]
+        self._record(parts=parts)
+        recent = len(_since_last_base(parts))
+        if (self._fold or self._key) and recent > self._compact_every:
+            base = self._write(self.read(), written.version, is_base=True)
+            self._record(parts=[*parts[-recent:], base])
+
 
-    def _publish(self, version: int) -> None:
-        write_text(self.spark, child(self.path, "_commits", f"{_CHANGES}{version}"), "")
-        if self._fold is not None and len(self._folders(None)) > self._compact_every:
-            self.read().write.parquet(child(self.path, f"{_BASE}{version}"), mode="overwrite")
-            write_text(self.spark, child(self.path, "_commits", f"{_BASE}{version}"), "")
+def _since_last_base(parts: list[_Part]) -> list[str]:
+    start = max((place for place, part in enumerate(parts) if part.is_base), default=0)
+    return [part.folder for part in parts[start:]]

@@ -61,8 +61,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last committed batch."""
 
-    def _table(self, name: str, schema: str, fold: Fold | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, child(self.path, name), schema, fold)
+    def _table(
+        self, name: str, schema: str, fold: Fold | None = None, key: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, child(self.path, name), schema, fold, key=key)
 
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):

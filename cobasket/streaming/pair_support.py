@@ -11,7 +11,7 @@ from cobasket.plans.limits import BASKET_WIDTH
 from cobasket.plans.partitioning import shuffle_by
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import Salting
+from cobasket.plans.skew import Salting, keys_above
 from cobasket.sources.versioned_table import combined_by
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
@@ -20,10 +20,13 @@ from cobasket.validation import require_at_least
 class PairSupportStream(StreamJob):
     """Keeps ``(item_a, item_b, support)`` current for the pairs that reach ``min_support``.
 
-    A batch pairs only its new memberships with the rest of their baskets, and stores what that
-    adds to each count. Once a basket is wide, a new item is *deferred* instead of paired. Each
-    item defers fewer than ``min_support / 2`` baskets, so every frequent pair has a stored count,
-    to which :meth:`result` adds the deferred baskets by lookup.
+    An item is paired with nothing until it has ``min_support`` baskets of its own. Its memberships
+    wait until then, and are admitted together. A batch pairs only the newly admitted memberships
+    with the rest of their baskets, and stores what that adds to each count.
+
+    Once a basket is wide, a new item is *deferred* instead of paired. Each item defers fewer than
+    ``min_support / 2`` baskets, so every frequent pair has a stored count, to which :meth:`result`
+    adds the deferred baskets by lookup.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
@@ -32,13 +35,19 @@ class PairSupportStream(StreamJob):
         pin_settings(spark, path, min_support=min_support)
         self.min_support = min_support
         self._max_deferred = (min_support - 1) // 2
-        self.members = self._table("members", "basket string, item string, deferred boolean")
+        self.waiting = self._table("waiting", "basket string, item string", key="item")
+        self.members = self._table(
+            "members", "basket string, item string, deferred boolean", key="basket"
+        )
+        self.deferrals = self._table(
+            "deferrals", "item string, count long", combined_by(F.sum, "item"), key="item"
+        )
         self.counts = self._table(
             "counts", "a string, b string, support long", combined_by(F.sum, "a", "b")
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        offered = batch.select("basket", "item")
+        offered = materialize(self._admit(batch.select("basket", "item"), version))
         baskets = offered.select("basket")
         known = materialize(self.members.read(before=version, matching=baskets.distinct()))
         salting = Salting.measure(
@@ -46,7 +55,10 @@ class PairSupportStream(StreamJob):
         )
         new = offered.distinct().join(known, ["basket", "item"], "left_anti")
         self.members.commit(version, self._mark_deferred(new, version, salting.hubs))
-        self.counts.commit(version, _added_counts(self.members.changes(version), known, salting))
+        added = self.members.changes(version)
+        if salting.hubs.rows:
+            self.deferrals.commit(version, added.where("deferred").groupBy("item").count())
+        self.counts.commit(version, _added_counts(added, known, salting))
 
     def result(self) -> DataFrame:
         counts, members = self.counts.read().drop("version"), self.members.read()
@@ -63,12 +75,30 @@ class PairSupportStream(StreamJob):
         frequent = counts.where(F.col("support") >= self.min_support)
         return frequent.toDF("item_a", "item_b", "support")
 
+    def _admit(self, pairs: DataFrame, version: int) -> DataFrame:
+        """The pairs of frequent items, and the waiting pairs of items that have just become so.
+
+        ``waiting`` keeps just enough of an item's first baskets to tell that it is frequent.
+        """
+        items = materialize(pairs.select("item").distinct())
+        earlier = materialize(self.waiting.read(before=version, matching=items).drop("version"))
+        frequent = materialize(keys_above(earlier, ["item"], self.min_support - 1))
+        undecided = pairs.join(frequent, "item", "left_anti").distinct()
+        unseen = undecided.join(earlier, ["basket", "item"], "left_anti")
+        enough = top_per_group(unseen, ["item"], ["basket"], self.min_support)
+        self.waiting.commit(version, enough.select("basket", "item"))
+
+        waiting = earlier.unionByName(self.waiting.changes(version).drop("version"))
+        now_frequent = materialize(keys_above(waiting, ["item"], self.min_support - 1))
+        held_back = earlier.join(frequent, "item", "left_anti")
+        return pairs.unionByName(held_back).join(now_frequent, "item", "left_semi")
+
     def _mark_deferred(self, new: DataFrame, version: int, wide: Snapshot) -> DataFrame:
         """Defer each item's widest new baskets, as far as its allowance still goes."""
         if not wide.rows:
             return new.withColumn("deferred", F.lit(False))
         new = materialize(new)
-        used = self.members.read(before=version).where("deferred").groupBy("item").count()
+        used = self.deferrals.read(before=version, matching=new.select("item").distinct())
         in_wide, widest_first = new.join(wide.frame, "basket"), [F.desc("row_count"), "basket"]
         chosen = (
             top_per_group(in_wide, ["item"], widest_first, self._max_deferred)

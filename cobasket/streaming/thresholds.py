@@ -1,7 +1,8 @@
 """Telling when a basket grew large or a watched itemset frequent, from pairs with ``loaded_at``.
 
 An early row may arrive last and move such a moment back. So both jobs store each membership's
-earliest time, and after a batch work the moments out again for whatever the batch touched.
+earliest time, and after a batch work the moments out again for the baskets that the batch touched.
+Only those baskets' buckets of the store are read.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cobasket.jobs.settings import fingerprint, pin_settings
 from cobasket.operators.containment import holders
+from cobasket.plans.concurrency import concurrently
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize
 from cobasket.plans.skew import keys_above
@@ -19,6 +21,7 @@ from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
 
 _VISITS = "basket string, item string, loaded_at timestamp"
+_FIRST_VISITS = combined_by(F.min, "basket", "item")
 
 
 def _earliest_visits(pairs: DataFrame) -> DataFrame:
@@ -26,10 +29,9 @@ def _earliest_visits(pairs: DataFrame) -> DataFrame:
 
 
 def _nth_arrivals(rows: DataFrame, key: str, member: str, time: str, n: int) -> DataFrame:
-    """``(key, row_count, time)`` for the keys with ``n`` or more members, at the ``n``-th time."""
+    """``(key, time)`` for the keys with ``n`` or more members, at the ``n``-th time."""
     earliest = top_per_group(rows.select(key, member, time), [key], [time, member], n)
-    nth = earliest.where(F.col("position") == n)
-    return keys_above(rows, [key], n - 1).join(nth, key).select(key, "row_count", time)
+    return earliest.where(F.col("position") == n).select(key, time)
 
 
 class LargeBasketStream(StreamJob):
@@ -40,7 +42,7 @@ class LargeBasketStream(StreamJob):
         require_at_least(0, larger_than=larger_than)
         pin_settings(spark, path, larger_than=larger_than)
         self.larger_than = larger_than
-        self.visits = self._table("visits", _VISITS, combined_by(F.min, "basket", "item"))
+        self.visits = self._table("visits", _VISITS, _FIRST_VISITS, key="basket")
         self.large = self._table(
             "large", "basket string, basket_size long, crossed_at timestamp", latest_by("basket")
         )
@@ -48,14 +50,15 @@ class LargeBasketStream(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.visits.commit(version, _earliest_visits(batch))
         maybe_large = materialize(
-            self.visits.log()
+            self.visits.log(near=self.visits.changes(version))
             .groupBy("basket")
             .agg(F.count("*").alias("logged"), F.max("version").alias("version"))
             .where((F.col("logged") > self.larger_than) & (F.col("version") == version))
             .select("basket")
         )
-        members = materialize(self.visits.read().join(maybe_large, "basket", "left_semi"))
-        large = _nth_arrivals(members, "basket", "item", "loaded_at", self.larger_than + 1)
+        members = materialize(self.visits.read(matching=maybe_large))
+        crossed = _nth_arrivals(members, "basket", "item", "loaded_at", self.larger_than + 1)
+        large = members.groupBy("basket").count().join(crossed, "basket")
         self.large.commit(version, large.toDF("basket", "basket_size", "crossed_at"))
 
     def result(self) -> DataFrame:
@@ -66,7 +69,8 @@ class WatchlistAlertStream(StreamJob):
     """Keeps ``(itemset_id, support, reached_at)`` for the watched sets that reach ``min_support``.
 
     ``watched`` is a static table of ``(itemset_id, itemset)``. Only visits to its items are stored,
-    so an output folder that was started with other sets is refused.
+    so an output folder that was started with other sets is refused. A set keeps a running support
+    and its earliest ``min_support`` completions, so a popular one is as cheap as any other.
     """
 
     def __init__(
@@ -78,11 +82,18 @@ class WatchlistAlertStream(StreamJob):
         self.watched = materialize(watched.select("itemset_id", "itemset"))
         pin_settings(spark, path, min_support=min_support, watched=fingerprint(self.watched))
         self._items = materialize(self.watched.selectExpr("explode(itemset) AS item").distinct())
-        self.visits = self._table("visits", _VISITS, combined_by(F.min, "basket", "item"))
+        self.visits = self._table("visits", _VISITS, _FIRST_VISITS, key="basket")
         self.completions = self._table(
             "completions",
             "itemset array<string>, basket string, completed_at timestamp",
-            combined_by(F.min, "itemset", "basket"),
+            lambda log: self._earliest(combined_by(F.min, "itemset", "basket")(log)),
+            key="itemset",
+        )
+        self.supports = self._table(
+            "supports",
+            "itemset array<string>, support long",
+            combined_by(F.sum, "itemset"),
+            key="itemset",
         )
         self.alerts = self._table(
             "alerts", "itemset_id long, support long, reached_at timestamp", latest_by("itemset_id")
@@ -91,18 +102,37 @@ class WatchlistAlertStream(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.visits.commit(version, _earliest_visits(batch.join(self._items, "item", "left_semi")))
         baskets = materialize(self.visits.changes(version).select("basket").distinct())
-        visits = materialize(self.visits.log().join(baskets, "basket", "left_semi"))
-        self.completions.commit(version, holders(visits, self.watched, "loaded_at"))
+        seen = F.expr(f"(min(loaded_at) AS at, min(version) = {version} AS is_new) AS seen")
+        visits = self.visits.log(near=baskets).groupBy("basket", "item").agg(seen)
+        visits = materialize(visits.join(baskets, "basket", "left_semi"))
+        held = materialize(
+            holders(visits, self.watched, "seen").selectExpr(
+                "itemset",
+                "basket",
+                "completed_at.at AS completed_at",
+                "array_contains(first_seen.is_new, true) AS is_new",
+            )
+        )
+        added = held.groupBy("itemset").agg(F.count_if("is_new").alias("support"))
+        concurrently(
+            self.spark,
+            lambda: self.completions.commit(version, self._earliest(held.drop("is_new"))),
+            lambda: self.supports.commit(version, added),
+        )
 
-        itemsets = materialize(self.completions.changes(version).select("itemset").distinct())
-        completions = materialize(self.completions.read().join(itemsets, "itemset", "left_semi"))
-        alerts = _nth_arrivals(completions, "itemset", "basket", "completed_at", self.min_support)
+        touched = self.supports.changes(version).select("itemset")
+        completions = self.completions.read(matching=touched)
+        reached = _nth_arrivals(completions, "itemset", "basket", "completed_at", self.min_support)
         self.alerts.commit(
             version,
-            self.watched.join(alerts, "itemset").selectExpr(
-                "itemset_id", "row_count AS support", "completed_at AS reached_at"
-            ),
+            reached.join(self.supports.read(matching=touched), "itemset")
+            .join(self.watched, "itemset")
+            .selectExpr("itemset_id", "support", "completed_at AS reached_at"),
         )
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("version")
+
+    def _earliest(self, completions: DataFrame) -> DataFrame:
+        in_order = ["completed_at", "basket"]
+        return top_per_group(completions, ["itemset"], in_order, self.min_support).drop("position")

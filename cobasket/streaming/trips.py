@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.filesystem import child
 from cobasket.functions.utc import microseconds, time_cell
 from cobasket.jobs.settings import pin_settings
 from cobasket.operators.temporal import chain_spans
 from cobasket.plans.scratch import materialize
-from cobasket.sources.versioned_table import latest_by
+from cobasket.sources.buckets import BucketedTable
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
 
@@ -20,8 +21,9 @@ class TripStream(StreamJob):
     """Keeps ``(basket, started_at, ended_at, items)``, where a pause over ``gap`` ends a trip.
 
     Spark's session windows close at a watermark, whereas here any late row may still extend a trip
-    or join two. So each batch is merged into the stored trips of its baskets. It stores the trips
-    that changed, and marks those that another one absorbed as ``superseded``.
+    or join two. So each batch is merged into the stored trips of its baskets. Their buckets of the
+    Parquet dataset ``trips`` are replaced, so a trip that another absorbed is gone. Merging a batch
+    again changes nothing, which makes a replay harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta) -> None:
@@ -29,12 +31,8 @@ class TripStream(StreamJob):
         require_at_least(1, gap=microseconds(gap))
         pin_settings(spark, path, gap=str(gap))
         self.gap = gap
-        self.trips = self._table(
-            "trips",
-            "basket string, started_at timestamp, ended_at timestamp, items array<string>, "
-            "superseded boolean",
-            lambda log: latest_by("basket", "started_at")(log).where("NOT superseded"),
-        )
+        schema = "basket string, started_at timestamp, ended_at timestamp, items array<string>"
+        self.trips = BucketedTable(spark, child(path, "trips"), schema, "basket")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # One span per ``gap`` of the calendar bounds the rows of even the busiest basket.
@@ -47,34 +45,19 @@ class TripStream(StreamJob):
             )
             .drop("cell")
         )
-        stored = self.trips.read(before=version, matching=arrived.select("basket").distinct())
-        spans = arrived.withColumn("is_new", F.lit(True)).union(
-            stored.select(*arrived.columns, F.lit(False))
-        )
-        absorbed = F.expr("CASE WHEN NOT is_new AND started_at > trip THEN started_at END")
-        changed = (
-            chain_spans(spans, self.gap)
-            .groupBy("basket", "trip")
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-                F.collect_list(absorbed).alias("absorbed"),
-                F.bool_or("is_new").alias("changed"),
+        baskets = materialize(arrived.select("basket").distinct())
+        items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            spans = arrived.union(stored.join(baskets, "basket", "left_semi"))
+            return (
+                chain_spans(spans, self.gap)
+                .groupBy("basket", F.col("trip").alias("started_at"))
+                .agg(F.max("ended_at").alias("ended_at"), items)
+                .union(stored.join(baskets, "basket", "left_anti"))
             )
-            .where("changed")
-            .withColumn("started_at", F.explode(F.array_append("absorbed", F.col("trip"))))
-        )
-        superseded = F.col("started_at") != F.col("trip")
-        self.trips.commit(
-            version,
-            changed.select(
-                "basket",
-                "started_at",
-                "ended_at",
-                F.when(~superseded, F.col("items")).alias("items"),
-                superseded.alias("superseded"),
-            ),
-        )
+
+        self.trips.update(baskets, merged)
 
     def result(self) -> DataFrame:
-        return self.trips.read().drop("superseded", "version")
+        return self.trips.read()

@@ -1,14 +1,18 @@
 """Tables that are updated in place: nothing is lost or doubled by repeats and crashes."""
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cobasket.jobs import stores
 from cobasket.jobs.stores import BasketStore, ItemsetStore
+from cobasket.operators.mining import frequent_itemsets
+from cobasket.sources.buckets import BucketedTable
 from cobasket.sources.versioned_table import VersionedTable, combined_by
 from tests.support import brute_force
-from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows
+from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows, supports
 
 COUNTS = "key string, total long"
 
@@ -65,3 +69,55 @@ def test_an_interrupted_itemset_update_is_completed_by_the_next(spark, tmp_path)
     }
     with pytest.raises(ValueError, match="other parameters"):
         ItemsetStore(spark, tmp_path, 4)
+
+
+def test_folders_stay_few_and_a_lookup_reads_only_its_bucket(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, COUNTS, compact_every=2, key="key")
+    for version in range(12):
+        table.commit(version, frame(spark, [(f"k{n}", version) for n in range(40)], COUNTS))
+
+    assert len(list(tmp_path.glob("part=*"))) <= 7
+    one = frame(spark, [("k7",)], "key string")
+    assert rows(table.read(matching=one), "total") == Counter(zip(range(12)))
+    assert len(table.log(near=one).inputFiles()) <= len(table.log().inputFiles()) / 6
+    assert (table.read(before=3).count(), table.changes(3).count()) == (3 * 40, 9 * 40)
+
+
+def test_an_update_in_place_that_broke_off_is_finished(spark, monkeypatch, tmp_path):
+    table = BucketedTable(spark, tmp_path, COUNTS, "key")
+    first = frame(spark, [(key, 1) for key in "abc"], COUNTS)
+    table.update(first, first.union)
+    monkeypatch.setattr(table, "_finish_update", lambda: None)
+    table.update(first, lambda stored: stored.where("key = 'a'").withColumn("total", F.expr("2L")))
+
+    assert rows(BucketedTable(spark, tmp_path, COUNTS, "key").read()) == Counter([("a", 2)])
+    files = map(str, tmp_path.rglob("*.parquet"))
+    assert set(rows(spark.read.parquet(*files))) == {("a", 2)}
+
+
+def test_one_grown_basket_does_not_mine_a_landmarks_baskets_again(spark, monkeypatch, tmp_path):
+    baskets = {f"u{n}": ["landmark", "tower", f"shop{n // 2}"] for n in range(200)}
+    store = ItemsetStore(spark, tmp_path, 3)
+    store.update(pairs_of(spark, baskets))
+    mined = set()
+
+    def spy(pairs, min_support):
+        mined.update(basket for (basket,) in rows(pairs, "basket"))
+        return frequent_itemsets(pairs, min_support)
+
+    monkeypatch.setattr(stores, "frequent_itemsets", spy)
+    added = {"new": ["landmark", "tower", "shop0"]}
+    store.update(pairs_of(spark, added))
+    assert mined == {"u0", "u1", "new"}
+    assert supports(store.itemsets()) == brute_force.frequent(baskets | added, 3)
+
+
+def test_small_updates_equal_a_full_run(spark, tmp_path):
+    rng, arrived = random.Random(0), []
+    store = ItemsetStore(spark, tmp_path, 4, larger_than=2)
+    for size in (3, 90, 4, 12):
+        batch = [(f"u{rng.randrange(25)}", rng.choice("aaabbccdefg")) for _ in range(size)]
+        store.update(pairs_of(spark, brute_force.group(batch)))
+        arrived += batch
+        large = {key: items for key, items in brute_force.group(arrived).items() if len(items) > 2}
+        assert supports(store.itemsets()) == brute_force.frequent(large, 4)

@@ -15,7 +15,7 @@ from cobasket.streaming.pair_support import PairSupportStream
 from cobasket.streaming.thresholds import LargeBasketStream, WatchlistAlertStream
 from cobasket.streaming.trips import TripStream
 from tests.support import brute_force
-from tests.support.frames import at, frame, keyed, rows, skewed_baskets, supports
+from tests.support.frames import at, frame, keyed, pairs_of, rows, skewed_baskets, supports
 
 VISITS = "basket string, item string, reviewed_at timestamp, loaded_at timestamp"
 BASKETS = skewed_baskets()
@@ -77,6 +77,18 @@ def test_pair_support(spark, limits, output, visits):
     )
 
 
+def test_items_are_paired_only_once_they_are_frequent(spark, output):
+    job = PairSupportStream(spark, output, 10)
+    wide = spark.range(25_000).selectExpr("string(id % 5) AS basket", "string(id DIV 5) AS item")
+    job.apply(wide, 0)
+    assert job.counts.log().isEmpty()
+
+    later = pairs_of(spark, {f"u{n}": ["1", "2", "3"][: 2 + (n > 1)] for n in range(6)})
+    job.apply(later, 1)
+    job.apply(later, 1)
+    assert rows(job.result()) == Counter([("1", "2", 11)])
+
+
 def test_large_baskets(spark, output, visits):
     first = first_loads(visits)
     times = {user: sorted(first[user, item] for item in set(BASKETS[user])) for user in BASKETS}
@@ -109,6 +121,14 @@ def test_trips_are_extended_and_joined_by_late_rows(spark, output, visits):
     assert found == Counter(brute_force.trips(visits, gap))
 
 
+def test_no_file_keeps_a_trip_that_was_absorbed(spark, output):
+    job = TripStream(spark, output, timedelta(hours=48))
+    for version, hours in enumerate([(0, 90), (45,)]):
+        job.apply(frame(spark, [("u", "a", at(hour), None) for hour in hours], VISITS), version)
+    files = map(str, Path(output).rglob("*.parquet"))
+    assert set(rows(spark.read.parquet(*files))) == {("u", at(0), at(90), ("a",))}
+
+
 def test_weekly_support_sets_late_rows_aside(spark, output):
     # Hour 24 starts a Monday in UTC.
     on_time = [("u", "a", 23, 191), ("u", "a", 24, 0), ("u", "a", 30, 31), ("v", "a", 24, 25)]
