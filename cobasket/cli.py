@@ -6,10 +6,28 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from cobasket.jobs import extraction, mining
 from cobasket.queries.catalog import QUERIES, run_query
+from cobasket.queries.common import table
 from cobasket.session import cluster_session
 
+
+def mine_state_reviews(
+    spark: SparkSession,
+    state: str,
+    size_filter: int,
+    support: int,
+    chunks: int,
+    data_dir: str,
+    output_path: str,
+) -> None:
+    """Extract one state's reviews from the Parquet tables, and mine their large baskets."""
+    reviews, businesses = table(spark, data_dir, "reviews"), table(spark, data_dir, "businesses")
+    mining.mine_state_reviews(reviews, businesses, state, size_filter, support, chunks, output_path)
+
+
 # Each takes the session first. Its other parameters become the arguments described below.
 _JOBS = (
     extraction.extract_state_pairs,
@@ -18,6 +36,7 @@ _JOBS = (
     mining.mine_large_baskets,
     mining.mine_item_pruned,
     mining.mine_subset_pruned,
+    mine_state_reviews,
     run_query,
 )
 

@@ -110,7 +110,7 @@ def basket_positions(pairs: DataFrame) -> DataFrame:
 def size_profile(pairs: DataFrame) -> DataFrame:
     """Per basket size: its baskets, the larger ones, and the pairs and triples they hold.
 
-    A number of combinations too large for a long is null.
+    The triples are an exact decimal, as one basket of four million items overflows a long.
     """
     histogram = basket_sizes(pairs).groupBy("basket_size").agg(F.count("*").alias("baskets"))
     # n pairs allow fewer than sqrt(2n) different sizes, so this window is small at any scale.
@@ -120,6 +120,6 @@ def size_profile(pairs: DataFrame) -> DataFrame:
         size,
         baskets,
         (this_or_larger - baskets).alias("larger_baskets"),
-        (baskets * combinations(size, 2)).try_cast("long").alias("pair_combinations"),
-        (baskets * combinations(size, 3)).try_cast("long").alias("triple_combinations"),
+        (baskets * combinations(size, 2)).cast("long").alias("pair_combinations"),
+        (baskets * combinations(size, 3)).cast("decimal(38, 0)").alias("triple_combinations"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def association_rules(pairs: DataFrame, min_support: int, min_confidence: float)
     """
     require_share(min_confidence=min_confidence)
     confident = _all_rules(pairs, min_support).where(F.col("confidence") >= min_confidence)
-    return confident.withColumn("lift", F.col("confidence") / F.col("base_rate")).drop("base_rate")
+    lift = F.col("confidence") / F.try_divide("base.hits", "base.tries")
+    return confident.select("antecedent", "consequent", "support", "confidence", lift.alias("lift"))
 
 
 def productive_rules(
@@ -36,16 +39,27 @@ def productive_rules(
     """
     require_share(min_confidence=min_confidence, min_improvement=min_improvement)
     rules = materialize(_all_rules(pairs, min_support))
-    simpler = rules.selectExpr("antecedent AS subset", "consequent", "confidence AS without")
-    best_without = F.max(F.coalesce("without", "base_rate"))
+    simpler = rules.selectExpr("antecedent AS subset", "consequent", "own AS without")
+    hits, tries, hits_without, tries_without = (
+        F.col(name).cast("decimal(18, 0)")
+        for name in ("own.hits", "own.tries", "without.hits", "without.tries")
+    )
+    # Compared in whole numbers, since 0.60 - 0.55 is less than 0.05 in floating point.
+    least = Fraction(str(min_improvement))
+    gain = (hits * tries_without - hits_without * tries) * least.denominator
     return (
         rules.where(F.col("confidence") >= min_confidence)
         .withColumn("dropped", F.explode("antecedent"))
         .withColumn("subset", F.array_remove("antecedent", F.col("dropped")))
         .join(simpler, ["subset", "consequent"], "left")
+        .withColumn("without", F.coalesce("without", "base"))
         .groupBy("antecedent", "consequent", "support", "confidence")
-        .agg((F.col("confidence") - best_without).alias("improvement"))
-        .where(F.col("improvement") >= min_improvement)
+        .agg(
+            F.expr("confidence - max(without.hits / without.tries) AS improvement"),
+            F.bool_and(gain >= tries * tries_without * least.numerator).alias("is_productive"),
+        )
+        .where("is_productive")
+        .drop("is_productive")
     )
 
 
@@ -96,7 +110,10 @@ def evaluate_rules(rules: DataFrame, training: DataFrame, later: DataFrame) -> D
 
 
 def _all_rules(pairs: DataFrame, min_support: int) -> DataFrame:
-    """Every split of a frequent itemset, with the consequent's ``base_rate`` among all baskets."""
+    """Every split of a frequent itemset, with the counts behind its confidence.
+
+    ``own`` holds ``hits`` and ``tries`` among the antecedent's baskets, and ``base`` among all.
+    """
     require_at_least(1, min_support=min_support)
     frequent, basket_count = concurrently(
         pairs.sparkSession,
@@ -114,6 +131,7 @@ def _all_rules(pairs: DataFrame, min_support: int) -> DataFrame:
             F.col("item").alias("consequent"),
             "support",
             (F.col("support") / F.col("antecedent_support")).alias("confidence"),
-            F.try_divide("item_support", F.lit(basket_count)).alias("base_rate"),
+            F.expr("(support AS hits, antecedent_support AS tries) AS own"),
+            F.expr(f"(item_support AS hits, {basket_count}L AS tries) AS base"),
         )
     )

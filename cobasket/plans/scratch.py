@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,7 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cobasket-"))
+    own_folder = Path(tempfile.mkdtemp(prefix="cobasket-")).as_uri()
+    system, location = locate(spark, own_folder)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

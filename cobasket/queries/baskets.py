@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from cobasket.functions.itemsets import comma_joined
 from cobasket.jobs.stores import BasketStore
 from cobasket.operators.baskets import basket_lists, basket_positions, size_profile
-from cobasket.plans.scratch import scratch_path
-from cobasket.queries.common import SIZE_FILTER, business_pairs, uploaded_pairs, user_pairs
+from cobasket.queries.common import SIZE_FILTER, business_pairs, output, uploaded_pairs, user_pairs
 from cobasket.queries.sql import REVIEWS, members_of
 
 
-def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each user's sorted businesses as a table, and list it with the large baskets marked."""
-    path = scratch_path(spark, "baskets")
+    path = output(spark, output_dir, "baskets")
     basket_lists(user_pairs(spark, data_dir)).write.parquet(path)
     size = F.size("items").cast("long")
     return spark.read.parquet(path).select(
@@ -56,15 +55,17 @@ BASKET_SIZE_PROFILE_SQL = f"""
     SELECT n AS basket_size, baskets,
            (sum(baskets) OVER (ORDER BY n DESC) - baskets)::BIGINT AS larger_baskets,
            baskets * (n * (n - 1) // 2) AS pair_combinations,
-           baskets * (n * (n - 1) * (n - 2) // 6) AS triple_combinations
+           (baskets * (n::HUGEINT * (n - 1) * (n - 2) // 6))::DECIMAL(38, 0) AS triple_combinations
     FROM (SELECT basket_size AS n, count(DISTINCT basket) AS baskets
           FROM ({members_of(REVIEWS)}) GROUP BY n)
 """
 
 
-def basket_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the baskets, merge the uploaded visits into them twice, and tell what changed."""
-    store = BasketStore(spark, scratch_path(spark, "basket-store"))
+    store = BasketStore(spark, output(spark, output_dir, "basket-store"))
     store.upsert(user_pairs(spark, data_dir))
     first_upload = store.next_version()
     uploads = uploaded_pairs(spark, data_dir)

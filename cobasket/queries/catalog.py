@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cobasket.filesystem import child, list_names
+from cobasket.plans.scratch import scratch_scope
 from cobasket.queries import (
     baskets,
     candidates,
@@ -50,5 +52,10 @@ QUERIES: dict[str, Query] = {
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
-    """Write a query's result as Parquet to ``output_path``, which must not exist yet."""
-    QUERIES[name](spark, data_dir).write.parquet(output_path)
+    """Run a query into an empty folder: its rows go to ``result``, beside whatever it stores."""
+    if list_names(spark, output_path):
+        raise FileExistsError(f"{output_path} is not empty")
+    query = QUERIES[name]
+    folders = [output_path] if "output_dir" in inspect.signature(query).parameters else []
+    with scratch_scope(spark):
+        query(spark, data_dir, *folders).write.parquet(child(output_path, "result"))

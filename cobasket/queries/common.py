@@ -12,6 +12,7 @@ from cobasket.functions.itemsets import comma_joined
 from cobasket.operators.baskets import as_pairs, pairs_from_lists
 from cobasket.operators.candidates import candidate_threshold
 from cobasket.operators.containment import tidy_itemsets
+from cobasket.plans.scratch import scratch_path
 
 STATE = "NV"
 SIZE_FILTER = 70
@@ -30,6 +31,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def output(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a query stores ``name``: in ``output_dir`` to keep it, or else in a scratch folder."""
+    return scratch_path(spark, name) if output_dir is None else child(output_dir, name)
+
+
 def user_pairs(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     """The reviews as pairs, with users as baskets and businesses as items."""
     return as_pairs(table(spark, data_dir, "reviews"), "user_id", "business_id", *others)

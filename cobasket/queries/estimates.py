@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.operators import estimates
-from cobasket.plans.scratch import scratch_path
-from cobasket.queries.common import SUPPORT, business_pairs, flat, user_pairs, watchlist
+from cobasket.queries.common import SUPPORT, business_pairs, flat, output, user_pairs, watchlist
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +27,11 @@ def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(estimates.sampled_itemsets(pairs, min_share=0.005, min_support=SUPPORT))
 
 
-def approx_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_itemset_support(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one summary per business, and estimate the watched sets' support from those alone."""
-    path = scratch_path(spark, "summaries")
+    path = output(spark, output_dir, "summaries")
     estimates.item_summaries(user_pairs(spark, data_dir)).write.parquet(path)
     estimated = estimates.estimate_support(spark.read.parquet(path), watchlist(spark, data_dir))
     return estimated.select("itemset_id", "k", "estimate")

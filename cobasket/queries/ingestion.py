@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from cobasket.jobs.extraction import audit_pair_lines
 from cobasket.operators.listings import audit_extraction
-from cobasket.plans.scratch import scratch_path
-from cobasket.queries.common import STATE, table
+from cobasket.queries.common import STATE, output, table
 from cobasket.sources.json_lines import field_profile
 from cobasket.sources.pair_files import PAIR_COLUMNS, read_pairs_csv, write_pairs_csv
 
 
-def pair_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which raw lines become pairs and why the others do not, storing both kinds."""
-    audited = audit_pair_lines(table(spark, data_dir, "pair_lines"), scratch_path(spark, "audit"))
+    lines = table(spark, data_dir, "pair_lines")
+    audited = audit_pair_lines(lines, output(spark, output_dir, "audit"))
     return audited.select("line_id", "status", *PAIR_COLUMNS)
 
 
@@ -29,9 +29,11 @@ PAIR_LINE_AUDIT_SQL = """
 """
 
 
-def pairs_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the reviews' pairs as CSV, load them again and count the copies of each."""
-    path = scratch_path(spark, "pairs")
+    path = output(spark, output_dir, "pairs")
     write_pairs_csv(table(spark, data_dir, "reviews"), path)
     return read_pairs_csv(spark, path).groupBy(*PAIR_COLUMNS).agg(F.count("*").alias("copies"))
 

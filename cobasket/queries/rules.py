@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.operators import rules
-from cobasket.plans.scratch import scratch_path
 from cobasket.queries.common import (
     CANDIDATE_SUPPORT,
     SUPPORT,
     flat,
+    output,
     past_and_later_pairs,
     user_pairs,
 )
@@ -21,7 +21,7 @@ MIN_IMPROVEMENT = 0.05
 _RULES = f"""
     rules AS MATERIALIZED (
         SELECT a.items, a.itemset AS antecedent, w.consequent, w.support,
-               w.support / a.support AS confidence
+               a.support AS tries, w.support / a.support AS confidence
         FROM (SELECT *, unnest(items) AS consequent FROM itemsets) w
         JOIN itemsets a ON a.items = list_filter(w.items, lambda other: other <> w.consequent)
         WHERE confidence >= {MIN_CONFIDENCE})
@@ -70,7 +70,8 @@ PRODUCTIVE_RULES_SQL = f"""
     JOIN supports rest ON rest.items = subset
     JOIN supports whole ON whole.items = list_sort(list_append(subset, consequent))
     GROUP BY r.items, antecedent, consequent, r.support, confidence
-    HAVING improvement >= {MIN_IMPROVEMENT}
+    HAVING bool_and(r.support * rest.support - whole.support * r.tries
+                    >= {MIN_IMPROVEMENT} * r.tries * rest.support)
 """
 
 
@@ -92,10 +93,12 @@ RULE_RECOMMENDATIONS_SQL = f"""
 """
 
 
-def rule_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_holdout_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save rules from earlier loads, then measure how often each came true later."""
     past, later = past_and_later_pairs(spark, data_dir)
-    path = scratch_path(spark, "rules")
+    path = output(spark, output_dir, "rules")
     rules.association_rules(past, CANDIDATE_SUPPORT, MIN_CONFIDENCE).write.parquet(path)
     evaluated = rules.evaluate_rules(spark.read.parquet(path), past, later)
     return flat(evaluated, "antecedent").drop("support", "lift")

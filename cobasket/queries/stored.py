@@ -1,6 +1,6 @@
 """Mining whose results are written, replaced, resumed or updated.
 
-These queries run the jobs into a scratch folder. Call the jobs themselves to keep the output.
+What these queries store is kept if they are given an ``output_dir``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cobasket.operators.baskets import count_baskets, large_baskets
 from cobasket.operators.candidates import candidate_itemsets
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.concurrency import concurrently
-from cobasket.plans.scratch import materialize, scratch_path
+from cobasket.plans.scratch import materialize
 from cobasket.queries.common import (
     CANDIDATE_SUPPORT,
     CHUNKS,
@@ -25,6 +25,7 @@ from cobasket.queries.common import (
     STATE,
     SUPPORT,
     flat,
+    output,
     past_and_later_pairs,
     table,
     user_pairs,
@@ -34,11 +35,14 @@ from cobasket.sources.itemset_table import CANDIDATES, FREQUENT, section_totals
 from cobasket.sources.reports import TUPLE_STYLE, export_itemsets, export_lines
 
 
-def mine_state_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_state_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The frequent itemsets of one state's most active users: extract, filter, mine and report."""
     reviews, businesses = table(spark, data_dir, "reviews"), table(spark, data_dir, "businesses")
+    folder = output(spark, output_dir, "state")
     stored = mining.mine_state_reviews(
-        reviews, businesses, STATE, SIZE_FILTER, SUPPORT, CHUNKS, scratch_path(spark, "state")
+        reviews, businesses, STATE, SIZE_FILTER, SUPPORT, CHUNKS, folder
     )
     return flat(stored.where(F.col("section") == FREQUENT).drop("section"))
 
@@ -49,9 +53,11 @@ _STATE_REVIEWS = f"""
 MINE_STATE_REVIEWS_SQL = itemsets_of(members_of(_STATE_REVIEWS, SIZE_FILTER), SUPPORT)
 
 
-def mine_resume_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_resume_levels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mine into a store, stop once size 2 is stored, and let a second run finish it."""
-    pairs, store = user_pairs(spark, data_dir), scratch_path(spark, "resumable")
+    pairs, store = user_pairs(spark, data_dir), output(spark, output_dir, "resumable")
     mine_resumably(pairs, SUPPORT, CHUNKS, store, stop_after=2)
     return flat(mine_resumably(pairs, SUPPORT, CHUNKS, store))
 
@@ -63,16 +69,18 @@ MINE_RESUME_LEVELS_SQL = f"""
 """
 
 
-def mine_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_rerun_replaces(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mine three times into one folder, ever more strictly, and total what it holds after each.
 
     The last support is above the number of baskets, so that nothing is frequent.
     """
     large = large_baskets(user_pairs(spark, data_dir), SIZE_FILTER)
-    output = scratch_path(spark, "reruns")
+    folder = output(spark, output_dir, "reruns")
 
     def run(number: int, support: int) -> DataFrame:
-        stored = mining.publish(candidate_itemsets(large, support, CHUNKS), output, TUPLE_STYLE)
+        stored = mining.publish(candidate_itemsets(large, support, CHUNKS), folder, TUPLE_STYLE)
         return materialize(section_totals(stored)).select(
             F.lit(number).alias("run"),
             "section",
@@ -96,10 +104,12 @@ MINE_RERUN_REPLACES_SQL = f"""
 """
 
 
-def ordered_itemset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_itemset_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the candidates as ordered text files, one per line, and list those lines."""
     itemsets = materialize(frequent_itemsets(user_pairs(spark, data_dir), CANDIDATE_SUPPORT))
-    path = scratch_path(spark, "export")
+    path = output(spark, output_dir, "export")
     lines, _ = concurrently(
         spark, lambda: export_lines(itemsets), lambda: export_itemsets(itemsets, path)
     )
@@ -114,10 +124,12 @@ ORDERED_ITEMSET_EXPORT_SQL = f"""
 """
 
 
-def incremental_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_itemsets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the itemsets of earlier loads, apply the later ones twice, and show what changed."""
     past, later = past_and_later_pairs(spark, data_dir)
-    store = ItemsetStore(spark, scratch_path(spark, "itemset-store"), SUPPORT)
+    store = ItemsetStore(spark, output(spark, output_dir, "itemset-store"), SUPPORT)
     store.update(past)
     update = store.baskets.next_version()
     store.update(later)

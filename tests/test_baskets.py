@@ -53,6 +53,13 @@ def test_size_profile(spark):
     )
 
 
+def test_the_profile_counts_more_triples_than_a_long_holds(spark, monkeypatch):
+    sizes = frame(spark, [("u", 4_000_000), ("v", 4_000_000)], "basket string, basket_size long")
+    monkeypatch.setattr("cobasket.operators.baskets.basket_sizes", lambda _: sizes)
+    triples = size_profile(pairs_of(spark, {})).first()["triple_combinations"]
+    assert triples == 2 * comb(4_000_000, 3) > 2**63
+
+
 def test_combinations_stay_exact_beyond_a_long(spark):
     sizes = frame(spark, zip([0, 2, 71, 999_999_937]), "size long")
     counted = sizes.select("size", combinations(F.col("size"), 3))

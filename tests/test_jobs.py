@@ -169,7 +169,20 @@ def test_the_command_line_runs_a_job(spark, monkeypatch, pair_file, output):
 def test_the_command_line_runs_a_query(spark, monkeypatch, site, site_dir, output):
     monkeypatch.setattr(cli, "cluster_session", lambda: spark)
     cli.main(["run-query", "user_baskets", site_dir, str(output)])
-    assert stored_rows(spark, output, "user_id") == Counter(zip(site.baskets))
+    assert stored_rows(spark, output / "result", "user_id") == Counter(zip(site.baskets))
+    assert stored_rows(spark, output / "baskets", "basket") == Counter(zip(site.baskets))
+    with pytest.raises(FileExistsError):
+        cli.main(["run-query", "item_support", site_dir, str(output)])
+
+
+def test_the_command_line_mines_a_state(spark, monkeypatch, tmp_path, output):
+    visits = pairs_of(spark, GOLDEN).toDF("user_id", "business_id")
+    visits.write.parquet(str(tmp_path / "reviews.parquet"))
+    listings = frame(spark, [("a", "NV"), ("c", "NV")], "business_id string, state string")
+    listings.write.parquet(str(tmp_path / "businesses.parquet"))
+    monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    cli.main(["mine-state-reviews", "NV", "1", "2", str(tmp_path), str(output)])
+    assert text_of(output / "report").endswith("Itemsets:\n('a'),('c')\n\n('a', 'c')\n\n")
 
 
 def test_the_command_line_explains_a_bad_argument(capsys):
