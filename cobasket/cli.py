@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from cobasket.jobs import extraction, mining
+from cobasket.jobs import comparison, extraction, mining
 from cobasket.queries.catalog import QUERIES, run_query
 from cobasket.queries.common import table
 from cobasket.session import cluster_session
@@ -37,6 +37,7 @@ _JOBS = (
     mining.mine_item_pruned,
     mining.mine_subset_pruned,
     mine_state_reviews,
+    comparison.compare_reports,
     run_query,
 )
 
@@ -63,6 +64,8 @@ _POSITIONAL = {
     "size_filter": {"type": _at_least(0), "help": "mine only baskets with more items than this"},
     "support": {"type": _at_least(1), "help": "how many baskets make an itemset frequent"},
     "input_path": {"help": "a file, folder or glob of user_id,business_id lines"},
+    "old_report": {"help": "the earlier report: a file, or the folder of its parts"},
+    "new_report": {"help": "the later report, in either style"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder with one Parquet dataset per table"},
     "output_path": {"help": "the folder to write to"},

@@ -47,8 +47,7 @@ class BasketStore:
 
     def next_version(self) -> int:
         """The version that the next change will get."""
-        latest = self.table.latest_version()
-        return 0 if latest is None else latest + 1
+        return self.table.next_version()
 
 
 class ItemsetStore:

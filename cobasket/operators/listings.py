@@ -55,12 +55,24 @@ def with_states(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def with_categories(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each pair once per distinct ``category`` in its business's comma-separated lists."""
-    labels = (
+    return _with_labels(pairs, _categories(businesses))
+
+
+def with_attributes(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each pair once per state, city or category, as an ``attribute`` such as ``city=Elko``."""
+    places = businesses.selectExpr(
+        "business_id AS item", "explode(array('state=' || state, 'city=' || city)) AS attribute"
+    )
+    categories = _categories(businesses).selectExpr("item", "'category=' || category")
+    return _with_labels(pairs, places.union(categories))
+
+
+def _categories(businesses: DataFrame) -> DataFrame:
+    return (
         businesses.select("business_id", F.explode(F.split("categories", ",")).alias("label"))
         .select(F.col("business_id").alias("item"), F.trim("label").alias("category"))
         .where(F.col("category") != "")
     )
-    return _with_labels(pairs, labels)
 
 
 def _with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:

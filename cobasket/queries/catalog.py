@@ -17,12 +17,14 @@ from cobasket.queries import (
     ingestion,
     itemsets,
     models,
+    privacy,
     rules,
     similarity,
     stored,
     summaries,
     support,
     temporal,
+    value,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -41,6 +43,8 @@ _MODULES = (
     graph,
     estimates,
     models,
+    value,
+    privacy,
 )
 
 QUERIES: dict[str, Query] = {

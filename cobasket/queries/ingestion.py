@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.jobs.extraction import audit_pair_lines
+from cobasket.jobs.refresh import StateExtraction, refresh_extraction
 from cobasket.operators.listings import audit_extraction
+from cobasket.plans.scratch import materialize
 from cobasket.queries.common import STATE, output, table
 from cobasket.sources.json_lines import field_profile
 from cobasket.sources.pair_files import PAIR_COLUMNS, read_pairs_csv, write_pairs_csv
@@ -89,3 +91,41 @@ EXTRACTION_AUDIT_SQL = f"""
           FROM reviews)
     GROUP BY outcome
 """
+
+
+def refresh_state_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a state's pairs, refresh them twice from the JSON directory, and show who moved."""
+    reviews, path = table(spark, data_dir, "reviews"), output(spark, output_dir, "extraction")
+    store = StateExtraction(spark, path, STATE)
+    store.follow(reviews, table(spark, data_dir, "businesses"))
+    before = materialize(store.pair_counts().toDF("business_id", "pairs_before"))
+    for _ in range(2):
+        refresh_extraction(path, reviews, table(spark, data_dir, "business_json"), STATE)
+    change = (
+        F.when(F.isnull("pairs_before"), "entered")
+        .when(F.isnull("pairs_after"), "left")
+        .otherwise("stayed")
+    )
+    return (
+        before.join(store.pair_counts().toDF("business_id", "pairs_after"), "business_id", "full")
+        .select("business_id", change.alias("change"), "pairs_before", "pairs_after")
+        .fillna(0)
+    )
+
+
+REFRESH_STATE_EXTRACTION_SQL = f"""
+    WITH objects AS MATERIALIZED (SELECT line FROM business_json WHERE json_valid(line)),
+    listed AS (
+        SELECT business_id, bool_or(is_old) AS before, NOT bool_and(is_old) AS after
+        FROM (SELECT business_id, state, true AS is_old FROM businesses
+              UNION ALL SELECT line ->> '$.business_id', line ->> '$.state', false FROM objects)
+        WHERE state = '{STATE}' AND business_id IS NOT NULL GROUP BY business_id)
+    SELECT business_id,
+           CASE WHEN NOT before THEN 'entered' WHEN NOT after THEN 'left' ELSE 'stayed' END
+               AS change,
+           count(user_id) FILTER (before) AS pairs_before,
+           count(user_id) FILTER (after) AS pairs_after
+    FROM listed LEFT JOIN reviews USING (business_id) GROUP BY business_id, before, after
+"""

@@ -67,6 +67,11 @@ class VersionedTable(TableFolder):
         """The last committed version, if any."""
         return max((part.version for part in self._parts()), default=None)
 
+    def next_version(self) -> int:
+        """The version after the last committed one."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def commit(self, version: int, changes: DataFrame) -> None:
         """Add ``version``. Committing the latest version again, as after a crash, has no effect."""
         latest = self.latest_version()

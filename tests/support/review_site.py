@@ -61,9 +61,12 @@ class ReviewSite:
         uploaders = [None, "", "AZ-user-1", *(f"app-{number}" for number in range(40))]
         brands = [*"ABCDE", "", None]
         parts = [(n, rng.choice(brands), "PROMO" if n % 4 else None) for n in range(60)]
+        cities = [["Elko", "Ely", "", None][n % 4] for n in range(len(businesses))]
+        odd_prices = [None, 0.0, -1.0, float("nan"), float("inf"), 0.004, 0.125, 90_000.0]
+        prices = odd_prices + [n * 1.01 for n in range(700 - len(odd_prices))]
         return {
             "reviews": reviews.append_column("review_id", [[n // 2 for n in range(len(reviews))]]),
-            "businesses": businesses,
+            "businesses": businesses.append_column("city", [cities]),
             "pair_lines": _lines(DIRTY_LINES + [line for line in pairs if line.isprintable()]),
             "review_json": _json_lines(
                 reviews.select(["user_id", "business_id", "stars"]),
@@ -84,7 +87,7 @@ class ReviewSite:
                 [(rng.randrange(230), rng.choice([None, *range(63)])) for _ in range(700)],
                 "l_orderkey",
                 "l_partkey",
-            ),
+            ).append_column("l_extendedprice", [prices]),
         }
 
 
