@@ -84,7 +84,8 @@ def _match_arrays(arrays: DataFrame, probes: Snapshot) -> DataFrame:
     held = _with_probes(suffixes, probes).where("size(array_intersect(items, codes)) = size(codes)")
     if "times" not in arrays.columns:
         return held
-    first_seen = "transform(codes, code -> times[int(array_position(items, code)) - 1])"
+    # A caller's filter may be pushed below the test above, so a missing code must not raise.
+    first_seen = "transform(codes, code -> get(times, int(array_position(items, code)) - 1))"
     return held.withColumn("first_seen", F.expr(first_seen))
 
 

@@ -96,6 +96,11 @@ def test_sequences_equal_brute_force(spark, limits):
     assert mined_routes(spark, times, 7) == frequent_routes(times, 7, 9)
 
 
+def test_a_basket_may_hold_only_half_of_a_frequent_pair(spark):
+    times = {"u": {"a": 0, "b": 1}, "v": {"a": 0, "b": 1}, "w": {"a": 0}, "x": {"b": 0}}
+    assert mined_routes(spark, times, 2) == {("a", "b"): 2}
+
+
 def test_many_shared_items_in_random_orders_give_few_sequences(spark):
     rng, items = random.Random(0), [f"i{number}" for number in range(40)]
     times = {f"u{n}": dict(zip(rng.sample(items, 40), range(40), strict=True)) for n in range(50)}
