@@ -7,6 +7,8 @@ Texts are read whole, nulls in the other columns pass through, and no rows in me
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cobasket.llm.secrets import redact_secrets
 from cobasket.llm.sentence_pieces import encode
 from cobasket.llm.simhash import drop_near_duplicates
 from cobasket.queries.common import table
+from cobasket.session import cluster_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,5 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline from the command line, or by ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(cluster_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_path)
+
+
 def _as_documents(frame: DataFrame) -> DataFrame:
     return frame.select(*(name for name in DOCUMENT_COLUMNS if name in frame.columns))
+
+
+if __name__ == "__main__":
+    main()
