@@ -13,6 +13,7 @@ from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, scratch_scope, snapshot
+from cobasket.plans.skew import keys_above
 from cobasket.sources.versioned_table import VersionedTable, latest_by
 from cobasket.validation import require_at_least
 
@@ -143,11 +144,11 @@ class ItemsetStore:
             lambda: snapshot(self.itemsets(), largest=F.expr("coalesce(max(k), 0)")),
             lambda: materialize(self._by_item.read(matching=grown.select("item").distinct())),
         )
-        roles = materialize(_item_roles(grown, members, stored))
+        frequent = materialize(keys_above(members, ["item"], self.min_support - 1))
+        roles = materialize(_item_roles(grown.join(frequent, "item"), stored))
         baskets = materialize(_with_both_roles(members, roles, "basket").where("has_both"))
-        mined = frequent_itemsets(
-            materialize(members.join(baskets, "basket", "left_semi")), self.min_support
-        )
+        needed = members.join(roles, "item", "left_semi").join(baskets, "basket", "left_semi")
+        mined = frequent_itemsets(materialize(needed), self.min_support)
 
         # The stored itemsets that lack either are seen only in part by that run.
         parts = stored.frame.withColumn("item", F.explode("itemset"))
@@ -162,15 +163,14 @@ class ItemsetStore:
         return changed.union(raised.selectExpr("k", "itemset", "support + count"))
 
 
-def _item_roles(grown: DataFrame, members: DataFrame, stored: Snapshot) -> DataFrame:
-    """``(item, is_new, is_anchor)`` for the items of the ``grown`` baskets.
+def _item_roles(grown: DataFrame, stored: Snapshot) -> DataFrame:
+    """``(item, is_new, is_anchor)`` from the ``grown`` memberships and their items' ``row_count``.
 
     Take a basket's items from the most popular down, for as long as they form a stored itemset. The
     others are its *anchors*: any part of the basket that is not stored has one of them.
     """
-    ranked = grown.join(materialize(members.groupBy("item").count()), "item")
-    popular_first = [F.desc("count"), "item"]
-    leading = top_per_group(ranked, ["basket"], popular_first, stored.metrics["largest"])
+    popular_first = [F.desc("row_count"), "item"]
+    leading = top_per_group(grown, ["basket"], popular_first, stored.metrics["largest"])
     so_far = F.collect_list("item").over(Window.partitionBy("basket").orderBy("position"))
     prefixes = leading.withColumn("itemset", F.sort_array(so_far))
     covered = prefixes.join(stored.frame, "itemset", "left_semi")

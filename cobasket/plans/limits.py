@@ -49,8 +49,8 @@ BROADCAST_BYTES = Limit("spark.cobasket.maxBroadcastBytes", 64 * 2**20)
 # The most counters in one frequent-items sketch. Pairs that need more are dealt over several.
 SKETCH_COUNTERS = Limit("spark.cobasket.maxSketchCounters", 1_000_000)
 
-# Into how many folders a new store is split by key. An update reads only those that it touches.
-STORE_BUCKETS = Limit("spark.cobasket.storeBuckets", 8)
+# Into how many buckets a new store is split by key. If unset, there is also at least one per core.
+STORE_BUCKETS = Limit("spark.cobasket.storeBuckets", 16)
 
 # Mining counts all remaining sizes in one pass once that gives a core only so many extra rows.
 FINISH_ROWS_PER_CORE = Limit("spark.cobasket.finishRowsPerCore", 150_000)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cobasket.filesystem import child, exists, list_names, read_text, write_text
 from cobasket.plans.limits import STORE_BUCKETS
+from cobasket.plans.partitioning import core_count
 
 
 class TableFolder:
@@ -25,9 +27,11 @@ class TableFolder:
         self.path = str(path)
         self._schema = schema
         self._key = key
+        buckets = replace(STORE_BUCKETS, default=max(STORE_BUCKETS.default, core_count(spark)))
+        self._first_state = {"writes": 0, "buckets": buckets.in_session(spark)}
 
     def _state(self) -> dict:
-        records = [{"writes": 0, "buckets": STORE_BUCKETS.in_session(self.spark)}]
+        records = [self._first_state]
         for path in map(self._state_path, range(2)):
             with suppress(json.JSONDecodeError):
                 if exists(self.spark, path):

@@ -30,6 +30,7 @@ def session():
     started = local_session(cores=4, memory="4g")
     started.sparkContext.setLogLevel("ERROR")
     started.conf.set("spark.sql.shuffle.partitions", 2)
+    started.conf.set(size_limits.STORE_BUCKETS.setting, 3)
     started.conf.set("spark.sql.crossJoin.enabled", False)
     # No result may depend on the session's time zone.
     started.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

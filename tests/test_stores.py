@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from cobasket.jobs import stores
 from cobasket.jobs.stores import BasketStore, ItemsetStore
 from cobasket.operators.mining import frequent_itemsets
+from cobasket.plans.limits import STORE_BUCKETS
 from cobasket.sources.buckets import BucketedTable
 from cobasket.sources.versioned_table import VersionedTable, combined_by
 from tests.support import brute_force
-from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows, supports
+from tests.support.frames import GOLDEN, frame, keyed, pairs_of, rows, settings, supports
 
 COUNTS = "key string, total long"
 
@@ -72,7 +73,8 @@ def test_an_interrupted_itemset_update_is_completed_by_the_next(spark, tmp_path)
 
 
 def test_folders_stay_few_and_a_lookup_reads_only_its_bucket(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, COUNTS, compact_every=2, key="key")
+    with settings(spark, {STORE_BUCKETS.setting: 8}):
+        table = VersionedTable(spark, tmp_path, COUNTS, compact_every=2, key="key")
     for version in range(12):
         table.commit(version, frame(spark, [(f"k{n}", version) for n in range(40)], COUNTS))
 
@@ -85,7 +87,7 @@ def test_folders_stay_few_and_a_lookup_reads_only_its_bucket(spark, tmp_path):
 
 def test_an_update_in_place_that_broke_off_is_finished(spark, monkeypatch, tmp_path):
     table = BucketedTable(spark, tmp_path, COUNTS, "key")
-    first = frame(spark, [(key, 1) for key in "abc"], COUNTS)
+    first = frame(spark, [(key, 1) for key in "abcdefgh"], COUNTS)
     table.update(first, first.union)
     monkeypatch.setattr(table, "_finish_update", lambda: None)
     table.update(first, lambda stored: stored.where("key = 'a'").withColumn("total", F.expr("2L")))

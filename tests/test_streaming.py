@@ -4,9 +4,12 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
+from cobasket.plans.limits import STORE_BUCKETS
+from cobasket.sources.buckets import TableFolder
 from cobasket.sources.text import stream_lines
 from cobasket.streaming.extraction import StatePairStream
 from cobasket.streaming.item_support import ItemSupportStream, WeeklySupportStream
@@ -15,7 +18,16 @@ from cobasket.streaming.pair_support import PairSupportStream
 from cobasket.streaming.thresholds import LargeBasketStream, WatchlistAlertStream
 from cobasket.streaming.trips import TripStream
 from tests.support import brute_force
-from tests.support.frames import at, frame, keyed, pairs_of, rows, skewed_baskets, supports
+from tests.support.frames import (
+    at,
+    frame,
+    keyed,
+    pairs_of,
+    rows,
+    settings,
+    skewed_baskets,
+    supports,
+)
 
 VISITS = "basket string, item string, reviewed_at timestamp, loaded_at timestamp"
 BASKETS = skewed_baskets()
@@ -129,6 +141,29 @@ def test_no_file_keeps_a_trip_that_was_absorbed(spark, output):
     assert set(rows(spark.read.parquet(*files))) == {("u", at(0), at(90), ("a",))}
 
 
+@pytest.mark.parametrize("kind", ["large baskets", "alerts", "trips"])
+def test_a_batch_of_one_user_reads_a_small_part_of_the_store(spark, monkeypatch, output, kind):
+    watched = frame(spark, [(1, ["a", "b"])], "itemset_id long, itemset array<string>")
+    with settings(spark, {STORE_BUCKETS.setting: 16}):
+        job = {
+            "large baskets": lambda: LargeBasketStream(spark, output, 1),
+            "alerts": lambda: WatchlistAlertStream(spark, output, watched, 1),
+            "trips": lambda: TripStream(spark, output, timedelta(hours=48)),
+        }[kind]()
+    job.apply(frame(spark, [(f"u{n}", "a", at(0), at(0)) for n in range(400)], VISITS), 0)
+    stored = {path.as_uri() for path in Path(output).rglob("*.parquet")}
+    opened, open_files = set(), TableFolder._open
+
+    def spy(*arguments):
+        table = open_files(*arguments)
+        opened.update(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(TableFolder, "_open", spy)
+    job.apply(frame(spark, [("u7", "b", at(1), at(1))], VISITS), 1)
+    assert 0 < len(opened & set(map(unquote, stored))) <= len(stored) / 8
+
+
 def test_weekly_support_sets_late_rows_aside(spark, output):
     # Hour 24 starts a Monday in UTC.
     on_time = [("u", "a", 23, 191), ("u", "a", 24, 0), ("u", "a", 30, 31), ("v", "a", 24, 25)]
