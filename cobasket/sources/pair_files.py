@@ -55,12 +55,13 @@ def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     complete.write.options(**_CSV_OPTIONS).csv(str(path), mode="overwrite")
 
 
-def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_pairs_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read CSV files of two columns under a header. A malformed record fails the read.
 
-    An id may hold line breaks, so each file is read by one task.
+    Where ids may hold ``line_breaks``, each file is read by one task. Rule them out to have a large
+    file split over many.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=line_breaks, mode="FAILFAST")
     read = reader.schema("user_id string, business_id string").csv(str(path))
     # The reader turns empty ids into nulls, and true nulls are never written.
     return read.fillna("")

@@ -9,7 +9,7 @@ import pytest
 
 from cobasket.sources.json_lines import field_profile, parse_objects
 from cobasket.sources.pair_files import classify_lines, read_pairs_csv, write_pairs_csv
-from tests.support.frames import ODD_IDS, frame, keyed, rows
+from tests.support.frames import ODD_IDS, frame, keyed, rows, settings
 
 AWKWARD_IDS = [*ODD_IDS, '"', '""', 'q"q', "\\", '\\"', "a\nb", "\r", "a\r\nb", "\n", "\t", " "]
 AWKWARD_IDS += ["#note", "null", "\\N", "user_id", "business_id", "﻿mark", "a\x00b", "x" * 9000]
@@ -53,6 +53,14 @@ def test_any_id_survives_csv(spark, tmp_path):
     assert by_another_reader == Counter(pairs)
 
 
+def test_a_csv_file_without_line_breaks_in_ids_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("user_id,business_id\n" + 'u,"a,b"\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        pairs = read_pairs_csv(spark, tmp_path, line_breaks=False)
+        assert len(rows(pairs.selectExpr("spark_partition_id()"))) > 3
+        assert rows(pairs) == Counter({("u", "a,b"): 500})
+
+
 def test_a_malformed_csv_record_fails_the_read(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("user_id,business_id\nu,a,extra\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
