@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.plans.partitioning import task_count
 from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 from cobasket.plans.skew import keys_above, pinned_join
@@ -63,10 +64,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("child <> parent")
         .distinct()
     )
+    # No step adds edges, so a small graph need not be written as many tiny files each time.
+    tasks = task_count(links.sparkSession, 2 * edges.rows)
+
+    def stored(frame: DataFrame, **metrics: Column) -> Snapshot:
+        return snapshot(frame.coalesce(tasks), **metrics)
+
     while True:
         ends = edges.frame.selectExpr("stack(2, child, parent, parent, child) AS (node, next)")
         # In a star, a node has either a single lesser neighbour and no other, or no lesser one.
-        nodes = snapshot(
+        nodes = stored(
             ends.groupBy("node").agg(
                 F.min(F.least("node", "next")).alias("least"), F.count("*").alias("degree")
             ),
@@ -76,14 +83,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             members = nodes.frame.selectExpr("node AS item", "least AS label")
             return _named_groups(members, "component")
 
-        lifted = snapshot(
+        lifted = stored(
             ends.where("next > node")
             .join(nodes.frame, "node")
             .selectExpr("next AS child", "least AS parent")
             .distinct()
         )
-        least_parents = snapshot(lifted.frame.groupBy("child").agg(F.min("parent").alias("least")))
-        superseded, edges = edges, snapshot(
+        least_parents = stored(lifted.frame.groupBy("child").agg(F.min("parent").alias("least")))
+        superseded, edges = edges, stored(
             lifted.frame.join(least_parents.frame, "child")
             .selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
             .distinct()
