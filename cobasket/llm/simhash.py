@@ -19,6 +19,7 @@ from cobasket.llm.documents import row_key, store, unused_name, whole_text
 from cobasket.llm.hamming import hamming_links
 from cobasket.llm.tokens import hash_strings, offsets_of, split_words
 from cobasket.operators.graph import connected_components
+from cobasket.plans.partitioning import task_count
 from cobasket.validation import require_at_least
 
 
@@ -66,19 +67,22 @@ def drop_near_duplicates(
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``(fingerprint, row_key, keeper)``, the last being the key of the group's first row."""
     keyed = docs.select(row_key(), "text")
-    rows = store(with_fingerprints(keyed, shingle_words).drop("text")).frame
-    precedence = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
-    distinct = store(
-        rows.groupBy(F.col("fingerprint").alias("value")).agg(F.min(precedence).alias("first"))
-    ).frame
+    rows = store(with_fingerprints(keyed, shingle_words).drop("text"))
+    tasks = task_count(docs.sparkSession, rows.rows)
+
+    def stored(frame: DataFrame) -> DataFrame:
+        return store(frame.coalesce(tasks)).frame
+
+    first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key"))
+    distinct = stored(rows.frame.groupBy("fingerprint").agg(first).toDF("value", "first"))
     links = hamming_links(distinct.select("value"), max_distance).toDF("item_a", "item_b")
-    components = store(connected_components(links).withColumnRenamed("item", "value")).frame
+    components = stored(connected_components(links.coalesce(tasks)).toDF("value", "group", "size"))
     linked = components.join(distinct, "value")
-    firsts = store(linked.groupBy("component").agg(F.min("first").alias("least"))).frame
-    keepers = distinct.join(components.join(firsts, "component"), "value", "left").selectExpr(
+    firsts = stored(linked.groupBy("group").agg(F.min("first").alias("least")))
+    keepers = distinct.join(components.join(firsts, "group"), "value", "left").selectExpr(
         "value AS fingerprint", "coalesce(least, first).row_key AS keeper"
     )
-    return rows.join(store(keepers).frame, "fingerprint")
+    return rows.frame.join(stored(keepers), "fingerprint")
 
 
 def _fingerprints(width: int, texts: pa.Array) -> dict:
