@@ -73,7 +73,7 @@ class ItemsetStore:
         self.min_support = min_support
         self.larger_than = larger_than
         self.baskets = BasketStore(spark, child(path, "baskets"), id_type)
-        # The memberships of the baskets that count once more, to be looked up by item.
+        # A second copy of the counting baskets, split by item instead of by basket.
         self._by_item = VersionedTable(
             spark, child(path, "by-item"), f"basket {id_type}, item {id_type}", key="item"
         )

@@ -15,7 +15,6 @@ from cobasket.operators.containment import holders
 from cobasket.plans.concurrency import concurrently
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import materialize
-from cobasket.plans.skew import keys_above
 from cobasket.sources.versioned_table import combined_by, latest_by
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
