@@ -13,9 +13,9 @@ from cobasket.operators.candidates import mine_each_chunk
 from cobasket.operators.containment import holders
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.limits import BASKET_WIDTH
-from cobasket.plans.partitioning import shuffle_by
+from cobasket.plans.partitioning import collect_by
 from cobasket.plans.scratch import materialize, snapshot
-from cobasket.plans.skew import keys_above, split_hot, split_off
+from cobasket.plans.skew import keys_above, split_hot
 from cobasket.validation import require_at_least
 
 
@@ -145,19 +145,30 @@ def _longer_routes(followed: DataFrame, min_support: int) -> DataFrame:
                     slice(route, 1, size(route) - 1), true, element_at(route, -1)
            ) AS (middle, is_last, stop)""",
     )
-    key = ["middle", "basket"]
-    wide = snapshot(keys_above(ends, key, BASKET_WIDTH.of(ends)).select("middle").distinct())
-    ordinary, crowded = split_off(ends, ["middle"], wide)
-    firsts = ordinary.where("NOT is_last").selectExpr(*key, "stop AS first_stop")
+    key, is_wide = ["middle", "basket"], F.col("widest") > BASKET_WIDTH.of(ends)
+    middles = snapshot(
+        ends.groupBy(*key)
+        .agg(F.count("*").alias("ends"), F.count_if("is_last").alias("lasts"))
+        .groupBy("middle")
+        .agg(F.expr("max(ends) AS widest"), F.expr("sum(ends + lasts * (ends - lasts)) AS work")),
+        wide=F.count_if(is_wide),
+        work=F.zeroifnull(F.sum(F.when(~is_wide, F.col("work")))),
+    )
+    wide = middles.frame.where(is_wide)
+    ordinary = ends.join(wide, "middle", "left_anti") if middles.metrics["wide"] else ends
+    firsts = F.expr("collect_list(if(is_last, NULL, stop)) AS firsts")
+    lasts = F.expr("collect_list(if(is_last, stop, NULL)) AS lasts")
     longer = (
-        shuffle_by(firsts, *key)
-        .join(ordinary.where("is_last").hint("merge"), key)
-        .selectExpr("basket", "array(first_stop) || middle || array(stop) AS route")
+        collect_by(ordinary, key, firsts, lasts, rows=middles.metrics["work"])
+        .withColumn("first_stop", F.explode("firsts"))
+        .withColumn("last_stop", F.explode("lasts"))
+        .selectExpr("basket", "array(first_stop) || middle || array(last_stop) AS route")
     )
-    if crowded is None:
+    if not middles.metrics["wide"]:
         return longer
 
     # Where a basket has too many ends to pair up, the miner finds the pairs that are frequent.
+    crowded = ends.join(wide, "middle", "left_semi")
     members = materialize(
         crowded.select(F.struct(*key).alias("basket"), F.expr("(is_last, middle, stop) AS item"))
     )
