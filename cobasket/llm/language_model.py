@@ -26,6 +26,7 @@ from cobasket.llm.documents import row_key, store, whole_text
 from cobasket.llm.tokens import Tokens, as_lists, combine, offsets_of, split_words
 from cobasket.llm.weights import sum_token_weights
 from cobasket.plans.limits import Limit
+from cobasket.plans.skew import with_every_salt, with_one_salt
 from cobasket.validation import require_at_least
 
 # The largest filter that is broadcast. N-grams travel to the segments of a larger one.
@@ -34,9 +35,8 @@ BROADCAST_FILTER_BYTES = Limit("spark.cobasket.maxBroadcastFilterBytes", 192 * 2
 # The end token, which no word can equal. It also stands before a text, as its first history.
 _BOUNDARY = " "
 
-_TEXT_BYTES_PER_SEGMENT = 4 * 2**20
+_SEGMENT_LOAD = 8 * 2**20
 _MIN_SEGMENTS = 256
-_KEYS_PER_REQUEST = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def train_language_model(
     if strength <= 0:
         raise ValueError(f"strength must be above 0, not {strength!r}")
     size = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
-    segments = max(_MIN_SEGMENTS, order * size // (2 * _TEXT_BYTES_PER_SEGMENT))
+    segments = max(_MIN_SEGMENTS, _segments_for(size, order))
     counted = flat_map(
         docs,
         partial(_count_ngrams, order, segments),
@@ -161,48 +161,79 @@ def _score(smoothing: Smoothing, shared: Broadcast, texts: pa.Array) -> dict:
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The same scores, with each distinct n-gram probed in a task that holds only its segment."""
-    smoothing = model.smoothing
+    """The same scores, with each n-gram probed in a task that holds only its segment.
 
-    def list_keys(texts: pa.Array) -> dict:
-        keys, lengths = _ngram_keys(texts, smoothing.order)
-        return {"keys": as_lists(keys.ravel(), lengths * smoothing.order)}
-
-    def score_levels(levels: pa.Array) -> dict:
-        matrix = levels.flatten().to_numpy().reshape(-1, smoothing.order)
-        lengths = levels.value_lengths().to_numpy() // smoothing.order
-        return {"score": smoothing.scores(matrix, lengths)}
-
-    ngrams = with_fields(docs, list_keys, "keys array<long>", whole_text()).select(
-        "row_key", F.posexplode("keys").alias("slot", "key")
+    Each block of texts asks each segment once, for all its distinct n-grams there.
+    """
+    order, segments = model.smoothing.order, model.segments
+    key_type = docs.schema["row_key"].dataType.simpleString()
+    schema = f"texts array<string>, row_keys array<{key_type}>, size long"
+    packed = flat_map(docs, _as_one_row, schema, whole_text(), F.col("row_key"))
+    blocks = store(packed.withColumn("block", F.monotonically_increasing_id()), size=F.sum("size"))
+    requests = flat_map(
+        blocks.frame,
+        partial(_ask, order, segments),
+        "block long, segment long, keys array<long>",
+        *map(F.col, ("texts", "block")),
+        block_size=1,
     )
-    wanted = store(ngrams.select("key").distinct())
-    shares = 1 + wanted.rows // (model.segments * _KEYS_PER_REQUEST)
-    requests = (
-        wanted.frame.groupBy(
-            F.pmod("key", F.lit(model.segments)).alias("segment"),
-            F.pmod(F.xxhash64("key"), F.lit(shares)),
-        )
-        .agg(F.collect_list("key").alias("wanted"))
-        .join(model.table, "segment", "left")
+    # Far more text may be scored than was trained on. A segment then answers in several shares.
+    shares = F.lit(1 + _segments_for(blocks.metrics["size"] or 0, order) // segments)
+    copies = with_every_salt(model.table.select("segment", "bits"), shares)
+    answers = store(
+        with_one_salt(requests, shares, "block")
+        .groupBy("segment", "salt")
+        .cogroup(copies.groupBy("segment", "salt"))
+        .applyInArrow(_answer, "block long, segment long, levels array<byte>")
     )
-    inputs = F.col("wanted"), F.col("bits")
-    levels = store(flat_map(requests, _probe, "key long, level byte", *inputs))
-    wanted.discard()
-    gathered = (
-        ngrams.join(levels.frame, "key")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("slot", "level"))).alias("slots"))
+    levels = F.flatten(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"])
+    return flat_map(
+        blocks.frame.join(answers.frame.groupBy("block").agg(levels.alias("levels")), "block"),
+        partial(_score_answered, model.smoothing, segments),
+        f"row_key {key_type}, score double",
+        *map(F.col, ("texts", "row_keys", "levels")),
+        block_size=1,
     )
-    return with_fields(gathered, score_levels, "score double", F.col("slots.level"))
 
 
-def _probe(wanted: pa.Array, segments: pa.Array) -> dict:
-    levels = [
-        LogFrequencyFilter(bits, np.array([0, len(bits)])).levels(keys.values.to_numpy())
-        for keys, bits in zip(wanted, segments.fill_null(b"").to_pylist(), strict=True)
-    ]
-    return {"key": wanted.flatten(), "level": np.concatenate(levels)}
+def _as_one_row(texts: pa.Array, row_keys: pa.Array) -> dict:
+    return {
+        "texts": as_lists(texts, [len(texts)]),
+        "row_keys": as_lists(row_keys, [len(texts)]),
+        "size": [texts.nbytes],
+    }
+
+
+def _ask(order: int, segments: int, texts: pa.Array, block: pa.Array) -> dict:
+    keys = np.unique_counts(_ngram_keys(texts.flatten(), order)[0]).values
+    asked, sizes = np.unique_counts(keys % segments)
+    return {
+        "block": pa.repeat(block[0], len(asked)),
+        "segment": asked,
+        "keys": as_lists(keys[np.argsort(keys % segments, stable=True)], sizes),
+    }
+
+
+def _answer(requests: pa.Table, segment: pa.Table) -> pa.Table:
+    bits, keys = b"".join(segment["bits"].to_pylist()), requests["keys"].combine_chunks()
+    levels = LogFrequencyFilter(bits, np.array([0, len(bits)])).levels(keys.flatten().to_numpy())
+    answers = as_lists(levels, keys.value_lengths().to_numpy())
+    return requests.select(["block", "segment"]).append_column("levels", answers)
+
+
+def _score_answered(
+    smoothing: Smoothing, segments: int, texts: pa.Array, row_keys: pa.Array, answers: pa.Array
+) -> dict:
+    matrix, lengths = _ngram_keys(texts.flatten(), smoothing.order)
+    keys, slots = np.unique_inverse(matrix)
+    levels = np.empty(len(keys), np.int8)
+    levels[np.argsort(keys % segments, stable=True)] = answers.flatten().to_numpy()
+    return {"row_key": row_keys.flatten(), "score": smoothing.scores(levels[slots], lengths)}
+
+
+def _segments_for(text_bytes: int, order: int) -> int:
+    """How many segments share the n-grams of so much text, at about a million each."""
+    return order * text_bytes // _SEGMENT_LOAD
 
 
 def _tokenize(texts: pa.Array) -> Tokens:

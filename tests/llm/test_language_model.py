@@ -93,6 +93,15 @@ def test_held_out_text_beats_word_counts_and_its_own_shuffle(spark):
     assert 2 < found[0][2] < 3
 
 
+def test_a_small_filter_answers_much_more_text_in_shares(spark, monkeypatch):
+    model, docs = train_language_model(documents(spark, [(1, "la")])), documents(spark, odd_rows())
+    expected = rows(score_documents(docs, model), "doc_id", "score")
+    monkeypatch.setattr("cobasket.llm.language_model._SEGMENT_LOAD", 400)
+    with settings(spark, {BROADCAST_FILTER_BYTES.setting: 1}):
+        assert rows(score_documents(docs, model), "doc_id", "score") == expected
+        assert score_documents(docs.limit(0), model).collect() == []
+
+
 def test_without_training_rows_nothing_is_known(spark):
     model = train_language_model(documents(spark, []))
     scored = score_documents(documents(spark, [(1, "a b")]), model)
