@@ -3,6 +3,10 @@
 A key seen ``c`` times has the level ``1 + floor(log2 c)`` and is entered once for each level up to
 that. Reading probes level after level until one is missing. The answer is never too low, and is too
 high by ``d`` levels with a probability of about ``0.012 ** d`` at ten bits per entry.
+
+The high half of a 64-bit key chooses its segment. A segment looks only at the low half, the *tag*,
+so four bytes per key are all that has to travel there. Among a million tags, another key meets its
+own once in 4,000 times, which is little beside the false positives and errs the same way.
 """
 
 from __future__ import annotations
@@ -17,6 +21,22 @@ BITS_PER_ENTRY = 10
 
 _HASHES = 4
 _MAX_LEVEL = 63
+_LOW_HALF = np.uint32(2**32 - 1)
+
+
+def segments_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment that each key lies in."""
+    return (keys >> 32) % segments
+
+
+def tags_of(keys: np.ndarray) -> np.ndarray:
+    """What stands for each key within its segment."""
+    return keys.astype(np.int32)
+
+
+def addresses_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """Keys with the same segments and tags, which sort by segment."""
+    return segments_of(keys, segments) << 32 | keys & _LOW_HALF
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -38,7 +58,7 @@ def build_segment(
     bits = np.zeros(64 * (1 + int(levels.sum()) * bits_per_entry // 64), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        entries = combine(keys, level).view(np.uint64)
+        entries = _entries(keys, level)
         for number in range(_HASHES):
             bits[_position(entries, number, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -46,7 +66,7 @@ def build_segment(
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Segments laid end to end at byte ``offsets``. A key lies in segment ``key % segments``."""
+    """Segments laid end to end at byte ``offsets``. A single one may also be asked for tags."""
 
     data: bytes | bytearray
     offsets: np.ndarray
@@ -54,13 +74,13 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was never entered."""
         data, bounds = np.frombuffer(self.data, np.uint8), 8 * self.offsets
-        segments = keys % (len(bounds) - 1)
+        segments = segments_of(keys.astype(np.int64, copy=False), len(bounds) - 1)
         starts, sizes = bounds[segments], np.diff(bounds).astype(np.uint64)[segments]
         levels, alive = np.zeros(len(keys), np.int8), np.flatnonzero(sizes)
         for level in range(1, _MAX_LEVEL + 1):
             if not len(alive):
                 break
-            entries = combine(keys[alive], level).view(np.uint64)
+            entries = _entries(keys[alive], level)
             start, size, present = starts[alive], sizes[alive], np.ones(len(alive), np.uint8)
             for number in range(_HASHES):
                 position = start + _position(entries, number, size)
@@ -70,6 +90,10 @@ class LogFrequencyFilter:
         return levels
 
 
+def _entries(keys: np.ndarray, level: int) -> np.ndarray:
+    return combine(keys & _LOW_HALF, level).view(np.uint64)
+
+
 def _position(entries: np.ndarray, number: int, size: np.ndarray) -> np.ndarray:
     """Double hashing on the two halves of each entry, scaled to a size below 2 ** 32."""
-    return (((entries + number * (entries >> 32)) & 0xFFFFFFFF) * size >> 32).view(np.int64)
+    return (((entries + number * (entries >> 32)) & _LOW_HALF) * size >> 32).view(np.int64)

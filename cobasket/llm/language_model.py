@@ -21,11 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.batches import flat_map, with_fields
-from cobasket.llm.bloom import BITS_PER_ENTRY, LogFrequencyFilter, build_segment, typical_counts
+from cobasket.llm.bloom import (
+    BITS_PER_ENTRY,
+    LogFrequencyFilter,
+    addresses_of,
+    build_segment,
+    segments_of,
+    tags_of,
+    typical_counts,
+)
 from cobasket.llm.documents import row_key, store, whole_text
 from cobasket.llm.tokens import Tokens, as_lists, combine, offsets_of, split_words
 from cobasket.llm.weights import sum_token_weights
 from cobasket.plans.limits import Limit
+from cobasket.plans.scratch import Snapshot
 from cobasket.plans.skew import with_every_salt, with_one_salt
 from cobasket.validation import require_at_least
 
@@ -94,7 +103,7 @@ def train_language_model(
     counted = flat_map(
         docs,
         partial(_count_ngrams, order, segments),
-        "segment long, is_word boolean, keys array<long>, counts array<int>",
+        "segment long, keys array<long>, counts array<int>, tags array<int>, tag_counts array<int>",
         whole_text(),
     )
     table = store(
@@ -130,7 +139,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     length, mass = F.col("length"), F.lit(model.smoothing.unigram_mass)
     return (
         sum_token_weights(keyed, _tokenize, words)
-        .join(scores.groupBy("row_key").agg(F.min("score").alias("score")), "row_key")
+        .join(scores.frame.groupBy("row_key").agg(F.min("score").alias("score")), "row_key")
         .select(
             "row_key.doc_id",
             length.alias("n_tokens"),
@@ -142,7 +151,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> Snapshot:
+    """``(row_key, score)``, from a filter that every worker holds just until they are stored."""
     sizes = np.zeros(model.segments, np.int64)
     for segment, size in model.table.select("segment", "size").collect():
         sizes[segment] = size
@@ -150,7 +160,10 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for segment, bits in model.table.select("segment", "bits").toLocalIterator(True):
         data[offsets[segment] : offsets[segment + 1]] = bits
     shared = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter(data, offsets))
-    return with_fields(docs, partial(_score, model.smoothing, shared), "score double", whole_text())
+    kernel = partial(_score, model.smoothing, shared)
+    scores = store(with_fields(docs, kernel, "score double", whole_text()).drop("text"))
+    shared.destroy()
+    return scores
 
 
 def _score(smoothing: Smoothing, shared: Broadcast, texts: pa.Array) -> dict:
@@ -160,7 +173,7 @@ def _score(smoothing: Smoothing, shared: Broadcast, texts: pa.Array) -> dict:
     return {"score": smoothing.scores(levels.reshape(keys.shape), lengths)}
 
 
-def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> Snapshot:
     """The same scores, with each n-gram probed in a task that holds only its segment.
 
     Each block of texts asks each segment once, for all its distinct n-grams there.
@@ -173,7 +186,7 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
     requests = flat_map(
         blocks.frame,
         partial(_ask, order, segments),
-        "block long, segment long, keys array<long>",
+        "block long, segment long, tags array<int>",
         *map(F.col, ("texts", "block")),
         block_size=1,
     )
@@ -187,13 +200,17 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .applyInArrow(_answer, "block long, segment long, levels array<byte>")
     )
     levels = F.flatten(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"])
-    return flat_map(
+    scored = flat_map(
         blocks.frame.join(answers.frame.groupBy("block").agg(levels.alias("levels")), "block"),
         partial(_score_answered, model.smoothing, segments),
         f"row_key {key_type}, score double",
         *map(F.col, ("texts", "row_keys", "levels")),
         block_size=1,
     )
+    scores = store(scored)
+    blocks.discard()
+    answers.discard()
+    return scores
 
 
 def _as_one_row(texts: pa.Array, row_keys: pa.Array) -> dict:
@@ -205,19 +222,20 @@ def _as_one_row(texts: pa.Array, row_keys: pa.Array) -> dict:
 
 
 def _ask(order: int, segments: int, texts: pa.Array, block: pa.Array) -> dict:
-    keys = np.unique_counts(_ngram_keys(texts.flatten(), order)[0]).values
-    asked, sizes = np.unique_counts(keys % segments)
+    matrix, _ = _ngram_keys(texts.flatten(), order)
+    addresses = np.unique_counts(addresses_of(matrix, segments)).values
+    asked, sizes = np.unique_counts(segments_of(addresses, segments))
     return {
         "block": pa.repeat(block[0], len(asked)),
         "segment": asked,
-        "keys": as_lists(keys[np.argsort(keys % segments, stable=True)], sizes),
+        "tags": as_lists(tags_of(addresses), sizes),
     }
 
 
 def _answer(requests: pa.Table, segment: pa.Table) -> pa.Table:
-    bits, keys = b"".join(segment["bits"].to_pylist()), requests["keys"].combine_chunks()
-    levels = LogFrequencyFilter(bits, np.array([0, len(bits)])).levels(keys.flatten().to_numpy())
-    answers = as_lists(levels, keys.value_lengths().to_numpy())
+    bits, tags = b"".join(segment["bits"].to_pylist()), requests["tags"].combine_chunks()
+    levels = LogFrequencyFilter(bits, np.array([0, len(bits)])).levels(tags.flatten().to_numpy())
+    answers = as_lists(levels, tags.value_lengths().to_numpy())
     return requests.select(["block", "segment"]).append_column("levels", answers)
 
 
@@ -225,10 +243,9 @@ def _score_answered(
     smoothing: Smoothing, segments: int, texts: pa.Array, row_keys: pa.Array, answers: pa.Array
 ) -> dict:
     matrix, lengths = _ngram_keys(texts.flatten(), smoothing.order)
-    keys, slots = np.unique_inverse(matrix)
-    levels = np.empty(len(keys), np.int8)
-    levels[np.argsort(keys % segments, stable=True)] = answers.flatten().to_numpy()
-    return {"row_key": row_keys.flatten(), "score": smoothing.scores(levels[slots], lengths)}
+    _, slots = np.unique_inverse(addresses_of(matrix, segments))
+    levels = answers.flatten().to_numpy()[slots]
+    return {"row_key": row_keys.flatten(), "score": smoothing.scores(levels, lengths)}
 
 
 def _segments_for(text_bytes: int, order: int) -> int:
@@ -266,25 +283,30 @@ def _owners_and_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(order: int, segments: int, texts: pa.Array) -> dict:
-    """A block's n-gram counts, in one row of words and one of longer n-grams per segment."""
+    """A block's counts in one row per segment: words by their keys, longer n-grams by tags."""
     matrix, lengths = _ngram_keys(texts, order)
     _, places = _owners_and_places(lengths)
-    counted = [np.unique_counts(matrix[places >= max(n, 1), n]) for n in range(order)]
-    keys, counts = (np.concatenate(column) for column in zip(*counted, strict=True))
-    rows = keys % segments * 2 + (np.arange(len(keys)) < len(counted[0].values))
-    by_row = np.argsort(rows)
-    rows, sizes = np.unique_counts(rows)
+    keys, counts = np.unique_counts(matrix[places > 0, 0])
+    longer = matrix[:, 1:][places[:, None] >= np.arange(1, order)]
+    addresses, tag_counts = np.unique_counts(addresses_of(longer, segments))
+
+    used, rows = np.unique_inverse(segments_of(np.append(keys, addresses), segments))
+    key_rows, tag_rows = np.split(rows, [len(keys)])
+    n_keys, n_tags = (np.bincount(some, minlength=len(used)) for some in (key_rows, tag_rows))
+    by_row = np.argsort(key_rows)
     return {
-        "segment": rows // 2,
-        "is_word": rows % 2 == 1,
-        "keys": as_lists(keys[by_row], sizes),
-        "counts": as_lists(counts[by_row], sizes),
+        "segment": used,
+        "keys": as_lists(keys[by_row], n_keys),
+        "counts": as_lists(counts[by_row], n_keys),
+        "tags": as_lists(tags_of(addresses), n_tags),
+        "tag_counts": as_lists(tag_counts, n_tags),
     }
 
 
 def _fill_segment(rows: pa.Table, bits_per_entry: int) -> pa.Table:
-    bits = build_segment(*_summed(rows), bits_per_entry)
-    keys, counts = _summed(rows.filter(rows["is_word"]))
+    keys, counts = _summed(rows["keys"], rows["counts"])
+    tags, tag_counts = _summed(rows["tags"], rows["tag_counts"])
+    bits = build_segment(np.append(keys, tags), np.append(counts, tag_counts), bits_per_entry)
     return pa.table(
         {
             "segment": rows["segment"][:1],
@@ -296,6 +318,6 @@ def _fill_segment(rows: pa.Table, bits_per_entry: int) -> pa.Table:
     )
 
 
-def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, slots = np.unique_inverse(pc.list_flatten(rows["keys"]).to_numpy())
-    return keys, np.bincount(slots, pc.list_flatten(rows["counts"]).to_numpy()).astype(np.int64)
+def _summed(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, slots = np.unique_inverse(pc.list_flatten(keys).to_numpy())
+    return distinct, np.bincount(slots, pc.list_flatten(counts).to_numpy()).astype(np.int64)

@@ -7,6 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from cobasket.llm import bloom
 from cobasket.llm.bloom import LogFrequencyFilter, build_segment, levels_of, typical_counts
 from cobasket.llm.language_model import (
     BROADCAST_FILTER_BYTES,
@@ -64,6 +65,20 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert typical_counts(levels_of(np.arange(5))).tolist() == [0, 1, 2.5, 2.5, 5.5]
 
 
+def test_a_segment_answers_for_tags_as_the_whole_filter_does_for_keys():
+    rng = np.random.default_rng(1)
+    keys, counts = rng.integers(-(2**63), 2**63, 3000), rng.integers(0, 9, 3000)
+    inside = [bloom.segments_of(keys, 3) == segment for segment in range(3)]
+    parts = [build_segment(bloom.tags_of(keys[own]), counts[own]) for own in inside]
+    whole = LogFrequencyFilter(b"".join(parts), np.cumsum([0, *map(len, parts)]))
+    levels = whole.levels(keys)
+    assert (levels >= levels_of(counts)).all()
+    assert (whole.levels(bloom.addresses_of(keys, 3)) == levels).all()
+    for own, bits in zip(inside, parts, strict=True):
+        alone = LogFrequencyFilter(bits, np.array([0, len(bits)]))
+        assert (alone.levels(bloom.tags_of(keys[own])) == levels[own]).all()
+
+
 def test_scores_follow_exact_counts_whether_the_filter_is_broadcast_or_not(spark):
     training, docs = odd_rows()[::2], documents(spark, odd_rows())
     # So many bits leave no false positives, and the scores must be exact.
