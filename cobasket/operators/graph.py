@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cobasket.plans.partitioning import task_count
 from cobasket.plans.ranking import number_rows
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import keys_above, pinned_join
+from cobasket.plans.skew import Lookup, keys_above, pinned_join
 from cobasket.validation import require_at_least, require_share
 
 # Iterations chained in one plan before the lineage is cut.
@@ -70,32 +70,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     def stored(frame: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(frame.coalesce(tasks), **metrics)
 
+    degree = F.count("*").alias("row_count")
     while True:
         ends = edges.frame.selectExpr("stack(2, child, parent, parent, child) AS (node, next)")
         # In a star, a node has either a single lesser neighbour and no other, or no lesser one.
-        nodes = stored(
-            ends.groupBy("node").agg(
-                F.min(F.least("node", "next")).alias("least"), F.count("*").alias("degree")
-            ),
-            unsettled=F.expr("count_if(least < node AND degree > 1)"),
+        nodes = Lookup.of(
+            ends.groupBy("node").agg(F.min(F.least("node", "next")).alias("least"), degree),
+            "node",
+            stored,
+            unsettled=F.expr("count_if(least < node AND row_count > 1)"),
         )
-        if not nodes.metrics["unsettled"]:
-            members = nodes.frame.selectExpr("node AS item", "least AS label")
+        if not nodes.table.metrics["unsettled"]:
+            members = nodes.table.frame.selectExpr("node AS item", "least AS label")
             return _named_groups(members, "component")
 
         lifted = stored(
-            ends.where("next > node")
-            .join(nodes.frame, "node")
+            nodes.join(ends.where("next > node"), "next")
             .selectExpr("next AS child", "least AS parent")
             .distinct()
         )
-        least_parents = stored(lifted.frame.groupBy("child").agg(F.min("parent").alias("least")))
+        by_child = lifted.frame.groupBy("child").agg(F.min("parent").alias("least"), degree)
+        least_parents = Lookup.of(by_child, "child", stored)
         superseded, edges = edges, stored(
-            lifted.frame.join(least_parents.frame, "child")
+            least_parents.join(lifted.frame, "parent")
             .selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
             .distinct()
         )
-        for table in (superseded, nodes, lifted, least_parents):
+        for table in (superseded, nodes.table, lifted, least_parents.table):
             table.discard()
 
 
@@ -206,4 +207,5 @@ def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:
 def _named_groups(members: DataFrame, name: str) -> DataFrame:
     """``(item, name, size)`` from ``(item, label)``, naming each group after its least item."""
     groups = members.groupBy("label").agg(F.min("item").alias(name), F.count("*").alias("size"))
-    return members.join(materialize(groups), "label").select("item", name, "size")
+    names = Lookup.of(groups.withColumn("row_count", F.col("size")), "label")
+    return names.join(members, "item").select("item", name, "size")

@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.plans.limits import ROWS_PER_KEY
+from cobasket.plans.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from cobasket.plans.partitioning import core_count, full_width, task_count
 from cobasket.plans.scratch import Snapshot, snapshot
 
+# What a key takes in a broadcast hash table, beyond its own bytes.
+_BROADCAST_ROW_BYTES = 96
+
 
 def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """``(*keys, row_count)`` for the keys with more than ``rows`` rows."""
@@ -83,6 +86,50 @@ class Salting:
         return add(frame.join(self.hubs.frame, self.key, "left"), salts).drop("row_count")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored aggregate with one row per ``key``, to be joined back to the rows it came from.
+
+    Its column ``row_count`` says how many of those rows have each key. Hot keys are therefore known
+    without another pass, and are split whether or not adaptive execution would notice them.
+    """
+
+    key: str
+    table: Snapshot
+
+    @classmethod
+    def of(
+        cls,
+        aggregate: DataFrame,
+        key: str,
+        write: Callable[..., Snapshot] = snapshot,
+        **metrics: Column,
+    ) -> Lookup:
+        """Store ``aggregate`` by ``write``, measuring its hot keys and any other ``metrics``."""
+        is_hot = F.col("row_count") > ROWS_PER_KEY.of(aggregate)
+        hot_rows = F.sum(F.when(is_hot, F.col("row_count")))
+        key_bytes = F.max(F.when(is_hot, F.octet_length(F.col(key).cast("string"))))
+        return cls(key, write(aggregate, hot_rows=hot_rows, key_bytes=key_bytes, **metrics))
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table, dealing those of a hot key by the column ``spread_by``."""
+        table = self.table.frame
+        if not self.table.metrics["hot_rows"]:
+            return rows.join(table.drop("row_count"), self.key, how)
+        share = self._rows_per_share()
+        hot = table.where(F.col("row_count") > share).select(self.key, "row_count")
+        salts = F.ceil(F.coalesce("row_count", F.lit(1)) / share)
+        scattered = with_one_salt(rows.join(F.broadcast(hot), self.key, "left"), salts, spread_by)
+        copies = with_every_salt(table, salts).drop("row_count")
+        return scattered.drop("row_count").join(copies, [self.key, "salt"], how).drop("salt")
+
+    def _rows_per_share(self) -> int:
+        """So many that the keys with more rows are certain to fit a broadcast."""
+        frame, measured = self.table.frame, self.table.metrics
+        room = BROADCAST_BYTES.of(frame) // ((measured["key_bytes"] or 0) + _BROADCAST_ROW_BYTES)
+        return max(ROWS_PER_KEY.of(frame), measured["hot_rows"] // (room + 1))
+
+
 @contextmanager
 def pinned_join(
     table: DataFrame, key: str, spread_by: str

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cobasket.operators.mining.counting import count_pairs
 from cobasket.operators.mining.packing import PackedBaskets
 from cobasket.plans import scratch
-from cobasket.plans.limits import ROWS_PER_KEY
+from cobasket.plans.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from cobasket.plans.partitioning import task_count
 from cobasket.plans.ranking import top_per_group
-from cobasket.plans.skew import Salting
+from cobasket.plans.skew import Lookup, Salting
 from cobasket.queries.catalog import QUERIES
 from tests.support.frames import GOLDEN, pairs_of, rows, settings
 
@@ -110,3 +110,23 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, tight_limits, plans_of):
         return baskets.project(counts.frame, counts.rows).arrays.frame
 
     assert "Broadcast" not in plans_of(project)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "is_split"), [(2**20, True), (1, False)])
+def test_a_lookup_splits_the_hot_keys_that_fit_a_broadcast(spark, broadcast_bytes, is_split):
+    facts = spark.range(900).selectExpr("id", "nullif(if(id < 600, 0, id), 899) AS key")
+    plain_joins = {
+        ROWS_PER_KEY.setting: 20,
+        BROADCAST_BYTES.setting: broadcast_bytes,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 8,
+    }
+    with settings(spark, plain_joins):
+        counted = facts.groupBy("key").agg(F.max("id"), F.count("*").alias("row_count"))
+        joined = Lookup.of(counted, "key").join(facts, "id")
+        found = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:3] for row in found.elements()) == Counter(
+        (0, number, 599) if number < 600 else (number,) * 3 for number in range(899)
+    )
+    assert (max(Counter(row[3] for row in found).values()) < 300) == is_split
