@@ -1,7 +1,7 @@
 """Near-duplicate documents, by SimHash fingerprints (Charikar, 2002) that differ in few bits.
 
 Documents with the same fingerprint are reduced to one before the search, so a large group of copies
-costs no more than a single document there.
+costs no more than a single document there. On the way back, such a group is split over many tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.batches import with_fields
@@ -20,6 +20,8 @@ from cobasket.llm.hamming import hamming_links
 from cobasket.llm.tokens import hash_strings, offsets_of, split_words
 from cobasket.operators.graph import connected_components
 from cobasket.plans.partitioning import task_count
+from cobasket.plans.scratch import Snapshot
+from cobasket.plans.skew import Lookup
 from cobasket.validation import require_at_least
 
 
@@ -70,19 +72,21 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = store(with_fingerprints(keyed, shingle_words).drop("text"))
     tasks = task_count(docs.sparkSession, rows.rows)
 
-    def stored(frame: DataFrame) -> DataFrame:
-        return store(frame.coalesce(tasks)).frame
+    def stored(frame: DataFrame, **metrics: Column) -> Snapshot:
+        return store(frame.coalesce(tasks), **metrics)
 
     first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key"))
-    distinct = stored(rows.frame.groupBy("fingerprint").agg(first).toDF("value", "first"))
+    copies = rows.frame.groupBy("fingerprint").agg(first, F.count("*"))
+    distinct = stored(copies.toDF("value", "first", "copies")).frame
     links = hamming_links(distinct.select("value"), max_distance).toDF("item_a", "item_b")
     components = stored(connected_components(links.coalesce(tasks)).toDF("value", "group", "size"))
-    linked = components.join(distinct, "value")
-    firsts = stored(linked.groupBy("group").agg(F.min("first").alias("least")))
-    keepers = distinct.join(components.join(firsts, "group"), "value", "left").selectExpr(
-        "value AS fingerprint", "coalesce(least, first).row_key AS keeper"
+    groups = components.frame.join(distinct, "value").groupBy("group")
+    firsts = groups.agg(F.min("first").alias("least"), F.count("*").alias("row_count"))
+    members = Lookup.of(firsts, "group", stored).join(components.frame, "value")
+    keepers = distinct.join(members, "value", "left").selectExpr(
+        "value AS fingerprint", "coalesce(least, first).row_key AS keeper", "copies AS row_count"
     )
-    return rows.frame.join(stored(keepers), "fingerprint")
+    return Lookup.of(keepers, "fingerprint", stored).join(rows.frame, "row_key")
 
 
 def _fingerprints(width: int, texts: pa.Array) -> dict:

@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 
 from cobasket.llm import hamming
 from cobasket.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from cobasket.plans.limits import ROWS_PER_KEY
 from tests.llm.corpus import documents, lower, odd_rows, prose, windows, words_of
-from tests.support.frames import frame, rows
+from tests.support.frames import frame, rows, settings
 
 
 def signed(value):
@@ -45,13 +46,14 @@ def groups_of(docs):
     return [(min((i for i, _ in g if i is not None), default=None), g) for g in groups]
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("rows_per_key", [1, ROWS_PER_KEY.default])
+def test_groups_equal_brute_force(spark, rows_per_key):
     docs = [*odd_rows(), *near_copies()]
     groups = groups_of(docs)
     assert any(distance(a, b) > 2 for _, g in groups for (_, a), (_, b) in combinations(g, 2))
-    assert rows(near_duplicate_groups(documents(spark, docs))) == Counter(
-        (*row, least) for least, group in groups for row in group
-    )
+    with settings(spark, {ROWS_PER_KEY.setting: rows_per_key}):
+        found = near_duplicate_groups(documents(spark, docs))
+    assert rows(found) == Counter((*row, least) for least, group in groups for row in group)
 
 
 def test_one_row_of_each_group_stays(spark):
