@@ -13,7 +13,8 @@ share one edge there share the whole path. The job has four steps:
    stand at other coordinates, so a collision of two node hashes removes nothing.
 4. Cut the repeated paths out of their texts.
 
-The places where a repeat occurs are only counted and joined to, never gathered or paired up.
+The places where a repeat occurs are only counted and joined to, never gathered or paired up. Those
+of a very common one are split over many tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from cobasket.llm.batches import flat_map, with_fields
 from cobasket.llm.documents import row_key, store, unused_name, whole_text
 from cobasket.llm.tokens import Tokens, as_lists, combine, split_words, window_hashes, window_minima
 from cobasket.plans.scratch import Snapshot
+from cobasket.plans.skew import Lookup
 from cobasket.validation import require_at_least
 
 _LOW_HALF = 2**32 - 1
@@ -70,10 +72,10 @@ def _suspect_passages(docs: DataFrame, window: int) -> Snapshot:
     sieved = with_fields(docs, partial(_minimiser_runs, window), schema, whole_text())
     stored_runs = store(sieved.drop("text"))
     runs = stored_runs.frame.select("row_key", F.inline("runs"))
-    repeated = store(_seen_twice(runs, "minimiser", F.col("places")))
-    suspects = store(_spans_by_row(runs.join(repeated.frame, "minimiser", "left_semi")))
+    repeated = _seen_twice(runs, "minimiser", F.col("places"))
+    suspects = store(_spans_by_row(repeated.join(runs, "row_key", "left_semi")))
     stored_runs.discard()
-    repeated.discard()
+    repeated.table.discard()
 
     schema = "passages array<struct<start int, text string>>"
     inputs = whole_text(), F.col("spans")
@@ -92,9 +94,10 @@ def _nonbranching_paths(passages: DataFrame, window: int) -> Snapshot:
         F.col("passage"),
     )
     branches = (F.min("edges") != F.max("edges")).alias("branches")
-    junctions = store(visits.groupBy("node").agg(branches).where("branches").select("node"))
+    nodes = visits.groupBy("node").agg(branches, F.count("*").alias("row_count"))
+    junctions = Lookup.of(nodes.where("branches").drop("branches"), "node", store)
     cuts = store(
-        visits.join(junctions.frame, "node", "left_semi")
+        junctions.join(visits, "passage", "left_semi")
         .groupBy("passage")
         .agg(F.collect_list("position").alias("cuts"))
     )
@@ -105,23 +108,24 @@ def _nonbranching_paths(passages: DataFrame, window: int) -> Snapshot:
         *map(F.col, ("text", "start", "cuts")),
     )
     paths = store(cut_up.select("row_key", F.inline("paths")))
-    junctions.discard()
+    junctions.table.discard()
     cuts.discard()
     return paths
 
 
 def _repeated_spans(paths: DataFrame) -> Snapshot:
     """``(row_key, spans)`` for the paths whose words stand in two places or more."""
-    verified = store(_seen_twice(paths, "digest", F.size("starts")))
-    repeated = paths.join(verified.frame, "digest", "left_semi")
+    verified = _seen_twice(paths, "digest", F.size("starts"))
+    repeated = verified.join(paths, "row_key", "left_semi")
     places = repeated.withColumn("start", F.explode("starts"))
     spans = store(_spans_by_row(places.withColumn("end", F.col("start") + F.col("length"))))
-    verified.discard()
+    verified.table.discard()
     return spans
 
 
-def _seen_twice(rows: DataFrame, key: str, places: Column) -> DataFrame:
-    return rows.groupBy(key).agg(F.sum(places).alias("seen")).where("seen > 1").select(key)
+def _seen_twice(rows: DataFrame, key: str, places: Column) -> Lookup:
+    seen = rows.groupBy(key).agg(F.sum(places).alias("row_count"))
+    return Lookup.of(seen.where("row_count > 1"), key, store)
 
 
 def _spans_by_row(spans: DataFrame) -> DataFrame:

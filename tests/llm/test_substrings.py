@@ -8,8 +8,9 @@ import pytest
 from cobasket.llm import substrings
 from cobasket.llm.documents import row_key
 from cobasket.llm.substrings import remove_repeated_spans
+from cobasket.plans.limits import ROWS_PER_KEY
 from tests.llm.corpus import documents, odd_rows, prose, windows, words_of
-from tests.support.frames import keyed, rows
+from tests.support.frames import keyed, rows, settings
 
 COLUMNS = "doc_id", "n_words", "n_removed", "kept_text"
 
@@ -28,11 +29,13 @@ def numbered(name, count):
     return " ".join(f"{name}{number}" for number in range(count))
 
 
-def test_odd_rows_and_a_passage_in_many_documents(spark):
+@pytest.mark.parametrize("rows_per_key", [3, ROWS_PER_KEY.default])
+def test_odd_rows_and_a_passage_in_many_documents(spark, rows_per_key):
     passage = prose(77, 60)
     docs = odd_rows()
     docs += [(n, f"{prose(n, 50)} {passage}\n{prose(n + 99, 9)}") for n in range(30, 70)]
-    found = remove_repeated_spans(documents(spark, docs))
+    with settings(spark, {ROWS_PER_KEY.setting: rows_per_key}):
+        found = remove_repeated_spans(documents(spark, docs))
     assert rows(found, *COLUMNS) == Counter(brute_force(docs, 35))
 
 
