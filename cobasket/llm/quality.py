@@ -7,7 +7,6 @@ new policy, or asking what each rule costs, then needs only the ledger.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.batches import with_fields
+from cobasket.llm.blocked_words import BLOCKED_WORDS, bare_words
 from cobasket.llm.documents import whole_text
 from cobasket.llm.tokens import Tokens, combine, offsets_of, split_words, text_bytes, window_hashes
 
@@ -35,14 +35,6 @@ MEASUREMENTS = (
     "n_blocked_words",
 )
 
-# Common English insults and obscenities.
-BLOCKED_WORDS = tuple(
-    """
-    asshole bastard bitch bullshit clown cretin disgusting dumbass fuck fucking idiot imbecile
-    jerk loser moron pathetic scum scumbag shit slut stupid trash whore worthless
-    """.split()
-)
-
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 3
 
@@ -188,13 +180,12 @@ def _measure(blocked_words: list[str], texts: pa.Array) -> dict:
     words = split_words(texts)
     vocabulary = words.vocabulary
     data, offsets = text_bytes(vocabulary)
-    bare = pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation)
     per_word = {
         "word_chars": pc.utf8_length(vocabulary),
         "n_symbols": np.diff(offsets_of(np.isin(data, list(_SYMBOLS)))[offsets]),
         "n_letterless_words": pc.invert(pc.match_substring_regex(vocabulary, r"\pL")),
         "n_upper_words": pc.utf8_is_upper(vocabulary),
-        "n_blocked_words": pc.is_in(bare, pa.array(blocked_words, pa.string())),
+        "n_blocked_words": pc.is_in(bare_words(vocabulary), pa.array(blocked_words, pa.string())),
     }
     return {
         "n_words": words.counts,

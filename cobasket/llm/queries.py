@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.filesystem import child, locate
 from cobasket.llm import quality
+from cobasket.llm.blocked_words import BLOCKED_WORDS, learn_blocked_words
 from cobasket.llm.decontamination import find_contamination
 from cobasket.llm.documents import store
 from cobasket.llm.language_model import score_documents, train_language_model
@@ -79,13 +81,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES)
 
 
+def blocked_words_for(spark: SparkSession, docs: DataFrame, data_dir: str) -> tuple[str, ...]:
+    """The standard list of abusive words, and those that the table ``labels``, if any, teaches."""
+    system, location = locate(spark, child(data_dir, "labels.parquet"))
+    if not system.exists(location):
+        return BLOCKED_WORDS
+    return (*BLOCKED_WORDS, *learn_blocked_words(docs, table(spark, data_dir, "labels")))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdict.
 
     Where a document fails a single rule, ``only_failure`` names it, and ``n_regained`` says how
     many documents the corpus would gain without that rule.
     """
-    ledger = store(quality.build_ledger(_documents(spark, data_dir)).drop("text")).frame
+    docs = _documents(spark, data_dir)
+    blocked = blocked_words_for(spark, docs, data_dir)
+    ledger = store(quality.build_ledger(docs, blocked_words=blocked).drop("text")).frame
     # One row per rule, of which there are at most 63.
     ablation = F.broadcast(quality.ablate(ledger).withColumnRenamed("bit", "failures"))
     return (
