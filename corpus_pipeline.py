@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cobasket.llm.decontamination import find_contamination
 from cobasket.llm.documents import store
 from cobasket.llm.quality import apply_policy, build_ledger
-from cobasket.llm.queries import SIMHASH_DISTANCE, SIMHASH_SHINGLE_WORDS
+from cobasket.llm.queries import SIMHASH_DISTANCE, SIMHASH_SHINGLE_WORDS, blocked_words_for
 from cobasket.llm.secrets import redact_secrets
 from cobasket.llm.sentence_pieces import encode
 from cobasket.llm.simhash import drop_near_duplicates
@@ -26,8 +26,12 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, null and empty texts included. Repeats stay."""
-    return _as_documents(apply_policy(build_ledger(docs)).where("kept"))
+    """Drop what the standard policy rejects, null and empty texts included. Repeats stay.
+
+    If the folder has a table ``labels``, it extends the policy's list of abusive words.
+    """
+    ledger = build_ledger(docs, blocked_words=blocked_words_for(spark, docs, sf_dir))
+    return _as_documents(apply_policy(ledger).where("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
