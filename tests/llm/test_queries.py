@@ -62,7 +62,7 @@ def test_query_equals_its_sql(spark, corpus_dir, given_dirs, query):
 
 def test_spans_are_listed_and_digested(spark, corpus_dir):
     found = keyed(queries.secret_spans(spark, corpus_dir), "doc_id", "spans", "base_sha256")
-    for doc_id, spans in [(0, ""), (max(found), "assign:10:42,hex:10:42")]:
+    for doc_id, spans in [(0, ""), (max(found), "assign:2:42,hex:10:42")]:
         assert found[doc_id] == (spans, sha256(spans.encode()).hexdigest())
 
 
