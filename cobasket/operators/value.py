@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cobasket.operators.baskets import support_for_share
 from cobasket.operators.containment import count_support
 from cobasket.operators.mining import frequent_itemsets
+from cobasket.operators.mining.weighted import weighted_itemsets
+from cobasket.operators.mining.wide import find_wide
 from cobasket.plans.partitioning import collect_by, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
@@ -73,21 +75,36 @@ def _store(prefixes: DataFrame) -> Snapshot:
 def enriched_itemsets(
     pairs: DataFrame, outcomes: DataFrame, min_support: int, min_lift: float
 ) -> DataFrame:
-    """``(k, itemset, support, flagged, lift)`` for frequent itemsets with many flagged baskets.
+    """``(k, itemset, support, flagged, lift)`` for frequent itemsets with many flagged cases.
 
-    ``outcomes`` has one ``(basket, is_flagged)`` row for every basket, even one without items.
-    ``lift`` is the flagged share of an itemset's baskets over that of all. Without any flagged
-    basket there are no rows.
+    ``outcomes`` has one ``(basket, is_flagged)`` row for every case, even one without items. Cases
+    with the same items may share a basket. ``lift`` is the flagged share of an itemset's cases over
+    that of all. Without any flagged case there are no rows.
     """
-    baskets, flagged = outcomes.agg(F.count("*"), F.count_if("is_flagged")).first()
-    frequent = materialize(frequent_itemsets(pairs, min_support))
-    flagged_pairs = materialize(pairs.join(outcomes.where("is_flagged"), "basket", "left_semi"))
+    tallies = snapshot(
+        outcomes.groupBy("basket").agg(
+            F.count("*").alias("support"), F.count_if("is_flagged").alias("flagged")
+        ),
+        cases=F.expr("coalesce(sum(support), 0)"),
+        flagged=F.expr("coalesce(sum(flagged), 0)"),
+    )
+    if find_wide(pairs, []).rows:
+        counts = _count_case_by_case(pairs, outcomes, min_support)
+    else:
+        counts = weighted_itemsets(pairs, tallies.frame, min_support)
     # Compared in whole numbers, so that a lift exactly on the threshold counts.
     least = Fraction(str(min_lift))
-    observed = F.col("flagged").cast("decimal(18, 0)") * baskets
-    expected = F.col("support").cast("decimal(18, 0)") * flagged
-    return (
-        count_support(flagged_pairs, frequent, "flagged")
-        .where((expected > 0) & (observed * least.denominator >= expected * least.numerator))
-        .withColumn("lift", observed.cast("double") / expected.cast("double"))
-    )
+    observed = F.col("flagged").cast("decimal(18, 0)") * tallies.metrics["cases"]
+    expected = F.col("support").cast("decimal(18, 0)") * tallies.metrics["flagged"]
+    return counts.where(
+        (expected > 0) & (observed * least.denominator >= expected * least.numerator)
+    ).withColumn("lift", observed.cast("double") / expected.cast("double"))
+
+
+def _count_case_by_case(pairs: DataFrame, outcomes: DataFrame, min_support: int) -> DataFrame:
+    """``(k, itemset, support, flagged)`` where a basket is too wide to be merged with others."""
+    cases = materialize(outcomes.withColumn("number", F.monotonically_increasing_id()))
+    described = pairs.select("basket", "item").join(cases, "basket")
+    members = materialize(described.selectExpr("number AS basket", "item", "is_flagged"))
+    frequent = materialize(frequent_itemsets(members, min_support))
+    return count_support(members.where("is_flagged"), frequent, "flagged")

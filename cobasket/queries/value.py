@@ -47,16 +47,14 @@ def low_rating_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixes of state, city, category and year with half as many bad ratings again as usual."""
     columns = "review_id", "user_id", "business_id", "stars", "reviewed_at"
     rated = table(spark, data_dir, "reviews").where("stars IS NOT NULL").select(*columns).distinct()
-    reviews = materialize(
-        rated.select(
-            F.monotonically_increasing_id().alias("basket"),
-            F.col("business_id").alias("item"),
-            F.concat(F.lit("year="), F.year(utc_date("reviewed_at"))).alias("year"),
-            (F.col("stars") <= 2).alias("is_flagged"),
-        )
+    # A review's items follow from its business and year, so these two name its basket.
+    basket = F.struct("business_id", F.year(utc_date("reviewed_at")).alias("year")).alias("basket")
+    reviews = materialize(rated.select(basket, (F.col("stars") <= 2).alias("is_flagged")))
+    baskets = materialize(reviews.select("basket").distinct()).selectExpr(
+        "basket", "basket.business_id AS item", "'year=' || basket.year AS year"
     )
-    described = with_attributes(reviews, table(spark, data_dir, "businesses"))
-    pairs = as_pairs(described, "basket", "attribute").union(as_pairs(reviews, "basket", "year"))
+    described = with_attributes(baskets, table(spark, data_dir, "businesses"))
+    pairs = as_pairs(described, "basket", "attribute").union(as_pairs(baskets, "basket", "year"))
     found = enriched_itemsets(materialize(pairs), reviews, SUPPORT, min_lift=1.5)
     return flat(found).withColumnRenamed("flagged", "low_reviews")
 
