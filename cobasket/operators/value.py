@@ -13,9 +13,13 @@ from cobasket.operators.containment import count_support
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.mining.weighted import weighted_itemsets
 from cobasket.operators.mining.wide import find_wide
-from cobasket.plans.partitioning import collect_by, spread
+from cobasket.plans.limits import BROADCAST_BYTES
+from cobasket.plans.partitioning import collect_by, core_count, spread
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
+# The most sizes that are grown from one stored table of prefixes.
+_SIZES_PER_TABLE = 4
+
 
 def high_utility_itemsets(pairs: DataFrame, utility: str, min_share: float) -> DataFrame:
     """``(k, itemset, support, utility)`` for the itemsets with ``min_share`` of all utility.
@@ -25,6 +29,9 @@ def high_utility_itemsets(pairs: DataFrame, utility: str, min_share: float) -> D
     as long as it would qualify with all later items of its baskets added (Liu and Qu, 2012). Items
     whose baskets are worth too little together are dropped first. The rest of a basket must fit in
     a row.
+
+    A basket has many prefixes. They are derived from it again for each size, and stored only once
+    pruning has made them few, or if picking out the growing ones takes a shuffle.
     """
     lines = snapshot(
         pairs.groupBy("basket", "item").agg(F.sum(utility).alias("worth")), total=F.sum("worth")
@@ -38,15 +45,12 @@ def high_utility_itemsets(pairs: DataFrame, utility: str, min_share: float) -> D
     prefixes = _store(gathered.selectExpr("slice(rest.item, 1, 0) itemset", "0L utility", "rest"))
 
     found, ahead = [], F.expr("aggregate(rest.worth, utility, (total, worth) -> total + worth)")
+    kept, size = _on_all_cores(prefixes), "64 + 24 * size(itemset) + octet_length(string(itemset))"
     while True:
-        grown = (
-            spread(prefixes.frame, prefixes.metrics["steps"])
-            .selectExpr("*", "posexplode(rest) AS (place, step)")
-            .selectExpr(
-                "array_append(itemset, step.item) AS itemset",
-                "utility + step.worth AS utility",
-                "slice(rest, place + 2, size(rest)) AS rest",
-            )
+        grown = kept.selectExpr("*", "posexplode(rest) AS (place, step)").selectExpr(
+            "array_append(itemset, step.item) AS itemset",
+            "utility + step.worth AS utility",
+            "slice(rest, place + 2, size(rest)) AS rest",
         )
         can_grow = F.col("bound") >= least
         totals = snapshot(
@@ -55,17 +59,34 @@ def high_utility_itemsets(pairs: DataFrame, utility: str, min_share: float) -> D
                 F.count("*").alias("support"),
                 F.sum("utility").alias("utility"),
                 F.sum(F.when(F.size("rest") > 0, ahead)).alias("bound"),
+                F.sum(F.size("rest")).alias("steps"),
             )
             .where(F.greatest("utility", "bound") >= least),
             growing=F.count_if(can_grow),
+            steps=F.sum(F.when(can_grow, F.col("steps"))),
+            bytes=F.sum(F.when(can_grow, F.expr(size))),
         )
         found.append(totals.frame.where(F.col("utility") >= least))
         if not totals.metrics["growing"]:
             itemsets = reduce(DataFrame.union, found)
             return itemsets.selectExpr("size(itemset) AS k", "itemset", "support", "utility")
-        kept = grown.where("size(rest) > 0").join(totals.frame.where(can_grow), "itemset", "semi")
-        superseded, prefixes = prefixes, _store(kept)
-        superseded.discard()
+        growing = totals.frame.where(can_grow).select("itemset")
+        fits = totals.metrics["bytes"] <= BROADCAST_BYTES.of(pairs)
+        kept = grown.where("size(rest) > 0").join(
+            F.broadcast(growing) if fits else growing, "itemset", "semi"
+        )
+        are_few = 2 * totals.metrics["steps"] < prefixes.metrics["steps"]
+        if are_few or not fits or len(found) % _SIZES_PER_TABLE == 0:
+            superseded, prefixes = prefixes, _store(kept)
+            superseded.discard()
+            kept = _on_all_cores(prefixes)
+
+
+def _on_all_cores(prefixes: Snapshot) -> DataFrame:
+    """The prefixes, shuffled only if they have too few files to keep the cluster busy."""
+    if len(prefixes.frame.inputFiles()) >= core_count(prefixes.frame.sparkSession):
+        return prefixes.frame
+    return spread(prefixes.frame, prefixes.metrics["steps"])
 
 
 def _store(prefixes: DataFrame) -> Snapshot:

@@ -8,6 +8,7 @@ from cobasket.operators.privacy import reidentification_risk
 from cobasket.operators.value import enriched_itemsets, high_utility_itemsets
 from tests.support import brute_force
 from tests.support.frames import frame, keyed, pairs_of, rows, skewed_baskets
+from tests.support.work import record_stored_rows
 
 
 def test_an_itemset_can_be_valuable_where_its_parts_are_not(spark):
@@ -33,6 +34,15 @@ def test_an_itemset_can_be_valuable_where_its_parts_are_not(spark):
     assert ("x", "y") in found and ("x",) not in found
 
 
+def test_prefixes_are_not_stored_while_they_multiply(spark, monkeypatch):
+    lines = [(basket, item, 1) for basket in range(20) for item in "abcde"]
+    pairs = frame(spark, lines, "basket long, item string, cents long")
+    stored = record_stored_rows(monkeypatch)
+    found = keyed(high_utility_itemsets(pairs, "cents", 0.1), "itemset", "utility")
+    assert found == {items: 20 * k for k in range(1, 6) for items in combinations("abcde", k)}
+    assert max(stored) <= len(lines)
+
+
 def test_a_lift_exactly_on_the_threshold_counts(spark):
     # Two of ten baskets are flagged. So is one of the four with a, and one of the five with b.
     pairs = pairs_of(spark, {"0": "ab", "2": "ab", "3": "ab", "4": "ab", "5": "b"})
