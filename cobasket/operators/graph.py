@@ -190,18 +190,20 @@ def _numbered(links: DataFrame) -> tuple[Snapshot, DataFrame]:
     Returns ``(item, node, strength, strongest)`` with the sum and the largest of each item's
     weights, and ``(node, next, weight, strength)`` for both directions of each link.
     """
-    ends = materialize(links.select("item_a", "item_b", "weight")).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "weight"
-    )
+    links = materialize(links.select("item_a", "item_b", "weight"))
+    ends = links.selectExpr("stack(2, item_a, item_b) AS item", "weight")
     totals = ends.groupBy("item").agg(
         F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
     )
     numbered = number_rows(materialize(totals), [], [F.desc("strength"), "item"])
     nodes = snapshot(numbered.selectExpr("item", "position AS node", "strength", "strongest"))
-    edges = ends.join(nodes.frame, "item").join(
-        nodes.frame.selectExpr("item AS other", "node AS next"), "other"
+    for side in "ab":
+        names = f"item_{side}", side, f"strength_{side}"
+        links = links.join(nodes.frame.drop("strongest").toDF(*names), f"item_{side}")
+    return nodes, materialize(links.drop("item_a", "item_b")).selectExpr(
+        "stack(2, a, b, weight, strength_a, b, a, weight, strength_b)"
+        " AS (node, next, weight, strength)"
     )
-    return nodes, materialize(edges.select("node", "next", "weight", "strength"))
 
 
 def _named_groups(members: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from cobasket.operators.graph import connected_components, dense_core, label_communities, page_rank
 from cobasket.queries.graph import business_communities
 from tests.support.frames import frame, keyed, pairs_of, rows
+from tests.support.work import record_stored_rows
 
 LINKS = "item_a string, item_b string, weight double"
 
@@ -71,3 +72,11 @@ def test_landmarks_do_not_merge_towns_into_one_community(spark, site_dir):
     first, second = ({community[f"{town}-{n}"] for n in range(36)} for town in ("AZ", "nv"))
     assert len(first) == len(second) == 1
     assert first != second
+
+
+def test_a_link_is_stored_once_for_both_directions(spark, monkeypatch):
+    links = [(a, b, 1.0) for a, b in combinations("abcde", 2)]
+    stored = record_stored_rows(monkeypatch)
+    scores = keyed(page_rank(frame(spark, links, LINKS), 1), "item", "score")
+    assert scores == pytest.approx(dict.fromkeys("abcde", 0.2))
+    assert max(stored) == len(links)
