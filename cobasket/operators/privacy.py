@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cobasket.operators.containment import count_support, holders
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.mining.codebook import Codebook
+from cobasket.operators.mining.packing import pairs_in
 from cobasket.plans.limits import BASKET_WIDTH
-from cobasket.plans.partitioning import collect_by, spread
+from cobasket.plans.partitioning import collect_by, spread, task_count
 from cobasket.plans.scratch import Snapshot, materialize, snapshot
 
 
@@ -21,7 +22,7 @@ def reidentification_risk(pairs: DataFrame) -> DataFrame:
     itself included. The pairs of a wide basket are never listed: it has all but the shared ones.
     """
     members = materialize(pairs.select("basket", "item").distinct())
-    codebook = Codebook.build(members, min_rows=2)
+    codebook = Codebook.build(members, min_rows=2, related_together=True)
     coded = members.join(codebook.table, "item", "left")
     is_wide = F.col("shared") > BASKET_WIDTH.of(pairs)
     baskets = snapshot(
@@ -42,7 +43,7 @@ def reidentification_risk(pairs: DataFrame) -> DataFrame:
     )
     wide = materialize(shared.where(is_wide)) if baskets.metrics["wide"] else None
 
-    unique_pairs = _unique_pairs(narrow, wide).toDF("number", "unique_pairs")
+    unique_pairs = _unique_pairs(narrow, wide, codebook).toDF("number", "unique_pairs")
     measured = materialize(
         baskets.frame.join(unique_pairs, "number", "left")
         .fillna({"unique_pairs": 0})
@@ -59,16 +60,35 @@ def reidentification_risk(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _unique_pairs(narrow: Snapshot, wide: DataFrame | None) -> DataFrame:
-    """``(basket, count)`` for the baskets that may have any."""
-    counted = (
+def _pair_owners(narrow: Snapshot, codebook: Codebook) -> DataFrame:
+    """``(itemset, owner)`` for each pair: the one narrow basket that holds it, or null for several.
+
+    A rare item's tails are brought together first, so that its pairs are never shuffled one by one.
+    """
+    tails = (
         spread(narrow.frame, narrow.metrics["pairs"], "basket")
         .selectExpr("*", "posexplode(itemset) AS (place, a)")
-        .selectExpr("basket", "a", "explode(slice(itemset, place + 2, size(itemset))) AS b")
-        .groupBy("a", "b")
-        .agg(F.expr("if(count(*) = 1, min(basket), NULL) AS owner"))
-        .selectExpr("array(a, b) AS itemset", "owner")
+        .where("place + 1 < size(itemset)")
+        .selectExpr("basket", "a", "slice(itemset, place + 2, size(itemset)) AS tail")
     )
+
+    def owners(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        return (
+            pairs_in(rows)
+            .groupBy(*dealt_by, "a", "b")
+            .agg(F.expr("if(count(*) = 1, min(basket), NULL) AS owner"))
+            .selectExpr("array(a, b) AS itemset", "owner")
+        )
+
+    tasks = task_count(tails.sparkSession, narrow.metrics["pairs"])
+    is_rare = codebook.is_rare_leader(F.col("a"), 2)
+    rare = tails.where(is_rare).withColumn("block", codebook.block("a", tasks))
+    return owners(rare.repartition(tasks, "block"), "block").union(owners(tails.where(~is_rare)))
+
+
+def _unique_pairs(narrow: Snapshot, wide: DataFrame | None, codebook: Codebook) -> DataFrame:
+    """``(basket, count)`` for the baskets that may have any."""
+    counted = _pair_owners(narrow, codebook)
     if wide is None:
         return counted.dropna().groupBy("owner").count()
 

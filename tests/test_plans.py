@@ -130,3 +130,9 @@ def test_a_lookup_splits_the_hot_keys_that_fit_a_broadcast(spark, broadcast_byte
         (0, number, 599) if number < 600 else (number,) * 3 for number in range(899)
     )
     assert (max(Counter(row[3] for row in found).values()) < 300) == is_split
+
+
+def test_pairs_of_rare_items_are_not_shuffled_one_by_one(spark, site_dir, plans_of):
+    plans = plans_of(QUERIES["reidentification_risk"], spark, site_dir)
+    assert "hashpartitioning(block#" in plans
+    assert "hashpartitioning(a#" not in plans
