@@ -19,13 +19,14 @@ from cobasket.plans.skew import keys_above, split_hot
 from cobasket.validation import require_at_least
 
 
-def chain_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+def chain_spans(spans: DataFrame, gap: timedelta, *dealt_by: str) -> DataFrame:
     """Add ``trip`` to ``(basket, started_at, ended_at)`` rows: the start of the chain each is in.
 
     A chain breaks where a span starts more than ``gap`` after all earlier ones have ended. Each
-    basket is sorted by one task, so callers bound its rows.
+    basket is sorted by one task, so callers bound its rows. Spans that are partitioned by the
+    columns ``dealt_by``, which must follow from the basket, are not shuffled again.
     """
-    in_order = Window.partitionBy("basket").orderBy("started_at")
+    in_order = Window.partitionBy("basket", *dealt_by).orderBy("started_at")
     ended = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.unix_micros("started_at") - F.unix_micros(ended) <= microseconds(gap)
     opened = spans.withColumn("trip", F.when(continues, None).otherwise(F.col("started_at")))

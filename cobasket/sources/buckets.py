@@ -6,8 +6,9 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,11 @@ from cobasket.filesystem import child, exists, list_names, read_text, write_text
 from cobasket.plans.limits import STORE_BUCKETS
 from cobasket.plans.partitioning import core_count
 
+_ROWS_PER_SLICE = 250_000
+
+# A store is rewritten and read again for as long as it lives, so its size is worth some CPU time.
+_COMPRESSION = "zstd"
+
 
 class TableFolder:
     """A table's folder: its bucketing by ``key``, if it has one, and a small record of its state.
@@ -46,9 +52,12 @@ class TableFolder:
     def _state_path(self, writes: int) -> str:
         return child(self.path, f"_state-{writes % 2}.json")
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+    def _hash_below(self, limit: int) -> Column:
         key = F.col(self._key).cast(StructType.fromDDL(self._schema)[self._key].dataType)
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self._state()["buckets"])))
+        return F.pmod(F.xxhash64(key), F.lit(limit))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._hash_below(self._state()["buckets"]))
 
     def _buckets_of(self, keys: DataFrame | None) -> set[str] | None:
         """The names of the bucket folders that the keys fall in; ``None`` stands for all."""
@@ -73,11 +82,9 @@ class TableFolder:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._key is None:
-            return rows.write.mode("overwrite")
+            return rows.write.option("compression", _COMPRESSION).mode("overwrite")
         # Rebalancing gives a bucket one task, or several if it holds a hot key.
-        dealt = self._with_bucket(rows).hint("rebalance", "bucket")
-        writer = dealt.write.partitionBy("bucket").option("partitionOverwriteMode", "static")
-        return writer.mode("overwrite")
+        return _bucket_writer(self._with_bucket(rows).hint("rebalance", "bucket"), "static")
 
 
 class BucketedTable(TableFolder):
@@ -102,17 +109,43 @@ class BucketedTable(TableFolder):
         """
         self._finish_update()
         if buckets := self._buckets_of(near):
-            self._writer(change(self._open([""], buckets))).parquet(child(self.path, self._STAGED))
-            self._record(staged=sorted(buckets))
-            self._finish_update()
+            self._replace(buckets, self._writer(change(self._open([""], buckets))))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``rows`` to their buckets, and replace those by what ``combine`` makes of them.
+
+        ``combine`` gets old and new rows partitioned by ``slice``, a column that follows from the
+        key. If it groups by that too, the whole update takes one shuffle. A slice goes to one task,
+        so callers bound the rows of a key. ``rows`` is read twice.
+        """
+        self._finish_update()
+        if not (arrived := dict(self._with_bucket(rows).groupBy("bucket").count().collect())):
+            return
+        buckets = {f"bucket={bucket}" for bucket in arrived}
+        stored = self._open([""], buckets)
+        per_bucket = ceil((stored.count() + sum(arrived.values())) / len(buckets) / _ROWS_PER_SLICE)
+        in_slice = self._hash_below(per_bucket * self._state()["buckets"])
+        sliced = stored.unionByName(rows).withColumn("slice", in_slice).repartition("slice")
+        combined = self._with_bucket(combine(sliced).drop("slice"))
+        in_order = combined.sortWithinPartitions("bucket", self._key)
+        self._replace(buckets, _bucket_writer(in_order, "static"))
+
+    def _replace(self, buckets: Collection[str], contents: DataFrameWriter) -> None:
+        contents.parquet(child(self.path, self._STAGED))
+        self._record(staged=sorted(buckets))
+        self._finish_update()
 
     def _finish_update(self) -> None:
         if not (buckets := self._state().get("staged")):
             return
         staged = self._open([self._STAGED])
-        writer = self._with_bucket(staged).write.partitionBy("bucket").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        _bucket_writer(self._with_bucket(staged), "dynamic").parquet(self.path)
         # A dynamic overwrite passes over the buckets whose new contents have no rows.
         for bucket in set(buckets) - set(list_names(self.spark, child(self.path, self._STAGED))):
             staged.limit(0).write.parquet(child(self.path, bucket), mode="overwrite")
         self._record(staged=[])
+
+
+def _bucket_writer(rows: DataFrame, overwrite: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy("bucket").mode("overwrite")
+    return writer.options(partitionOverwriteMode=overwrite, compression=_COMPRESSION)

@@ -12,6 +12,7 @@ from cobasket.functions.utc import microseconds, time_cell
 from cobasket.jobs.settings import pin_settings
 from cobasket.operators.temporal import chain_spans
 from cobasket.plans.scratch import materialize
+from cobasket.plans.skew import split_hot
 from cobasket.sources.buckets import BucketedTable
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
@@ -35,9 +36,24 @@ class TripStream(StreamJob):
         self.trips = BucketedTable(spark, child(path, "trips"), schema, "basket")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # One span per ``gap`` of the calendar bounds the rows of even the busiest basket.
-        arrived = materialize(
-            batch.groupBy("basket", time_cell("reviewed_at", self.gap).alias("cell"))
+        ordinary, hot = split_hot(batch, ["basket"])
+        spans = ordinary.selectExpr(
+            "basket",
+            "reviewed_at AS started_at",
+            "reviewed_at AS ended_at",
+            "array_compact(array(item)) AS items",
+        )
+        if hot is not None:
+            spans = spans.union(materialize(self._calendar_spans(hot)))
+        self.trips.merge(spans, self._chained)
+
+    def result(self) -> DataFrame:
+        return self.trips.read()
+
+    def _calendar_spans(self, pairs: DataFrame) -> DataFrame:
+        """One span per ``gap`` of the calendar, which bounds the rows of the busiest basket."""
+        return (
+            pairs.groupBy("basket", time_cell("reviewed_at", self.gap).alias("cell"))
             .agg(
                 F.min("reviewed_at").alias("started_at"),
                 F.max("reviewed_at").alias("ended_at"),
@@ -45,19 +61,12 @@ class TripStream(StreamJob):
             )
             .drop("cell")
         )
-        baskets = materialize(arrived.select("basket").distinct())
-        items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
 
-        def merged(stored: DataFrame) -> DataFrame:
-            spans = arrived.union(stored.join(baskets, "basket", "left_semi"))
-            return (
-                chain_spans(spans, self.gap)
-                .groupBy("basket", F.col("trip").alias("started_at"))
-                .agg(F.max("ended_at").alias("ended_at"), items)
-                .union(stored.join(baskets, "basket", "left_anti"))
-            )
-
-        self.trips.update(baskets, merged)
-
-    def result(self) -> DataFrame:
-        return self.trips.read()
+    def _chained(self, spans: DataFrame) -> DataFrame:
+        """The trips that new spans and stored trips form. A trip that meets none stays as it is."""
+        items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+        return (
+            chain_spans(spans, self.gap, "slice")
+            .groupBy("basket", F.col("trip").alias("started_at"), "slice")
+            .agg(F.max("ended_at").alias("ended_at"), items)
+        )
