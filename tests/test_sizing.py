@@ -48,3 +48,9 @@ def test_finer_settings_and_small_inputs_are_left_alone(small_tasks):
     small_tasks.conf.set("spark.sql.shuffle.partitions", 900)
     size_tasks_for(small_tasks, 160_000)
     assert (small_tasks.conf.get(SPLIT).rstrip("b"), full_width(small_tasks)) == ("2048", 900)
+
+
+def test_a_hot_key_counts_as_skewed_once_it_exceeds_a_task(small_tasks, reviews_dir):
+    user_pairs(small_tasks, reviews_dir)
+    threshold = small_tasks.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    assert int(threshold.rstrip("b")) == TASK_BYTES.in_session(small_tasks)
