@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cobasket.plans.limits import TASK_BYTES
 from cobasket.plans.partitioning import full_width
 from cobasket.plans.sizing import size_tasks_for
+from cobasket.queries.baskets import business_baskets
 from cobasket.queries.common import user_pairs
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -54,3 +55,7 @@ def test_a_hot_key_counts_as_skewed_once_it_exceeds_a_task(small_tasks, reviews_
     user_pairs(small_tasks, reviews_dir)
     threshold = small_tasks.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
     assert int(threshold.rstrip("b")) == TASK_BYTES.in_session(small_tasks)
+
+
+def test_positions_are_numbered_in_small_tasks(small_tasks, reviews_dir):
+    assert largest_task(business_baskets(small_tasks, reviews_dir)) <= REVIEWS / 8
