@@ -6,119 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.jobs.settings import pin_settings
-from cobasket.operators.mining.wide import look_up_deferred
-from cobasket.plans.limits import BASKET_WIDTH
-from cobasket.plans.partitioning import shuffle_by
-from cobasket.plans.ranking import top_per_group
-from cobasket.plans.scratch import Snapshot, materialize, snapshot
-from cobasket.plans.skew import Salting, keys_above
+from cobasket.operators.mining import frequent_pairs
+from cobasket.plans.scratch import materialize
 from cobasket.sources.versioned_table import combined_by
 from cobasket.streaming.base import StreamJob
 from cobasket.validation import require_at_least
 
+# Picking out what a batch affects takes several joins, which repay only below this share of rows.
+_SMALL_BATCH_SHARE = 0.1
+
 
 class PairSupportStream(StreamJob):
     """Keeps ``(item_a, item_b, support)`` current for the pairs that reach ``min_support``.
 
-    An item is paired with nothing until it has ``min_support`` baskets of its own. Its memberships
-    wait until then, and are admitted together. A batch pairs only the newly admitted memberships
-    with the rest of their baskets, and stores what that adds to each count.
-
-    Once a basket is wide, a new item is *deferred* instead of paired. Each item defers fewer than
-    ``min_support / 2`` baskets, so every frequent pair has a stored count, to which :meth:`result`
-    adds the deferred baskets by lookup.
+    Rare pairs outnumber the memberships many times over, so only frequent pairs have a stored
+    count. A batch adds its memberships, counts the pairs that it may have raised in the stored
+    baskets, and stores their totals. Supports never fall, so a pair's highest count is its support.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
         super().__init__(spark, path)
         require_at_least(1, min_support=min_support)
-        pin_settings(spark, path, min_support=min_support)
+        pin_settings(spark, path, min_support=min_support, counts="totals")
         self.min_support = min_support
-        self._max_deferred = (min_support - 1) // 2
-        self.waiting = self._table("waiting", "basket string, item string", key="item")
         self.members = self._table(
-            "members", "basket string, item string, deferred boolean", key="basket"
-        )
-        self.deferrals = self._table(
-            "deferrals", "item string, count long", combined_by(F.sum, "item"), key="item"
+            "members", "basket string, item string", combined_by(F.max, "basket", "item")
         )
         self.counts = self._table(
-            "counts", "a string, b string, support long", combined_by(F.sum, "a", "b")
+            "counts", "a string, b string, support long", combined_by(F.max, "a", "b")
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        offered = materialize(self._admit(batch.select("basket", "item"), version))
-        baskets = offered.select("basket")
-        known = materialize(self.members.read(before=version, matching=baskets.distinct()))
-        salting = Salting.measure(
-            known.select("basket").union(baskets), "basket", BASKET_WIDTH.of(batch)
-        )
-        new = offered.distinct().join(known, ["basket", "item"], "left_anti")
-        self.members.commit(version, self._mark_deferred(new, version, salting.hubs))
-        added = self.members.changes(version)
-        if salting.hubs.rows:
-            self.deferrals.commit(version, added.where("deferred").groupBy("item").count())
-        self.counts.commit(version, _added_counts(added, known, salting))
+        self.members.commit(version, batch.select("basket", "item"))
+        affected = _affected(self.members.log(), self.members.changes(version))
+        counts = frequent_pairs(affected, self.min_support)
+        self.counts.commit(version, counts.selectExpr("item_a AS a", "item_b AS b", "support"))
 
     def result(self) -> DataFrame:
-        counts, members = self.counts.read().drop("version"), self.members.read()
-        deferring = snapshot(members.where("deferred").select("basket").distinct())
-        if deferring.rows:
-            slack = min(2 * self._max_deferred, deferring.rows)
-            hopeful = materialize(counts.where(F.col("support") >= self.min_support - slack))
-            wide = materialize(members.join(deferring.frame, "basket", "left_semi"))
-            counts = (
-                hopeful.union(look_up_deferred(hopeful, wide, []).select("a", "b", "weight"))
-                .groupBy("a", "b")
-                .agg(F.sum("support").alias("support"))
-            )
-        frequent = counts.where(F.col("support") >= self.min_support)
-        return frequent.toDF("item_a", "item_b", "support")
+        return self.counts.read().drop("version").toDF("item_a", "item_b", "support")
 
-    def _admit(self, pairs: DataFrame, version: int) -> DataFrame:
-        """The pairs of frequent items, and the waiting pairs of items that have just become so.
 
-        ``waiting`` keeps just enough of an item's first baskets to tell that it is frequent.
-        """
-        items = materialize(pairs.select("item").distinct())
-        earlier = materialize(self.waiting.read(before=version, matching=items).drop("version"))
-        frequent = materialize(keys_above(earlier, ["item"], self.min_support - 1))
-        undecided = pairs.join(frequent, "item", "left_anti").distinct()
-        unseen = undecided.join(earlier, ["basket", "item"], "left_anti")
-        enough = top_per_group(unseen, ["item"], ["basket"], self.min_support)
-        self.waiting.commit(version, enough.select("basket", "item"))
-
-        waiting = earlier.unionByName(self.waiting.changes(version).drop("version"))
-        now_frequent = materialize(keys_above(waiting, ["item"], self.min_support - 1))
-        held_back = earlier.join(frequent, "item", "left_anti")
-        return pairs.unionByName(held_back).join(now_frequent, "item", "left_semi")
-
-    def _mark_deferred(self, new: DataFrame, version: int, wide: Snapshot) -> DataFrame:
-        """Defer each item's widest new baskets, as far as its allowance still goes."""
-        if not wide.rows:
-            return new.withColumn("deferred", F.lit(False))
-        new = materialize(new)
-        used = self.deferrals.read(before=version, matching=new.select("item").distinct())
-        in_wide, widest_first = new.join(wide.frame, "basket"), [F.desc("row_count"), "basket"]
-        chosen = (
-            top_per_group(in_wide, ["item"], widest_first, self._max_deferred)
-            .join(used, "item", "left")
-            .where(F.col("position") + F.coalesce("count", F.lit(0)) <= self._max_deferred)
-            .select("basket", "item", F.lit(True).alias("deferred"))
-        )
-        return new.join(chosen, ["basket", "item"], "left").fillna({"deferred": False})
+def _affected(members: DataFrame, added: DataFrame) -> DataFrame:
+    """Memberships that hold every occurrence of each pair that the ``added`` ones are part of."""
+    if added.count() >= _SMALL_BATCH_SHARE * members.count():
+        return members
 
+    def sharing(key: str, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(materialize(others.select(key).distinct()), key, "left_semi")
 
-def _added_counts(new: DataFrame, known: DataFrame, salting: Salting) -> DataFrame:
-    """Pair each new item with the older items of its basket, and with the lesser new ones."""
-    arrivals = salting.replicate(new.where("NOT deferred"))
-    partners = salting.scatter(known.unionByName(new).where("NOT deferred"), "item").selectExpr(
-        *salting.keys, "item AS partner", "version AS partner_version"
-    )
-    return (
-        shuffle_by(arrivals, *salting.keys)
-        .join(partners.hint("merge"), salting.keys)
-        .where("partner_version < version OR partner < item")
-        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-        .agg(F.count("*").alias("support"))
-    )
+    of_partners = materialize(sharing("item", members, sharing("basket", members, added)))
+    return materialize(sharing("basket", of_partners, sharing("item", of_partners, added)))
