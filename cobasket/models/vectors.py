@@ -3,15 +3,17 @@
 Baskets start with random vectors. In each step an item takes the mean of its baskets and a basket
 the mean of its items, which draws together the items that share baskets. Whitening the item vectors
 keeps them from collapsing into one point, so they approach the graph's leading eigenvectors. No
-pair of items is ever formed, and only a small covariance matrix leaves the executors.
+pair of items is ever formed, and only a small covariance matrix leaves the executors. Similar
+baskets are averaged in the same task, so only the vectors of items are shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobasket.operators.neighbourhoods import HousedBaskets, item_neighbourhoods
 from cobasket.plans.scratch import materialize
 from cobasket.validation import require_at_least
 
@@ -25,7 +27,9 @@ def item_vectors(
     """``(item, support, vector)`` with unit vectors, for the items that reach ``min_support``."""
     require_at_least(1, dimensions=dimensions, min_support=min_support, steps=steps)
     axes = [f"x{axis}" for axis in range(dimensions)]
-    members = materialize(pairs.select("basket", "item").distinct())
+    hopeful = item_neighbourhoods(pairs).where(F.col("row_count") >= min_support)
+    names = materialize(hopeful.withColumn("code", F.monotonically_increasing_id()))
+    baskets, basket = HousedBaskets.of(pairs, names), Window.partitionBy("basket", "home")
 
     def mean_by(side: str, rows: DataFrame, at_least: int = 1) -> DataFrame:
         return materialize(
@@ -35,16 +39,22 @@ def item_vectors(
         )
 
     start = [f"hash({seed}, '{axis}', basket) / pow(2, 31) AS {axis}" for axis in axes]
-    items = mean_by("item", members.selectExpr("item", *start), min_support)
+    items = mean_by("code", baskets.members().selectExpr("code", *start), min_support)
     for _ in range(steps):
-        baskets = mean_by("basket", members.join(items, "item"))
-        items = mean_by("item", members.join(baskets, "basket"), min_support)
+        means = baskets.join(items.drop("support"), fan_out=1 + dimensions // 4).select(
+            "code", *(F.avg(axis).over(basket).alias(axis) for axis in axes)
+        )
+        if baskets.hot is not None:
+            of_hot = mean_by("basket", baskets.hot.join(items, "code"))
+            means = means.union(baskets.hot.join(of_hot, "basket").select(means.columns))
+        items = mean_by("code", means, min_support)
 
     # A vector of zeros has no direction, and gets the first axis.
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     unit = [f"if(length > 0, {axis} / length, {int(axis == axes[0])})" for axis in axes]
     return (
         _whitened(items, axes)
+        .join(names, "code")
         .withColumn("length", F.expr(length))
         .selectExpr("item", "support", f"array({', '.join(unit)}) AS vector")
     )

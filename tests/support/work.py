@@ -1,8 +1,12 @@
-"""Measuring what a job stores on its way."""
+"""Measuring what a job stores and shuffles on its way."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 import pytest
+from pyspark.sql import SparkSession
 
 from cobasket.plans import scratch
 
@@ -18,3 +22,20 @@ def record_stored_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
 
     monkeypatch.setattr(scratch, "_write_and_reopen", write_and_count)
     return counts
+
+
+def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> tuple[list[int], int]:
+    """Run ``action``, and give the rows of each of its shuffles and the bytes of all."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    ids = {stage for job in jobs for stage in job.stageIds()}
+    stages = [store.lastStageAttempt(n) for n in ids if tracker.getStageInfo(n).isDefined()]
+    size = sum(stage.shuffleWriteBytes() for stage in stages)
+    return [stage.shuffleWriteRecords() for stage in stages], size
