@@ -18,6 +18,7 @@ from cobasket.operators.mining.growth import (
     itemsets_by_share,
     itemsets_by_size,
     near_frequent_itemsets,
+    ranked_pairs,
     sketched_pairs,
     surviving_item_itemsets,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "itemsets_by_share",
     "itemsets_by_size",
     "near_frequent_itemsets",
+    "ranked_pairs",
     "sketched_pairs",
     "surviving_item_itemsets",
 ]
