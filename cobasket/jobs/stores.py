@@ -11,12 +11,15 @@ from cobasket.operators.baskets import basket_lists
 from cobasket.operators.containment import count_support, holders
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.concurrency import concurrently
+from cobasket.plans.limits import BROADCAST_BYTES
 from cobasket.plans.ranking import top_per_group
 from cobasket.plans.scratch import Snapshot, materialize, scratch_scope, snapshot
 from cobasket.plans.skew import keys_above
 from cobasket.sources.versioned_table import VersionedTable, latest_by
 from cobasket.validation import require_at_least
 
+_ROW_OVERHEAD_BYTES = 40
+
 
 class BasketStore:
     """Baskets that only grow, as one ``(basket, item, version)`` row per membership.
@@ -30,9 +33,8 @@ class BasketStore:
     def upsert(self, pairs: DataFrame) -> int | None:
         """Add the pairs not stored yet, and return the new version; ``None`` if there are none."""
         version = self.next_version()
-        offered = pairs.select("basket", "item").distinct()
-        new = offered.join(self.table.log(near=pairs), ["basket", "item"], "left_anti")
-        return version if self.table.commit_if_any(version, new) else None
+        is_added = self.table.commit_unseen(version, pairs.select("basket", "item"))
+        return version if is_added else None
 
     def baskets(self, since: int = 0) -> DataFrame:
         """``(basket, items, outcome)``, telling what the versions from ``since`` did to each.
@@ -125,6 +127,8 @@ class ItemsetStore:
         All memberships are new in a basket that did not count before.
         """
         table, is_old = self.baskets.table, F.col("version") < since
+        if not since and not self.larger_than:
+            return table.log().selectExpr("basket", "item", "true AS is_new")
         members = table.log(near=table.changes(since))
         sizes = members.groupBy("basket").agg(
             F.count("*").alias("size"), F.count_if(is_old).alias("old_size")
@@ -139,15 +143,15 @@ class ItemsetStore:
         Each has a new item. One that is not stored yet also has an anchor, so mining needs only the
         baskets that hold both.
         """
-        stored, members = concurrently(
+        nearby = self._by_item.log(near=grown)
+        stored, frequent = concurrently(
             grown.sparkSession,
             lambda: snapshot(self.itemsets(), largest=F.expr("coalesce(max(k), 0)")),
-            lambda: materialize(self._by_item.read(matching=grown.select("item").distinct())),
+            lambda: _item_table(keys_above(nearby, ["item"], self.min_support - 1)),
         )
-        frequent = materialize(keys_above(members, ["item"], self.min_support - 1))
-        roles = materialize(_item_roles(grown.join(frequent, "item"), stored))
-        baskets = materialize(_with_both_roles(members, roles, "basket").where("has_both"))
-        needed = members.join(roles, "item", "left_semi").join(baskets, "basket", "left_semi")
+        roles = _item_table(_item_roles(grown.join(frequent, "item"), stored))
+        baskets = materialize(_with_both_roles(nearby, roles, "basket").where("has_both"))
+        needed = nearby.join(roles, "item", "left_semi").join(baskets, "basket", "left_semi")
         mined = frequent_itemsets(materialize(needed), self.min_support)
 
         # The stored itemsets that lack either are seen only in part by that run.
@@ -163,6 +167,14 @@ class ItemsetStore:
         return changed.union(raised.selectExpr("k", "itemset", "support + count"))
 
 
+def _item_table(items: DataFrame) -> DataFrame:
+    """Store a row per ``item``, to be broadcast to the memberships if its measured size allows."""
+    size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + octet_length(string(item))), 0)")
+    stored = snapshot(items, bytes=size)
+    fits = stored.metrics["bytes"] <= BROADCAST_BYTES.of(items)
+    return F.broadcast(stored.frame) if fits else stored.frame
+
+
 def _item_roles(grown: DataFrame, stored: Snapshot) -> DataFrame:
     """``(item, is_new, is_anchor)`` from the ``grown`` memberships and their items' ``row_count``.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cobasket.filesystem import child, exists, list_names, read_text, write_text
-from cobasket.plans.limits import STORE_BUCKETS
-from cobasket.plans.partitioning import core_count
+from cobasket.plans.limits import ROWS_PER_KEY, STORE_BUCKETS
+from cobasket.plans.partitioning import core_count, full_width
+from cobasket.plans.skew import Salting
 
 _ROWS_PER_SLICE = 250_000
 
@@ -86,6 +87,25 @@ class TableFolder:
         # Rebalancing gives a bucket one task, or several if it holds a hot key.
         return _bucket_writer(self._with_bucket(rows).hint("rebalance", "bucket"), "static")
 
+    def _grouped_writer(
+        self, rows: DataFrame, keys: Sequence[str], measure: Column, keep: Column
+    ) -> DataFrameWriter:
+        """Write the groups to ``keep`` with their ``measure``, in one shuffle with the bucketing.
+
+        ``keys`` include the table's key. The groups of a hot one are shared among tasks.
+        """
+        salting = Salting.measure(rows, self._key, ROWS_PER_KEY.of(rows))
+        buckets, place = self._state()["buckets"], ["slice", *salting.keys[1:]]
+        groups = (
+            salting.scatter(rows.withColumn("group", F.xxhash64(*keys)), "group")
+            .withColumn("slice", self._hash_below(buckets * ceil(full_width(self.spark) / buckets)))
+            .select(*place, *rows.columns)
+            .repartition(*place)
+            .groupBy(*keys, *place)
+        )
+        kept = self._with_bucket(groups.agg(measure).where(keep).drop(*place))
+        return _bucket_writer(kept.sortWithinPartitions("bucket", self._key), "static")
+
 
 class BucketedTable(TableFolder):
     """A plain Parquet dataset that is updated in place, and so keeps no row that was replaced.

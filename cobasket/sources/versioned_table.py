@@ -6,7 +6,7 @@ from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.filesystem import child
@@ -81,11 +81,14 @@ class VersionedTable(TableFolder):
             # A stream saves its state only when its batch is computed, so compute it anyway.
             changes.write.format("noop").mode("overwrite").save()
             return
-        self._publish(self._write_changes(version, changes))
-
-    def commit_if_any(self, version: int, changes: DataFrame) -> bool:
-        """Add the new ``version`` unless ``changes`` is empty, and tell whether it was added."""
-        part = self._write_changes(version, changes)
+        self._publish(self._write(self._writer(_stamped(changes, version)), version, is_base=False))
+
+    def commit_unseen(self, version: int, rows: DataFrame) -> bool:
+        """Add the distinct ``rows`` that a table with a key lacks, and tell if there were any."""
+        both = self.log(near=rows).unionByName(_stamped(rows, version))
+        first, is_new = F.min("version").alias("version"), F.col("version") == version
+        writer = self._grouped_writer(both, rows.columns, first, is_new)
+        part = self._write(writer, version, is_base=False)
         has_rows = not self._open([part.folder]).isEmpty()
         if has_rows:
             self._publish(part)
@@ -122,25 +125,25 @@ class VersionedTable(TableFolder):
     def _parts(self) -> list[_Part]:
         return [_Part(*part) for part in self._state().get("parts", [])]
 
-    def _write(self, rows: DataFrame, version: int, is_base: bool) -> _Part:
+    def _write(self, writer: DataFrameWriter, version: int, is_base: bool) -> _Part:
         used = {part.folder for part in self._parts()}
         folder = next(name for n in count() if (name := f"part={n}") not in used)
-        self._writer(rows).parquet(child(self.path, folder))
+        writer.parquet(child(self.path, folder))
         return _Part(folder, version, is_base)
 
-    def _write_changes(self, version: int, changes: DataFrame) -> _Part:
-        rows = changes.withColumn("version", F.lit(version).cast("long"))
-        return self._write(rows, version, is_base=False)
-
     def _publish(self, written: _Part) -> None:
         parts = [*self._parts(), written]
         self._record(parts=parts)
         recent = len(_since_last_base(parts))
         if (self._fold or self._key) and recent > self._compact_every:
-            base = self._write(self.read(), written.version, is_base=True)
+            base = self._write(self._writer(self.read()), written.version, is_base=True)
             self._record(parts=[*parts[-recent:], base])
 
 
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("version", F.lit(version).cast("long"))
+
+
 def _since_last_base(parts: list[_Part]) -> list[str]:
     start = max((place for place, part in enumerate(parts) if part.is_base), default=0)
     return [part.folder for part in parts[start:]]
