@@ -99,11 +99,13 @@ class WatchlistAlertStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.visits.commit(version, _earliest_visits(batch.join(self._items, "item", "left_semi")))
+        arrived = batch.join(self._items, "item", "left_semi")
+        self.visits.commit(version, arrived.select("basket", "item", "loaded_at"))
         baskets = materialize(self.visits.changes(version).select("basket").distinct())
         seen = F.expr(f"(min(loaded_at) AS at, min(version) = {version} AS is_new) AS seen")
-        visits = self.visits.log(near=baskets).groupBy("basket", "item").agg(seen)
-        visits = materialize(visits.join(baskets, "basket", "left_semi"))
+        # The join partitions the visits by basket, so merging repeats needs no other shuffle.
+        logged = self.visits.log(near=baskets).join(baskets, "basket", "left_semi")
+        visits = materialize(logged.groupBy("basket", "item").agg(seen))
         held = materialize(
             holders(visits, self.watched, "seen").selectExpr(
                 "itemset",
