@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.plans.scratch import materialize
+from cobasket.plans.skew import join_stored
 
 
 def _has_both_ids() -> Column:
@@ -37,8 +38,11 @@ def audit_extraction(reviews: DataFrame, businesses: DataFrame, state: str) -> D
         .when(~F.col("in_state"), "other_state")
         .otherwise("unknown_business")
     )
+    ids = reviews.select("user_id", "business_id")
+    # Reviews that lack an id need no listing, and null ids would all meet in one task of the join.
+    looked_up = join_stored(ids.where(_has_both_ids()), directory, "business_id", "left")
     return (
-        reviews.join(directory, "business_id", "left")
+        looked_up.unionByName(ids.where(~_has_both_ids()), allowMissingColumns=True)
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.count("*").alias("review_rows"),
