@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cobasket.plans.limits import TASK_BYTES
+from cobasket.operators.baskets import basket_positions
+from cobasket.plans.limits import ROWS_PER_KEY, TASK_BYTES
 from cobasket.plans.partitioning import full_width
 from cobasket.plans.sizing import size_tasks_for
 from cobasket.queries.baskets import business_baskets
@@ -59,3 +60,14 @@ def test_a_hot_key_counts_as_skewed_once_it_exceeds_a_task(small_tasks, reviews_
 
 def test_positions_are_numbered_in_small_tasks(small_tasks, reviews_dir):
     assert largest_task(business_baskets(small_tasks, reviews_dir)) <= REVIEWS / 8
+
+
+def test_numbering_follows_the_rows_and_not_the_shuffle_width(small_tasks):
+    small_tasks.conf.set(ROWS_PER_KEY.setting, 1000)
+    # Half of the items are in one basket, and the others in baskets of four.
+    pairs = small_tasks.range(REVIEWS).selectExpr(
+        f"least(id, {REVIEWS // 2}) DIV 4 AS basket", "id AS item"
+    )
+    positions = basket_positions(pairs)
+    assert positions.where("position = item - 4 * basket + 1").count() == REVIEWS
+    assert largest_task(positions.where("basket_size = 4")) <= REVIEWS / 20
