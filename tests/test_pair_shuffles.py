@@ -34,3 +34,17 @@ def test_related_items_shuffle_the_memberships_once(spark, pairs):
 def test_significant_pairs_shuffle_the_memberships_once(spark, pairs):
     shuffled, _ = shuffles_of(spark, lambda: cooccurrence.significant_pairs(pairs, 5, 30).collect())
     assert [count for count in shuffled if count > 40_000] == [96_000]
+
+
+def test_related_items_are_trimmed_before_they_are_shuffled(spark):
+    # Each of 100 sets of 24 items is held by two baskets, so an item has 23 partners.
+    pairs = spark.range(4800).selectExpr("id DIV 24 AS basket", "id % 2400 AS item")
+    many_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 32,
+    }
+    with settings(spark, many_tasks):
+        shuffled, _ = shuffles_of(spark, cooccurrence.related_items(pairs, 2, 2).collect)
+    links, kept = 2400 * 23 // 2, 2400 * 2
+    assert max(count for count in shuffled if count != links) < 1.5 * kept
