@@ -4,8 +4,8 @@ import pytest
 
 from cobasket.operators import cooccurrence
 from cobasket.operators.mining.codebook import Codebook
-from cobasket.plans.limits import ROWS_PER_KEY
-from tests.support.frames import settings
+from cobasket.plans.limits import BASKET_WIDTH, ROWS_PER_KEY
+from tests.support.frames import rows, settings
 from tests.support.work import shuffles_of
 
 
@@ -48,3 +48,14 @@ def test_related_items_are_trimmed_before_they_are_shuffled(spark):
         shuffled, _ = shuffles_of(spark, cooccurrence.related_items(pairs, 2, 2).collect)
     links, kept = 2400 * 23 // 2, 2400 * 2
     assert max(count for count in shuffled if count != links) < 1.5 * kept
+
+
+def test_a_wide_basket_reopens_only_the_pairs_of_its_own_items(spark):
+    # Each of 100 sets of 24 items is held by two baskets. A wide one holds the first two sets.
+    pairs = spark.range(4800).selectExpr("id DIV 24 AS basket", "id % 2400 AS item")
+    with settings(spark, {BASKET_WIDTH.setting: 30}):
+        with_wide = pairs.union(spark.range(48).selectExpr("-1L", "id"))
+        significant, found = cooccurrence.significant_pairs(with_wide, 2, 0), {}
+        shuffled, _ = shuffles_of(spark, lambda: found.update(rows(significant, "support")))
+    assert found == {(2,): 98 * 276, (3,): 2 * 276}
+    assert max(shuffled) <= 4 * 276
