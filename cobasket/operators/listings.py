@@ -80,4 +80,4 @@ def _categories(businesses: DataFrame) -> DataFrame:
 
 
 def _with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    return pairs.join(materialize(labels.dropna().distinct()), "item")
+    return join_stored(pairs, materialize(labels.dropna().distinct()), "item")

@@ -1,6 +1,7 @@
 """A much reviewed business is never brought to one task, even without adaptive execution."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cobasket.operators import listings
 from cobasket.plans import limits
@@ -61,3 +62,13 @@ def test_hot_businesses_beyond_a_broadcast_are_still_joined(spark, reviews, busi
             ("other_state", 2 * HOT_REVIEWS + 90),
             ("unknown_business", 20),
         }
+
+
+def task_sizes(table):
+    return [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_hot_business_gets_its_categories_in_many_tasks(reviews, businesses):
+    sizes = task_sizes(listings.with_categories(reviews.toDF("basket", "item"), businesses))
+    assert sum(sizes) == 2 * (HOT_REVIEWS + 90)
+    assert max(sizes) < sum(sizes) / 4
