@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobasket.operators import listings
+from cobasket.operators.mining.codebook import Codebook
 from cobasket.plans import limits
 from tests.support.frames import rows, settings
 from tests.support.work import shuffles_of
@@ -72,3 +73,14 @@ def test_a_hot_business_gets_its_categories_in_many_tasks(reviews, businesses):
     sizes = task_sizes(listings.with_categories(reviews.toDF("basket", "item"), businesses))
     assert sum(sizes) == 2 * (HOT_REVIEWS + 90)
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("room", [1000, 1_000_000])
+def test_a_hot_business_gets_its_state_and_code_in_many_tasks(spark, reviews, businesses, room):
+    in_states = listings.with_states(reviews.toDF("basket", "item"), businesses)
+    pairs = in_states.selectExpr("basket", "struct(state, item) AS item")
+    with settings(spark, {limits.BROADCAST_BYTES.setting: room}):
+        codebook = Codebook.build(pairs)
+    coded = codebook.encode_pairs(pairs).toDF("basket", "code")
+    assert rows(coded.join(codebook.table, "code"), "basket", "item") == rows(pairs)
+    assert max(task_sizes(coded)) < HOT_REVIEWS / 4
