@@ -20,7 +20,7 @@ def listed_in(businesses: DataFrame, state: str) -> DataFrame:
 
 def reviews_of(reviews: DataFrame, listed: DataFrame) -> DataFrame:
     """The reviews with both ids whose business is ``listed``, repeats kept."""
-    kept = reviews.where(_has_both_ids()).join(listed, "business_id", "left_semi")
+    kept = join_stored(reviews.where(_has_both_ids()), listed, "business_id", "left_semi")
     return kept.select(*reviews.columns)
 
 

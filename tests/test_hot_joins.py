@@ -84,3 +84,9 @@ def test_a_hot_business_gets_its_state_and_code_in_many_tasks(spark, reviews, bu
     coded = codebook.encode_pairs(pairs).toDF("basket", "code")
     assert rows(coded.join(codebook.table, "code"), "basket", "item") == rows(pairs)
     assert max(task_sizes(coded)) < HOT_REVIEWS / 4
+
+
+def test_the_reviews_of_a_hot_business_are_extracted_in_many_tasks(reviews, businesses):
+    sizes = task_sizes(listings.reviews_of(reviews, listings.listed_in(businesses, "NV")))
+    assert sum(sizes) == HOT_REVIEWS + 45
+    assert max(sizes) < sum(sizes) / 4
